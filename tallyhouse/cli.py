@@ -1,0 +1,298 @@
+"""Command line for the jobs. Locations are paths or URIs of any file system Spark can reach."""
+
+import inspect
+import json
+import logging
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from tallyhouse import schemas
+from tallyhouse.analytics import queries as analytics_queries
+from tallyhouse.models import queries as model_queries
+from tallyhouse.plans import corrections, order_marts, order_upkeep, replication
+from tallyhouse.plans import queries as plan_queries
+from tallyhouse.plans.transaction_marts import run_transaction_marts
+from tallyhouse.plans.warehouse_reports import run_warehouse_reports
+from tallyhouse.quality import queries as quality_queries
+from tallyhouse.quality.reconciliation import replica_drift
+from tallyhouse.quality.validation import quarantine_faulty_lines
+from tallyhouse.reports import queries as report_queries
+from tallyhouse.reports.dashboard import dashboard
+from tallyhouse.session import get_session
+from tallyhouse.sinks.database import DatabaseTable
+from tallyhouse.sinks.marts import publish_marts
+from tallyhouse.sinks.snapshots import SnapshotTable
+from tallyhouse.sources.catalog import create_parquet_table, load_table
+from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.delimited import FEEDS
+from tallyhouse.sources.lines import read_numbered_lines
+from tallyhouse.streaming.bursts import Bursts
+from tallyhouse.streaming.logs import HourlyCounts, start_deduplication, start_fraud_feed
+from tallyhouse.streaming.orders import PaidProductRevenue, StatusTotals
+from tallyhouse.streaming.runner import StreamSettings, parquet_stream
+from tallyhouse.streaming.transactions import start_daily_replica, start_file_ingest
+
+log = logging.getLogger(__name__)
+
+Results = Mapping[str, DataFrame]
+
+QUERIES = {
+    name: function
+    for module in (report_queries, plan_queries, quality_queries, analytics_queries, model_queries)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+# What each required option means, in every command that has it.
+_OPTIONS = {
+    "transactions": "uploaded transaction files",
+    "logs": "uploaded log files",
+    "orders": "uploaded order files",
+    "items": "uploaded item files",
+    "files": "uploaded files",
+    "table": "name of the catalog table",
+    "source": "name of the catalog table of transactions",
+    "data": "folder of Parquet tables",
+    "output": "folder to write to",
+    "staging": "folder for the CSV hand-off; it is overwritten",
+    "quarantine": "folder for rows that cannot be used; it is overwritten",
+    "inbox": "folder in which new files appear",
+    "item-inbox": "folder in which new Parquet files of order items appear",
+    "checkpoint": "folder in which the stream keeps its progress",
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    try:
+        outcome = args.run(spark or get_session(f"tallyhouse {args.command}"), args)
+    except replication.JobFailed:
+        log.exception("%s failed", args.command)
+        return 1
+    if isinstance(outcome, StreamingQuery):
+        outcome.awaitTermination()
+    elif args.save_to:
+        publish_marts(outcome, args.save_to, single_file=False)
+    else:
+        for name, result in outcome.items():
+            print(name)
+            result.show(args.show, truncate=80)
+    return 0
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands. Each sets `run` to its function of (session, arguments)."""
+    parser = ArgumentParser(prog="tallyhouse", description=__doc__)
+    parser.add_argument("--show", type=int, default=30, help="rows of each result to print")
+    parser.add_argument("--save-to", help="write each result whole to this folder instead")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, run: Callable, *options: str) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for option in options:
+            subparser.add_argument(f"--{option}", required=True, help=_OPTIONS[option])
+        return subparser
+
+    def stream(name: str, run: Callable, *options: str) -> ArgumentParser:
+        subparser = command(f"stream-{name}", run, "inbox", "checkpoint", *options)
+        subparser.add_argument("--interval", help="such as '1 minute'; default: catch up and end")
+        subparser.add_argument("--files-per-batch", type=int, help="most files to take at once")
+        subparser.add_argument("--state-partitions", type=int, help="fixed at the first start")
+        return subparser
+
+    command("transaction-marts", _transaction_marts, "transactions", "logs", "output")
+    warehouse = command("warehouse-reports", _warehouse_reports, "transactions", "logs")
+    warehouse.add_argument("--table-prefix", default="default.", help="database and name prefix")
+    warehouse.add_argument("--location", help="folder for tables that have to be created")
+    command("order-marts", _order_marts, "orders", "items", "data")
+    charts = command("dashboard", _dashboard, "data", "output")
+    charts.add_argument("--status", action="append", help="repeat to select several; default: all")
+
+    command("export-daily", _export_daily, "source", "output")
+    replicate = _with_target(command("replicate", _replicate, "source", "staging"))
+    replicate.add_argument("--retries", type=int, default=replication.RETRIES)
+    replicate.add_argument("--retry-seconds", type=float, default=replication.RETRY_DELAY_SECONDS)
+    _with_target(command("check-replica", _check_replica, "source"))
+
+    load = command("load", _load, "files", "table")
+    load.add_argument("--feed", required=True, choices=FEEDS)
+    load.add_argument("--mode", required=True, choices=["append", "overwrite"])
+    load.add_argument("--location", help="folder for the table if it has to be created")
+    validate = command("validate", _validate, "files", "quarantine")
+    validate.add_argument("--feed", required=True, choices=FEEDS)
+    command("merge-corrections", _merge_corrections, "data", "output", "quarantine")
+    command("update-orders", _update_orders, "data", "output")
+
+    stream("ingest", _stream_ingest, "output")
+    _with_target(stream("daily", _stream_daily))
+    stream("dedup", _stream_dedup, "output")
+    stream("hourly", _stream_hourly, "output")
+    stream("fraud-feed", _stream_fraud_feed, "data", "output")
+    stream("bursts", _stream_bursts, "output")
+    stream("status-totals", _stream_status_totals, "output")
+    stream("product-revenue", _stream_product_revenue, "item-inbox", "output")
+
+    query = command("query", _query, "data")
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the names below")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:<31}{run.__doc__}" for name, run in QUERIES.items())
+    return parser
+
+
+def _with_target(parser: ArgumentParser) -> ArgumentParser:
+    target = parser.add_mutually_exclusive_group(required=True)
+    target.add_argument("--serving", help="folder of the Parquet serving table")
+    target.add_argument("--jdbc-url", help="address of the serving database")
+    parser.add_argument("--jdbc-properties", help="local JSON file with user, password and options")
+    return parser
+
+
+def _target(spark: SparkSession, args: Namespace) -> SnapshotTable | DatabaseTable:
+    if args.serving:
+        return replication.serving_table(spark, args.serving)
+    given = json.loads(Path(args.jdbc_properties).read_text()) if args.jdbc_properties else {}
+    properties = {key: str(value) for key, value in given.items()}
+    return DatabaseTable(spark, args.jdbc_url, replication.SERVING_TABLE, properties)
+
+
+def _transaction_marts(spark: SparkSession, args: Namespace) -> Results:
+    """Read transaction and log files and publish their marts."""
+    published = run_transaction_marts(spark, args.transactions, args.logs, args.output)
+    return {**published.marts, **published.reports}
+
+
+def _warehouse_reports(spark: SparkSession, args: Namespace) -> Results:
+    """Reload the transaction and log tables from files and run the SQL reports."""
+    files = (args.transactions, args.logs)
+    return run_warehouse_reports(spark, *files, args.table_prefix, args.location)
+
+
+def _order_marts(spark: SparkSession, args: Namespace) -> Results:
+    """Append order and item files to the sorted tables and run the order reports."""
+    return order_marts.run_order_marts(spark, args.orders, args.items, args.data).reports
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> Results:
+    """Publish the three chart datasets of the order dashboard."""
+    return publish_marts(dashboard(Dataset(spark, args.data).orders, args.status), args.output)
+
+
+def _export_daily(spark: SparkSession, args: Namespace) -> Results:
+    """Export the daily transaction aggregate as one CSV file."""
+    return {"daily": replication.export_daily(spark, args.source, args.output)}
+
+
+def _replicate(spark: SparkSession, args: Namespace) -> Results:
+    """Upsert the daily transaction aggregate into the serving table."""
+    target = _target(spark, args)
+    replication.with_retries(
+        lambda: replication.replicate_daily(spark, args.source, args.staging, target),
+        args.retries,
+        args.retry_seconds,
+    )
+    return {}
+
+
+def _check_replica(spark: SparkSession, args: Namespace) -> Results:
+    """List the dates on which the serving table disagrees with the transactions."""
+    return {"drift": replica_drift(spark.table(args.source), _target(spark, args).read())}
+
+
+def _load(spark: SparkSession, args: Namespace) -> Results:
+    """Load uploaded files into a catalog table, which is created as Parquet if absent."""
+    feed = FEEDS[args.feed]
+    create_parquet_table(spark, args.table, feed.schema, args.location)
+    load_table(spark, args.table, args.files, feed, args.mode)
+    return {}
+
+
+def _validate(spark: SparkSession, args: Namespace) -> Results:
+    """Quarantine the lines of uploaded files that do not fit their layout."""
+    uploads = {args.feed: read_numbered_lines(spark, args.files)}
+    return {"faulty_lines": quarantine_faulty_lines(uploads, args.quarantine)}
+
+
+def _merge_corrections(spark: SparkSession, args: Namespace) -> Results:
+    """Store the transactions with their late and corrected rows merged in."""
+    data = Dataset(spark, args.data)
+    target = SnapshotTable(spark, args.output, schemas.TRANSACTIONS)
+    merge = corrections.merge_corrections
+    return {"changes": merge(data.transactions, data.deliveries, target, args.quarantine)}
+
+
+def _update_orders(spark: SparkSession, args: Namespace) -> Results:
+    """Store the orders with their delivered updates applied."""
+    data = Dataset(spark, args.data)
+    target = SnapshotTable(spark, args.output, schemas.ORDERS)
+    order_upkeep.apply_order_updates(data.orders, data.order_updates, target)
+    return {}
+
+
+def _query(spark: SparkSession, args: Namespace) -> Results:
+    """Run one report, check, analysis or model on a folder of Parquet tables."""
+    return {args.name: QUERIES[args.name](spark, args.data)}
+
+
+def _settings(args: Namespace) -> StreamSettings:
+    return StreamSettings(args.checkpoint, args.interval, args.state_partitions)
+
+
+def _inbox(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame:
+    return parquet_stream(spark, args.inbox, schema, args.files_per_batch)
+
+
+def _stream_ingest(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Append arriving transaction CSV files to a typed table."""
+    return start_file_ingest(
+        spark, args.inbox, args.output, _settings(args), files_per_batch=args.files_per_batch
+    )
+
+
+def _stream_daily(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep the serving table current from arriving Parquet files of transactions."""
+    transactions = _inbox(spark, args, schemas.TRANSACTIONS)
+    return start_daily_replica(transactions, _target(spark, args), _settings(args))
+
+
+def _stream_dedup(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Store each distinct record of arriving Parquet files of logs once."""
+    return start_deduplication(_inbox(spark, args, schemas.LOGS), args.output, _settings(args))
+
+
+def _stream_hourly(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Count arriving logs by hour and category."""
+    logs = _inbox(spark, args, schemas.LOGS)
+    return HourlyCounts(spark, args.output).start(logs, _settings(args))
+
+
+def _stream_fraud_feed(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Pass on the arriving logs of transactions known to be fraudulent."""
+    logs, transactions = _inbox(spark, args, schemas.LOGS), Dataset(spark, args.data).transactions
+    return start_fraud_feed(logs, transactions, args.output, _settings(args))
+
+
+def _stream_bursts(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Group arriving logs into sessions of activity per transaction."""
+    return Bursts(spark, args.output).start(_inbox(spark, args, schemas.LOGS), _settings(args))
+
+
+def _stream_status_totals(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep totals by payment status current from arriving order updates."""
+    updates = _inbox(spark, args, schemas.ORDER_UPDATES)
+    return StatusTotals(spark, args.output).start(updates, _settings(args))
+
+
+def _stream_product_revenue(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep paid revenue by product current from arriving orders and items."""
+    orders = _inbox(spark, args, schemas.ORDERS)
+    items = parquet_stream(spark, args.item_inbox, schemas.ORDER_ITEMS, args.files_per_batch)
+    return PaidProductRevenue(spark, args.output).start(orders, items, _settings(args))

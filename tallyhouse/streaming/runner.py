@@ -1,13 +1,13 @@
 """Reading folders as streams, and the settings that every streaming job starts with."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import overriding
+
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # Keeps state on the executors' disks instead of their heaps, and uploads only its changes.
@@ -42,7 +42,7 @@ class StreamSettings:
         if self.state_partitions is not None:
             overrides["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A stream copies the session's settings when it starts, so they can be restored at once.
-        with _overriding(spark, overrides):
+        with overriding(spark, overrides):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 
@@ -68,18 +68,3 @@ def append_to(rows: DataFrame, folder: str) -> DataStreamWriter:
     the folder see only those.
     """
     return rows.writeStream.format("parquet").option("path", folder)
-
-
-@contextmanager
-def _overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

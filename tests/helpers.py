@@ -28,7 +28,7 @@ def arrow_table(schema: StructType, records: Iterable[tuple]) -> pa.Table:
 def table(spark: SparkSession, schema: StructType | str, records: Iterable[tuple]) -> DataFrame:
     """The records as a DataFrame that needs no Python worker to be read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(arrow_table(schema, records))
+    return spark.createDataFrame(arrow_table(schema, records), schema)
 
 
 def rows(frame: DataFrame) -> list[tuple]:
