@@ -1,6 +1,10 @@
-"""How unusual each transaction is, judged without fraud labels."""
+"""How unusual each transaction is, judged without fraud labels.
 
-from pyspark.sql import DataFrame
+Each signal is a *surprise*: minus the logarithm of the chance of a value at least as unusual.
+That puts all signals on one scale, so they can simply be added (Fisher's method).
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.models.features import transaction_profiles, with_relative_amount
@@ -11,11 +15,11 @@ from tallyhouse.workspace import materialize
 # A user's usual amount is pulled towards everyone's as if by this many ordinary payments.
 _USER_PRIOR_WEIGHT = 5
 
-# Each signal is a surprise in nats: about minus the logarithm of how likely the value is.
+_USUAL_AMOUNT = f"(user_amount_sum - amount_z) / (user_amounts - 1 + {_USER_PRIOR_WEIGHT})"
+
 _SURPRISES = {
-    "amount": f"""
-        pow(greatest(amount_z - (user_amount_sum - amount_z)
-                                / (user_amounts - 1 + {_USER_PRIOR_WEIGHT}), 0), 2) / 2""",
+    # A logistic curve with slope 1.702 stands in for the upper tail of the normal distribution.
+    "amount": f"log1p(exp(least(1.702 * (amount_z - coalesce({_USUAL_AMOUNT}, 0)), 700)))",
     "device": "ln(user_sightings / device_sightings)",
     "hour": "hour_surprise",
     "trail": "trail_surprise",
@@ -38,8 +42,7 @@ def anomaly_scores(transactions: DataFrame, logs: DataFrame) -> DataFrame:
     )
     devices = profiles.groupBy("user_id", "device").agg(F.count("*").alias("device_sightings"))
 
-    rows = lookup_join(rows, _rarity(profiles, "hour"), "hour", "left")
-    rows = lookup_join(rows, _rarity(profiles, "trail"), "trail", "left")
+    rows = _with_rarity(rows, profiles, ["hour", "trail"])
     rows = lookup_join(rows, habits, "user_id", "left")
     rows = lookup_join(rows, devices, ["user_id", "device"], "left")
 
@@ -66,11 +69,17 @@ def anomaly_scores(transactions: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
-def _rarity(profiles: DataFrame, column: str) -> DataFrame:
-    """For each value of a column, the log of how much rarer it is than the most common one.
+def _with_rarity(rows: DataFrame, profiles: DataFrame, signals: list[str]) -> DataFrame:
+    """Add `<signal>_surprise`, from the share of profiles whose value is at most as frequent.
 
-    There are at most 24 hours and 2**14 trails, so the result is safe to broadcast.
+    There are at most 24 hours and 2**14 trails, so their counts are safe to broadcast.
     """
-    counts = profiles.dropna(subset=column).groupBy(column).count()
-    surprise = F.log(counts.agg(F.max("count")).scalar() / F.col("count"))
-    return F.broadcast(counts.select(column, surprise.alias(f"{column}_surprise")))
+    counts = profiles.unpivot([], signals, "signal", "value").dropna().groupBy("signal", "value")
+    whole = Window.partitionBy("signal")
+    one_in = F.sum("count").over(whole) / F.sum("count").over(whole.orderBy("count"))
+    rarity = materialize(counts.count().withColumn("surprise", F.log(one_in)))
+    for signal in signals:
+        own = rarity.where(F.col("signal") == signal)
+        lookup = own.selectExpr(f"value AS {signal}", f"surprise AS {signal}_surprise")
+        rows = rows.join(F.broadcast(lookup), signal, "left")
+    return rows

@@ -45,7 +45,9 @@ FEEDS = {feed.name: feed for feed in (TRANSACTION_FEED, LOG_FEED, ORDER_FEED, IT
 
 def csv_options(sep: str, header: bool) -> dict[str, str]:
     """Options that make Spark's CSV reader follow the layout of uploaded files."""
-    return {"sep": sep, "header": str(header).lower(), "escape": '"', "encoding": "UTF-8"}
+    # A quote is escaped by doubling it. The defaults give backslash and NUL a special meaning.
+    escapes = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    return {"sep": sep, "header": str(header).lower(), "encoding": "UTF-8", **escapes}
 
 
 def text_schema(schema: StructType) -> StructType:

@@ -58,7 +58,7 @@ class StatusTotals:
             .select(
                 "payment_status",
                 "order_count",
-                HALF_EVEN.cents("amount").alias("total_sum"),
+                HALF_EVEN.cents("if(amounts > 0, amount, NULL)").alias("total_sum"),
                 HALF_EVEN.quotient("amount", "amounts").alias("avg_order_amount"),
             )
         )

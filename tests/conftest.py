@@ -1,13 +1,18 @@
 """The session and the datasets that the tests share."""
 
 import os
+import uuid
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.session import overriding
-from tests.datasets import awkward_tables, write_dataset
+from tallyhouse.sources.catalog import admitted
+from tallyhouse.sources.delimited import FEEDS, read_feed
+from tests.datasets import SAMPLE_LINES, awkward_tables, write_dataset
+from tests.helpers import write_files
 
 
 @pytest.fixture(scope="session")
@@ -62,3 +67,26 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def uploads(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """The folder of each feed's hand-checked sample file."""
+    root = tmp_path_factory.mktemp("uploads")
+    return {name: write_files(root / name, {"sample.txt": SAMPLE_LINES[name]}) for name in FEEDS}
+
+
+@pytest.fixture(scope="session")
+def sample(spark: SparkSession, uploads: dict[str, str]) -> SimpleNamespace:
+    """The hand-checked `transactions`, `logs`, `orders` and `items`."""
+    return SimpleNamespace(
+        **{name: admitted(read_feed(spark, uploads[name], feed)) for name, feed in FEEDS.items()}
+    )
+
+
+@pytest.fixture
+def database_url(spark: SparkSession) -> str:
+    """The address of a new in-memory database inside Spark's own process; no server is started."""
+    quiet = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", quiet)
+    return f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"

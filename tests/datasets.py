@@ -88,6 +88,13 @@ l06,t03,2023-01-02 11:00:00,payment,duplicated parent
 l08,t99,2023-01-08 00:00:00,system,orphan
 l09,,,,no parent or category""".replace(",", "\t").splitlines()
 
+SAMPLE_LINES = {
+    "transactions": TRANSACTION_LINES,
+    "logs": LOG_LINES,
+    "orders": ORDER_LINES,
+    "items": ITEM_LINES,
+}
+
 _MONEY = [0.0, 0.005, 0.015, 0.1, 0.15, 1.005, 2.675, -0.125, -7.5, 19.99, 4.437, 1e9 + 0.25]
 _MISSING_MONEY = [NAN, INF, -INF]
 _DAYS = [date(1970, 1, 1), date(2024, 2, 29), date(2035, 3, 14)] + [

@@ -42,6 +42,12 @@ def bag(records: DataFrame | Iterable[tuple]) -> list[tuple]:
     return sorted(records, key=lambda row: [_sort_key(value) for value in row])
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """Run the frame and return the plan that Spark finally used."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def write_files(folder: Path, files: dict[str, list[str]]) -> str:
     """Write each list of lines as a text file in `folder`, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
