@@ -17,9 +17,11 @@ _USER_PRIOR_WEIGHT = 5
 
 _USUAL_AMOUNT = f"(user_amount_sum - amount_z) / (user_amounts - 1 + {_USER_PRIOR_WEIGHT})"
 
+# A logistic curve with slope 1.702 stands in for the upper tail of the normal distribution.
+_EXCESS = f"1.702 * (amount_z - coalesce({_USUAL_AMOUNT}, 0))"
+
 _SURPRISES = {
-    # A logistic curve with slope 1.702 stands in for the upper tail of the normal distribution.
-    "amount": f"log1p(exp(least(1.702 * (amount_z - coalesce({_USUAL_AMOUNT}, 0)), 700)))",
+    "amount": f"greatest({_EXCESS}, 0) + log1p(exp(-abs({_EXCESS})))",
     "device": "ln(user_sightings / device_sightings)",
     "hour": "hour_surprise",
     "trail": "trail_surprise",
