@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # Money must match to the last bit. Only quotients may differ in how they were rounded.
-_QUOTIENTS = ("share", "rate", "lift", "retention", "seconds")
+QUOTIENTS = ("share", "rate", "lift", "retention", "seconds")
 
 
 def arrow_table(schema: StructType, records: Iterable[tuple]) -> pa.Table:
@@ -70,7 +70,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected, actual = connect(data_dir).sql(sql).to_arrow_table(), result.toArrow()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
-    tolerances = [1e-12 if name.endswith(_QUOTIENTS) else 0 for name in actual.column_names]
+    tolerances = [1e-12 if name.endswith(QUOTIENTS) else 0 for name in actual.column_names]
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted, tolerances)), f"{got} != {wanted}"
 
