@@ -4,11 +4,12 @@ A stuck transaction can hold a large share of all logs. Analyses that look at ne
 therefore sort ordinary trails in one shuffle and send oversized ones through sliced windows.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.fingerprints import fingerprint
 from tallyhouse.functions.messages import pattern
 from tallyhouse.functions.times import exact_seconds, microseconds
 from tallyhouse.operators.frames import union_all
@@ -29,10 +30,6 @@ def timelines(logs: DataFrame, hot_trail_rows: int = HOT_GROUP_ROWS) -> DataFram
 
     `longest_gap_us` is in microseconds, and null for a trail of one event.
     """
-    events = _timed(logs).select(_TRAIL, *_EVENT_ORDER)
-
-    def count_copies(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
     def summarize(steps: DataFrame) -> DataFrame:
         return steps.groupBy(_TRAIL).agg(
@@ -42,7 +39,7 @@ def timelines(logs: DataFrame, hot_trail_rows: int = HOT_GROUP_ROWS) -> DataFram
             microseconds("max(event_time - previous.event_time)").alias("gap"),
         )
 
-    parts = _consecutive_events(events, count_copies, _EVENT_ORDER, hot_trail_rows)
+    parts = _consecutive_events(_timed(logs), _EVENT_ORDER, hot_trail_rows)
     return union_all(map(summarize, parts)).selectExpr(
         _TRAIL,
         "event_count",
@@ -59,17 +56,13 @@ def category_transitions(logs: DataFrame, hot_trail_rows: int = HOT_GROUP_ROWS)
 
     Redelivered rows count once. `from_share` is the fraction of all steps that leave a category.
     """
-    events = _timed(logs).dropna(subset="category")
-    # The message hash changes no result. It lets slices cut through events that otherwise tie.
-    order = (*_EVENT_ORDER, "message_hash")
-
-    def drop_copies(rows: DataFrame) -> DataFrame:
-        return rows.distinct().withColumn("message_hash", F.hash("message")).drop("message")
-
-    steps = union_all(_consecutive_events(events, drop_copies, order, hot_trail_rows))
+    events = _timed(logs).dropna(subset="category").withColumn("message", fingerprint("message"))
+    # Sorting by every column puts copies side by side, and a step between copies is skipped.
+    order = (*_EVENT_ORDER, "message")
+    steps = union_all(_consecutive_events(events, order, hot_trail_rows))
     seconds = F.sum(exact_seconds("event_time - previous.event_time")).cast("double")
     transitions = (
-        steps.dropna(subset="previous")
+        steps.where(F.col("previous") != F.struct(*order))
         .groupBy(
             F.col("previous.category").alias("from_category"),
             F.col("category").alias("to_category"),
@@ -130,16 +123,16 @@ def _timed(logs: DataFrame) -> DataFrame:
 
 
 def _consecutive_events(
-    events: DataFrame,
-    merge_copies: Callable[[DataFrame], DataFrame],
-    order: Sequence[str],
-    hot_trail_rows: int,
+    logs: DataFrame, order: Sequence[str], hot_trail_rows: int
 ) -> Iterator[DataFrame]:
-    """Events with their `previous` one: first the ordinary trails, then any oversized ones."""
+    """Events with their `previous` one: first the ordinary trails, then any oversized ones.
+
+    In an oversized trail, equal events are merged into one row that counts their `copies`.
+    """
+    events = logs.select(_TRAIL, *order)
     oversized = hot_keys(events, _TRAIL, hot_trail_rows)
     is_oversized = F.col(_TRAIL).isin(oversized)
-    # Partitioning by trail first lets merging, sorting and summing share one shuffle.
-    ordinary = events.where(~is_oversized).repartition(_TRAIL)
-    yield with_previous(merge_copies(ordinary), _TRAIL, order)
+    yield with_previous(events.where(~is_oversized), _TRAIL, order).withColumn("copies", F.lit(1))
     if oversized:
-        yield with_previous_sliced(merge_copies(events.where(is_oversized)), _TRAIL, order)
+        merged = events.where(is_oversized).groupBy(_TRAIL, *order).count()
+        yield with_previous_sliced(merged.withColumnRenamed("count", "copies"), _TRAIL, order)

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
-
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot, to a `lookup` that has few rows per key.
 
+    `how` is `inner` or one of the left joins. The keys must have the same types on both sides.
+
     Spark broadcasts the lookup if its measured size allows. Otherwise adaptive execution cuts
     the partition of a hot key into pieces, but only if both inputs come straight from a shuffle
     and no later step counts on the join's partitioning. A lookup that has just been aggregated
@@ -20,6 +20,10 @@ def lookup_join(
     Joining on the key's hash as well gives the join a partitioning of its own and meets both.
     """
     names = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.xxhash64(*names).alias(_KEY_HASH)
-    joined = rows.select("*", key_hash).join(lookup.select("*", key_hash), [_KEY_HASH, *names], how)
-    return joined.drop(_KEY_HASH)
+    if rows.select(*names).dtypes != lookup.select(*names).dtypes:
+        raise TypeError(f"The keys {names} have different types in the two tables")
+    renamed = {name: f"_lookup_{name}" for name in names}
+    same_key = [F.col(own) == F.col(other) for own, other in renamed.items()]
+    same_hash = F.hash(*names) == F.hash(*renamed.values())
+    joined = rows.join(lookup.withColumnsRenamed(renamed), [same_hash, *same_key], how)
+    return joined.drop(*renamed.values())

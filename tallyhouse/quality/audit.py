@@ -1,11 +1,13 @@
 """What the loaded tables hold: their size, their columns and the health of their keys."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, StructField
+from pyspark.sql.types import DataType, NumericType, StringType
 
+from tallyhouse.functions.fingerprints import fingerprint
 from tallyhouse.operators.frames import stack, union_all
 
 
@@ -41,18 +43,17 @@ def daily_coverage(transactions: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """`profile_columns` for several tables, with their names."""
-    return stack("table_name", {name: profile_columns(rows) for name, rows in tables.items()})
-
-
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """For each column, from one scan, its exact numbers of nulls and of distinct values.
+    """For each column of each table, its exact numbers of nulls and of distinct values.
 
     Text columns also get their counts of empty and of space-padded values, and number columns
-    their count of negative values. A count that does not apply is null.
+    their count of negative values. A count that does not apply is null. Each column is scanned
+    on its own, and all columns of one type share an aggregation by value.
     """
-    profiles = rows.agg(F.array(*map(_column_profile, rows.schema)).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+    by_type = defaultdict(dict)
+    for table, rows in tables.items():
+        for field in rows.schema:
+            by_type[field.dataType][table, field.name] = rows.select(f"`{field.name}`")
+    return union_all(_profile_columns(columns, kind) for kind, columns in by_type.items())
 
 
 def key_integrity(companions: Mapping[str, DataFrame], link: str) -> DataFrame:
@@ -69,35 +70,45 @@ def key_integrity(companions: Mapping[str, DataFrame], link: str) -> DataFrame:
     )
 
 
-def _column_profile(field: StructField) -> Column:
-    value = f"`{field.name}`"
-    is_text = isinstance(field.dataType, StringType)
-    conditions = {
-        "empty_count": is_text and f"{value} = ''",
-        "padded_count": is_text and f"startswith({value}, ' ') OR endswith({value}, ' ')",
-        "negative_count": isinstance(field.dataType, NumericType) and f"{value} < 0",
-    }
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.expr(f"count_if({value} IS NULL) AS null_count"),
-        F.expr(f"count(DISTINCT {value}) AS distinct_count"),
-        *(
-            F.expr(f"count_if({condition})" if condition else "bigint(NULL)").alias(name)
-            for name, condition in conditions.items()
-        ),
+def _profile_columns(columns: Mapping[tuple[str, str], DataFrame], kind: DataType) -> DataFrame:
+    """The profiles of one-column tables of the same type, given by table and column name."""
+    values = union_all(
+        column.toDF("value").withColumn("column_no", F.lit(number))
+        for number, column in enumerate(columns.values())
+    )
+    # A column of an empty table has no values to be grouped by, but still gets its row.
+    every_column = values.sparkSession.range(0, len(columns), numPartitions=1).toDF("column_no")
+    frequencies = union_all([values.groupBy("column_no", "value").count(), every_column])
+
+    def rows_where(condition: Column, applies_to: type[DataType] = DataType) -> Column:
+        if not isinstance(kind, applies_to):
+            return F.lit(None).cast("bigint")
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    value = F.col("value")
+    table_name, column_name = (F.lit(list(names))[F.col("column_no")] for names in zip(*columns))
+    named = frequencies.withColumns({"table_name": table_name, "column_name": column_name})
+    return named.groupBy("table_name", "column_name").agg(
+        rows_where(value.isNull()).alias("null_count"),
+        F.count(value).alias("distinct_count"),
+        rows_where(value == "", StringType).alias("empty_count"),
+        rows_where(value.startswith(" ") | value.endswith(" "), StringType).alias("padded_count"),
+        rows_where(value < 0, NumericType).alias("negative_count"),
     )
 
 
 def _id_faults(rows: DataFrame) -> DataFrame:
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    ids = variants.groupBy(F.coalesce(rows.columns[0], F.lit("")).alias("id")).agg(
-        F.sum("_copies").alias("copies"), F.count("*").alias("variants")
+    contents = rows.select(
+        F.coalesce(rows.columns[0], F.lit("")).alias("id"), fingerprint(*rows.columns).alias("row")
+    )
+    ids = contents.groupBy("id").agg(
+        F.count("*").alias("copies"), (F.min("row") != F.max("row")).alias("rows_differ")
     )
     return ids.selectExpr(
         "sum(copies) AS row_count",
         "sum(copies) FILTER (WHERE id = '') AS missing_ids",
         "count_if(id != '' AND copies > 1) AS repeated_ids",
-        "count_if(id != '' AND variants > 1) AS conflicting_ids",
+        "count_if(id != '' AND rows_differ) AS conflicting_ids",
     )
 
 

@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import storage
 from tallyhouse.operators.frames import empty
-from tallyhouse.operators.upsert import latest_by_key
 from tallyhouse.sinks.commits import Commits
 
 _BATCH = "_batch"
@@ -55,7 +54,8 @@ class ChangeLog:
 
     def current(self, versions: DataFrame) -> DataFrame:
         """The rows of `versions` merged into one for each key."""
-        return self._merge(versions).drop(_BATCH)
+        values = [name for name in versions.columns if name not in (*self.keys, _BATCH)]
+        return versions.groupBy(*self.keys).agg(*(self._merge(name).alias(name) for name in values))
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, one per key. Publishing the same batch again changes nothing."""
@@ -70,8 +70,8 @@ class ChangeLog:
         needed = [folder for group in groups for folder in group]
         return self._compacted.all_except(needed) + self._changes.all_except(needed)
 
-    def _merge(self, versions: DataFrame) -> DataFrame:
-        return latest_by_key(versions, self.keys, [_BATCH])
+    def _merge(self, column: str) -> Column:
+        return F.max_by(column, _BATCH)
 
     def _store(self, commits: Commits, batch_id: int, rows: DataFrame) -> None:
         stamped = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
@@ -91,6 +91,5 @@ class ChangeLog:
 class SumLog(ChangeLog):
     """A `ChangeLog` whose batches publish increments: the current row of a key is their sum."""
 
-    def _merge(self, versions: DataFrame) -> DataFrame:
-        figures = [name for name in versions.columns if name not in (*self.keys, _BATCH)]
-        return versions.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in figures))
+    def _merge(self, column: str) -> Column:
+        return F.sum(column)

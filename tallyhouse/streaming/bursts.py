@@ -15,10 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import slot_number
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sinks.changelog import ChangeLog
 from tallyhouse.streaming.runner import StreamSettings
-from tallyhouse.workspace import materialize_measured
+from tallyhouse.workspace import Scratch
 
 _TRAIL = "transaction_id"
 _MAX_DAY_RANGES = 8
@@ -55,13 +54,16 @@ class Bursts:
 
     def add_batch(self, logs: DataFrame, batch_id: int) -> None:
         """Merge one batch into the sessions. Replaying the batch gives the same result."""
-        slots, measured = materialize_measured(
-            self._slots(logs), days=F.collect_set(F.col("first_time").cast("date"))
-        )
-        nearby = self.sessions.versions(before=batch_id).where(self._near(measured["days"]))
-        touched = lookup_join(nearby, slots.select(_TRAIL), _TRAIL, "left_semi")
-        stored = self.sessions.current(touched).where("event_count > 0")
-        self.sessions.publish(self._changes(stored, slots), batch_id)
+        with Scratch(self.spark) as scratch:
+            slots, measured = scratch.materialize_measured(
+                self._slots(logs), days=F.collect_set(F.col("first_time").cast("date"))
+            )
+            nearby = self.sessions.versions(before=batch_id).where(self._near(measured["days"]))
+            # The calendar bounds both sides of a trail, so a plain join is balanced, and merging
+            # the versions can reuse its partitioning.
+            touched = nearby.join(slots, _TRAIL, "left_semi")
+            stored = self.sessions.current(touched).where("event_count > 0")
+            self.sessions.publish(self._changes(stored, slots), batch_id)
 
     def _slots(self, logs: DataFrame) -> DataFrame:
         """Events merged within periods as long as the gap, inside which no session can end.

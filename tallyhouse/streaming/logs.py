@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.fingerprints import digest
 from tallyhouse.functions.times import hour_start
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.reports.transactions import IS_FRAUD
@@ -28,10 +29,9 @@ def start_deduplication(logs: DataFrame, table: str, settings: StreamSettings) -
             records = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
             yield from records.aggregate([]).to_batches()
 
-    record = F.to_json(F.array(*(F.col(name).cast("string") for name in logs.columns)))
     first_sightings = (
         logs.mapInArrow(drop_local_copies, logs.schema)
-        .withColumn("digest", F.unhex(F.sha2(record, 256)))
+        .withColumn("digest", digest(*logs.columns))
         .dropDuplicates(["digest"])
         .drop("digest")
     )
@@ -46,9 +46,8 @@ def start_fraud_feed(
     `transactions` is a fixed table. It is reduced to one row per fraudulent id, with the smallest
     of its users, each time the job starts and not for every batch.
     """
-    fraudulent = materialize(
-        transactions.where(IS_FRAUD).groupBy("transaction_id").agg(F.min("user_id").alias("user_id"))
-    )
+    by_id = transactions.where(IS_FRAUD).groupBy("transaction_id")
+    fraudulent = materialize(by_id.agg(F.min("user_id").alias("user_id")))
     matched = lookup_join(logs, fraudulent, "transaction_id").select(*logs.columns, "user_id")
     return settings.start(logs.sparkSession, append_to(matched, feed))
 

@@ -5,7 +5,9 @@ Stored rows are read as of the batch before, so a batch that is replayed after a
 that had half finished, gives the same result.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +20,7 @@ from tallyhouse.reports.orders import PAID, with_status
 from tallyhouse.session import run_together
 from tallyhouse.sinks.changelog import ChangeLog, SumLog
 from tallyhouse.streaming.runner import StreamSettings
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import Scratch
 
 _ORDER = ["order_id"]
 _PRODUCT = ["product_id"]
@@ -66,22 +68,16 @@ class StatusTotals:
     def add_batch(self, updates: DataFrame, batch_id: int) -> None:
         """Apply one batch. An update older than the one already held changes nothing."""
         kept = updates.select(*_ORDER, *schemas.DELIVERY_ORDER, "payment_status", "total_amount")
-        arrived = materialize(latest_by_key(kept, _ORDER, schemas.DELIVERY_ORDER))
-        held = self.orders.versions(before=batch_id)
-        old = materialize(self.orders.current(with_keys(held, arrived, _ORDER)))
-        new = latest_by_key(old.unionByName(arrived), _ORDER, schemas.DELIVERY_ORDER)
-
-        signed = union_all([new.selectExpr("*", "1 AS sign"), old.selectExpr("*", "-1 AS sign")])
-        increments = signed.groupBy("payment_status").agg(
-            F.sum("sign").alias("order_count"),
-            exact_sum("(sign * total_amount)").alias("amount"),
-            F.sum(F.when(is_present("total_amount"), F.col("sign"))).alias("amounts"),
-        )
-        run_together(
-            self.spark,
-            lambda: self.orders.publish(new, batch_id),
-            lambda: self.totals.publish(increments, batch_id),
-        )
+        with Scratch(self.spark) as scratch:
+            arrived = scratch.materialize(latest_by_key(kept, _ORDER, schemas.DELIVERY_ORDER))
+            held = with_keys(self.orders.versions(before=batch_id), arrived, _ORDER)
+            old = scratch.materialize(self.orders.current(held))
+            new = latest_by_key(old.unionByName(arrived), _ORDER, schemas.DELIVERY_ORDER)
+            run_together(
+                self.spark,
+                lambda: self.orders.publish(new, batch_id),
+                lambda: self.totals.publish(_status_increments(old, new), batch_id),
+            )
 
 
 class PaidProductRevenue:
@@ -132,31 +128,43 @@ class PaidProductRevenue:
             F.sum("quantity").alias("total_qty"),
             exact_revenue("unit_price", "quantity").alias("revenue"),
         )
-        new_paid, new_lines = run_together(
-            self.spark, lambda: materialize(counted), lambda: materialize(summed)
-        )
+        with Scratch(self.spark) as scratch:
+            new_paid, new_lines = run_together(
+                self.spark, *(partial(scratch.materialize, rows) for rows in (counted, summed))
+            )
+            gains = self._gains(new_paid, new_lines, batch_id)
+            run_together(
+                self.spark,
+                lambda: self.paid.publish(new_paid, batch_id),
+                lambda: self.lines.publish(new_lines, batch_id),
+                lambda: self._add_sales(scratch.materialize(gains), batch_id),
+            )
 
-        # New pairs are new lines with all paid rows, and earlier lines with new paid rows.
+    def _gains(self, new_paid: DataFrame, new_lines: DataFrame, batch_id: int) -> DataFrame:
+        """What products gain from new lines with any paid row, and old lines with new ones."""
         all_paid = self.paid.versions(before=batch_id).select(*new_paid.columns).union(new_paid)
-        pairs = [
+        matches = [
             lookup_join(new_lines, all_paid, _ORDER),
             lookup_join(self.lines.versions(before=batch_id), new_paid, _ORDER),
         ]
-        run_together(
-            self.spark,
-            lambda: self.paid.publish(new_paid, batch_id),
-            lambda: self.lines.publish(new_lines, batch_id),
-            lambda: self._add_sales(union_all(pairs), batch_id),
-        )
+        return _sales_by_product(union_all(matches), times=F.col("copies"))
 
-    def _add_sales(self, pairs: DataFrame, batch_id: int) -> None:
-        gained = materialize(_sales_by_product(pairs, times="copies"))
-        held = with_keys(self.products.versions(before=batch_id), gained, _PRODUCT)
-        updated = _sales_by_product(self.products.current(held).unionByName(gained), times="1")
+    def _add_sales(self, gains: DataFrame, batch_id: int) -> None:
+        held = with_keys(self.products.versions(before=batch_id), gains, _PRODUCT)
+        updated = _sales_by_product(self.products.current(held).unionByName(gains))
         self.products.publish(updated, batch_id)
 
 
-def _sales_by_product(sales: DataFrame, times: str) -> DataFrame:
-    return sales.groupBy(*_PRODUCT).agg(
-        F.expr(f"sum(total_qty * {times}) AS total_qty"), F.expr(f"sum(revenue * {times}) AS revenue")
+def _status_increments(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How the totals of each status move when the `old` orders give way to the `new` ones."""
+    signed = union_all([new.selectExpr("*", "1 AS sign"), old.selectExpr("*", "-1 AS sign")])
+    return signed.groupBy("payment_status").agg(
+        F.sum("sign").alias("order_count"),
+        exact_sum("(sign * total_amount)").alias("amount"),
+        F.sum(F.when(is_present("total_amount"), F.col("sign"))).alias("amounts"),
     )
+
+
+def _sales_by_product(sales: DataFrame, times: Column | int = 1) -> DataFrame:
+    totals = (F.sum(F.col(name) * times).alias(name) for name in ("total_qty", "revenue"))
+    return sales.groupBy(*_PRODUCT).agg(*totals)

@@ -10,14 +10,19 @@ from tallyhouse.session import overriding
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
-# Keeps state on the executors' disks instead of their heaps, and uploads only its changes.
+# Keeps state on the executors' disks instead of their heaps. Counting its rows for the progress
+# report would cost a second lookup for every row that is added.
 _LARGE_STATE = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Saves a log of each batch's changes and leaves whole snapshots to a background thread. That
+# suits only a job that keeps running: one that ends at once would replay ever longer logs.
+_SAVE_STATE_AS_LOG = f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled"
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -38,7 +43,9 @@ class StreamSettings:
     ) -> StreamingQuery:
         """Start the job. `large_state` is for state that grows with the number of rows."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        overrides = dict(_LARGE_STATE) if large_state else {}
+        overrides = {}
+        if large_state:
+            overrides = {**_LARGE_STATE, _SAVE_STATE_AS_LOG: "true" if self.interval else "false"}
         if self.state_partitions is not None:
             overrides["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A stream copies the session's settings when it starts, so they can be restored at once.

@@ -2,6 +2,7 @@
 
 A result that several steps read, or that a loop builds on, is written there as Parquet rather
 than cached. It then outlives any executor, and Spark knows its true size when it chooses a join.
+Each process works in a subfolder of its own and never removes anything outside it.
 """
 
 import re
@@ -13,6 +14,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse import storage
 
+# A stored table and the values of the aggregates that were evaluated while it was written.
+Measured = tuple[DataFrame, dict[str, Any]]
+
+_OWN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder for intermediate data. Only a single-machine session may do without one."""
@@ -27,9 +33,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under the shared root. Nothing is created yet."""
-    application = f"tallyhouse-{spark.sparkContext.applicationId}"
-    return storage.join(shared_root(spark), application, f"{purpose}-{uuid.uuid4().hex}")
+    """An unused path in this process's part of the shared folder. Nothing is created yet."""
+    return storage.join(shared_root(spark), _OWN_FOLDER, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def clear_workspace(spark: SparkSession) -> None:
+    """Remove what this process has stored. Call it once every result has been written or read."""
+    _remove(spark, storage.join(shared_root(spark), _OWN_FOLDER))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,34 +47,58 @@ def materialize(rows: DataFrame) -> DataFrame:
     return materialize_measured(rows)[0]
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, **measures: Column) -> Measured:
     """Like `materialize`, and evaluate the aggregates in `measures` during the same pass."""
     return _store(rows, new_folder(rows.sparkSession, "table"), measures)
 
 
+class Scratch:
+    """Stores tables that are needed only inside one `with` block, such as a stream's batch."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        _remove(self._spark, self._folder)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once and return them as a table that lasts until the block ends."""
+        return self.materialize_measured(rows)[0]
+
+    def materialize_measured(self, rows: DataFrame, **measures: Column) -> Measured:
+        """Like `materialize`, and evaluate the aggregates in `measures` during the same pass."""
+        return _store(rows, storage.join(self._folder, uuid.uuid4().hex), measures)
+
+
 class LoopState:
     """Stores the successive states of an iterative job, keeping only the newest."""
 
     def __init__(self) -> None:
         self._folder: str | None = None
 
-    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    def advance(self, rows: DataFrame, **measures: Column) -> Measured:
         """Store the next state and its `measures`. The previous state becomes unreadable."""
         folder = new_folder(rows.sparkSession, "step")
         stored = _store(rows, folder, measures)
         previous, self._folder = self._folder, folder
         if previous is not None:
-            file_system, location = storage.resolve(rows.sparkSession, previous)
-            file_system.delete(location, True)
+            _remove(rows.sparkSession, previous)
         return stored
 
 
-def _store(
-    rows: DataFrame, folder: str, measures: dict[str, Column]
-) -> tuple[DataFrame, dict[str, Any]]:
+def _store(rows: DataFrame, folder: str, measures: dict[str, Column]) -> Measured:
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
     rows.write.parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored, observation.get if measures else {}
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = storage.resolve(spark, own_folder)
+    file_system.delete(location, True)
