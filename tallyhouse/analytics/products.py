@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.baskets import frequent_pairs, neighbor_counts, pagerank
+from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import with_running_totals
+from tallyhouse.operators.pagerank import pagerank
 from tallyhouse.operators.top import top_per_group
 from tallyhouse.reports.orders import PAID, product_sales, with_status
 from tallyhouse.session import run_together
@@ -51,25 +52,25 @@ def product_pairs(orders: DataFrame, items: DataFrame, min_orders: int = 3) -> D
 
     `lift` says how many times more often that happens than if they were bought independently.
     """
-    members = paid_baskets(orders, items)
-    baskets = members.agg(F.count_distinct("basket")).scalar()
-    return frequent_pairs(members, min_orders).select(
+    baskets = Baskets(paid_baskets(orders, items))
+    lift = F.expr("double(shared)") * baskets.count / F.expr("double(baskets_a) * baskets_b")
+    return baskets.frequent_pairs(min_orders).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         F.col("shared").alias("pair_orders"),
         F.col("baskets_a").alias("orders_a"),
         F.col("baskets_b").alias("orders_b"),
-        (F.expr("double(shared)") * baskets / F.expr("double(baskets_a) * baskets_b")).alias("lift"),
+        lift.alias("lift"),
     )
 
 
 def copurchase_rank(orders: DataFrame, items: DataFrame) -> DataFrame:
     """How central each product is among joint purchases: its neighbours and its PageRank."""
-    members = paid_baskets(orders, items)
+    baskets = Baskets(paid_baskets(orders, items))
     scores, neighbors = run_together(
         orders.sparkSession,
-        lambda: pagerank(members),
-        lambda: materialize(neighbor_counts(members)),
+        lambda: pagerank(baskets),
+        lambda: materialize(baskets.neighbor_counts()),
     )
     return scores.join(neighbors, "item").selectExpr(
         "item AS product_id", "neighbors AS neighbor_count", "score"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.customers import paid_by_known_users
 from tallyhouse.analytics.products import paid_baskets
-from tallyhouse.operators.baskets import frequent_pairs
+from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import with_running_totals
@@ -38,14 +38,14 @@ def recommend(
     """For each user with a paid purchase before `learn_before`, the best products they lack."""
     earlier = paid_by_known_users(orders).where(F.col("order_date") < learn_before)
     members = paid_baskets(earlier, items)
-    baskets = members.agg(F.count_distinct("basket")).first()[0]
+    baskets = Baskets(members)
     buyers = earlier.selectExpr("order_id AS basket", "user_id").distinct()
 
     owned, popularity, rules = run_together(
         orders.sparkSession,
         lambda: materialize(lookup_join(members, buyers, "basket").drop("basket").distinct()),
-        lambda: materialize(_popularity(members, baskets)),
-        lambda: materialize(_rules(members, baskets)),
+        lambda: materialize(_popularity(baskets)),
+        lambda: materialize(_rules(baskets)),
     )
     users = owned.groupBy("user_id").agg(F.count("*").alias("products"))
 
@@ -67,17 +67,20 @@ def recommend(
     return best.select("user_id", "product_rank", "product_id", "score")
 
 
-def _popularity(members: DataFrame, baskets: int) -> DataFrame:
+def _popularity(baskets: Baskets) -> DataFrame:
     """Each item's `share` of the baskets and its `rank` by that share."""
-    counts = members.groupBy("item").count()
-    ranked = with_running_totals(counts, [], [F.desc("count"), "item"], {"items": F.lit(1)})
-    return ranked.selectExpr("item", f"count / {max(baskets, 1)} AS share", "running_items AS rank")
+    order = [F.desc("baskets"), "item"]
+    return with_running_totals(baskets.items, [], order, {"items": F.lit(1)}).select(
+        "item",
+        (F.col("baskets") / baskets.count).alias("share"),
+        F.col("running_items").alias("rank"),
+    )
 
 
-def _rules(members: DataFrame, baskets: int) -> DataFrame:
+def _rules(baskets: Baskets) -> DataFrame:
     """The `strength` with which buying an `item` suggests its `partner`."""
-    pairs = frequent_pairs(members, _MIN_SHARED_BASKETS).where(
-        f"double(shared) * {baskets} >= {_MIN_LIFT} * double(baskets_a) * baskets_b"
+    pairs = baskets.frequent_pairs(_MIN_SHARED_BASKETS).where(
+        f"double(shared) * {baskets.count} >= {_MIN_LIFT} * double(baskets_a) * baskets_b"
     )
     directed = materialize(
         pairs.selectExpr(

@@ -1,180 +1,158 @@
-"""Which items occur together, given a stored table of distinct (`basket`, `item`) rows.
+"""Which items occur together in baskets. Baskets of every size count in full.
 
 The pairs of a basket grow with the square of its size, so they are avoided wherever the answer
-allows. PageRank needs none. The counts never expand the largest baskets, the *giants*: each item
-carries a bit mask of the giants it is in, and masks are compared instead. Any other large basket
-is cut into tiles of bounded size that spread over the cluster. All baskets count in full.
+allows. The largest baskets, the *giants*, are never expanded: each item carries a bit mask of the
+giants it is in, and masks are compared instead. Any other large basket is cut into tiles of
+bounded size that spread over the cluster.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import empty, union_all
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.workspace import LoopState, materialize, materialize_measured
+from tallyhouse.session import run_together
+from tallyhouse.workspace import materialize, materialize_measured
 
-TILE_SIDE = 256
+TILE_SIDE = 512
 
 # Items fall into at most 2**8 classes by their mask, few enough to compare in Python.
 _GIANTS_FOR_NEIGHBORS = 8
+_MASK_BITS = 63
 
 
-def frequent_pairs(members: DataFrame, min_shared: int, tile_side: int = TILE_SIDE) -> DataFrame:
-    """Each pair `item_a` < `item_b` that is in at least `min_shared` baskets.
+class Baskets:
+    """A stored table of distinct (`basket`, `item`) rows, counted and numbered once.
 
-    `shared` counts those baskets; `baskets_a` and `baskets_b` count all baskets of each item.
-    With only `min_shared - 1` giants, such a pair is sure to turn up in some other basket, and
-    an item in fewer than `min_shared` baskets cannot be part of one.
+    `count` is the number of baskets. `items` gives each `item` an `item_no` and its number of
+    `baskets`. `entries` has `basket_no`, `size`, `item_no` and `baskets` for the members of every
+    basket of two or more items; numbers are much cheaper to join and group than text.
     """
-    sizes = materialize(_basket_sizes(members))
-    giants = _largest(sizes, min(min_shared - 1, 63))
-    items = materialize(_item_profiles(members, giants).where(F.col("baskets") >= min_shared))
-    pairs = (
-        _pairs_outside(giants, members, sizes, items, tile_side)
-        .groupBy("item_a", "item_b", "shared_giants")
-        .count()
-        .selectExpr("item_a", "item_b", "count + shared_giants AS shared")
-        .where(F.col("shared") >= min_shared)
-    )
-    for side in "ab":
-        totals = items.selectExpr(f"item AS item_{side}", f"baskets AS baskets_{side}")
-        pairs = lookup_join(pairs, totals, f"item_{side}")
-    return pairs.select("item_a", "item_b", "shared", "baskets_a", "baskets_b")
-
-
-def neighbor_counts(members: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
-    """For each `item`, the exact number of other items, `neighbors`, it shares a basket with."""
-    sizes = materialize(_basket_sizes(members))
-    giants = _largest(sizes, _GIANTS_FOR_NEIGHBORS)
-    items = materialize(_item_profiles(members, giants))
-
-    class_sizes = dict(items.groupBy("mask").count().collect())
-    others_by_mask = [
-        max(sum(size for other, size in class_sizes.items() if mask & other) - 1, 0)
-        for mask in range(2 ** len(giants))
-    ]
-    lookup_table = ", ".join(f"{others}L" for others in others_by_mask)
-    through_giants = items.selectExpr("item", f"array({lookup_table})[int(mask)] AS neighbors")
-    through_the_rest = (
-        _pairs_outside(giants, members, sizes, items, tile_side)
-        .where("shared_giants = 0")
-        .select("item_a", "item_b")
-        .distinct()
-        .selectExpr("explode(array(item_a, item_b)) AS item", "1L AS neighbors")
-    )
-    return (
-        through_giants.union(through_the_rest)
-        .groupBy("item")
-        .agg(F.sum("neighbors").alias("neighbors"))
-    )
-
-
-def pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The PageRank `score` of each `item` that shares a basket, within a relative `tolerance`.
-
-    Two items are linked with a weight equal to their number of common baskets. The links are
-    undirected, so the equations are symmetric once scaled by each item's total `weight`, and
-    conjugate gradients solve them in about half the passes of power iteration.
-    """
-    shared_baskets = _basket_sizes(members).where("size > 1")
-    members = materialize(lookup_join(members, shared_baskets, "basket"))
-    items, totals = materialize_measured(
-        members.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.expr("double(sum(size - 1))").alias("weight")
-        ),
-        count=F.count("*"),
-        weight=F.sum("weight"),
-    )
-    if not totals["count"]:
-        return items.selectExpr("item", "weight AS score")
-
-    # Scores in proportion to weight are what the links alone would give, which leaves only the
-    # random jumps in the first residual.
-    floor = (1 - damping) / totals["count"]
-    state = (
-        items.withColumn("score", F.col("weight") / totals["weight"])
-        .withColumn("residual", floor - (1 - damping) * F.col("score"))
-        .withColumn("direction", F.lit(0.0))
-    )
-    # A residual of a * floor + b * weight moves a score by a * score + b * weight / (1 - damping).
-    # Granting each term half the tolerance bounds the error of every single score.
-    converged = F.max((F.abs("residual") - tolerance / 2 * floor) / F.col("weight")) <= (
-        tolerance / 2 * (1 - tolerance) * (1 - damping) * F.expr("min(score / weight)")
-    )
-
-    loop, previous_norm = LoopState(), float("inf")
-    while True:
-        norm, done = state.agg(F.expr("sum(residual * residual / weight)"), converged).first()
-        if done:
-            return state.select("item", "score")
-        direction = F.col("residual") + norm / previous_norm * F.col("direction")
-        state, measured = loop.advance(
-            _with_response(state.withColumn("direction", direction), members, damping),
-            curvature=F.expr("sum(direction * response / weight)"),
-        )
-        step, previous_norm = norm / measured["curvature"], norm
-        moved = {
-            "score": F.col("score") + step * F.col("direction"),
-            "residual": F.col("residual") - step * F.col("response"),
-        }
-        state = state.withColumns(moved).drop("response")
-
-
-def _with_response(state: DataFrame, members: DataFrame, damping: float) -> DataFrame:
-    """Add `response`: `direction` less the damped amount of it that flows in over the links.
-
-    What an item gets from its neighbours in a basket is the basket's total less its own part.
-    """
-    flows = state.selectExpr("item", "direction / weight AS flow")
-    pooled = lookup_join(members, flows, "item").groupBy("basket").agg(F.sum("flow").alias("pool"))
-    drawn = lookup_join(members, pooled, "basket").groupBy("item").agg(F.sum("pool").alias("drawn"))
-    inflow = F.expr("drawn - baskets * direction / weight")
-    response = F.col("direction") - damping * inflow
-    return state.join(drawn, "item").withColumn("response", response).drop("drawn")
-
-
-def _basket_sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy("basket").agg(F.count("*").alias("size"))
 
+    def __init__(self, members: DataFrame, tile_side: int = TILE_SIDE) -> None:
+        self._spark, self._tile_side = members.sparkSession, tile_side
+        (self._sizes, totals), self.items = run_together(
+            self._spark,
+            lambda: materialize_measured(
+                _numbered(members, "basket", "size"), count=F.count("*"), largest=F.max("size")
+            ),
+            lambda: materialize(_numbered(members, "item", "baskets")),
+        )
+        self.count, self._largest = totals["count"], totals["largest"] or 0
+        shared = lookup_join(members, self._sizes.where("size > 1"), "basket")
+        self.entries = materialize(lookup_join(shared, self.items, "item").drop("basket", "item"))
+
+    def frequent_pairs(self, min_shared: int) -> DataFrame:
+        """Each pair `item_a` < `item_b` that is in at least `min_shared` baskets.
+
+        `shared` counts those baskets; `baskets_a` and `baskets_b` count all baskets of each item.
+        With only `min_shared - 1` giants, such a pair is sure to turn up in some other basket,
+        and an item in fewer than `min_shared` baskets cannot be part of one.
+        """
+        giants = self._giants(min(min_shared - 1, _MASK_BITS))
+        candidates = self.entries.where(F.col("baskets") >= min_shared)
+        pairs = (
+            self._meetings(candidates, giants, self._masks(giants))
+            .groupBy("no_a", "no_b", "shared_giants")
+            .agg((F.count("*") + F.col("shared_giants")).alias("shared"))
+            .where(F.col("shared") >= min_shared)
+        )
+        for side in "ab":
+            named = self.items.select(
+                F.col("item_no").alias(f"no_{side}"), F.struct("item", "baskets").alias(side)
+            )
+            pairs = lookup_join(pairs, named, f"no_{side}")
+        first, second = F.least("a", "b"), F.greatest("a", "b")
+        return pairs.select(
+            first["item"].alias("item_a"),
+            second["item"].alias("item_b"),
+            "shared",
+            first["baskets"].alias("baskets_a"),
+            second["baskets"].alias("baskets_b"),
+        )
 
-def _largest(sizes: DataFrame, how_many: int) -> list:
-    return [row.basket for row in sizes.orderBy(F.desc("size"), "basket").take(how_many)]
+    def neighbor_counts(self) -> DataFrame:
+        """For each `item`, the exact number of others, `neighbors`, it shares a basket with."""
+        giants = self._giants(_GIANTS_FOR_NEIGHBORS)
+        masks = self._masks(giants)
+        elsewhere = (
+            self._meetings(self.entries, giants, masks)
+            .where("shared_giants = 0")
+            .select("no_a", "no_b")
+            .distinct()
+            .selectExpr("explode(array(no_a, no_b)) AS item_no", "1L AS neighbors")
+        )
+        counts = (
+            union_all([_neighbors_in_giants(masks, len(giants)), elsewhere])
+            .groupBy("item_no")
+            .agg(F.sum("neighbors").alias("neighbors"))
+        )
+        return self.items.join(counts, "item_no", "left").selectExpr(
+            "item", "coalesce(neighbors, 0) AS neighbors"
+        )
 
+    def _giants(self, at_most: int) -> list[int]:
+        """The numbers of the largest baskets among those that exceed one tile."""
+        if self._largest <= self._tile_side:
+            return []
+        large = self._sizes.where(F.col("size") > self._tile_side)
+        return [row.basket_no for row in large.orderBy(F.desc("size")).take(at_most)]
+
+    def _masks(self, giants: list[int]) -> DataFrame:
+        """For each `item_no` that is in any of the giants, a `mask` with one bit per giant."""
+        if not giants:
+            return empty(self._spark, "item_no bigint, mask bigint")
+        bits = F.map_from_arrays(F.lit(giants), F.lit([1 << place for place in range(len(giants))]))
+        mask = F.bit_or(bits[F.col("basket_no")]).cast("bigint").alias("mask")
+        in_giants = self.entries.where(F.col("basket_no").isin(giants))
+        return materialize(in_giants.groupBy("item_no").agg(mask))
+
+    def _meetings(self, entries: DataFrame, giants: list[int], masks: DataFrame) -> DataFrame:
+        """Items `no_a` < `no_b` and their `shared_giants`, once for each other basket of both.
+
+        A basket's items are hashed into blocks of about a tile's side, and each two blocks form
+        a tile. Items meet only inside a tile, so no join key holds more than two blocks.
+        """
+        ordinary = entries.where(~F.col("basket_no").isin(giants))
+        tiles = (
+            lookup_join(ordinary, masks, "item_no", "left")
+            .withColumn("blocks", F.ceil(F.col("size") / self._tile_side).cast("int"))
+            .withColumn("block", F.pmod(F.hash("item_no"), "blocks"))
+            .withColumn("mate", F.expr("explode(sequence(0, blocks - 1))"))
+            .selectExpr(
+                "basket_no",
+                "bigint(least(block, mate)) * blocks + greatest(block, mate) AS tile",
+                "item_no",
+                "nullif(block, mate) AS side",
+                "coalesce(mask, 0) AS mask",
+            )
+            # Spark cannot foresee how many tiles there are, so it must not broadcast them.
+            .hint("merge")
+        )
+        return (
+            tiles.alias("a")
+            .join(tiles.alias("b"), ["basket_no", "tile"])
+            .where("a.item_no < b.item_no AND (a.side IS NULL OR a.side != b.side)")
+            .selectExpr(
+                "a.item_no AS no_a",
+                "b.item_no AS no_b",
+                "bit_count(a.mask & b.mask) AS shared_giants",
+            )
+        )
 
-def _item_profiles(members: DataFrame, giants: list) -> DataFrame:
-    """Each item's number of `baskets` and the `mask` of the giants among them."""
-    bit = F.lit(0).cast("bigint")
-    for position, basket in enumerate(giants):
-        bit = F.when(F.col("basket") == basket, 1 << position).otherwise(bit)
-    return members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
 
+def _numbered(members: DataFrame, key: str, count: str) -> DataFrame:
+    """Each value of `key` with its row `count` and a number that is fixed once it is stored."""
+    counts = members.groupBy(key).agg(F.count("*").alias(count))
+    return counts.withColumn(f"{key}_no", F.monotonically_increasing_id())
 
-def _pairs_outside(
-    giants: list, members: DataFrame, sizes: DataFrame, items: DataFrame, tile_side: int
-) -> DataFrame:
-    """One row per pair of `items` and basket other than the giants, with its `shared_giants`.
 
-    A basket's items are hashed into blocks of about `tile_side`, and each two blocks form a tile.
-    """
-    block_counts = sizes.where((F.col("size") > 1) & ~F.col("basket").isin(giants)).selectExpr(
-        "basket", f"int(ceil(size / {tile_side})) AS blocks"
-    )
-    masked = lookup_join(members, items.select("item", "mask"), "item")
-    tiles = (
-        lookup_join(masked, block_counts, "basket")
-        .withColumn("block", F.expr("pmod(hash(item), blocks)"))
-        .withColumn("mate", F.expr("explode(sequence(0, blocks - 1))"))
-        .groupBy(
-            "basket",
-            F.least("block", "mate").alias("low"),
-            F.greatest("block", "mate").alias("high"),
-        )
-        .agg(F.sort_array(F.collect_list(F.struct("item", "mask", "block"))).alias("entries"))
-    )
-    return (
-        tiles.selectExpr("low", "high", "entries", "posexplode(entries) AS (place, a)")
-        .selectExpr("low", "high", "a", "explode(slice(entries, place + 2, size(entries))) AS b")
-        .where("low = high OR a.block != b.block")
-        .selectExpr(
-            "a.item AS item_a", "b.item AS item_b", "bit_count(a.mask & b.mask) AS shared_giants"
-        )
-    )
+def _neighbors_in_giants(masks: DataFrame, giant_count: int) -> DataFrame:
+    """How many other items share a giant with each item, from the size of each class of masks."""
+    class_sizes = dict(masks.groupBy("mask").count().collect())
+    others_by_mask = [
+        sum(size for other, size in class_sizes.items() if mask & other) - 1
+        for mask in range(2**giant_count)
+    ]
+    others = F.lit(others_by_mask)[F.col("mask")].cast("bigint")
+    return masks.select("item_no", others.alias("neighbors"))

@@ -20,7 +20,7 @@ def lookup_join(
     Joining on the key's hash as well gives the join a partitioning of its own and meets both.
     """
     names = [keys] if isinstance(keys, str) else list(keys)
-    if rows.select(*names).dtypes != lookup.select(*names).dtypes:
+    if any(rows.schema[name].dataType != lookup.schema[name].dataType for name in names):
         raise TypeError(f"The keys {names} have different types in the two tables")
     renamed = {name: f"_lookup_{name}" for name in names}
     same_key = [F.col(own) == F.col(other) for own, other in renamed.items()]

@@ -96,8 +96,7 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
     Each group is sorted by one task, so give hot groups to `with_previous_sliced`.
     """
-    in_group = Window.partitionBy(key).orderBy(*order)
-    return rows.withColumn("previous", F.lag(F.struct(*order)).over(in_group))
+    return rows.withColumn("previous", _previous_row([key], order))
 
 
 def with_previous_sliced(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -106,19 +105,24 @@ def with_previous_sliced(rows: DataFrame, key: str, order: Sequence[str]) -> Dat
     Rows that tie in `order` share a slice, so merge large sets of copies first.
     """
     sliced = _cut_into_slices(rows, [key, *order])
-    position = F.struct(*order)
-    slice_ends = sliced.groupBy(key, _SLICE).agg(F.max(position).alias("_end"))
+    slice_ends = sliced.groupBy(key, _SLICE).agg(F.max(F.struct(*order)).alias("_end"))
     handed_over = slice_ends.select(
         key, _SLICE, F.lag("_end").over(Window.partitionBy(key).orderBy(_SLICE)).alias("previous")
     )
-    in_slice = Window.partitionBy(key, _SLICE).orderBy(*order)
     return (
         sliced.join(handed_over, [key, _SLICE])
-        .withColumn("previous", F.coalesce(F.lag(position).over(in_slice), "previous"))
+        .withColumn("previous", F.coalesce(_previous_row([key, _SLICE], order), "previous"))
         .drop(_SLICE)
     )
 
 
+def _previous_row(keys: Sequence[str], order: Sequence[str]) -> Column:
+    # The struct is built afterwards: lagging a struct would shuffle each column twice.
+    window = Window.partitionBy(*keys).orderBy(*order)
+    columns = (F.lag(name).over(window).alias(name) for name in order)
+    return F.when(F.lag(F.lit(True)).over(window), F.struct(*columns))
+
+
 def _cut_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     # The cuts come from a random sample, so they are stored: every reader must see the same ones.
     return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))

@@ -71,7 +71,10 @@ def refresh_daily(stored: DataFrame, deliveries: DataFrame, mart: SnapshotTable)
 
     Only the dates of winners and of the rows they replace are aggregated again, and such a date
     disappears if no row is left on it. Returns the new mart with a `refreshed` flag per date.
+    A mart that does not exist yet is first built from `stored`.
     """
+    if not mart.exists():
+        mart.replace(daily_aggregate(stored))
     winners = materialize(winning_deliveries(deliveries))
     affected = with_keys(stored, winners, _ID).select(*_DATE).union(winners.select(*_DATE))
     touched = materialize(affected.distinct())

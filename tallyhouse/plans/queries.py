@@ -16,6 +16,7 @@ from tallyhouse.reports.transactions import daily_aggregate, tx_daily_fraud
 from tallyhouse.session import run_together
 from tallyhouse.sinks import exchange, marts
 from tallyhouse.sinks.clustered import ClusteredTable
+from tallyhouse.sinks.database import DatabaseTable, in_memory_database
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.catalog import attached_table
 from tallyhouse.sources.dataset import ITEMS_TABLE, ORDERS_TABLE, TRANSACTIONS_TABLE, Dataset
@@ -75,6 +76,13 @@ def csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
     return _through_csv(Dataset(spark, data_dir).logs)
 
 
+def jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the daily aggregate to a new table of an in-memory database, on one machine."""
+    table = DatabaseTable(spark, in_memory_database(spark), replication.SERVING_TABLE)
+    table.append(daily_aggregate(Dataset(spark, data_dir).transactions))
+    return table.read()
+
+
 def clustered_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders and items in key order; one row per table and sort key, with its row count."""
     data, folder = Dataset(spark, data_dir), new_folder(spark, "sorted-tables")
@@ -116,7 +124,6 @@ def daily_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily aggregate, then refresh only the dates that the corrections touch."""
     data = Dataset(spark, data_dir)
     mart = replication.serving_table(spark, new_folder(spark, "serving"))
-    mart.replace(daily_aggregate(data.transactions))
     return corrections.refresh_daily(data.transactions, data.deliveries, mart)
 
 

@@ -7,6 +7,7 @@ from tallyhouse.quality import audit, reconciliation, validation
 from tallyhouse.sources.dataset import (
     ITEMS_TABLE,
     LOGS_TABLE,
+    MAIN_TABLES,
     ORDERS_TABLE,
     TRANSACTIONS_TABLE,
     Dataset,
@@ -18,8 +19,7 @@ from tallyhouse.workspace import new_folder
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and stored schema of the four main tables."""
     data = Dataset(spark, data_dir)
-    names = (TRANSACTIONS_TABLE, LOGS_TABLE, ORDERS_TABLE, ITEMS_TABLE)
-    return audit.audit_tables({name: spark.read.parquet(data.path(name)) for name in names})
+    return audit.audit_tables({name: spark.read.parquet(data.files(name)) for name in MAIN_TABLES})
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

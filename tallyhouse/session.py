@@ -1,5 +1,6 @@
 """Session defaults, and a way to run independent Spark actions side by side."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,6 +28,11 @@ def get_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a `with` block."""

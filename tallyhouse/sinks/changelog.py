@@ -12,6 +12,28 @@ from tallyhouse.sinks.commits import Commits
 _BATCH = "_batch"
 
 
+class BatchFolders:
+    """Under `path`, the `changes` of each batch and the `compacted` whole table after some."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.changes = Commits(spark, storage.join(path, "changes"))
+        self.compacted = Commits(spark, storage.join(path, "compacted"))
+
+    def needed(self, before: int | None = None) -> tuple[list[str], list[str]]:
+        """Of the batches below `before`: the latest compaction, if any, and the later changes."""
+        end = float("inf") if before is None else before
+        compacted = self.compacted.folders()
+        start = max((number for number in compacted if number < end), default=-1)
+        changes = [path for number, path in self.changes.folders().items() if start < number < end]
+        return [compacted[start]] if start >= 0 else [], changes
+
+    def obsolete_paths(self) -> list[str]:
+        """What neither readers nor a replay of the last batch need."""
+        groups = (*self.needed(), *self.needed(before=max(self.changes.folders(), default=0)))
+        needed = [folder for group in groups for folder in group]
+        return self.compacted.all_except(needed) + self.changes.all_except(needed)
+
+
 class ChangeLog:
     """The current row of a key is the one published by the latest batch.
 
@@ -34,8 +56,7 @@ class ChangeLog:
         self.sort_by = sort_by
         self.compact_every = compact_every
         self._stored_schema = f"{schema}, {_BATCH} bigint"
-        self._changes = Commits(spark, storage.join(path, "changes"))
-        self._compacted = Commits(spark, storage.join(path, "compacted"))
+        self._folders = BatchFolders(spark, path)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -47,7 +68,7 @@ class ChangeLog:
         A batch that reads only its predecessors gets the same input when it is replayed. Narrow
         the result to the keys of interest before `current`, so that only those are shuffled.
         """
-        compacted, changes = self._folders(before)
+        compacted, changes = self._folders.needed(before)
         if not compacted + changes:
             return empty(self.spark, self._stored_schema)
         return self.spark.read.schema(self._stored_schema).parquet(*compacted, *changes)
@@ -59,16 +80,11 @@ class ChangeLog:
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, one per key. Publishing the same batch again changes nothing."""
-        self._store(self._changes, batch_id, changed)
-        if len(self._folders(batch_id + 1)[1]) >= self.compact_every:
-            self._store(self._compacted, batch_id, self.current(self.versions(batch_id + 1)))
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders that neither readers nor a replay need, for clean-up while the stream is off."""
-        last_batch = max(self._changes.folders(), default=0)
-        groups = (*self._folders(before=None), *self._folders(before=last_batch))
-        needed = [folder for group in groups for folder in group]
-        return self._compacted.all_except(needed) + self._changes.all_except(needed)
+        self._store(self._folders.changes, batch_id, changed)
+        _, uncompacted = self._folders.needed(before=batch_id + 1)
+        if len(uncompacted) >= self.compact_every:
+            whole = self.current(self.versions(before=batch_id + 1))
+            self._store(self._folders.compacted, batch_id, whole)
 
     def _merge(self, column: str) -> Column:
         return F.max_by(column, _BATCH)
@@ -79,14 +95,6 @@ class ChangeLog:
             stamped = stamped.sortWithinPartitions(*self.sort_by)
         commits.commit(commits.write(batch_id, stamped))
 
-    def _folders(self, before: int | None) -> tuple[list[str], list[str]]:
-        """The latest compaction, if any, and the changes that came after it."""
-        end = float("inf") if before is None else before
-        compacted = self._compacted.folders()
-        start = max((number for number in compacted if number < end), default=-1)
-        changes = [path for number, path in self._changes.folders().items() if start < number < end]
-        return [compacted[start]] if start >= 0 else [], changes
-
 
 class SumLog(ChangeLog):
     """A `ChangeLog` whose batches publish increments: the current row of a key is their sum."""

@@ -5,6 +5,7 @@ the markers, so they never see an attempt that stopped halfway. Nothing is renam
 which makes the scheme safe on object stores. It assumes one writer at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import storage
 
 _MARKERS = "_commits"
+_ATTEMPT = re.compile(r"(?P<number>[0-9]{10})-[0-9a-f]{32}")
 
 
 @dataclass(frozen=True)
@@ -26,7 +28,12 @@ class Commits:
     def folders(self) -> dict[int, str]:
         """The folder of each committed number, in ascending order."""
         names = storage.list_names(self.spark, storage.join(self.path, _MARKERS))
-        return {int(name.split("-")[0]): storage.join(self.path, name) for name in names}
+        attempts = filter(None, map(_ATTEMPT.fullmatch, names))
+        return {int(attempt["number"]): storage.join(self.path, attempt[0]) for attempt in attempts}
+
+    def newest(self) -> str | None:
+        """The folder of the highest committed number, if there is one."""
+        return next(reversed(self.folders().values()), None)
 
     def write(self, number: int, rows: DataFrame) -> str:
         """Store an attempt at `number`, still unseen by readers, and return its name."""
@@ -39,6 +46,11 @@ class Commits:
         storage.create_marker(self.spark, storage.join(self.path, _MARKERS, name))
 
     def all_except(self, needed: Iterable[str]) -> list[str]:
-        """Every stored attempt, finished or not, other than the `needed` folders."""
-        names = [name for name in storage.list_names(self.spark, self.path) if name != _MARKERS]
-        return sorted({storage.join(self.path, name) for name in names} - set(needed))
+        """The markers and then the folders of all attempts other than the `needed` folders."""
+        kept = {folder.rpartition("/")[2] for folder in needed}
+        return [
+            storage.join(parent, name)
+            for parent in (storage.join(self.path, _MARKERS), self.path)
+            for name in storage.list_names(self.spark, parent)
+            if _ATTEMPT.fullmatch(name) and name not in kept
+        ]

@@ -19,12 +19,16 @@ class SnapshotTable:
         self.schema = schema
         self.versions = Commits(spark, path)
 
+    def exists(self) -> bool:
+        """Whether any version has been written."""
+        return self.versions.newest() is not None
+
     def read(self) -> DataFrame:
         """The current rows; none before the first write. Later writes do not affect the result."""
-        folders = self.versions.folders()
-        if not folders:
+        folder = self.versions.newest()
+        if folder is None:
             return empty(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(folders[max(folders)])
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's contents, creating the table if it is absent."""
@@ -34,7 +38,3 @@ class SnapshotTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows of each key in `rows` and keep the others."""
         self.replace(upsert_by_key(self.read(), rows, keys))
-
-    def obsolete_folders(self) -> list[str]:
-        """Earlier versions and stopped attempts, for clean-up once no job is using the table."""
-        return self.versions.all_except(list(self.versions.folders().values())[-1:])

@@ -3,14 +3,18 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyhouse import schemas, storage
+from tallyhouse.sinks.commits import Commits
 
 TRANSACTIONS_TABLE = "transactions_v2"
 LOGS_TABLE = "logs_v2"
 ORDERS_TABLE = "shop_orders"
 ITEMS_TABLE = "order_items"
+DELIVERIES_TABLE = "tx_deliveries"
+ORDER_UPDATES_TABLE = "order_updates"
+
+MAIN_TABLES = (TRANSACTIONS_TABLE, LOGS_TABLE, ORDERS_TABLE, ITEMS_TABLE)
 
 # The table that archives the uploaded lines of each feed.
 UPLOAD_TABLES = {
@@ -20,10 +24,23 @@ UPLOAD_TABLES = {
     "items": "item_file_lines",
 }
 
+TABLE_SCHEMAS = {
+    TRANSACTIONS_TABLE: schemas.TRANSACTIONS,
+    LOGS_TABLE: schemas.LOGS,
+    ORDERS_TABLE: schemas.ORDERS,
+    ITEMS_TABLE: schemas.ORDER_ITEMS,
+    DELIVERIES_TABLE: schemas.TX_DELIVERIES,
+    ORDER_UPDATES_TABLE: schemas.ORDER_UPDATES,
+    **dict.fromkeys(UPLOAD_TABLES.values(), schemas.FILE_LINES),
+}
+
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables stored as `<folder>/<table>.parquet`, each a file or a folder of files."""
+    """The tables stored as `<folder>/<table>.parquet`, each read when it is asked for.
+
+    A table is a Parquet file, a folder of such files or a `SnapshotTable`.
+    """
 
     spark: SparkSession
     folder: str
@@ -31,53 +48,61 @@ class Dataset:
     @property
     def transactions(self) -> DataFrame:
         """One row per payment record."""
-        return self._read(TRANSACTIONS_TABLE, schemas.TRANSACTIONS)
+        return self.table(TRANSACTIONS_TABLE)
 
     @property
     def logs(self) -> DataFrame:
         """One row per log event of a payment."""
-        return self._read(LOGS_TABLE, schemas.LOGS)
+        return self.table(LOGS_TABLE)
 
     @property
     def orders(self) -> DataFrame:
         """One row per shop order record."""
-        return self._read(ORDERS_TABLE, schemas.ORDERS)
+        return self.table(ORDERS_TABLE)
 
     @property
     def items(self) -> DataFrame:
         """One row per order line."""
-        return self._read(ITEMS_TABLE, schemas.ORDER_ITEMS)
+        return self.table(ITEMS_TABLE)
 
     @property
     def deliveries(self) -> DataFrame:
         """Late and corrected payment records, delivered after `transactions` was loaded."""
-        return self._read("tx_deliveries", schemas.TX_DELIVERIES)
+        return self.table(DELIVERIES_TABLE)
 
     @property
     def order_updates(self) -> DataFrame:
         """New and changed orders, delivered after `orders` was loaded."""
-        return self._read("order_updates", schemas.ORDER_UPDATES)
+        return self.table(ORDER_UPDATES_TABLE)
 
     def uploaded_lines(self, feed_name: str) -> DataFrame:
         """The numbered lines of the text files uploaded for a feed."""
-        return self._read(UPLOAD_TABLES[feed_name], schemas.FILE_LINES)
+        return self.table(UPLOAD_TABLES[feed_name])
 
     def main_tables(self) -> dict[str, DataFrame]:
         """Transactions, logs, orders and items by table name."""
-        return {
-            TRANSACTIONS_TABLE: self.transactions,
-            LOGS_TABLE: self.logs,
-            ORDERS_TABLE: self.orders,
-            ITEMS_TABLE: self.items,
-        }
+        return {name: self.table(name) for name in MAIN_TABLES}
+
+    def stored_tables(self) -> dict[str, DataFrame]:
+        """Each of the known tables that the folder holds, by name."""
+        entries = storage.list_names(self.spark, self.folder)
+        return {name: self.table(name) for name in TABLE_SCHEMAS if f"{name}.parquet" in entries}
+
+    def table(self, name: str) -> DataFrame:
+        """A table's rows, with its declared schema."""
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.files(name))
+
+    def files(self, table: str) -> str:
+        """Where a table's current rows are: for a versioned table, in its newest version."""
+        path = self.path(table)
+        if not storage.is_folder(self.spark, path):
+            return path
+        return Commits(self.spark, path).newest() or path
 
     def path(self, table: str) -> str:
         """Where a table is stored."""
         return storage.join(self.folder, f"{table}.parquet")
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
 
 def register_views(**frames: DataFrame) -> None:
     """Make each DataFrame available to SQL in this session under its keyword."""

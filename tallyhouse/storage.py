@@ -15,12 +15,22 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists and is a folder."""
+    file_system, location = resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
+def list_names(spark: SparkSession, folder: str, only_folders: bool = False) -> list[str]:
     """Sorted names of the entries of a folder; none if it does not exist."""
     file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(
+        entry.getPath().getName()
+        for entry in file_system.listStatus(location)
+        if not only_folders or entry.isDirectory()
+    )
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

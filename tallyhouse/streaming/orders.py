@@ -2,7 +2,8 @@
 
 Both jobs work out what a batch changes from the batch and the stored rows of its own orders.
 Stored rows are read as of the batch before, so a batch that is replayed after a stop, even one
-that had half finished, gives the same result.
+that had half finished, gives the same result. They are sorted by order id, so Parquet skips those
+outside the range of ids in a batch.
 """
 
 from functools import partial
@@ -26,6 +27,16 @@ _ORDER = ["order_id"]
 _PRODUCT = ["product_id"]
 
 
+class _Arrivals:
+    """The stored `rows` of one batch, and a filter, `id_range`, that covers their order ids."""
+
+    def __init__(self, scratch: Scratch, rows: DataFrame) -> None:
+        self.rows, ids = scratch.materialize_measured(
+            rows, lowest=F.min("order_id"), highest=F.max("order_id")
+        )
+        self.id_range = F.col("order_id").between(ids["lowest"], ids["highest"])
+
+
 class StatusTotals:
     """Order count and value by payment status over each order's latest update, in `folder`.
 
@@ -40,6 +51,7 @@ class StatusTotals:
             "order_id string, batch_no int, arrival_id bigint, payment_status string, "
             "total_amount double",
             keys=_ORDER,
+            sort_by=_ORDER,
         )
         self.totals = SumLog(
             spark,
@@ -69,10 +81,10 @@ class StatusTotals:
         """Apply one batch. An update older than the one already held changes nothing."""
         kept = updates.select(*_ORDER, *schemas.DELIVERY_ORDER, "payment_status", "total_amount")
         with Scratch(self.spark) as scratch:
-            arrived = scratch.materialize(latest_by_key(kept, _ORDER, schemas.DELIVERY_ORDER))
-            held = with_keys(self.orders.versions(before=batch_id), arrived, _ORDER)
-            old = scratch.materialize(self.orders.current(held))
-            new = latest_by_key(old.unionByName(arrived), _ORDER, schemas.DELIVERY_ORDER)
+            arrived = _Arrivals(scratch, latest_by_key(kept, _ORDER, schemas.DELIVERY_ORDER))
+            nearby = self.orders.versions(before=batch_id).where(arrived.id_range)
+            old = scratch.materialize(self.orders.current(with_keys(nearby, arrived.rows, _ORDER)))
+            new = latest_by_key(old.unionByName(arrived.rows), _ORDER, schemas.DELIVERY_ORDER)
             run_together(
                 self.spark,
                 lambda: self.orders.publish(new, batch_id),
@@ -91,13 +103,12 @@ class PaidProductRevenue:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         sales = f"product_id string, total_qty bigint, revenue {EXACT}"
-        self.paid = SumLog(
-            spark, storage.join(folder, "paid"), "order_id string, copies bigint", keys=_ORDER
-        )
+        paid, lines, products = (storage.join(folder, n) for n in ("paid", "lines", "products"))
+        self.paid = SumLog(spark, paid, "order_id string, copies bigint", _ORDER, sort_by=_ORDER)
         self.lines = SumLog(
-            spark, storage.join(folder, "lines"), f"order_id string, {sales}", _ORDER + _PRODUCT
+            spark, lines, f"order_id string, {sales}", _ORDER + _PRODUCT, sort_by=_ORDER
         )
-        self.products = ChangeLog(spark, storage.join(folder, "products"), sales, keys=_PRODUCT)
+        self.products = ChangeLog(spark, products, sales, _PRODUCT)
 
     def start(
         self, orders: DataFrame, items: DataFrame, settings: StreamSettings
@@ -130,22 +141,23 @@ class PaidProductRevenue:
         )
         with Scratch(self.spark) as scratch:
             new_paid, new_lines = run_together(
-                self.spark, *(partial(scratch.materialize, rows) for rows in (counted, summed))
+                self.spark, *(partial(_Arrivals, scratch, rows) for rows in (counted, summed))
             )
             gains = self._gains(new_paid, new_lines, batch_id)
             run_together(
                 self.spark,
-                lambda: self.paid.publish(new_paid, batch_id),
-                lambda: self.lines.publish(new_lines, batch_id),
+                lambda: self.paid.publish(new_paid.rows, batch_id),
+                lambda: self.lines.publish(new_lines.rows, batch_id),
                 lambda: self._add_sales(scratch.materialize(gains), batch_id),
             )
 
-    def _gains(self, new_paid: DataFrame, new_lines: DataFrame, batch_id: int) -> DataFrame:
+    def _gains(self, new_paid: _Arrivals, new_lines: _Arrivals, batch_id: int) -> DataFrame:
         """What products gain from new lines with any paid row, and old lines with new ones."""
-        all_paid = self.paid.versions(before=batch_id).select(*new_paid.columns).union(new_paid)
+        old_paid = self.paid.versions(before=batch_id).where(new_lines.id_range)
+        old_lines = self.lines.versions(before=batch_id).where(new_paid.id_range)
         matches = [
-            lookup_join(new_lines, all_paid, _ORDER),
-            lookup_join(self.lines.versions(before=batch_id), new_paid, _ORDER),
+            lookup_join(new_lines.rows, union_all([old_paid, new_paid.rows]), _ORDER),
+            lookup_join(old_lines, new_paid.rows, _ORDER),
         ]
         return _sales_by_product(union_all(matches), times=F.col("copies"))
 

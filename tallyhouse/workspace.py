@@ -5,7 +5,6 @@ than cached. It then outlives any executor, and Spark knows its true size when i
 Each process works in a subfolder of its own and never removes anything outside it.
 """
 
-import re
 import tempfile
 import uuid
 from typing import Any
@@ -13,6 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse import storage
+from tallyhouse.session import is_single_machine
 
 # A stored table and the values of the aggregates that were evaluated while it was written.
 Measured = tuple[DataFrame, dict[str, Any]]
@@ -22,14 +22,11 @@ _OWN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
 
 def shared_root(spark: SparkSession) -> str:
     """The folder for intermediate data. Only a single-machine session may do without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    if not _configured_root(spark):
+        if not is_single_machine(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    return _configured_root(spark)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,7 +36,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def clear_workspace(spark: SparkSession) -> None:
     """Remove what this process has stored. Call it once every result has been written or read."""
-    _remove(spark, storage.join(shared_root(spark), _OWN_FOLDER))
+    if root := _configured_root(spark):
+        _remove(spark, storage.join(root, _OWN_FOLDER))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -90,6 +88,10 @@ class LoopState:
         return stored
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def _store(rows: DataFrame, folder: str, measures: dict[str, Column]) -> Measured:
     observation = Observation()
     if measures:

@@ -1,14 +1,15 @@
 """The session and the datasets that the tests share."""
 
 import os
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.cli import main
 from tallyhouse.session import overriding
+from tallyhouse.sinks.database import in_memory_database
 from tallyhouse.sources.catalog import admitted
 from tallyhouse.sources.delimited import FEEDS, read_feed
 from tests.datasets import SAMPLE_LINES, awkward_tables, write_dataset
@@ -84,9 +85,17 @@ def sample(spark: SparkSession, uploads: dict[str, str]) -> SimpleNamespace:
     )
 
 
+@pytest.fixture
+def cli(spark: SparkSession) -> Callable[..., int]:
+    """Runs a command in the test session; keywords become its options."""
+
+    def run(*words: str, **options: object) -> int:
+        flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+        return main([*words, *flags], spark)
+
+    return run
+
+
 @pytest.fixture
 def database_url(spark: SparkSession) -> str:
-    """The address of a new in-memory database inside Spark's own process; no server is started."""
-    quiet = "java.io.OutputStream.nullOutputStream"
-    spark._jvm.System.setProperty("derby.stream.error.method", quiet)
-    return f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
+    return in_memory_database(spark)

@@ -7,23 +7,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tallyhouse import schemas
-from tallyhouse.sources.dataset import UPLOAD_TABLES
+from tallyhouse.sources.dataset import TABLE_SCHEMAS, UPLOAD_TABLES
 from tallyhouse.sources.delimited import FEEDS, Feed
 from tests.helpers import arrow_table
 
 NAN, INF = float("nan"), float("inf")
 
-SCHEMAS = {
-    "transactions_v2": schemas.TRANSACTIONS,
-    "logs_v2": schemas.LOGS,
-    "shop_orders": schemas.ORDERS,
-    "order_items": schemas.ORDER_ITEMS,
-    "tx_deliveries": schemas.TX_DELIVERIES,
-    "order_updates": schemas.ORDER_UPDATES,
-    **dict.fromkeys(UPLOAD_TABLES.values(), schemas.FILE_LINES),
-}
-
 # A small shop and a small payment history whose reports are easy to work out by hand.
 ORDER_LINES = """\
 o01,10,2023-03-01,paid,1000.00
@@ -135,7 +124,7 @@ _FIELDS = {
 def write_dataset(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
     """Write every table as Parquet, empty where no rows are given, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in SCHEMAS.items():
+    for name, schema in TABLE_SCHEMAS.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 

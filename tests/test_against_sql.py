@@ -40,6 +40,7 @@ STATEMENTS = {
     plans.csv_export: reports_sql.TX_DAILY_FRAUD,
     plans.csv_import: plans_sql.EXCHANGED_TRANSACTIONS,
     plans.csv_exchange: plans_sql.EXCHANGED_LOGS,
+    plans.jdbc_load: reports_sql.TX_DAILY_FRAUD,
     plans.clustered_table: plans_sql.SORT_KEY_COUNTS,
     plans.upsert_by_key: plans_sql.UPDATED_ORDERS,
     plans.order_status_history: plans_sql.STATUS_HISTORY,

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tallyhouse.analytics import queries
-from tallyhouse.operators.baskets import frequent_pairs, neighbor_counts, pagerank
+from tallyhouse.operators.baskets import Baskets
+from tallyhouse.operators.pagerank import pagerank
 from tests.helpers import bag, connect, table
 
 MEMBERS = "basket int, item int"
@@ -43,7 +44,7 @@ def solved_pagerank(members: list[tuple]) -> dict:
 def test_frequent_pairs_with_giant_and_tiled_baskets(spark, min_shared, tile_side):
     members = random_members()
     items, totals, shared = matrix(members)
-    assert bag(frequent_pairs(table(spark, MEMBERS, members), min_shared, tile_side)) == [
+    assert bag(Baskets(table(spark, MEMBERS, members), tile_side).frequent_pairs(min_shared)) == [
         (items[a], items[b], shared[a, b], totals[a], totals[b])
         for a, b in np.argwhere(np.triu(shared) >= min_shared)
     ]
@@ -52,7 +53,7 @@ def test_frequent_pairs_with_giant_and_tiled_baskets(spark, min_shared, tile_sid
 def test_neighbor_counts_with_giant_and_tiled_baskets(spark):
     members = random_members()
     items, _, shared = matrix(members)
-    counts = neighbor_counts(table(spark, MEMBERS, members), tile_side=4)
+    counts = Baskets(table(spark, MEMBERS, members), tile_side=4).neighbor_counts()
     assert bag(counts) == list(zip(items, (shared > 0).sum(axis=0)))
 
 
@@ -60,14 +61,14 @@ def test_a_basket_of_the_whole_catalogue_is_never_expanded(spark):
     size = 200_000
     everything = spark.range(size).selectExpr("-1L AS basket", "id AS item")
     twos = spark.range(2 * size).selectExpr("id DIV 2 AS basket", f"id % {size} AS item")
-    members = everything.union(twos)
-    assert bag(frequent_pairs(members, 3).groupBy("shared").count()) == [(3, size // 2)]
-    assert bag(neighbor_counts(members).groupBy("neighbors").count()) == [(size - 1, size)]
+    baskets = Baskets(everything.union(twos))
+    assert bag(baskets.frequent_pairs(3).groupBy("shared").count()) == [(3, size // 2)]
+    assert bag(baskets.neighbor_counts().groupBy("neighbors").count()) == [(size - 1, size)]
 
 
 def test_every_pagerank_score_is_within_the_tolerance(spark):
     members = random_members()
-    scores = dict(bag(pagerank(table(spark, MEMBERS, members))))
+    scores = dict(bag(pagerank(Baskets(table(spark, MEMBERS, members)))))
     assert scores == pytest.approx(solved_pagerank(members), rel=1e-3)
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.cli import QUERIES
+from tallyhouse.cli.queries import QUERIES
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.upsert import upsert_by_key
 from tallyhouse.reports import queries as reports
@@ -65,6 +65,11 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, combine):
         assert "skew=true" in executed_plan(combine(facts, lookup))
 
 
+def test_keys_of_different_types_are_refused_instead_of_never_matching(spark):
+    with pytest.raises(TypeError, match="different types"):
+        lookup_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
+
+
 def test_an_id_that_is_hot_on_both_sides_is_multiplied_and_not_paired(spark):
     n = 1_000_000
     payments = spark.range(n).selectExpr(

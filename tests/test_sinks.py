@@ -1,5 +1,6 @@
 """What is written can be read back whole, and a failed write is never seen."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tallyhouse.sinks.clustered import ClusteredTable
 from tallyhouse.sinks.database import DatabaseTable
 from tallyhouse.sinks.exchange import export_csv, export_single_csv, read_export
 from tallyhouse.sinks.marts import publish_marts
+from tallyhouse.sinks.retention import obsolete_paths
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tests.helpers import bag, rows, table
 
@@ -100,8 +102,9 @@ def test_an_unfinished_snapshot_is_never_read(spark, tmp_path):
 
     stored.upsert(table(spark, KEYED, INCOMING), ["key"])
     assert bag(stored.read()) == MERGED
-    obsolete = [Path(folder).name for folder in stored.obsolete_folders()]
-    assert len(obsolete) == 2 and leftover in obsolete
+    (tmp_path / "notes").mkdir()
+    marker, first, stopped = map(Path, obsolete_paths(spark, str(tmp_path)))
+    assert (marker, stopped) == (tmp_path / "_commits" / first.name, tmp_path / leftover)
 
 
 @pytest.mark.parametrize(
@@ -109,7 +112,7 @@ def test_an_unfinished_snapshot_is_never_read(spark, tmp_path):
     [(ChangeLog, [(None, 4), (0, 4), (1, 3)]), (SumLog, [(None, 10), (0, 6), (1, 4)])],
 )
 def test_a_log_is_unchanged_by_replays_compaction_and_clean_up(spark, tmp_path, kind, expected):
-    log = kind(spark, str(tmp_path), KEYED, ["key"], compact_every=2)
+    log = kind(spark, str(tmp_path / "log"), KEYED, ["key"], compact_every=2)
     for batch_id in (0, 1, 1, 2, 3, 4, 4):
         log.publish(table(spark, KEYED, [(None, batch_id), (batch_id % 2, batch_id)]), batch_id)
     assert bag(log.read()) == expected
@@ -117,7 +120,14 @@ def test_a_log_is_unchanged_by_replays_compaction_and_clean_up(spark, tmp_path,
 
     in_use = {Path(file).parent.name for file in log.versions().inputFiles()}
     assert len(in_use) == 2
-    assert in_use.isdisjoint(Path(folder).name for folder in log.obsolete_folders())
+    obsolete = [Path(path) for path in obsolete_paths(spark, str(tmp_path))]
+    assert obsolete and in_use.isdisjoint(path.name for path in obsolete)
+
+    for path in obsolete:
+        remove = shutil.rmtree if path.is_dir() else Path.unlink
+        remove(path)
+    assert bag(log.read()) == expected
+    assert log.current(log.versions(before=4)).count() == 3
 
 
 def test_a_database_table_appends_and_upserts(spark, database_url):
@@ -129,6 +139,13 @@ def test_a_database_table_appends_and_upserts(spark, database_url):
         assert bag(stored.read()) == MERGED
 
 
+def test_a_table_that_replaces_by_key_itself_only_gets_inserts(spark, database_url):
+    stored = DatabaseTable(spark, database_url, "figures", replaces_by_key=True)
+    for _ in range(2):
+        stored.upsert(table(spark, KEYED, INCOMING), ["key"])
+    assert bag(stored.read()) == bag(INCOMING * 2)
+
+
 def test_a_failed_database_load_leaves_the_target_and_no_staging_table(spark, database_url):
     narrow = {"createTableColumnTypes": "value int"}
     DatabaseTable(spark, database_url, "figures", narrow).append(table(spark, KEYED, STORED))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.session import run_together
-from tallyhouse.workspace import LoopState, materialize, shared_root
+from tallyhouse.workspace import LoopState, Scratch, materialize, shared_root
 from tests.helpers import bag
 
 
@@ -52,6 +52,15 @@ def test_a_loop_keeps_only_its_newest_state(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_scratch_tables_are_removed_even_after_a_failure_and_others_stay(spark):
+    kept = materialize(spark.range(2))
+    with pytest.raises(OSError, match="made-up"), Scratch(spark) as scratch:
+        files = scratch.materialize(kept).inputFiles()
+        raise OSError("made-up failure")
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert kept.count() == 2
+
+
 def test_a_failure_is_raised_only_after_all_actions_have_ended(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
