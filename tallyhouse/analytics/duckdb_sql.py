@@ -194,7 +194,8 @@ ORDER_VALUE_PERCENTILES = """
 COHORT_RETENTION = """
     WITH paid AS (
         SELECT user_id, order_date,
-               date_trunc('month', min(order_date) OVER (PARTITION BY user_id))::DATE AS cohort_month
+               date_trunc('month', min(order_date) OVER (PARTITION BY user_id))::DATE
+                   AS cohort_month
         FROM shop_orders
         WHERE payment_status = 'paid' AND user_id <> '' AND order_date <> DATE '1970-01-01'
     ), cohorts AS (
@@ -207,7 +208,8 @@ COHORT_RETENTION = """
 
 
 def _fifth(value: str) -> str:
-    return f"(1 + 5 * (rank() OVER (ORDER BY {value} NULLS FIRST) - 1) // count(*) OVER ())::INTEGER"
+    smaller = f"rank() OVER (ORDER BY {value} NULLS FIRST) - 1"
+    return f"(1 + 5 * ({smaller}) // count(*) OVER ())::INTEGER"
 
 
 RFM_SCORES = f"""

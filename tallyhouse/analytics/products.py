@@ -40,19 +40,23 @@ def revenue_concentration(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def paid_baskets(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The distinct named products (`item`) of each paid order (`basket`), stored."""
-    paid = with_status(orders, PAID).select("order_id").distinct()
-    lines = lookup_join(items.where("product_id != ''"), paid, "order_id", "left_semi")
+def baskets_of(order_ids: DataFrame, items: DataFrame) -> DataFrame:
+    """The distinct named products (`item`) of each of the distinct orders (`basket`), stored."""
+    lines = lookup_join(items.where("product_id != ''"), order_ids, "order_id", "left_semi")
     return materialize(lines.selectExpr("order_id AS basket", "product_id AS item").distinct())
 
 
+def paid_baskets(orders: DataFrame, items: DataFrame) -> Baskets:
+    """The baskets of all paid orders."""
+    return Baskets(baskets_of(with_status(orders, PAID).select("order_id").distinct(), items))
+
+
 def product_pairs(orders: DataFrame, items: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products bought together in at least `min_orders` orders.
 
     `lift` says how many times more often that happens than if they were bought independently.
     """
-    baskets = Baskets(paid_baskets(orders, items))
+    baskets = paid_baskets(orders, items)
     lift = F.expr("double(shared)") * baskets.count / F.expr("double(baskets_a) * baskets_b")
     return baskets.frequent_pairs(min_orders).select(
         F.col("item_a").alias("product_a"),
@@ -66,7 +70,7 @@ def product_pairs(orders: DataFrame, items: DataFrame, min_orders: int = 3) -> D
 
 def copurchase_rank(orders: DataFrame, items: DataFrame) -> DataFrame:
     """How central each product is among joint purchases: its neighbours and its PageRank."""
-    baskets = Baskets(paid_baskets(orders, items))
+    baskets = paid_baskets(orders, items)
     scores, neighbors = run_together(
         orders.sparkSession,
         lambda: pagerank(baskets),

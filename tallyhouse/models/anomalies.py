@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.features import transaction_profiles, with_relative_amount
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.ordered import with_running_totals
+from tallyhouse.operators.ordered import with_rank
 from tallyhouse.workspace import materialize
 
 # A user's usual amount is pulled towards everyone's as if by this many ordinary payments.
@@ -60,12 +60,12 @@ def anomaly_scores(transactions: DataFrame, logs: DataFrame) -> DataFrame:
         f"if(anomaly_score > 0, greatest({', '.join(reasons)}).name, NULL) AS main_reason",
     )
     order = [F.desc("anomaly_score"), "transaction_id"]
-    ranked = with_running_totals(materialize(scored), [], order, {"rows": F.lit(1)})
-    return ranked.selectExpr(
+    ranked = with_rank(materialize(scored), order, "anomaly_rank")
+    return ranked.select(
         "transaction_id",
         "user_id",
         "anomaly_score",
-        "running_rows AS anomaly_rank",
+        "anomaly_rank",
         "main_reason",
         *surprises.values(),
     )

@@ -11,7 +11,9 @@ from tallyhouse.functions.money import exact_sum
 _HALF_LIFE_DAYS = 14
 
 
-def forecast_orders(orders: DataFrame, first_day: date, last_day: date, days: int = 28) -> DataFrame:
+def forecast_orders(
+    orders: DataFrame, first_day: date, last_day: date, days: int = 28
+) -> DataFrame:
     """`forecast_orders` and `forecast_total` for each of the `days` after `last_day`.
 
     Only orders from `first_day` to `last_day` are used, and a day without any counts as zero.

@@ -34,9 +34,9 @@ def predict_categories(logs: DataFrame, learn_before: date) -> DataFrame:
     new_patterns = messages.select("pattern").distinct().join(by_pattern, "pattern", "left_anti")
     by_words = _word_votes(new_patterns, examples).groupBy("pattern").agg(_heaviest_category())
     overall = _total_weight(examples, "category").agg(_heaviest_category())
-    return lookup_join(messages, by_pattern.union(by_words), "pattern", "left").select(
-        "message", "event_count", F.coalesce("category", overall.scalar()).alias("predicted_category")
-    )
+    predicted = F.coalesce("category", overall.scalar()).alias("predicted_category")
+    decided = lookup_join(messages, by_pattern.union(by_words), "pattern", "left")
+    return decided.select("message", "event_count", predicted)
 
 
 def _word_votes(patterns: DataFrame, examples: DataFrame) -> DataFrame:

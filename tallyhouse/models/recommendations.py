@@ -4,6 +4,10 @@ A product's score for a user is its share of all baskets, plus the mean strength
 that lead to it from the user's own products. The ranking is the exact top of that score, found
 without pairing every user with every product: a product that no rule leads to can only be
 recommended if it is among the most popular ones that the user lacks.
+
+An order id that is stored with a *crowd* of users says nothing about the taste of any of them, so
+it triggers no rules. Its products still count as bought by all of them. They are excluded once for
+each combination of crowded orders, `crowds`, and not once for each user.
 """
 
 from datetime import date
@@ -12,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.customers import paid_by_known_users
-from tallyhouse.analytics.products import paid_baskets
+from tallyhouse.analytics.products import baskets_of
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.masks import membership_masks
 from tallyhouse.operators.ordered import with_running_totals
 from tallyhouse.operators.top import top_per_group
 from tallyhouse.session import run_together
@@ -29,37 +34,47 @@ _PRIOR_BASKETS = 20
 # The strengths of a product's rules add up to less than 1, so it has fewer than 100 of them.
 _MIN_STRENGTH = 0.01
 
+CROWD_USERS = 100
+# Each crowded order doubles the number of popularity lists. Any others count as ordinary orders.
+_MAX_CROWDS = 4
+
 _RANKS_PER_ROW = 1_000
 
 
 def recommend(
-    orders: DataFrame, items: DataFrame, learn_before: date, per_user: int = 10
+    orders: DataFrame,
+    items: DataFrame,
+    learn_before: date,
+    per_user: int = 10,
+    crowd_users: int = CROWD_USERS,
 ) -> DataFrame:
     """For each user with a paid purchase before `learn_before`, the best products they lack."""
     earlier = paid_by_known_users(orders).where(F.col("order_date") < learn_before)
-    members = paid_baskets(earlier, items)
-    baskets = Baskets(members)
     buyers = earlier.selectExpr("order_id AS basket", "user_id").distinct()
+    buyer_counts = materialize(buyers.groupBy("basket").count())
+    members = baskets_of(buyer_counts.selectExpr("basket AS order_id"), items)
+    baskets = Baskets(members)
+
+    crowded = buyer_counts.where(F.col("count") >= crowd_users).orderBy(F.desc("count"), "basket")
+    crowds = [row.basket for row in crowded.take(_MAX_CROWDS)]
+    is_crowded = F.col("basket").isin(crowds)
+    own_purchases = lookup_join(members.where(~is_crowded), buyers, "basket")
+    crowd_buyers = lookup_join(buyers, _baskets_in(members.where(is_crowded)), "basket")
 
-    owned, popularity, rules = run_together(
+    owned, offers, rules, user_masks = run_together(
         orders.sparkSession,
-        lambda: materialize(lookup_join(members, buyers, "basket").drop("basket").distinct()),
-        lambda: materialize(_popularity(baskets)),
+        lambda: materialize(own_purchases.select("user_id", "item").distinct()),
+        lambda: materialize(_offers(baskets, members, crowds)),
         lambda: materialize(_rules(baskets)),
+        lambda: membership_masks(crowd_buyers, "user_id", "basket", crowds),
     )
-    users = owned.groupBy("user_id").agg(F.count("*").alias("products"))
-
-    suggested = lookup_join(lookup_join(owned, users, "user_id"), rules, "item").selectExpr(
-        "user_id", "partner AS item", "strength / products AS affinity"
-    )
-    popular = lookup_join(_popular_ranks(users, per_user), popularity, "rank")
-    candidates = (
-        union_all([suggested, popular.select("user_id", "item"), owned.selectExpr("*", "1 AS has")])
-        .groupBy("user_id", "item")
-        .agg(F.sum("affinity").alias("affinity"), F.count("has").alias("has"))
-        .where("has = 0")
+    users = (
+        union_all([owned, user_masks])
+        .groupBy("user_id")
+        .agg(F.count("item").alias("products"), F.expr("coalesce(max(mask), 0) AS crowds"))
     )
-    scored = lookup_join(candidates, popularity, "item").selectExpr(
+    candidates = _candidates(users, owned, rules, offers, per_user)
+    scored = lookup_join(candidates, offers, ["crowds", "item"]).selectExpr(
         "user_id", "item AS product_id", "round(share + coalesce(affinity, 0), 12) AS score"
     )
     order = [F.desc("score"), "product_id"]
@@ -67,10 +82,21 @@ def recommend(
     return best.select("user_id", "product_rank", "product_id", "score")
 
 
-def _popularity(baskets: Baskets) -> DataFrame:
-    """Each item's `share` of the baskets and its `rank` by that share."""
+def _baskets_in(members: DataFrame) -> DataFrame:
+    return members.select("basket").distinct()
+
+
+def _offers(baskets: Baskets, members: DataFrame, crowds: list[str]) -> DataFrame:
+    """For each value of `crowds`, the items left to offer, their `share` and `rank` by share."""
+    masks = membership_masks(members, "item", "basket", crowds)
+    unbought = (
+        baskets.items.join(masks, "item", "left")
+        .withColumn("crowds", F.expr(f"explode(sequence(0L, {2 ** len(crowds) - 1}L))"))
+        .where("coalesce(mask, 0) & crowds = 0")
+    )
     order = [F.desc("baskets"), "item"]
-    return with_running_totals(baskets.items, [], order, {"items": F.lit(1)}).select(
+    return with_running_totals(unbought, ["crowds"], order, {"items": F.lit(1)}).select(
+        "crowds",
         "item",
         (F.col("baskets") / baskets.count).alias("share"),
         F.col("running_items").alias("rank"),
@@ -101,17 +127,36 @@ def _rules(baskets: Baskets) -> DataFrame:
     )
 
 
+def _candidates(
+    users: DataFrame, owned: DataFrame, rules: DataFrame, offers: DataFrame, per_user: int
+) -> DataFrame:
+    """The items that may be among a user's best, with the `affinity` that rules give them."""
+    suggested = lookup_join(lookup_join(owned, users, "user_id"), rules, "item").selectExpr(
+        "user_id", "crowds", "partner AS item", "strength / products AS affinity"
+    )
+    popular = lookup_join(_popular_ranks(users, per_user), offers, ["crowds", "rank"])
+    return (
+        union_all([suggested, popular, owned.withColumn("bought", F.lit(True))])
+        .groupBy("user_id", "item")
+        .agg(
+            F.max("crowds").alias("crowds"),
+            F.sum("affinity").alias("affinity"),
+            F.count("bought").alias("bought"),
+        )
+        .where("bought = 0")
+    )
+
+
 def _popular_ranks(users: DataFrame, per_user: int) -> DataFrame:
     """For each user, enough popularity ranks that `per_user` remain without their own products.
 
     The ranks are generated in chunks, so a user who has bought most of the catalogue is spread
     over many tasks.
     """
-    chunks = users.selectExpr(
-        "user_id",
-        f"products + {per_user} AS depth",
-        f"explode(sequence(1L, products + {per_user}, {_RANKS_PER_ROW}L)) AS start",
-    ).repartition("user_id", "start")
-    return chunks.selectExpr(
-        "user_id", f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth))) AS rank"
+    chunks = (
+        users.withColumn("depth", F.col("products") + per_user)
+        .withColumn("start", F.expr(f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L))"))
+        .repartition("user_id", "start")
     )
+    ranks = f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth)))"
+    return chunks.selectExpr("user_id", "crowds", f"{ranks} AS rank")

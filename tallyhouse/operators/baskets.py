@@ -9,8 +9,9 @@ bounded size that spread over the cluster.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import empty, union_all
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.masks import MASK_BITS, membership_masks
 from tallyhouse.session import run_together
 from tallyhouse.workspace import materialize, materialize_measured
 
@@ -18,7 +19,6 @@ TILE_SIDE = 512
 
 # Items fall into at most 2**8 classes by their mask, few enough to compare in Python.
 _GIANTS_FOR_NEIGHBORS = 8
-_MASK_BITS = 63
 
 
 class Baskets:
@@ -30,9 +30,9 @@ class Baskets:
     """
 
     def __init__(self, members: DataFrame, tile_side: int = TILE_SIDE) -> None:
-        self._spark, self._tile_side = members.sparkSession, tile_side
+        self._tile_side = tile_side
         (self._sizes, totals), self.items = run_together(
-            self._spark,
+            members.sparkSession,
             lambda: materialize_measured(
                 _numbered(members, "basket", "size"), count=F.count("*"), largest=F.max("size")
             ),
@@ -49,7 +49,7 @@ class Baskets:
         With only `min_shared - 1` giants, such a pair is sure to turn up in some other basket,
         and an item in fewer than `min_shared` baskets cannot be part of one.
         """
-        giants = self._giants(min(min_shared - 1, _MASK_BITS))
+        giants = self._giants(min(min_shared - 1, MASK_BITS))
         candidates = self.entries.where(F.col("baskets") >= min_shared)
         pairs = (
             self._meetings(candidates, giants, self._masks(giants))
@@ -99,13 +99,7 @@ class Baskets:
         return [row.basket_no for row in large.orderBy(F.desc("size")).take(at_most)]
 
     def _masks(self, giants: list[int]) -> DataFrame:
-        """For each `item_no` that is in any of the giants, a `mask` with one bit per giant."""
-        if not giants:
-            return empty(self._spark, "item_no bigint, mask bigint")
-        bits = F.map_from_arrays(F.lit(giants), F.lit([1 << place for place in range(len(giants))]))
-        mask = F.bit_or(bits[F.col("basket_no")]).cast("bigint").alias("mask")
-        in_giants = self.entries.where(F.col("basket_no").isin(giants))
-        return materialize(in_giants.groupBy("item_no").agg(mask))
+        return membership_masks(self.entries, "item_no", "basket_no", giants)
 
     def _meetings(self, entries: DataFrame, giants: list[int], masks: DataFrame) -> DataFrame:
         """Items `no_a` < `no_b` and their `shared_giants`, once for each other basket of both.

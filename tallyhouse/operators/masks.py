@@ -1,0 +1,24 @@
+"""Membership of a few huge groups as bit masks, so that their members need not be paired."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.workspace import materialize
+
+MASK_BITS = 63
+
+
+def membership_masks(rows: DataFrame, member: str, group: str, chosen: Sequence) -> DataFrame:
+    """Each `member` of any of the `chosen` groups, with a `mask` that has one bit per group.
+
+    Two members share one of those groups exactly if their masks have a bit in common.
+    """
+    if len(chosen) > MASK_BITS:
+        raise ValueError(f"A mask holds {MASK_BITS} groups, not {len(chosen)}")
+    if not chosen:
+        return rows.select(member, F.lit(0).cast("bigint").alias("mask")).limit(0)
+    bits = (F.when(F.col(group) == name, 1 << place) for place, name in enumerate(chosen))
+    mask = F.bit_or(F.coalesce(*bits)).cast("bigint").alias("mask")
+    return materialize(rows.where(F.col(group).isin(*chosen)).groupBy(member).agg(mask))

@@ -59,6 +59,22 @@ def with_running_totals(
     return sliced.join(carried, [_GROUP, _SLICE]).withColumns(running).drop(_GROUP, _SLICE)
 
 
+def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in `order`, which must not have ties, with a single shuffle."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns({**places, _GROUP: F.lit(0)}))
+
+    # The ids are consecutive within a slice, and there is one slice per shuffle partition.
+    slices = sliced.groupBy(_GROUP, _SLICE).agg(
+        F.count("*").alias("rows"), F.max(name).alias("end")
+    )
+    last_rank = F.sum("rows").over(Window.partitionBy(_GROUP).orderBy(_SLICE))
+    shifts = F.broadcast(slices.select(_SLICE, (last_rank - F.col("end")).alias("_shift")))
+    ranked = sliced.join(shifts, _SLICE).withColumn(name, F.col(name) + F.col("_shift"))
+    return ranked.drop(_GROUP, _SLICE, "_shift")
+
+
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
 ) -> DataFrame:

@@ -2,17 +2,22 @@
 
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from tallyhouse import schemas
 from tallyhouse.functions.duckdb_sql import ORDER_VALUE_SUM, REVENUE_SUM
+from tallyhouse.sources.dataset import MAIN_TABLES, TABLE_SCHEMAS
 from tallyhouse.sources.delimited import FEEDS
 from tallyhouse.sources.duckdb_sql import checked_lines
 
-_TABLES = {
-    "transactions_v2": schemas.TRANSACTIONS,
-    "logs_v2": schemas.LOGS,
-    "shop_orders": schemas.ORDERS,
-    "order_items": schemas.ORDER_ITEMS,
-}
+_TABLES = {name: TABLE_SCHEMAS[name] for name in MAIN_TABLES}
+
+DAILY_COVERAGE = """
+    SELECT feed, row_date, count(*) AS row_count,
+           count(DISTINCT transaction_id) AS transaction_count
+    FROM (
+        SELECT 'transactions' AS feed, transaction_date AS row_date, transaction_id
+        FROM transactions_v2
+        UNION ALL
+        SELECT 'logs', event_time::DATE, transaction_id FROM logs_v2
+    ) GROUP BY ALL"""
 
 
 def _table_audit(table: str, schema: StructType) -> str:

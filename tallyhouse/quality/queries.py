@@ -22,6 +22,12 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_tables({name: spark.read.parquet(data.files(name)) for name in MAIN_TABLES})
 
 
+def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct transactions per day among payments and logs, to spot missing uploads."""
+    data = Dataset(spark, data_dir)
+    return audit.daily_coverage(data.transactions, data.logs)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, distinct, empty, padded and negative counts of every column of the main tables."""
     return audit.profile_tables(Dataset(spark, data_dir).main_tables())

@@ -48,6 +48,7 @@ STATEMENTS = {
     plans.tx_corrections_merge: plans_sql.CORRECTION_CHANGES,
     plans.daily_incremental_refresh: plans_sql.REFRESHED_DAILY_AGGREGATE,
     quality.load_audit: quality_sql.TABLE_AUDIT,
+    quality.daily_coverage: quality_sql.DAILY_COVERAGE,
     quality.column_profile: quality_sql.COLUMN_PROFILE,
     quality.key_integrity_audit: quality_sql.KEY_INTEGRITY,
     quality.file_validation: quality_sql.FAULTY_LINES,

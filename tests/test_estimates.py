@@ -31,7 +31,8 @@ def test_active_users(spark, folder):
                count(DISTINCT user_id) FILTER (transaction_date = day), count(DISTINCT user_id)
         FROM (SELECT DISTINCT transaction_date AS day FROM transactions_v2)
         JOIN transactions_v2 ON transaction_date BETWEEN day - 29 AND day GROUP BY day"""
-    assert_distinct_counts_close(bag(queries.approx_active_users(spark, folder)), exact(folder, sql))
+    estimated = bag(queries.approx_active_users(spark, folder))
+    assert_distinct_counts_close(estimated, exact(folder, sql))
 
 
 def test_product_reach(spark, folder):

@@ -15,7 +15,7 @@ from tallyhouse.models.forecast import forecast_orders
 from tallyhouse.models.fraud_score import fraud_scores
 from tallyhouse.models.log_categories import predict_categories
 from tallyhouse.models.queries import CUTOFF
-from tallyhouse.models.recommendations import recommend
+from tallyhouse.models.recommendations import CROWD_USERS, recommend
 from tallyhouse.models.segments import user_segments
 from tallyhouse.sources.dataset import Dataset
 from tests.helpers import bag, connect, rows, table
@@ -155,7 +155,7 @@ class TestSegments:
         [[5.0], [5.0, 5.01, 900.0], [1.0, 1.01, 1.02, 1e6], [1.0, 1.01, 1.02, 1.03, 1.04, 1e6]],
     )
     def test_few_close_points_fill_as_many_segments_as_they_can(self, spark, values):
-        records = [("o", f"{n}{copy}", CUTOFF, "paid", v) for n, v in enumerate(values) for copy in "ab"]
+        records = [("o", f"{twin}{v}", CUTOFF, "paid", v) for v in values for twin in "ab"]
         segments = user_segments(table(spark, schemas.ORDERS, records))
         assigned = set(rows(segments.select("log_mean_value", "segment")))
         assert len(assigned) == len(values)
@@ -182,8 +182,12 @@ class TestRecommendations:
         assert ours >= 1.15 * popular
 
     @pytest.mark.usefixtures("like_a_cluster")
-    def test_every_buyer_gets_ten_new_products_or_all_that_are_left(self, spark, awkward_dir):
-        advice = queries.product_recommendations(spark, awkward_dir).toPandas()
+    @pytest.mark.parametrize("crowd_users", [1, CROWD_USERS])
+    def test_every_buyer_gets_ten_new_products_or_all_that_are_left(
+        self, spark, awkward_dir, crowd_users
+    ):
+        data = Dataset(spark, awkward_dir)
+        advice = recommend(data.orders, data.items, CUTOFF, crowd_users=crowd_users).toPandas()
         past = connect(awkward_dir).sql(f"FROM ({PURCHASES}) WHERE earlier").df()
         assert set(advice.user_id) <= set(past.user_id)
         for user, own in past.groupby("user_id"):
@@ -193,6 +197,22 @@ class TestRecommendations:
             assert given.product_id.is_unique and set(given.product_id) <= lacking
             assert given.score.is_monotonic_decreasing and np.isfinite(given.score).all()
 
+    def test_the_users_and_products_of_a_crowded_order_are_not_paired(self, spark):
+        size = 100_000
+        # User 0 alone buys product 0. The others all share one order of all other products, or
+        # one that has no items at all.
+        orders = spark.range(2 * size).selectExpr(
+            f"CASE WHEN id = 0 THEN 'own' WHEN id < {size} THEN 'crowd' ELSE 'void' END order_id",
+            "string(id) AS user_id",
+            "DATE '2025-01-01' AS order_date",
+            "'paid' AS payment_status",
+        )
+        items = orders.where("order_id != 'void'").selectExpr("order_id", "user_id AS product_id")
+        advice = recommend(orders, items, CUTOFF)
+        assert advice.where("user_id = '0'").count() == 10
+        to_the_crowd = advice.where("user_id != '0'").groupBy("product_id").count()
+        assert rows(to_the_crowd) == [("0", size - 1)]
+
     def test_the_top_ten_are_those_of_scoring_every_product(self, spark, small_dir):
         data = Dataset(spark, small_dir)
         earlier = data.orders.where(F.col("order_date") < CUTOFF)

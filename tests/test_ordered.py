@@ -43,6 +43,11 @@ def test_a_whole_table_can_be_ranked_in_descending_order(spark):
     assert bag(ranked) == [(value, 500 - value, 500) for value in range(500)]
 
 
+def test_ranks_run_on_across_slices(spark):
+    ranked = ordered.with_rank(spark.range(500), [F.desc("id")], "rank")
+    assert bag(ranked) == [(value, 500 - value) for value in range(500)]
+
+
 def test_percentiles_are_exact_with_many_equal_values(spark):
     records = skewed_records(["a", None], [7] * 300 + list(range(401))) + [("single", 5)]
     percents = (1, 50, 90, 100)
@@ -57,7 +62,8 @@ def test_percentiles_are_exact_with_many_equal_values(spark):
 def test_each_row_gets_its_predecessor_despite_ties_and_nulls(spark, operator):
     records = skewed_records(["a", "z"], [None] * 5 + [3] * 50 + list(range(300)))
     result = operator(table(spark, SCHEMA, records), "key", ["position"])
-    assert bag(result.selectExpr("key", "position", "previous IS NULL", "previous.position")) == bag(
+    found = result.selectExpr("key", "position", "previous IS NULL", "previous.position")
+    assert bag(found) == bag(
         (key, position, place == 0, positions[place - 1] if place else None)
         for key, positions in groups_of(records).items()
         for place, position in enumerate(positions)

@@ -75,7 +75,9 @@ def test_an_id_that_is_hot_on_both_sides_is_multiplied_and_not_paired(spark):
     payments = spark.range(n).selectExpr(
         "'t' AS transaction_id", "1D AS amount", "'USD' AS currency", "1 AS is_fraud"
     )
-    logs = spark.range(n).selectExpr("'t' AS transaction_id", "string(id) AS log_id", "'c' category")
+    logs = spark.range(n).selectExpr(
+        "'t' AS transaction_id", "string(id) AS log_id", "'c' AS category"
+    )
     assert rows(logs_per_tx(payments, logs)) == [("t", 1.0, "USD", n * n)]
     assert rows(log_categories_by_fraud(payments, logs)) == [("c", 1, n * n)]
 

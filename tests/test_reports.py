@@ -134,7 +134,9 @@ def test_an_empty_selection_is_not_the_same_as_none(sample):
 
 
 def test_a_share_of_zero_revenue_is_null(sample):
-    refunds = sample.orders.selectExpr("'refund' AS payment_status", "-total_amount AS total_amount")
+    refunds = sample.orders.selectExpr(
+        "'refund' AS payment_status", "-total_amount AS total_amount"
+    )
     shares = dashboard.status_share(refunds.union(sample.orders.select(*refunds.columns)))
     assert bag(shares.select("revenue_share").distinct()) == [(None,)]
 

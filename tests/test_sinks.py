@@ -36,7 +36,9 @@ def test_any_text_survives_a_csv_exchange(spark, tmp_path_factory, records):
 
 
 def test_an_export_has_a_header_per_file_and_import_ignores_other_files(spark, tmp_path):
-    records = [(n * 1.1e7, date(2024, 1, n), datetime(2024, 3, 10, 2, 0, 0, n)) for n in range(1, 10)]
+    records = [
+        (n * 1.1e7, date(2024, 1, n), datetime(2024, 3, 10, 2, 0, 0, n)) for n in range(1, 10)
+    ]
     frame = table(spark, "amount double, day date, time timestamp_ntz", records).coalesce(1)
     export_csv(frame, str(tmp_path), rows_per_file=4)
     headers = [path.read_text().splitlines()[0] for path in tmp_path.glob("part-*.csv")]

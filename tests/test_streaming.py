@@ -22,7 +22,7 @@ from tallyhouse.streaming.logs import HourlyCounts, start_deduplication, start_f
 from tallyhouse.streaming.orders import PaidProductRevenue, StatusTotals
 from tallyhouse.streaming.runner import StreamSettings, parquet_stream
 from tallyhouse.streaming.transactions import start_daily_replica, start_file_ingest
-from tests.datasets import TRANSACTION_LINES, awkward_tables
+from tests.datasets import NAN, TRANSACTION_LINES, awkward_tables
 from tests.helpers import arrow_table, bag, table, write_files
 
 TABLES = awkward_tables(seed=11)
@@ -60,7 +60,8 @@ def feed_in_waves(spark, tmp_path, settings, monkeypatch) -> Callable:
             for inbox, (schema, records) in zip(inboxes, sources):
                 inbox.mkdir(exist_ok=True)
                 shuffled = random.Random(0).sample(records, len(records))
-                pq.write_table(arrow_table(schema, shuffled[wave::WAVES]), inbox / f"{wave}.parquet")
+                arriving = arrow_table(schema, shuffled[wave::WAVES])
+                pq.write_table(arriving, inbox / f"{wave}.parquet")
                 streams.append(parquet_stream(spark, str(inbox), schema))
             if crashes and wave == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -175,7 +176,7 @@ def test_status_totals_follow_each_orders_latest_update(spark, output, feed_in_w
 def test_a_status_loses_its_total_and_then_its_row_as_orders_leave(spark, output):
     job, day = StatusTotals(spark, output), date(2024, 1, 1)
     batches = [
-        ([(1, 1, "a", "pending", 5.0), (2, 1, "b", "pending", float("nan"))], [("pending", 2, 5, 5)]),
+        ([(1, 1, "a", "pending", 5.0), (2, 1, "b", "pending", NAN)], [("pending", 2, 5, 5)]),
         ([(3, 3, "a", "paid", 6.0)], [("paid", 1, 6, 6), ("pending", 1, None, None)]),
         ([(9, 2, "a", "cancelled", 7.0), (4, 2, "b", "paid", 1.0)], [("paid", 2, 7, 3.5)]),
     ]
