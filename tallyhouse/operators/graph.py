@@ -44,7 +44,7 @@ def nearest_sources(
     """`node`, `distance` and nearest `source` for the sources and each node that they reach.
 
     `sources` has one row per `node`. Among equally near sources the smallest wins. A pass moves
-    every label one arc further. If the search outlasts `plain_passes`, labels also move along
+    every new label one arc further. If the search outlasts `plain_passes`, labels also move along
     jumps that double in reach with each pass, so a long chain takes logarithmic time.
     """
     arcs = materialize(
@@ -53,18 +53,20 @@ def nearest_sources(
         .agg(F.min("length").cast("bigint").alias("length"))
     )
     at_source = sources.selectExpr("node", "struct(0L AS distance, node AS source) AS label")
-    labels = at_source.join(arcs.selectExpr("origin AS node").distinct(), "node", "left_semi")
+    linked = at_source.join(arcs.selectExpr("origin AS node").distinct(), "node", "left_semi")
+    labels = linked.withColumn("improved", F.lit(True))
 
     jumps = arcs.selectExpr("*", "node AS first_step", "origin AS last_step")
-    paths = arcs
     label_state, jump_state = LoopState(), LoopState()
-    for pass_no in count(1):
-        labels, measured = label_state.advance(_relax(labels, paths), moved=F.bool_or("improved"))
-        if not measured["moved"]:
-            break
+    for pass_no in count():
+        offers = _offers(labels.where("improved"), arcs)
         if plain_passes <= pass_no < plain_passes + _MAX_DOUBLINGS:
             jumps, _ = jump_state.advance(_double(jumps))
-            paths = arcs.unionByName(jumps.select(*arcs.columns))
+        if plain_passes <= pass_no:
+            offers = offers.union(_offers(labels, jumps))
+        labels, measured = label_state.advance(_best(labels, offers), moved=F.bool_or("improved"))
+        if not measured["moved"]:
+            break
     reached = labels.where("node != label.source").select("node", "label")
     return reached.union(at_source).select("node", "label.*")
 
@@ -91,12 +93,16 @@ def _merge_parents(edges: DataFrame) -> DataFrame:
     return rewired.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
 
 
-def _relax(labels: DataFrame, paths: DataFrame) -> DataFrame:
-    """Offer each label along every path and keep the best label of each node."""
-    held = labels.selectExpr("node", "label", "label AS held")
-    offers = lookup_join(paths, labels.selectExpr("node AS origin", "label"), "origin").selectExpr(
+def _offers(labels: DataFrame, paths: DataFrame) -> DataFrame:
+    """Each label as it arrives at the end of every path that leaves its node."""
+    return lookup_join(paths, labels.selectExpr("node AS origin", "label"), "origin").selectExpr(
         "node", "struct(label.distance + length AS distance, label.source) AS label"
     )
+
+
+def _best(labels: DataFrame, offers: DataFrame) -> DataFrame:
+    """The best label of each node, and whether it has `improved` on the one that it held."""
+    held = labels.selectExpr("node", "label", "label AS held")
     return (
         held.unionByName(offers, allowMissingColumns=True)
         .groupBy("node")

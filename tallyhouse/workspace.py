@@ -19,6 +19,13 @@ Measured = tuple[DataFrame, dict[str, Any]]
 
 _OWN_FOLDER = f"tallyhouse-{uuid.uuid4().hex}"
 
+# Without dictionaries a table is quicker to write, and its size on disk is a safer guide to
+# whether it can be broadcast. No one looks for a success marker here.
+_WRITE_OPTIONS = {
+    "parquet.enable.dictionary": "false",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder for intermediate data. Only a single-machine session may do without one."""
@@ -96,7 +103,7 @@ def _store(rows: DataFrame, folder: str, measures: dict[str, Column]) -> Measure
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *(value.alias(name) for name, value in measures.items()))
-    rows.write.parquet(folder)
+    rows.write.options(**_WRITE_OPTIONS).parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored, observation.get if measures else {}
 
