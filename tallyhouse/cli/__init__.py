@@ -20,7 +20,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and return its exit status.
 
     Without `spark`, the command gets a session of its own and its intermediate tables are removed
-    when it ends.
+    if it succeeds. After a failure they stay, since they may be needed to repair the damage.
     """
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -28,10 +28,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if spark is not None:
         return _run(spark, args)
     with get_session(f"tallyhouse {args.command}") as session:
-        try:
-            return _run(session, args)
-        finally:
+        status = _run(session, args)
+        if status == 0:
             clear_workspace(session)
+        return status
 
 
 def build_parser() -> ArgumentParser:

@@ -165,7 +165,7 @@ def status_history(spark: SparkSession, args: Namespace) -> Results:
     return {"history": publish_mart(history, args.output, single_file=False)}
 
 
-@command(DATA, required("--output", "folder of tables for the cleaned items; may equal --data"))
+@command(DATA, required("--output", "data folder whose order items are overwritten"))
 def remove_copies(spark: SparkSession, args: Namespace) -> Results:
     """Store the order items without the exact copies that repeated loads left."""
     items, target = Dataset(spark, args.data).items, items_table(spark, args.output)

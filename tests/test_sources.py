@@ -1,5 +1,6 @@
 """Reading, checking and loading text files. All lines, broken ones too, are made up."""
 
+import os
 import uuid
 from datetime import date, datetime
 from pathlib import Path
@@ -109,6 +110,11 @@ def test_declaring_a_table_again_changes_neither_it_nor_its_files(spark, uploads
     assert [path.name for path in Path(uploads["logs"]).iterdir()] == ["sample.txt"]
 
 
+def test_a_relative_location_means_the_same_as_in_a_read(spark, uploads, sample, name):
+    catalog.create_delimited_table(spark, name, LOG_FEED, os.path.relpath(uploads["logs"]))
+    assert bag(spark.table(name)) == bag(sample.logs)
+
+
 def test_a_text_table_stores_loaded_rows_without_loss(spark, tmp_path, uploads, name):
     folder = write_files(tmp_path / "upload", {"one.txt": [LOG_HEADER, *LOGS]})
     catalog.create_delimited_table(spark, name, LOG_FEED)
