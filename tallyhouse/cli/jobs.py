@@ -16,11 +16,11 @@ from tallyhouse.cli.command import (
     serving_target,
 )
 from tallyhouse.plans import corrections, order_upkeep, replication
-from tallyhouse.plans.order_marts import items_table, run_order_marts
+from tallyhouse.plans.order_marts import items_table, run_order_marts, store_sorted
 from tallyhouse.plans.transaction_marts import run_transaction_marts
 from tallyhouse.plans.warehouse_reports import run_warehouse_reports
 from tallyhouse.quality.reconciliation import replica_drift
-from tallyhouse.quality.validation import quarantine_faulty_lines
+from tallyhouse.quality.validation import quarantine_faulty_lines, repeated_uploads
 from tallyhouse.reports.dashboard import dashboard as chart_datasets
 from tallyhouse.sinks.marts import publish_mart, publish_marts
 from tallyhouse.sinks.retention import obsolete_paths
@@ -120,9 +120,12 @@ def load(spark: SparkSession, args: Namespace) -> Results:
 
 @command(*_FEED_FILES, _QUARANTINE)
 def validate(spark: SparkSession, args: Namespace) -> Results:
-    """Quarantine the lines of uploaded files that do not fit their layout."""
+    """Quarantine uploaded lines that do not fit their layout, and find files sent twice."""
     uploads = {args.feed: read_numbered_lines(spark, args.files)}
-    return {"faulty_lines": quarantine_faulty_lines(uploads, args.quarantine)}
+    return {
+        "faulty_lines": quarantine_faulty_lines(uploads, args.quarantine),
+        "repeated_uploads": repeated_uploads(uploads).where("repeated_lines > 0"),
+    }
 
 
 @command(DATA, OUTPUT, _QUARANTINE)
@@ -172,6 +175,13 @@ def remove_copies(spark: SparkSession, args: Namespace) -> Results:
     return {"repeated": order_upkeep.remove_copies(items, target).where("copies > 1")}
 
 
+@command(DATA, required("--output", "another data folder, whose orders and items are overwritten"))
+def sort_tables(spark: SparkSession, args: Namespace) -> Results:
+    """Store orders and items anew in key order, after appends have made their files overlap."""
+    store_sorted(Dataset(spark, args.data), args.output)
+    return {}
+
+
 @command(required("--folder", "a versioned table, a serving folder or the output of a stream"))
 def list_obsolete(spark: SparkSession, args: Namespace) -> Results:
     """Print the paths of old versions and stopped attempts, one per line.

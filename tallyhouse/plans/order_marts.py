@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse import schemas
+from tallyhouse import schemas, storage
 from tallyhouse.operators.frames import stack
 from tallyhouse.reports.orders import (
     items_by_status,
@@ -55,6 +55,20 @@ def items_table(spark: SparkSession, tables: str) -> ClusteredTable:
     return ClusteredTable(spark, path, schemas.ORDER_ITEMS, schemas.ORDER_ITEMS_SORT_KEY)
 
 
+def store_sorted(data: Dataset, tables: str) -> dict[str, ClusteredTable]:
+    """Overwrite the sorted tables in the folder `tables` with the orders and items of `data`.
+
+    Each append sorts only its own rows, so over time the files' key ranges overlap. Storing the
+    tables anew makes the ranges disjoint again.
+    """
+    spark = data.spark
+    if storage.absolute(spark, tables) == storage.absolute(spark, data.folder):
+        raise ValueError("Tables cannot be sorted into the folder that they are read from")
+    orders, items = orders_table(spark, tables), items_table(spark, tables)
+    run_together(spark, lambda: orders.overwrite(data.orders), lambda: items.overwrite(data.items))
+    return {ORDERS_TABLE: orders, ITEMS_TABLE: items}
+
+
 def append_files(table: ClusteredTable, files: str, feed: Feed) -> LoadCounts:
     """Create the table if it is absent and append the lines of `files` that fit its schema."""
     table.create_if_absent()

@@ -13,13 +13,12 @@ from tallyhouse.plans import corrections, order_marts, order_upkeep, replication
 from tallyhouse.reports import dashboard
 from tallyhouse.reports.logs import log_counts
 from tallyhouse.reports.transactions import daily_aggregate, tx_daily_fraud
-from tallyhouse.session import run_together
 from tallyhouse.sinks import exchange, marts
 from tallyhouse.sinks.clustered import ClusteredTable
 from tallyhouse.sinks.database import DatabaseTable, in_memory_database
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.catalog import attached_table
-from tallyhouse.sources.dataset import ITEMS_TABLE, ORDERS_TABLE, TRANSACTIONS_TABLE, Dataset
+from tallyhouse.sources.dataset import TRANSACTIONS_TABLE, Dataset
 from tallyhouse.workspace import new_folder
 
 _EXCHANGE_FILES = 4
@@ -85,10 +84,8 @@ def jdbc_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustered_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders and items in key order; one row per table and sort key, with its row count."""
-    data, folder = Dataset(spark, data_dir), new_folder(spark, "sorted-tables")
-    orders, items = order_marts.orders_table(spark, folder), order_marts.items_table(spark, folder)
-    run_together(spark, lambda: orders.overwrite(data.orders), lambda: items.overwrite(data.items))
-    return stack("table_name", {ORDERS_TABLE: _key_counts(orders), ITEMS_TABLE: _key_counts(items)})
+    tables = order_marts.store_sorted(Dataset(spark, data_dir), new_folder(spark, "sorted-tables"))
+    return stack("table_name", {name: _key_counts(table) for name, table in tables.items()})
 
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from tallyhouse.functions.duckdb_sql import ORDER_VALUE_SUM, REVENUE_SUM
-from tallyhouse.sources.dataset import MAIN_TABLES, TABLE_SCHEMAS
+from tallyhouse.sources.dataset import MAIN_TABLES, TABLE_SCHEMAS, UPLOAD_TABLES
 from tallyhouse.sources.delimited import FEEDS
 from tallyhouse.sources.duckdb_sql import checked_lines
 
@@ -93,3 +93,27 @@ ORDER_TOTAL_FINDINGS = f"""
            billed_total, items_total
     FROM billed FULL JOIN itemised USING (order_id)
     WHERE bills IS NULL OR lines IS NULL OR billed_total IS DISTINCT FROM items_total"""
+
+REPEATED_UPLOADS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS feed, file_name, count(*) AS data_lines,
+           count(*) FILTER (source < file_name) AS repeated_lines,
+           min(source) FILTER (source < file_name) AS earliest_source
+    FROM (
+        SELECT file_name, min(file_name) OVER (PARTITION BY line_text) AS source
+        FROM {UPLOAD_TABLES[name]}
+        WHERE line_no > {int(feed.header)} AND trim(line_text, ' ' || chr(9)) <> ''
+    ) GROUP BY ALL"""
+    for name, feed in FEEDS.items()
+)
+
+REVENUE_OVERSTATEMENT = f"""
+    SELECT order_date, order_count, order_count - distinct_rows AS copy_count,
+           reported_total, distinct_total
+    FROM (
+        SELECT order_date, count(*) AS order_count, {ORDER_VALUE_SUM} AS reported_total
+        FROM shop_orders GROUP BY ALL
+    ) JOIN (
+        SELECT order_date, count(*) AS distinct_rows, {ORDER_VALUE_SUM} AS distinct_total
+        FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY ALL
+    ) USING (order_date)"""

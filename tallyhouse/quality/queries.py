@@ -12,7 +12,6 @@ from tallyhouse.sources.dataset import (
     TRANSACTIONS_TABLE,
     Dataset,
 )
-from tallyhouse.sources.delimited import FEEDS
 from tallyhouse.workspace import new_folder
 
 
@@ -45,11 +44,20 @@ def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every uploaded line that does not fit its layout, as written to a new quarantine folder."""
-    data = Dataset(spark, data_dir)
-    uploads = {name: data.uploaded_lines(name) for name in FEEDS}
+    uploads = Dataset(spark, data_dir).uploads()
     return validation.quarantine_faulty_lines(uploads, new_folder(spark, "quarantine"))
 
 
+def repeated_upload_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each uploaded file an earlier file already held."""
+    return validation.repeated_uploads(Dataset(spark, data_dir).uploads())
+
+
+def revenue_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's order value as reported and without exact copies of rows."""
+    return reconciliation.revenue_overstatement(Dataset(spark, data_dir).orders)
+
+
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose total disagrees with their items, and orders or items without the other."""
     data = Dataset(spark, data_dir)

@@ -1,12 +1,14 @@
-"""Checking uploaded files against their declared layouts."""
+"""Checking uploaded files against their declared layouts and against each other."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sinks.marts import publish_mart
-from tallyhouse.sources.delimited import FAULT, FEEDS, Feed, check_lines
+from tallyhouse.sources.delimited import FAULT, FEEDS, Feed, check_lines, without_blank_lines
 
 
 def faulty_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -15,9 +17,8 @@ def faulty_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     The reason is `field_count` or the name of the first column that cannot be read. Blank lines
     and a header on line 1 are never faulty.
     """
-    data_lines = lines.where("line_no > 1") if feed.header else lines
     return (
-        check_lines(data_lines, feed)
+        check_lines(_below_header(lines, feed), feed)
         .where(f"{FAULT} IS NOT NULL")
         .selectExpr("file_name", "line_no", f"{FAULT} AS reason", "line_text")
     )
@@ -27,3 +28,37 @@ def quarantine_faulty_lines(uploads: Mapping[str, DataFrame], quarantine: str) -
     """Overwrite `quarantine` with the faulty lines of each named feed and return them as stored."""
     findings = {name: faulty_lines(lines, FEEDS[name]) for name, lines in uploads.items()}
     return publish_mart(stack("feed", findings), quarantine, single_file=False)
+
+
+def repeated_uploads(uploads: Mapping[str, DataFrame]) -> DataFrame:
+    """For each file of each named feed that has `data_lines`, how many were already uploaded.
+
+    Loading merges nothing, so a file that is sent again, whole or in part, doubles its rows.
+    `repeated_lines` counts the lines that also stand in a file of the feed whose name sorts
+    earlier, and `earliest_source` is the first such file.
+    """
+    overlaps = {name: _overlaps(lines, FEEDS[name]) for name, lines in uploads.items()}
+    return stack("feed", overlaps)
+
+
+def _overlaps(lines: DataFrame, feed: Feed) -> DataFrame:
+    data_lines = without_blank_lines(_below_header(lines, feed))
+    in_several_files = (
+        data_lines.groupBy("line_text")
+        .agg(F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"))
+        .where("first_file != last_file")
+    )
+    source = F.nullif("first_file", "file_name")
+    return (
+        lookup_join(data_lines, in_several_files, "line_text", "left")
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("data_lines"),
+            F.count(source).alias("repeated_lines"),
+            F.min(source).alias("earliest_source"),
+        )
+    )
+
+
+def _below_header(lines: DataFrame, feed: Feed) -> DataFrame:
+    return lines.where("line_no > 1") if feed.header else lines

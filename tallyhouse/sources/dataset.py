@@ -79,6 +79,10 @@ class Dataset:
         """The numbered lines of the text files uploaded for a feed."""
         return self.table(UPLOAD_TABLES[feed_name])
 
+    def uploads(self) -> dict[str, DataFrame]:
+        """The `uploaded_lines` of every feed, by its name."""
+        return {name: self.uploaded_lines(name) for name in UPLOAD_TABLES}
+
     def main_tables(self) -> dict[str, DataFrame]:
         """Transactions, logs, orders and items by table name."""
         return {name: self.table(name) for name in MAIN_TABLES}

@@ -85,6 +85,11 @@ def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return rows.withColumn(FAULT, F.lit(None).cast("string"))
 
 
+def without_blank_lines(lines: DataFrame) -> DataFrame:
+    """The rows whose `line_text` holds more than spaces and tabs."""
+    return lines.where(F.col("line_text").rlike(r"[^ \t]"))
+
+
 def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add the feed's typed columns and `fault` to each row whose `line_text` is not blank.
 
@@ -95,7 +100,7 @@ def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     layout = text_schema(feed.schema).add(_MISCOUNTED, StringType()).simpleString()
     # Unpacking through a generator splits each line once. A plain projection would be copied
     # into later filters and split the line again for every field that they mention.
-    fields = lines.where(F.col("line_text").rlike(r"[^ \t]")).select(
+    fields = without_blank_lines(lines).select(
         "*", F.inline(F.array(F.from_csv("line_text", layout, options)))
     )
 

@@ -52,6 +52,8 @@ STATEMENTS = {
     quality.column_profile: quality_sql.COLUMN_PROFILE,
     quality.key_integrity_audit: quality_sql.KEY_INTEGRITY,
     quality.file_validation: quality_sql.FAULTY_LINES,
+    quality.repeated_upload_check: quality_sql.REPEATED_UPLOADS,
+    quality.revenue_overstatement: quality_sql.REVENUE_OVERSTATEMENT,
     quality.order_total_reconciliation: quality_sql.ORDER_TOTAL_FINDINGS,
     analytics.fraud_rollup: analytics_sql.FRAUD_ROLLUP,
     analytics.tx_daily_trend: analytics_sql.DAILY_TREND,
