@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import is_present
 from tallyhouse.operators.days import carry_forward
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import stack, union_all
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.ordered import hot_keys
 from tallyhouse.reports.orders import PAID, with_status
 from tallyhouse.reports.transactions import tx_count
 
@@ -22,6 +23,8 @@ _SKETCH_BITS = 13
 # A quantile's rank is off by at most one part in this many rows.
 _QUANTILE_ACCURACY = 10_000
 
+_CROWDED_ORDER_ROWS = 100
+
 
 def active_users(transactions: DataFrame) -> DataFrame:
     """Estimated distinct payers of each day and of the 30 days that end on it.
@@ -90,19 +93,29 @@ def dominant_keys(transactions: DataFrame, logs: DataFrame, items: DataFrame) ->
     )
 
 
-def product_reach(orders: DataFrame, items: DataFrame) -> DataFrame:
+def product_reach(
+    orders: DataFrame, items: DataFrame, crowd_rows: int = _CROWDED_ORDER_ROWS
+) -> DataFrame:
     """Exact units, and estimated distinct buyers and orders, of each product in paid orders.
 
     An order id may be stored with many users. Its buyers travel through the join as one sketch,
     so they are never paired with its lines. Guests are not buyers.
     """
-    paid = (
-        with_status(orders, PAID)
-        .groupBy("order_id")
-        .agg(F.count("*").alias("copies"), _sketch("nullif(user_id, '')").alias("buyers"))
+    paid_rows = with_status(orders, PAID)
+    paid = paid_rows.groupBy("order_id").agg(
+        F.count("*").alias("copies"), _sketch("nullif(user_id, '')").alias("buyers")
+    )
+    # A large sketch is slow to merge, so a crowded order's lines are first reduced to one per
+    # product. There are at most 1,000 such orders, which makes at most 8 MB to broadcast.
+    is_crowded = F.col("order_id").isin(hot_keys(paid_rows, "order_id", crowd_rows))
+    crowded = (
+        items.where(is_crowded)
+        .groupBy("order_id", "product_id")
+        .agg(F.sum("quantity").alias("quantity"))
+        .join(F.broadcast(paid.where(is_crowded)), "order_id")
     )
     return (
-        lookup_join(items, paid, "order_id")
+        union_all([lookup_join(items.where(~is_crowded), paid, "order_id"), crowded])
         .groupBy("product_id")
         .agg(
             F.expr("sum(quantity * copies)").alias("total_qty"),

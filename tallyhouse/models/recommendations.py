@@ -59,7 +59,8 @@ def recommend(
     crowds = [row.basket for row in crowded.take(_MAX_CROWDS)]
     is_crowded = F.col("basket").isin(crowds)
     own_purchases = lookup_join(members.where(~is_crowded), buyers, "basket")
-    crowd_buyers = lookup_join(buyers, _baskets_in(members.where(is_crowded)), "basket")
+    crowds_with_items = members.where(is_crowded).select("basket").distinct()
+    crowd_buyers = lookup_join(buyers, crowds_with_items, "basket")
 
     owned, offers, rules, user_masks = run_together(
         orders.sparkSession,
@@ -82,10 +83,6 @@ def recommend(
     return best.select("user_id", "product_rank", "product_id", "score")
 
 
-def _baskets_in(members: DataFrame) -> DataFrame:
-    return members.select("basket").distinct()
-
-
 def _offers(baskets: Baskets, members: DataFrame, crowds: list[str]) -> DataFrame:
     """For each value of `crowds`, the items left to offer, their `share` and `rank` by share."""
     masks = membership_masks(members, "item", "basket", crowds)

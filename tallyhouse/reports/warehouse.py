@@ -1,7 +1,8 @@
 """The seven transaction and log reports as Spark SQL over tables or views named by the caller.
 
 They return the same rows as `transactions` and `logs`, and count before they join in the same
-way, for teams that keep their reports in SQL.
+way, for teams that keep their reports in SQL. Where a join also compares the hashes of its keys,
+that lets Spark split a hot key; see `operators.joins`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,17 +39,17 @@ STATEMENTS = {
         ORDER BY tx_month, day_of_week""",
     "logs_per_tx": """
         WITH payments AS (
-            SELECT xxhash64(transaction_id) AS id_hash, transaction_id, amount, currency,
-                   count(*) AS copies
+            SELECT transaction_id, amount, currency, count(*) AS copies
             FROM IDENTIFIER(:transactions)
-            GROUP BY transaction_id, amount, currency
+            GROUP BY ALL
         ), logged AS (
-            SELECT xxhash64(transaction_id) AS id_hash, transaction_id, count(log_id) AS events
+            SELECT transaction_id AS logged_id, count(log_id) AS events
             FROM IDENTIFIER(:logs)
-            GROUP BY transaction_id
+            GROUP BY ALL
         )
         SELECT transaction_id, amount, currency, copies * coalesce(events, 0) AS log_count
-        FROM payments LEFT JOIN logged USING (id_hash, transaction_id)
+        FROM payments
+        LEFT JOIN logged ON hash(transaction_id) = hash(logged_id) AND transaction_id = logged_id
         ORDER BY log_count DESC, transaction_id, amount, currency
         LIMIT 20""",
     "categories": """

@@ -5,6 +5,8 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tallyhouse.analytics import queries
+from tallyhouse.analytics.estimates import product_reach
+from tallyhouse.sources.dataset import Dataset
 from tests.helpers import bag, connect
 
 
@@ -35,16 +37,24 @@ def test_active_users(spark, folder):
     assert_distinct_counts_close(estimated, exact(folder, sql))
 
 
-def test_product_reach(spark, folder):
+@pytest.mark.parametrize("crowd_rows", [2, 100])
+def test_product_reach(spark, folder, crowd_rows):
     sql = """
         SELECT product_id, sum(quantity), count(DISTINCT nullif(user_id, '')),
                count(DISTINCT order_id)
         FROM order_items JOIN shop_orders USING (order_id)
         WHERE payment_status = 'paid' GROUP BY ALL"""
-    estimated = bag(queries.approx_product_reach(spark, folder))
+    data = Dataset(spark, folder)
+    estimated = bag(product_reach(data.orders, data.items, crowd_rows))
     assert_distinct_counts_close(estimated, exact(folder, sql))
 
 
+def test_product_reach_of_a_folder(spark, small_dir):
+    data = Dataset(spark, small_dir)
+    expected = bag(product_reach(data.orders, data.items))
+    assert bag(queries.approx_product_reach(spark, small_dir)) == expected
+
+
 def test_amount_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, folder):
     sql = """
         SELECT currency, is_fraud, count(*), list(amount ORDER BY amount)
