@@ -47,7 +47,7 @@ class Commits:
 
     def all_except(self, needed: Iterable[str]) -> list[str]:
         """The markers and then the folders of all attempts other than the `needed` folders."""
-        kept = {folder.rpartition("/")[2] for folder in needed}
+        kept = set(map(storage.name_of, needed))
         return [
             storage.join(parent, name)
             for parent in (storage.join(self.path, _MARKERS), self.path)

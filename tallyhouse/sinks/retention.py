@@ -19,6 +19,6 @@ def obsolete_paths(spark: SparkSession, folder: str) -> list[str]:
         return versions.all_except([newest])
     return [
         path
-        for name in storage.list_names(spark, folder, only_folders=True)
+        for name in storage.list_names(spark, folder)
         for path in obsolete_paths(spark, storage.join(folder, name))
     ]

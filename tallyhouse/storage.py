@@ -9,6 +9,11 @@ def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def name_of(path: str) -> str:
+    """The last name in a path or URI."""
+    return path.rpartition("/")[2]
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path as a Hadoop object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -27,16 +32,15 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def list_names(spark: SparkSession, folder: str, only_folders: bool = False) -> list[str]:
-    """Sorted names of the entries of a folder; none if it does not exist."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of the entries of a folder; none if there is no such folder."""
     file_system, location = resolve(spark, folder)
-    if not file_system.exists(location):
+    if not file_system.isDirectory(location):
         return []
-    return sorted(
-        entry.getPath().getName()
-        for entry in file_system.listStatus(location)
-        if not only_folders or entry.isDirectory()
-    )
+    # The paths leave the JVM as one text, since fetching them one by one is slow.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(name_of(path) for path in listing.split("\0") if path)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
