@@ -50,6 +50,7 @@ _FURNITURE_WORDS = re.compile(
 )
 # Class names that describe a layout or a topic, such as has-sidebar or tag-cookies.
 _DESCRIPTIVE = re.compile(r"(^|[-_])(has|with|without|no)[-_]|^(tag|category)-")
+_ARTICLE_HEADER = re.compile(r"(article|entry|post|story)[-_]*header", re.IGNORECASE)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -65,6 +66,8 @@ class Element:
     path: int = 0
     unseen: bool = False
     furniture: bool = False
+    # In an article's own header, the headings are content and the byline is not.
+    in_article_header: bool = False
     # The innermost block, and the innermost element that calls itself the article or main part.
     block: "Element | None" = None
     article: "Element | None" = None
@@ -83,11 +86,14 @@ class Line:
 def parse_lines(html: str) -> list[Line]:
     """The non-blank lines of a page in order. A block inside furniture is marked as furniture."""
     parser = _LineParser()
-    # The parser rejects marked sections that it does not know; browsers read them as comments.
-    parser.feed(html.replace("<![", "<! ["))
+    # The parser fails on marked sections that it does not know, which browsers read as comments,
+    # and on character references with thousands of digits, of which eight are already too many.
+    parser.feed(re.sub(r"&#0*([0-9]{8})[0-9]*", r"&#\1", html.replace("<![", "<! [")))
     parser.close()
     for block in parser.blocks:
         block.furniture = block.furniture or block.parent.block.furniture
+    for block in parser.blocks:
+        block.furniture = block.furniture or block.in_article_header and block.tag not in HEADINGS
     return parser.lines
 
 
@@ -155,8 +161,11 @@ class _LineParser(HTMLParser):
         element.unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attributes)
         if tag in _BLOCKS:
             element.block, element.path = element, hash((parent.block.path, tag, classes))
-            is_page = is_main or tag in ("html", "body")
-            element.furniture = tag in _FURNITURE_TAGS or labelled and not is_page
+            heads_article = tag == "header" and parent.article is not None
+            heads_article = heads_article or _ARTICLE_HEADER.search(classes) is not None
+            exempt = heads_article or is_main or tag in ("html", "body")
+            element.furniture = (tag in _FURNITURE_TAGS or labelled) and not exempt
+            element.in_article_header = heads_article or parent.block.in_article_header
             if is_main or tag == "article" or attributes.get("itemprop") == "articleBody":
                 element.article = element
             self.blocks.append(element)

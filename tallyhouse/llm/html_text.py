@@ -3,11 +3,12 @@
 Each line of a page has a ratio: its characters outside links per tag, or zero if the page itself
 labels it as furniture. The ratios are smoothed with a Gaussian, so that a short line between long
 ones counts as content, and a threshold that best separates them into two clusters selects the
-content lines. The region that these mark is then extended to the edges of its element, since
+content lines. The region that these mark is then widened within its element, since
 smoothing blurs exactly the first and last lines.
 """
 
-from collections import Counter
+from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,12 @@ from tallyhouse.llm.html_lines import CONTAINERS, HEADINGS, Element, Line, parse
 
 SIGMA = 1.0
 
-# If a page says where its article is, ratios elsewhere are scaled down to this at most.
+# If a page says where its article is, ratios elsewhere count only this much.
 _OUTSIDE_ARTICLE = 0.1
 _MOSTLY_LINKS = 0.7
+# Lines further apart than this form separate runs, and a run is light below this share of the most.
+_DETACHED_LINES = 3
+_LIGHT_RUN = 0.2
 _CHUNK_BYTES = 1 << 22
 
 
@@ -91,28 +95,59 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _content_region(lines: list[Line], selected: list[int]) -> range:
-    """The lines of the element that the selected lines point to.
-
-    Selected lines vote, by their length, for the path of their container. A sidebar or a thread of
-    comments can have long lines too, but in containers of another path.
-    """
-    containers = {number: _container(lines[number].block) for number in selected}
-    votes = Counter()
-    for number, container in containers.items():
-        votes[container.path] += len(lines[number].text)
-    winner = max(votes, key=votes.get)
-    members = [number for number in selected if containers[number].path == winner]
-
-    element = containers[members[0]]
-    while element.end_line <= members[-1]:
+    """The lines that the selected ones mark, widened over their fellows in the same element."""
+    core = _core_lines(lines, selected)
+    element = typical = _container(lines[core[0]].block)
+    while element.end_line <= core[-1]:
         element = element.parent.block
     if element.article is not None and element.article.tag == "article":
         element = element.article
-    first = element.first_line
-    has_headline = any(line.block.tag == "h1" for line in lines[first : element.end_line])
-    if first and not has_headline and lines[first - 1].block.tag == "h1":
-        first -= 1
-    return range(first, element.end_line)
+        first, end = element.first_line, element.end_line
+    else:
+
+        def belongs(number: int) -> bool:
+            block = lines[number].block
+            container = _container(block)
+            fellow = container is element or container.path == typical.path or block.tag == "td"
+            return block.furniture or fellow and _is_prose(lines, number)
+
+        first, end = core[0], core[-1] + 1
+        while first > element.first_line and belongs(first - 1):
+            first -= 1
+        while end < element.end_line and belongs(end):
+            end += 1
+    if all(line.block.tag != "h1" for line in lines[first:end]):
+        before = (number for number in reversed(range(first)) if not lines[number].block.furniture)
+        if (headline := next(before, None)) is not None and lines[headline].block.tag == "h1":
+            first = headline
+    return range(first, end)
+
+
+def _core_lines(lines: list[Line], selected: list[int]) -> list[int]:
+    """The selected lines that are surely the article's.
+
+    They vote, by their length, for their path of tags and classes: a sidebar or a thread of
+    comments can have long lines too, but under another path. Where a page tells nothing apart by
+    path, light runs of lines that lie far from the rest are trimmed from both ends.
+    """
+
+    def weight(numbers: list[int]) -> int:
+        return sum(len(lines[number].text) for number in numbers)
+
+    by_path = defaultdict(list)
+    for number in selected:
+        by_path[lines[number].block.path].append(number)
+    members = max(by_path.values(), key=weight)
+
+    runs = [[members[0]]]
+    for previous, number in pairwise(members):
+        if number - previous > _DETACHED_LINES:
+            if _container(lines[previous].block) is not _container(lines[number].block):
+                runs.append([])
+        runs[-1].append(number)
+    light = _LIGHT_RUN * max(map(weight, runs))
+    heavy = [run for run in runs if weight(run) >= light]
+    return [number for number in members if heavy[0][0] <= number <= heavy[-1][-1]]
 
 
 def _container(block: Element) -> Element:

@@ -27,7 +27,7 @@ _LEGAL_WORDING = (
 _BLOCK_GAP = 3
 _SENTENCE_BREAK = r"(?<=[.!?])\s+(?=\p{Lu})"
 # Addresses, and the names and years in a copyright statement, differ from file to file.
-_PARTICULARS = r"https?://\S+|(copyright *+(\(c\)|©|\d{4})|©).*?(?=all rights|licen|released|\n|$)"
+_PARTICULARS = r"https?://\S+|(copyright *+(\(c\)|©|\d{4})|©).*?(?=all rights|licen|released|\R|$)"
 _TERM = r"\p{L}++|\d++(?:\.[1-9]\d*+)?"
 
 
