@@ -7,6 +7,7 @@ ends. With it the command runs until it is stopped.
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
@@ -21,12 +22,15 @@ from tallyhouse.cli.command import (
     serving_target,
 )
 from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.hidden import report_hidden_uploads
 from tallyhouse.streaming.bursts import Bursts
 from tallyhouse.streaming.logs import HourlyCounts, start_deduplication, start_fraud_feed
 from tallyhouse.streaming.orders import PaidProductRevenue, StatusTotals
 from tallyhouse.streaming.runner import StreamSettings, parquet_stream
 from tallyhouse.streaming.transactions import start_daily_replica, start_file_ingest
 
+_REPORT_SECONDS = 600
+
 _STREAM = (
     required("--inbox", "folder in which new files appear"),
     required("--checkpoint", "folder in which the stream keeps its progress"),
@@ -39,9 +43,10 @@ _STREAM = (
 @command(*_STREAM, OUTPUT)
 def stream_ingest(spark: SparkSession, args: Namespace) -> Results:
     """Append arriving transaction CSV files to a typed table."""
-    start_file_ingest(
+    query = start_file_ingest(
         spark, args.inbox, args.output, _settings(args), files_per_batch=args.files_per_batch
-    ).awaitTermination()
+    )
+    _await(spark, args, query)
     return {}
 
 
@@ -49,7 +54,7 @@ def stream_ingest(spark: SparkSession, args: Namespace) -> Results:
 def stream_daily(spark: SparkSession, args: Namespace) -> Results:
     """Keep the serving table current from arriving Parquet files of transactions."""
     transactions, target = _inbox(spark, args, schemas.TRANSACTIONS), serving_target(spark, args)
-    start_daily_replica(transactions, target, _settings(args)).awaitTermination()
+    _await(spark, args, start_daily_replica(transactions, target, _settings(args)))
     return {}
 
 
@@ -57,7 +62,7 @@ def stream_daily(spark: SparkSession, args: Namespace) -> Results:
 def stream_dedup(spark: SparkSession, args: Namespace) -> Results:
     """Store each distinct record of arriving Parquet files of logs once."""
     logs = _inbox(spark, args, schemas.LOGS)
-    start_deduplication(logs, args.output, _settings(args)).awaitTermination()
+    _await(spark, args, start_deduplication(logs, args.output, _settings(args)))
     return {}
 
 
@@ -65,7 +70,7 @@ def stream_dedup(spark: SparkSession, args: Namespace) -> Results:
 def stream_fraud_feed(spark: SparkSession, args: Namespace) -> Results:
     """Pass on the arriving logs of transactions known to be fraudulent."""
     logs, transactions = _inbox(spark, args, schemas.LOGS), Dataset(spark, args.data).transactions
-    start_fraud_feed(logs, transactions, args.output, _settings(args)).awaitTermination()
+    _await(spark, args, start_fraud_feed(logs, transactions, args.output, _settings(args)))
     return {}
 
 
@@ -73,7 +78,7 @@ def stream_fraud_feed(spark: SparkSession, args: Namespace) -> Results:
 def stream_hourly(spark: SparkSession, args: Namespace) -> Results:
     """Count arriving logs by hour and category."""
     job = HourlyCounts(spark, args.output)
-    job.start(_inbox(spark, args, schemas.LOGS), _settings(args)).awaitTermination()
+    _await(spark, args, job.start(_inbox(spark, args, schemas.LOGS), _settings(args)))
     return {"hourly_counts": job.read()}
 
 
@@ -81,7 +86,7 @@ def stream_hourly(spark: SparkSession, args: Namespace) -> Results:
 def stream_bursts(spark: SparkSession, args: Namespace) -> Results:
     """Find bursts of activity on one transaction in arriving logs."""
     job = Bursts(spark, args.output)
-    job.start(_inbox(spark, args, schemas.LOGS), _settings(args)).awaitTermination()
+    _await(spark, args, job.start(_inbox(spark, args, schemas.LOGS), _settings(args)))
     return {"bursts": job.read()}
 
 
@@ -89,7 +94,7 @@ def stream_bursts(spark: SparkSession, args: Namespace) -> Results:
 def stream_status_totals(spark: SparkSession, args: Namespace) -> Results:
     """Keep totals by payment status current from arriving order updates."""
     job = StatusTotals(spark, args.output)
-    job.start(_inbox(spark, args, schemas.ORDER_UPDATES), _settings(args)).awaitTermination()
+    _await(spark, args, job.start(_inbox(spark, args, schemas.ORDER_UPDATES), _settings(args)))
     return {"status_totals": job.read()}
 
 
@@ -98,10 +103,18 @@ def stream_product_revenue(spark: SparkSession, args: Namespace) -> Results:
     """Keep paid revenue by product current from arriving orders and items."""
     job = PaidProductRevenue(spark, args.output)
     items = parquet_stream(spark, args.item_inbox, schemas.ORDER_ITEMS, args.files_per_batch)
-    job.start(_inbox(spark, args, schemas.ORDERS), items, _settings(args)).awaitTermination()
+    query = job.start(_inbox(spark, args, schemas.ORDERS), items, _settings(args))
+    _await(spark, args, query, args.item_inbox)
     return {"product_revenue": job.read()}
 
 
+def _await(spark: SparkSession, args: Namespace, query: StreamingQuery, *inboxes: str) -> None:
+    """Wait for the stream to end, and meanwhile keep reporting uploads that it cannot see."""
+    while not query.awaitTermination(_REPORT_SECONDS):
+        for inbox in (args.inbox, *inboxes):
+            report_hidden_uploads(spark, inbox)
+
+
 def _settings(args: Namespace) -> StreamSettings:
     return StreamSettings(args.checkpoint, args.interval, args.state_partitions)
 

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.hidden import VISIBLE_PREFIX, report_hidden_uploads
 from tallyhouse.workspace import materialize
 
 
 def source_file_name() -> Column:
     """The name, without folder, of the file that a scanned row comes from."""
     # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    stored = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(stored, f"^{VISIBLE_PREFIX}", "")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -18,6 +20,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file is read in blocks by many tasks. Each task counts through its own block, and the
     line counts of the earlier blocks are added afterwards.
     """
+    report_hidden_uploads(spark, path)
     lines = materialize(
         spark.read.text(path).select(
             F.col("_metadata.file_path").alias("file_path"),

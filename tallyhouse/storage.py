@@ -34,13 +34,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of a folder; none if there is no such folder."""
+    return sorted(name_of(path) for path, _ in list_entries(spark, folder))
+
+
+def list_entries(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """The path of each entry of a folder and whether it is a folder too."""
     file_system, location = resolve(spark, folder)
     if not file_system.isDirectory(location):
         return []
-    # The paths leave the JVM as one text, since fetching them one by one is slow.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return sorted(name_of(path) for path in listing.split("\0") if path)
+    # The entries leave the JVM as one text, since fetching them one by one is slow.
+    as_sequence = spark._jvm.scala.Predef.genericWrapArray
+    entries = file_system.listStatus(location)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    listed = zip(*(as_sequence(array).mkString("\0").split("\0") for array in (paths, entries)))
+    return [(path, "; isDirectory=true;" in status) for path, status in listed if path]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -1,58 +1,40 @@
 """Order figures kept current from streams, in whatever order the rows arrive.
 
-Both jobs work out what a batch changes from the batch and the stored rows of its own orders.
-Stored rows are read as of the batch before, so a batch that is replayed after a stop, even one
-that had half finished, gives the same result. They are sorted by order id, so Parquet skips those
-outside the range of ids in a batch.
+What is known about each order lies in Spark's state store, where a batch looks up only its own
+orders. Each batch publishes how the figures moved, so its cost does not grow with history. Rows
+are merged inside each task first, which keeps a hot order from flooding the task that owns it.
 """
 
-from functools import partial
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyhouse import schemas, storage
 from tallyhouse.functions.money import EXACT, HALF_EVEN, exact_revenue, exact_sum, is_present
-from tallyhouse.operators.frames import stack, union_all
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.upsert import latest_by_key, with_keys
 from tallyhouse.reports.orders import PAID, with_status
-from tallyhouse.session import run_together
-from tallyhouse.sinks.changelog import ChangeLog, SumLog
+from tallyhouse.sinks.changelog import SumLog
 from tallyhouse.streaming.runner import StreamSettings
-from tallyhouse.workspace import Scratch
 
-_ORDER = ["order_id"]
-_PRODUCT = ["product_id"]
+ORDER_SHARDS = 4
 
-
-class _Arrivals:
-    """The stored `rows` of one batch, and a filter, `id_range`, that covers their order ids."""
-
-    def __init__(self, scratch: Scratch, rows: DataFrame) -> None:
-        self.rows, ids = scratch.materialize_measured(
-            rows, lowest=F.min("order_id"), highest=F.max("order_id")
-        )
-        self.id_range = F.col("order_id").between(ids["lowest"], ids["highest"])
+_HELD_ORDER = "batch_no int, arrival_id bigint, payment_status string, total_amount double"
+_STATUS_CHANGE = "payment_status string, total_amount double, sign int"
 
 
 class StatusTotals:
     """Order count and value by payment status over each order's latest update, in `folder`.
 
-    When an order changes, its old row is taken out of the totals and its new row is put in.
+    When an order changes, its old row is taken out of the totals and its new row is put in. An
+    update older than the one already held changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.orders = ChangeLog(
-            spark,
-            storage.join(folder, "orders"),
-            "order_id string, batch_no int, arrival_id bigint, payment_status string, "
-            "total_amount double",
-            keys=_ORDER,
-            sort_by=_ORDER,
-        )
         self.totals = SumLog(
             spark,
             storage.join(folder, "totals"),
@@ -62,7 +44,8 @@ class StatusTotals:
 
     def start(self, updates: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Publish the totals after each batch of the stream `updates`."""
-        return settings.start(self.spark, updates.writeStream.foreachBatch(self.add_batch))
+        writer = _status_changes(updates).writeStream.foreachBatch(self._publish)
+        return settings.start(self.spark, writer, large_state=True)
 
     def read(self) -> DataFrame:
         """The totals as of the last finished batch, for each status that has orders."""
@@ -77,106 +60,99 @@ class StatusTotals:
             )
         )
 
-    def add_batch(self, updates: DataFrame, batch_id: int) -> None:
-        """Apply one batch. An update older than the one already held changes nothing."""
-        kept = updates.select(*_ORDER, *schemas.DELIVERY_ORDER, "payment_status", "total_amount")
-        with Scratch(self.spark) as scratch:
-            arrived = _Arrivals(scratch, latest_by_key(kept, _ORDER, schemas.DELIVERY_ORDER))
-            nearby = self.orders.versions(before=batch_id).where(arrived.id_range)
-            old = scratch.materialize(self.orders.current(with_keys(nearby, arrived.rows, _ORDER)))
-            new = latest_by_key(old.unionByName(arrived.rows), _ORDER, schemas.DELIVERY_ORDER)
-            run_together(
-                self.spark,
-                lambda: self.orders.publish(new, batch_id),
-                lambda: self.totals.publish(_status_increments(old, new), batch_id),
-            )
+    def _publish(self, changes: DataFrame, batch_id: int) -> None:
+        increments = changes.groupBy("payment_status").agg(
+            F.sum("sign").alias("order_count"),
+            exact_sum("(sign * total_amount)").alias("amount"),
+            F.sum(F.when(is_present("total_amount"), F.col("sign"))).alias("amounts"),
+        )
+        self.totals.publish(increments, batch_id)
 
 
 class PaidProductRevenue:
     """Units and revenue of each product in paid orders, from two streams, in `folder`.
 
-    An item may arrive before or after its order, and every paid row of an order counts the
-    order's items once more. A stream-stream join would keep all rows and emit every pair; this
-    keeps a count per order and a sum per order and product, and multiplies them.
+    An item may arrive before or after its order, and every paid row of an order counts the order's
+    items once more. A batch's rows are counted per order, and summed per order, product and price,
+    before the streams are joined, so repeats are multiplied and not paired. The lines of an order
+    are spread by product over `shards` join keys; that number must not change between starts.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, shards: int = ORDER_SHARDS) -> None:
         self.spark = spark
-        sales = f"product_id string, total_qty bigint, revenue {EXACT}"
-        paid, lines, products = (storage.join(folder, n) for n in ("paid", "lines", "products"))
-        self.paid = SumLog(spark, paid, "order_id string, copies bigint", _ORDER, sort_by=_ORDER)
-        self.lines = SumLog(
-            spark, lines, f"order_id string, {sales}", _ORDER + _PRODUCT, sort_by=_ORDER
+        self.shards = shards
+        self.products = SumLog(
+            spark,
+            storage.join(folder, "products"),
+            f"product_id string, total_qty bigint, revenue {EXACT}",
+            keys=["product_id"],
         )
-        self.products = ChangeLog(spark, products, sales, _PRODUCT)
 
     def start(
         self, orders: DataFrame, items: DataFrame, settings: StreamSettings
     ) -> StreamingQuery:
         """Publish the products that each batch of the two streams changes."""
-        arrivals = stack(
-            "side",
-            {
-                "order": with_status(orders, PAID).select(*_ORDER),
-                "item": items.select(*_ORDER, *_PRODUCT, "quantity", "unit_price"),
-            },
+        paid = with_status(orders, PAID).selectExpr("order_id", "1L AS copies")
+        paid = _batch_sums(paid, ["order_id"], "copies")
+        lines = _batch_sums(items, ["order_id", "product_id", "unit_price"], "quantity")
+        sales = paid.withColumn("shard", F.explode(F.lit(list(range(self.shards))))).join(
+            lines.withColumn("shard", F.pmod(F.hash("product_id"), F.lit(self.shards))),
+            ["order_id", "shard"],
         )
-
-        def add(batch: DataFrame, batch_id: int) -> None:
-            self.add_batch(batch.where("side = 'order'"), batch.where("side = 'item'"), batch_id)
-
-        return settings.start(self.spark, arrivals.writeStream.foreachBatch(add))
+        writer = sales.writeStream.foreachBatch(self._publish)
+        return settings.start(self.spark, writer, large_state=True)
 
     def read(self) -> DataFrame:
         """Every product's figures as of the last finished batch."""
         revenue = HALF_EVEN.cents("revenue").alias("product_revenue")
-        return self.products.read().select(*_PRODUCT, "total_qty", revenue)
-
-    def add_batch(self, paid_orders: DataFrame, items: DataFrame, batch_id: int) -> None:
-        """Apply one batch of paid order rows and of item rows."""
-        counted = paid_orders.groupBy(*_ORDER).agg(F.count("*").alias("copies"))
-        summed = items.groupBy(*_ORDER, *_PRODUCT).agg(
-            F.sum("quantity").alias("total_qty"),
-            exact_revenue("unit_price", "quantity").alias("revenue"),
-        )
-        with Scratch(self.spark) as scratch:
-            new_paid, new_lines = run_together(
-                self.spark, *(partial(_Arrivals, scratch, rows) for rows in (counted, summed))
-            )
-            gains = self._gains(new_paid, new_lines, batch_id)
-            run_together(
-                self.spark,
-                lambda: self.paid.publish(new_paid.rows, batch_id),
-                lambda: self.lines.publish(new_lines.rows, batch_id),
-                lambda: self._add_sales(scratch.materialize(gains), batch_id),
-            )
+        return self.products.read().select("product_id", "total_qty", revenue)
 
-    def _gains(self, new_paid: _Arrivals, new_lines: _Arrivals, batch_id: int) -> DataFrame:
-        """What products gain from new lines with any paid row, and old lines with new ones."""
-        old_paid = self.paid.versions(before=batch_id).where(new_lines.id_range)
-        old_lines = self.lines.versions(before=batch_id).where(new_paid.id_range)
-        matches = [
-            lookup_join(new_lines.rows, union_all([old_paid, new_paid.rows]), _ORDER),
-            lookup_join(old_lines, new_paid.rows, _ORDER),
-        ]
-        return _sales_by_product(union_all(matches), times=F.col("copies"))
-
-    def _add_sales(self, gains: DataFrame, batch_id: int) -> None:
-        held = with_keys(self.products.versions(before=batch_id), gains, _PRODUCT)
-        updated = _sales_by_product(self.products.current(held).unionByName(gains))
-        self.products.publish(updated, batch_id)
-
-
-def _status_increments(old: DataFrame, new: DataFrame) -> DataFrame:
-    """How the totals of each status move when the `old` orders give way to the `new` ones."""
-    signed = union_all([new.selectExpr("*", "1 AS sign"), old.selectExpr("*", "-1 AS sign")])
-    return signed.groupBy("payment_status").agg(
-        F.sum("sign").alias("order_count"),
-        exact_sum("(sign * total_amount)").alias("amount"),
-        F.sum(F.when(is_present("total_amount"), F.col("sign"))).alias("amounts"),
+    def _publish(self, sales: DataFrame, batch_id: int) -> None:
+        gains = sales.groupBy("product_id").agg(
+            F.expr("sum(quantity * copies)").alias("total_qty"),
+            exact_revenue("unit_price", "quantity * copies").alias("revenue"),
+        )
+        self.products.publish(gains, batch_id)
+
+
+def _status_changes(updates: DataFrame) -> DataFrame:
+    """For each order that changes, its new status and amount with `sign` 1 and its old with -1."""
+    values = [*schemas.DELIVERY_ORDER, "payment_status", "total_amount"]
+    kept = updates.select("order_id", *values)
+    oldest_first = [(name, "ascending") for name in schemas.DELIVERY_ORDER]
+
+    def latest_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            in_order = batch.sort_by(oldest_first)
+            yield in_order.filter(~in_order["order_id"].to_pandas().duplicated("last").to_numpy())
+
+    def replace_held(
+        _order: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        latest = max(tuple(row[1:]) for rows in arrivals for row in rows.to_numpy())
+        held = state.getOption
+        if held is None or held[:2] < latest[:2]:
+            state.update(latest)
+            changes = [(*row[2:], sign) for row, sign in ((latest, 1), (held, -1)) if row]
+            yield pd.DataFrame(changes, columns=[*values[2:], "sign"])
+
+    by_order = kept.mapInArrow(latest_in_task, kept.schema).groupBy("order_id")
+    return by_order.applyInPandasWithState(
+        replace_held, _STATUS_CHANGE, _HELD_ORDER, "append", GroupStateTimeout.NoTimeout
     )
 
 
-def _sales_by_product(sales: DataFrame, times: Column | int = 1) -> DataFrame:
-    totals = (F.sum(F.col(name) * times).alias(name) for name in ("total_qty", "revenue"))
-    return sales.groupBy(*_PRODUCT).agg(*totals)
+def _batch_sums(stream: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Partial sums of `value` by `keys` within a batch, once in each task and once across them.
+
+    An aggregate of a stream would keep running totals, and these could not be joined.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+            sums = groups.aggregate([(value, "sum")])
+            yield from sums.rename_columns([*keys, value]).to_batches()
+
+    rows = stream.select(*keys, value)
+    return rows.mapInArrow(add_up, rows.schema).repartition(*keys).mapInArrow(add_up, rows.schema)

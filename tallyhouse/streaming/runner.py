@@ -7,12 +7,17 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import overriding
+from tallyhouse.sources.hidden import report_hidden_uploads
+
+# Spark ignores a file that is a week older than the newest it has seen, unless told otherwise.
+_ANY_FILE_AGE = "365000d"
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # Keeps state on the executors' disks instead of their heaps. Counting its rows for the progress
-# report would cost a second lookup for every row that is added.
+# report would cost a second lookup for every row that is added. A join takes one store, not four.
 _LARGE_STATE = {
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -54,10 +59,15 @@ class StreamSettings:
 
 
 def folder_reader(
-    spark: SparkSession, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataStreamReader:
-    """A reader of the files that appear, whole, in a folder or its subfolders."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """A reader of the files that appear, whole, in `folder` or its subfolders, however old.
+
+    Files that Spark would skip for their names are reported in the log.
+    """
+    report_hidden_uploads(spark, folder)
+    options = {"path": folder, "recursiveFileLookup": True, "maxFileAge": _ANY_FILE_AGE}
+    reader = spark.readStream.schema(schema).options(**options)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -65,7 +75,7 @@ def parquet_stream(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that appear in `folder`, as a stream."""
-    return folder_reader(spark, schema, files_per_batch).parquet(folder)
+    return folder_reader(spark, folder, schema, files_per_batch).load(format="parquet")
 
 
 def append_to(rows: DataFrame, folder: str) -> DataStreamWriter:

@@ -28,8 +28,8 @@ def start_file_ingest(
 
     Lines are typed as by `read_delimited`, and `source_file` names the file they came from.
     """
-    reader = folder_reader(spark, text_schema(feed.schema), files_per_batch)
-    fields = reader.options(**csv_options(feed.sep, feed.header)).csv(inbox)
+    reader = folder_reader(spark, inbox, text_schema(feed.schema), files_per_batch)
+    fields = reader.options(**csv_options(feed.sep, feed.header)).load(format="csv")
     rows = fields.select(*typed_columns(feed.schema), source_file_name().alias("source_file"))
     return settings.start(spark, append_to(rows, table))
 

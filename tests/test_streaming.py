@@ -1,5 +1,6 @@
 """Streams end at the batch answer, whatever the arrival order, restarts and replays."""
 
+import os
 import random
 from collections import Counter, defaultdict
 from collections.abc import Callable
@@ -9,6 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
@@ -17,6 +19,7 @@ from tallyhouse.plans.replication import serving_table
 from tallyhouse.reports.orders import orders_by_status, product_sales
 from tallyhouse.reports.transactions import daily_aggregate
 from tallyhouse.sinks.commits import Commits
+from tallyhouse.sources.hidden import visible_name
 from tallyhouse.streaming.bursts import Bursts
 from tallyhouse.streaming.logs import HourlyCounts, start_deduplication, start_fraud_feed
 from tallyhouse.streaming.orders import PaidProductRevenue, StatusTotals
@@ -31,6 +34,20 @@ TRANSACTIONS = (schemas.TRANSACTIONS, TABLES["transactions_v2"])
 WAVES = 3
 
 
+def back_date(file: Path, years: int) -> None:
+    """Make a file look as old as a backfill that was copied with its times."""
+    then = (datetime.now() - timedelta(days=365 * years)).timestamp()
+    os.utime(file, (then, then))
+
+
+def deliver(spark, inbox: Path, wave: int, schema: StructType, records: list) -> DataFrame:
+    """Add a file, dated a year before that of the last wave, and return the inbox's stream."""
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(schema, records), inbox / f"{wave}.parquet")
+    back_date(inbox / f"{wave}.parquet", years=wave)
+    return parquet_stream(spark, str(inbox), schema)
+
+
 @pytest.fixture
 def settings(tmp_path) -> StreamSettings:
     return StreamSettings(str(tmp_path / "checkpoint"), state_partitions=2)
@@ -58,11 +75,8 @@ def feed_in_waves(spark, tmp_path, settings, monkeypatch) -> Callable:
         for wave in range(WAVES):
             streams = []
             for inbox, (schema, records) in zip(inboxes, sources):
-                inbox.mkdir(exist_ok=True)
                 shuffled = random.Random(0).sample(records, len(records))
-                arriving = arrow_table(schema, shuffled[wave::WAVES])
-                pq.write_table(arriving, inbox / f"{wave}.parquet")
-                streams.append(parquet_stream(spark, str(inbox), schema))
+                streams.append(deliver(spark, inbox, wave, schema, shuffled[wave::WAVES]))
             if crashes and wave == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                     patch.setattr(Commits, "commit", commit_then_fail)
@@ -74,14 +88,30 @@ def feed_in_waves(spark, tmp_path, settings, monkeypatch) -> Callable:
 
 def test_each_uploaded_file_is_ingested_once(spark, tmp_path, output, settings, sample):
     inbox = tmp_path / "inbox"
-    for names in (["a 1.csv", "b+2.csv"], [], ["c.csv"]):
+    for wave, names in enumerate([["a 1.csv", "b+2.csv"], [], ["c.csv"]]):
         write_files(inbox, dict.fromkeys(names, TRANSACTION_LINES))
+        for name in names:
+            back_date(inbox / name, years=wave)
         start_file_ingest(spark, str(inbox), output, settings, files_per_batch=1).awaitTermination()
     assert bag(spark.read.parquet(output)) == bag(
         (*row, name) for row in bag(sample.transactions) for name in ("a 1.csv", "b+2.csv", "c.csv")
     )
 
 
+def test_an_upload_with_a_hidden_name_is_reported_and_can_be_loaded(
+    spark, tmp_path, output, settings, caplog
+):
+    inbox = tmp_path / "inbox"
+    write_files(inbox / "day", {"_b.csv": TRANSACTION_LINES, "_SUCCESS": []})
+    start_file_ingest(spark, str(inbox), output, settings).awaitTermination()
+    assert "_b.csv is not read. Rename it to upload=_b.csv" in caplog.text
+    assert "_SUCCESS" not in caplog.text
+
+    (inbox / "day" / "_b.csv").rename(inbox / "day" / visible_name("_b.csv"))
+    start_file_ingest(spark, str(inbox), output, settings).awaitTermination()
+    assert bag(spark.read.parquet(output).groupBy("source_file").count()) == [("_b.csv", 12)]
+
+
 def test_the_daily_replica_equals_a_full_recomputation(spark, output, feed_in_waves):
     target = serving_table(spark, output)
     feed_in_waves(lambda rows, settings: start_daily_replica(rows, target, settings), TRANSACTIONS)
@@ -131,9 +161,9 @@ def test_hourly_counts_include_late_and_stray_times(spark, output, feed_in_waves
     job = HourlyCounts(spark, output)
     feed_in_waves(job.start, LOGS)
     counts = Counter(
-        (time.replace(minute=0, second=0, microsecond=0), category)
-        for _, _, time, category, _ in TABLES["logs_v2"]
-        if time is not None
+        (moment.replace(minute=0, second=0, microsecond=0), category)
+        for _, _, moment, category, _ in TABLES["logs_v2"]
+        if moment is not None
     )
     assert bag(job.read()) == bag((*key, count) for key, count in counts.items())
 
@@ -173,7 +203,9 @@ def test_status_totals_follow_each_orders_latest_update(spark, output, feed_in_w
     assert bag(job.read()) == bag(orders_by_status(current))
 
 
-def test_a_status_loses_its_total_and_then_its_row_as_orders_leave(spark, output):
+def test_a_status_loses_its_total_and_then_its_row_as_orders_leave(
+    spark, tmp_path, output, settings
+):
     job, day = StatusTotals(spark, output), date(2024, 1, 1)
     batches = [
         ([(1, 1, "a", "pending", 5.0), (2, 1, "b", "pending", NAN)], [("pending", 2, 5, 5)]),
@@ -182,7 +214,8 @@ def test_a_status_loses_its_total_and_then_its_row_as_orders_leave(spark, output
     ]
     for batch_id, (updates, expected) in enumerate(batches):
         records = [(*update[:3], "u", day, *update[3:]) for update in updates]
-        job.add_batch(table(spark, schemas.ORDER_UPDATES, records), batch_id)
+        arrived = deliver(spark, tmp_path / "inbox", batch_id, schemas.ORDER_UPDATES, records)
+        job.start(arrived, settings).awaitTermination()
         assert bag(job.read()) == expected
 
 
@@ -194,6 +227,37 @@ def test_product_revenue_does_not_depend_on_which_side_comes_first(spark, output
     assert bag(job.read()) == bag(product_sales(table(spark, *orders), table(spark, *items)))
 
 
+@pytest.mark.parametrize("job_type", [StatusTotals, PaidProductRevenue])
+def test_a_batch_reads_no_more_state_after_ten_times_the_history(
+    spark, tmp_path, output, settings, job_type
+):
+    def state_bytes_read(wave: int, numbers: range) -> int:
+        orders = [(f"o{number}", "u", date(2024, 1, 1), "paid", 1.0) for number in numbers]
+        sources = [(schemas.ORDER_UPDATES, [(wave, wave, *order) for order in orders])]
+        if job_type is PaidProductRevenue:
+            lines = [("i", order[0], "p", 1, 1.0) for order in orders]
+            sources = [(schemas.ORDERS, orders), (schemas.ORDER_ITEMS, lines)]
+        streams = (deliver(spark, tmp_path / str(n), wave, *own) for n, own in enumerate(sources))
+        query = job_type(spark, output).start(*streams, settings)
+        query.awaitTermination()
+        figures = query.recentProgress[0].stateOperators[0].customMetrics
+        return figures["rocksdbTotalBytesRead"] + figures["rocksdbTotalBytesReadThroughIterator"]
+
+    batch = range(0, 200, 10)
+    waves = [range(200), batch, range(200, 2000), batch]
+    _, early, _, late = (state_bytes_read(*wave) for wave in enumerate(waves))
+    assert 0 < late <= 2 * early
+
+
+def test_an_order_that_is_hot_in_both_streams_is_not_paired(spark, tmp_path, output, settings):
+    n, job = 200_000, PaidProductRevenue(spark, output)
+    order, line = ("o", "u", date(2024, 1, 1), "paid", 1.0), ("i", "o", "p", 2, 0.5)
+    orders = deliver(spark, tmp_path / "orders", 0, schemas.ORDERS, [order] * n)
+    items = deliver(spark, tmp_path / "items", 0, schemas.ORDER_ITEMS, [line] * n)
+    job.start(orders, items, settings).awaitTermination()
+    assert bag(job.read()) == [("p", 2 * n * n, n * n)]
+
+
 def test_with_an_interval_a_job_keeps_running(spark, tmp_path, output):
     inbox = write_files(tmp_path / "inbox", {})
     settings = StreamSettings(str(tmp_path / "checkpoint"), interval="100 milliseconds")
