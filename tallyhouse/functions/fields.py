@@ -25,18 +25,25 @@ _DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_OF_DAY = r"[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
 
 
-def typed_value(text: Column, field: StructField) -> Column:
-    """The field's value, or null if `text` is null, unreadable or out of the declared range.
+def typed_value(field: StructField) -> Column:
+    """The text column of the field's name as a value: null if unreadable or out of range.
 
     A text column that admits no null gets empty text instead.
     """
+    return F.expr(typed_value_sql(field))
+
+
+def typed_value_sql(field: StructField) -> str:
+    """`typed_value` as Spark SQL, which a view can hold."""
+    text = f"`{field.name}`"
     if isinstance(field.dataType, StringType):
-        return text if field.nullable else F.coalesce(text, F.lit(""))
-    value = text.try_cast(field.dataType)
-    readable = text.rlike(rf"\A{_spelling(field.dataType)}\z")
+        return text if field.nullable else f"coalesce({text}, '')"
+    value = f"try_cast({text} AS {field.dataType.simpleString()})"
+    readable = rf"{text} RLIKE r'\A{_spelling(field.dataType)}\z'"
     if VALUE_RANGE in field.metadata:
-        readable &= value.between(*field.metadata[VALUE_RANGE])
-    return F.when(readable, value)
+        lowest, highest = field.metadata[VALUE_RANGE]
+        readable += f" AND {value} BETWEEN {lowest} AND {highest}"
+    return f"CASE WHEN {readable} THEN {value} END"
 
 
 def _spelling(data_type: DataType) -> str:

@@ -14,3 +14,8 @@ def digest(*columns: str) -> Column:
     """A SHA-256 hash, which tells a row apart from all other rows of a table of any size."""
     as_text = F.to_json(F.array(*(F.col(name).cast("string") for name in columns)))
     return F.unhex(F.sha2(as_text, 256))
+
+
+def set_fingerprint(column: str) -> Column:
+    """Aggregate: a 64-bit hash of a group's non-null values, which must be distinct."""
+    return F.bit_xor(F.when(F.isnotnull(column), F.xxhash64(column)))

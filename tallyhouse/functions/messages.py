@@ -15,6 +15,11 @@ def device_id(message: str) -> Column:
     return F.regexp_substr(message, F.lit(_DEVICE))
 
 
+def device_ids(message: str) -> Column:
+    """Every device id in the message."""
+    return F.regexp_extract_all(message, F.lit(_DEVICE), 0)
+
+
 def pattern(message: str) -> Column:
     """The message with each number or code replaced by `#`."""
     return F.regexp_replace(message, _CODE, "#")

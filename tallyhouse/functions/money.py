@@ -24,12 +24,29 @@ def is_present(amount: str) -> Column:
 
 def present_count(amount: str) -> Column:
     """Aggregate: the number of amounts that are not missing."""
-    return F.expr(f"count({_present_sql(amount)})")
+    return F.expr(present_count_sql(amount))
+
+
+def present_count_sql(amount: str) -> str:
+    """`present_count` as Spark SQL."""
+    return f"count({_present_sql(amount)})"
 
 
 def exact_sum(amount: str) -> Column:
     """Aggregate: the unrounded decimal total, null if every amount is missing."""
-    return F.expr(_exact_sum_sql(amount))
+    return F.expr(exact_sum_sql(amount))
+
+
+def exact_sum_sql(amount: str) -> str:
+    """`exact_sum` as Spark SQL."""
+    # Two 64-bit sums, of whole units and of millionths, run about five times as fast as one
+    # decimal sum. Outside ANSI mode Spark would let them overflow silently, hence the guard.
+    value = _present_sql(amount)
+    units = f"bigint(rint({value}))"
+    millionths = f"bigint(rint(({value} - rint({amount})) * 1e6))"
+    return f"""
+        if(sum(abs({value})) >= 9e18, raise_error('Overflow: amounts add up to 9e18 or more'),
+           CAST(sum({units}) + sum({millionths}) * 0.000001 AS {EXACT}))"""
 
 
 def exact_revenue(price: str, quantity: str) -> Column:
@@ -51,37 +68,31 @@ class Rounding:
 
     def total(self, amount: str) -> Column:
         """Aggregate: the rounded sum."""
-        return F.expr(self.total_sql(amount))
+        return self.cents(exact_sum_sql(amount))
 
     def mean(self, amount: str) -> Column:
         """Aggregate: the rounded mean of the amounts that are not missing."""
-        return F.expr(self.mean_sql(amount))
+        return self.quotient(exact_sum_sql(amount), present_count_sql(amount))
 
     def cents(self, exact: str) -> Column:
         """Round a decimal total."""
-        return F.expr(self._cents_sql(exact))
+        return F.expr(self.cents_sql(exact))
 
     def quotient(self, exact: str, count: str) -> Column:
         """Round a decimal total divided by a count; null for a count of zero."""
-        return F.expr(self._quotient_sql(exact, count))
+        return F.expr(self.quotient_sql(exact, count))
 
-    def total_sql(self, amount: str) -> str:
-        """`total` as Spark SQL."""
-        return self._cents_sql(_exact_sum_sql(amount))
-
-    def mean_sql(self, amount: str) -> str:
-        """`mean` as Spark SQL."""
-        return self._quotient_sql(_exact_sum_sql(amount), f"count({_present_sql(amount)})")
-
-    def _cents_sql(self, exact: str) -> str:
+    def cents_sql(self, exact: str) -> str:
+        """`cents` as Spark SQL."""
         return f"double({self.sql_function}({exact}, 2))"
 
-    def _quotient_sql(self, exact: str, count: str) -> str:
+    def quotient_sql(self, exact: str, count: str) -> str:
+        """`quotient` as Spark SQL."""
         # Decimal division rounds to six places, which would turn 0.1250004 into a tie. Divide
         # exactly down to thousandths instead, and let any remainder tip the fourth place.
         remainder = f"try_mod({exact}, ({count}) * 0.001)"
         thousandths = f"try_divide(({exact}) - {remainder}, {count})"
-        return self._cents_sql(f"{thousandths} + int(sign({remainder})) * 0.0001")
+        return self.cents_sql(f"{thousandths} + int(sign({remainder})) * 0.0001")
 
 
 # Payments round halves away from zero; the shop rounds them to the even cent.
@@ -91,12 +102,3 @@ HALF_EVEN = Rounding("bround")
 
 def _present_sql(amount: str) -> str:
     return f"if(abs({amount}) < double('Infinity'), {amount}, NULL)"
-
-
-def _exact_sum_sql(amount: str) -> str:
-    # Two 64-bit sums, of whole units and of millionths, run about five times as fast as one
-    # decimal sum. They hold totals up to 9e18; beyond that Spark reports an overflow.
-    value = _present_sql(amount)
-    units = f"bigint(rint({value}))"
-    millionths = f"bigint(rint(({value} - rint({amount})) * 1e6))"
-    return f"CAST(sum({units}) + sum({millionths}) * 0.000001 AS {EXACT})"

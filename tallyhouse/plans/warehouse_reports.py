@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import storage
 from tallyhouse.operators.frames import stack
-from tallyhouse.reports.warehouse import STATEMENTS, sql_report
+from tallyhouse.reports.warehouse import sql_reports
 from tallyhouse.session import run_together
 from tallyhouse.sources.catalog import create_delimited_table, load_table
 from tallyhouse.sources.dataset import LOGS_TABLE, TRANSACTIONS_TABLE
@@ -54,9 +54,7 @@ def run_warehouse_reports(
         create_delimited_table(spark, name, feed, location and storage.join(location, table))
         loads.append(partial(load_table, spark, name, files, feed, "overwrite"))
     run_together(spark, *loads)
-
-    tables = (table_prefix + TRANSACTIONS_TABLE, table_prefix + LOGS_TABLE)
-    return {report: sql_report(spark, report, *tables) for report in STATEMENTS}
+    return sql_reports(spark, table_prefix + TRANSACTIONS_TABLE, table_prefix + LOGS_TABLE)
 
 
 def report_overview(reports: Mapping[str, DataFrame]) -> DataFrame:

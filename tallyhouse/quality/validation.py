@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.fingerprints import digest
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sinks.marts import publish_mart
@@ -42,15 +43,16 @@ def repeated_uploads(uploads: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _overlaps(lines: DataFrame, feed: Feed) -> DataFrame:
-    data_lines = without_blank_lines(_below_header(lines, feed))
+    content = digest("line_text").alias("content")
+    data_lines = without_blank_lines(_below_header(lines, feed)).select("file_name", content)
     in_several_files = (
-        data_lines.groupBy("line_text")
+        data_lines.groupBy("content")
         .agg(F.min("file_name").alias("first_file"), F.max("file_name").alias("last_file"))
         .where("first_file != last_file")
     )
     source = F.nullif("first_file", "file_name")
     return (
-        lookup_join(data_lines, in_several_files, "line_text", "left")
+        lookup_join(data_lines, in_several_files, "content", "left")
         .groupBy("file_name")
         .agg(
             F.count("*").alias("data_lines"),

@@ -1,7 +1,7 @@
 """Counts of log events, alone and against their transactions.
 
 A transaction id can repeat in both tables, and the joined reports count every pair of rows. The
-pairs are never built: each side is counted first and the counts are multiplied.
+pairs are never built: transactions are counted by id first, and a log counts that many times.
 """
 
 from pyspark.sql import DataFrame
@@ -38,11 +38,10 @@ def top_log_categories(logs: DataFrame, limit: int | None = 10) -> DataFrame:
 
 def log_categories_by_fraud(transactions: DataFrame, logs: DataFrame) -> DataFrame:
     """Log events by category and by the raw fraud flag of their transaction, fraud first."""
-    events = logs.groupBy("transaction_id", "category").agg(F.count("*").alias("logs"))
     flags = transactions.groupBy("transaction_id", "is_fraud").agg(F.count("*").alias("copies"))
     return (
-        lookup_join(events, flags, "transaction_id")
+        logs.join(flags, "transaction_id")
         .groupBy("category", "is_fraud")
-        .agg(F.expr("sum(logs * copies)").alias("event_count"))
+        .agg(F.sum("copies").alias("event_count"))
         .orderBy(F.desc("is_fraud"), F.desc("event_count"), "category")
     )

@@ -63,7 +63,7 @@ def items_by_status(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
     mean_price = HALF_EVEN.quotient("sum(price_sum * copies)", "sum(prices * copies)")
     return (
-        lookup_join(statuses, contents, "order_id")
+        statuses.join(contents, "order_id")
         .groupBy("payment_status")
         .agg(
             F.count("*").alias("order_count"),

@@ -7,34 +7,43 @@ that lets Spark split a hot key; see `operators.joins`.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.money import HALF_UP
+from tallyhouse.functions.money import HALF_UP, exact_sum_sql, present_count_sql
 from tallyhouse.reports.transactions import ACCEPTED_CURRENCIES
 from tallyhouse.sources.dataset import LOGS_TABLE, TRANSACTIONS_TABLE
+from tallyhouse.workspace import materialize
 
-_TOTAL = HALF_UP.total_sql("amount")
-_MEAN = HALF_UP.mean_sql("amount")
+# The four transaction reports roll up this one aggregate, which they call `{totals}`.
+TOTALS = f"""
+    SELECT currency, is_fraud, transaction_date, count(*) AS payments,
+           {exact_sum_sql("amount")} AS volume, {present_count_sql("amount")} AS amounts
+    FROM IDENTIFIER(:transactions)
+    GROUP BY ALL"""
+
+_COUNT = "sum(payments) AS tx_count"
+_TOTAL = HALF_UP.cents_sql("sum(volume)")
+_MEAN = HALF_UP.quotient_sql("sum(volume)", "sum(amounts)")
 
 STATEMENTS = {
     "currency": f"""
-        SELECT currency, count(*) AS tx_count, {_TOTAL} AS total_amount, {_MEAN} AS avg_amount
-        FROM IDENTIFIER(:transactions)
+        SELECT currency, {_COUNT}, {_TOTAL} AS total_amount, {_MEAN} AS avg_amount
+        FROM {{totals}}
         WHERE currency IN {ACCEPTED_CURRENCIES}
         GROUP BY ALL
         ORDER BY total_amount DESC, currency""",
     "fraud": f"""
-        SELECT is_fraud, count(*) AS tx_count, {_TOTAL} AS total_amount, {_MEAN} AS avg_check
-        FROM IDENTIFIER(:transactions)
+        SELECT is_fraud, {_COUNT}, {_TOTAL} AS total_amount, {_MEAN} AS avg_check
+        FROM {{totals}}
         GROUP BY ALL
         ORDER BY is_fraud""",
     "daily": f"""
-        SELECT transaction_date, count(*) AS tx_count, {_TOTAL} AS daily_total, {_MEAN} AS daily_avg
-        FROM IDENTIFIER(:transactions)
+        SELECT transaction_date, {_COUNT}, {_TOTAL} AS daily_total, {_MEAN} AS daily_avg
+        FROM {{totals}}
         GROUP BY ALL
         ORDER BY transaction_date""",
     "calendar": f"""
         SELECT month(transaction_date) AS tx_month, dayofweek(transaction_date) AS day_of_week,
-               count(*) AS tx_count, {_TOTAL} AS total_amount
-        FROM IDENTIFIER(:transactions)
+               {_COUNT}, {_TOTAL} AS total_amount
+        FROM {{totals}}
         GROUP BY ALL
         ORDER BY tx_month, day_of_week""",
     "logs_per_tx": """
@@ -59,17 +68,13 @@ STATEMENTS = {
         ORDER BY event_count DESC, category
         LIMIT 10""",
     "fraud_categories": """
-        WITH logged AS (
-            SELECT transaction_id, category, count(*) AS events
-            FROM IDENTIFIER(:logs)
-            GROUP BY ALL
-        ), flags AS (
-            SELECT transaction_id, is_fraud, count(*) AS copies
+        WITH flags AS (
+            SELECT transaction_id AS flagged_id, is_fraud, count(*) AS copies
             FROM IDENTIFIER(:transactions)
             GROUP BY ALL
         )
-        SELECT category, is_fraud, sum(events * copies) AS event_count
-        FROM logged JOIN flags USING (transaction_id)
+        SELECT category, is_fraud, sum(copies) AS event_count
+        FROM IDENTIFIER(:logs) JOIN flags ON transaction_id = flagged_id
         GROUP BY ALL
         ORDER BY is_fraud DESC, event_count DESC, category""",
 }
@@ -79,4 +84,12 @@ def sql_report(
     spark: SparkSession, name: str, transactions: str = TRANSACTIONS_TABLE, logs: str = LOGS_TABLE
 ) -> DataFrame:
     """Run one of `STATEMENTS` against the tables or views of the given names."""
-    return spark.sql(STATEMENTS[name], args={"transactions": transactions, "logs": logs})
+    tables = {"transactions": transactions, "logs": logs}
+    return spark.sql(STATEMENTS[name], tables, totals=spark.sql(TOTALS, tables))
+
+
+def sql_reports(spark: SparkSession, transactions: str, logs: str) -> dict[str, DataFrame]:
+    """All `STATEMENTS` by name. The four transaction reports share one scan of their table."""
+    tables = {"transactions": transactions, "logs": logs}
+    totals = materialize(spark.sql(TOTALS, tables))
+    return {name: spark.sql(sql, tables, totals=totals) for name, sql in STATEMENTS.items()}

@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse import schemas
 from tallyhouse.functions.fields import typed_value
+from tallyhouse.sources.hidden import report_hidden_uploads
 
 # The column that says why a line does not fit its schema, and its value for a wrong field count.
 FAULT = "fault"
@@ -57,7 +58,7 @@ def text_schema(schema: StructType) -> StructType:
 
 def typed_columns(schema: StructType) -> list[Column]:
     """Expressions that turn the columns of `text_schema` into those of `schema`."""
-    return [typed_value(F.col(field.name), field).alias(field.name) for field in schema]
+    return [typed_value(field).alias(field.name) for field in schema]
 
 
 def read_delimited(
@@ -68,8 +69,7 @@ def read_delimited(
     Fields fill the columns by position. An empty, absent or unreadable field is null and leaves
     the others intact; surplus fields are ignored.
     """
-    fields = spark.read.schema(text_schema(schema)).options(**csv_options(sep, header)).csv(path)
-    return fields.select(*typed_columns(schema))
+    return _read_fields(spark, path, schema, sep, header).select(*typed_columns(schema))
 
 
 def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
@@ -78,11 +78,16 @@ def read_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     Only a strict feed rejects lines. A header in one of its files is rejected like any other
     line whose dates and numbers are unreadable.
     """
+    return read_feed_as_text(spark, path, feed).select(*typed_columns(feed.schema), FAULT)
+
+
+def read_feed_as_text(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """`read_feed` with every field left as it is spelled."""
     if feed.strict:
-        lines = spark.read.text(path).toDF("line_text")
-        return check_lines(lines, feed).drop("line_text")
-    rows = read_delimited(spark, path, feed.schema, feed.sep, feed.header)
-    return rows.withColumn(FAULT, F.lit(None).cast("string"))
+        report_hidden_uploads(spark, path)
+        return _split_lines(spark.read.text(path).toDF("line_text"), feed).drop("line_text")
+    fields = _read_fields(spark, path, feed.schema, feed.sep, feed.header)
+    return fields.withColumn(FAULT, F.lit(None).cast("string"))
 
 
 def without_blank_lines(lines: DataFrame) -> DataFrame:
@@ -96,6 +101,17 @@ def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     `fault` is null for a sound line, `field_count` for one with too few or too many fields, and
     otherwise the name of the leftmost column that is unreadable, or empty but not nullable.
     """
+    return _split_lines(lines, feed).select(*lines.columns, *typed_columns(feed.schema), FAULT)
+
+
+def _read_fields(
+    spark: SparkSession, path: str, schema: StructType, sep: str, header: bool
+) -> DataFrame:
+    report_hidden_uploads(spark, path)
+    return spark.read.schema(text_schema(schema)).options(**csv_options(sep, header)).csv(path)
+
+
+def _split_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     options = {**csv_options(feed.sep, header=False), "columnNameOfCorruptRecord": _MISCOUNTED}
     layout = text_schema(feed.schema).add(_MISCOUNTED, StringType()).simpleString()
     # Unpacking through a generator splits each line once. A plain projection would be copied
@@ -107,7 +123,6 @@ def check_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     fault = F.when(F.col(_MISCOUNTED).isNotNull(), WRONG_FIELD_COUNT)
     for field in feed.schema:
         if not isinstance(field.dataType, StringType):
-            text = F.col(field.name)
-            needs_value = text.isNotNull() if field.nullable else F.lit(True)
-            fault = fault.when(needs_value & typed_value(text, field).isNull(), field.name)
-    return fields.select(*lines.columns, *typed_columns(feed.schema), fault.alias(FAULT))
+            needs_value = F.col(field.name).isNotNull() if field.nullable else F.lit(True)
+            fault = fault.when(needs_value & typed_value(field).isNull(), field.name)
+    return fields.withColumn(FAULT, fault).drop(_MISCOUNTED)

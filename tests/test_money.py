@@ -7,9 +7,10 @@ from fractions import Fraction
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import ArithmeticException
+from pyspark.errors import ArithmeticException, SparkRuntimeException
 
 from tallyhouse.functions.money import HALF_EVEN, HALF_UP, exact_revenue, exact_sum
+from tallyhouse.session import overriding
 from tests.datasets import INF, NAN
 from tests.helpers import bag, rows, table
 
@@ -74,3 +75,9 @@ def test_revenue_stays_exact_beyond_64_bits(spark):
 def test_a_total_out_of_range_is_an_error_and_not_a_wrong_number(spark):
     with pytest.raises(ArithmeticException):
         table(spark, "amount double", [(9e18,), (9e18,)]).agg(exact_sum("amount")).collect()
+
+
+def test_an_amount_out_of_range_is_an_error_without_ansi_mode_too(spark):
+    with overriding(spark, {"spark.sql.ansi.enabled": "false"}):
+        with pytest.raises(SparkRuntimeException, match="Overflow"):
+            table(spark, "amount double", [(1e19,)]).agg(exact_sum("amount")).collect()

@@ -11,7 +11,9 @@ from tallyhouse.operators.upsert import upsert_by_key
 from tallyhouse.reports import queries as reports
 from tallyhouse.reports.logs import log_categories_by_fraud, logs_per_tx
 from tallyhouse.reports.orders import items_by_status, top_products
+from tallyhouse.reports.warehouse import sql_reports
 from tallyhouse.session import overriding
+from tallyhouse.sources.dataset import Dataset, register_views
 from tests.helpers import executed_plan, rows
 
 REPORTS = [name for name, query in QUERIES.items() if query.__module__ == reports.__name__]
@@ -47,6 +49,20 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir):
     assert "ReadSchema: struct<amount:double,currency:string>" in plan
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("name", ["items_by_status", "log_categories_by_fraud"])
+def test_joined_reports_shuffle_no_table_twice_for_nothing(spark, small_dir, name):
+    final_plan = executed_plan(QUERIES[name](spark, small_dir)).split("== Initial Plan ==")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 4
+
+
+def test_the_four_transaction_reports_in_sql_share_one_scan(spark, small_dir):
+    register_views(**Dataset(spark, small_dir).main_tables())
+    results = sql_reports(spark, "transactions_v2", "logs_v2")
+    reading = [name for name in results if "transactions_v2" in str(results[name].inputFiles())]
+    assert reading == ["logs_per_tx", "fraud_categories"]
+
+
 @pytest.mark.parametrize(
     "combine",
     [

@@ -110,6 +110,21 @@ def test_declaring_a_table_again_changes_neither_it_nor_its_files(spark, uploads
     assert [path.name for path in Path(uploads["logs"]).iterdir()] == ["sample.txt"]
 
 
+def test_a_declared_table_reads_fields_as_strictly_as_the_loaders(spark, tmp_path, name):
+    days = ["2024-01-01 noon", "2024-01-02Tjunk", "2024-01-03 25:61:00", "2024-01-04 01:02:03"]
+    days += ["2024-01-05 01:02:03.1234567", "2024-01", "2024-01-06"]
+    files = {
+        TRANSACTION_FEED: [TX_HEADER, *TRANSACTIONS, *(f"t,u,.5,USD,{day},+1" for day in days)],
+        LOG_FEED: [LOG_HEADER, *LOGS, *(f"l\tt\t{day}\tauth" for day in days)],
+    }
+    for feed, lines in files.items():
+        folder = write_files(tmp_path / feed.name, {"one.txt": lines})
+        catalog.create_delimited_table(spark, name + feed.name, feed, folder)
+        scanned = read_delimited(spark, folder, feed.schema, feed.sep)
+        assert spark.table(name + feed.name).schema == feed.schema
+        assert bag(spark.table(name + feed.name)) == bag(scanned)
+
+
 def test_a_relative_location_means_the_same_as_in_a_read(spark, uploads, sample, name):
     catalog.create_delimited_table(spark, name, LOG_FEED, os.path.relpath(uploads["logs"]))
     assert bag(spark.table(name)) == bag(sample.logs)
