@@ -4,12 +4,14 @@ Each signal is a *surprise*: minus the logarithm of the chance of a value at lea
 That puts all signals on one scale, so they can simply be added (Fisher's method).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.messages import device_ids
 from tallyhouse.models.features import transaction_profiles, with_relative_amount
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import with_rank
+from tallyhouse.session import run_together
 from tallyhouse.workspace import materialize
 
 # A user's usual amount is pulled towards everyone's as if by this many ordinary payments.
@@ -17,43 +19,44 @@ _USER_PRIOR_WEIGHT = 5
 
 _USUAL_AMOUNT = f"(user_amount_sum - amount_z) / (user_amounts - 1 + {_USER_PRIOR_WEIGHT})"
 
-# A logistic curve with slope 1.702 stands in for the upper tail of the normal distribution.
-_EXCESS = f"1.702 * (amount_z - coalesce({_USUAL_AMOUNT}, 0))"
-
-_SURPRISES = {
-    "amount": f"greatest({_EXCESS}, 0) + log1p(exp(-abs({_EXCESS})))",
-    "device": "ln(user_sightings / device_sightings)",
-    "hour": "hour_surprise",
-    "trail": "trail_surprise",
-}
+# Trails have heavy tails, so their length and duration surprise little within so many deviations.
+_ORDINARY_DEVIATIONS = 3
 
 
 def anomaly_scores(transactions: DataFrame, logs: DataFrame) -> DataFrame:
-    """Every distinct transaction, ranked from 1 by `anomaly_score`, the sum of four surprises.
+    """Every distinct transaction, ranked from 1 by `anomaly_score`, the sum of six surprises.
 
-    They measure an amount above the user's usual, a device that the user seldom pays from, a
-    quiet hour of the day and a rare combination of log categories. A signal that a transaction
-    lacks counts 0. `main_reason` names the largest, so an analyst knows where to look.
+    They measure an amount above the user's usual, the trail's device that the user pays from least,
+    a quiet hour of the day, a rare combination of log categories, and a trail with very many logs
+    or that lasts very long. A signal that a transaction lacks counts 0. `main_reason` names the
+    largest, so an analyst knows where to look.
     """
     profiles = transaction_profiles(transactions, logs).drop("label")
-    rows = with_relative_amount(profiles, profiles)
+    rows, devices, hours, trails, extent = run_together(
+        profiles.sparkSession,
+        lambda: with_relative_amount(profiles, profiles),
+        lambda: _device_surprises(profiles, logs),
+        lambda: _rarities(profiles, "hour"),
+        lambda: _rarities(profiles, "trail"),
+        lambda: _extent_surprises(profiles),
+    )
     habits = rows.groupBy("user_id").agg(
-        F.sum("amount_z").alias("user_amount_sum"),
-        F.count("amount_z").alias("user_amounts"),
-        F.count("device").alias("user_sightings"),
+        F.sum("amount_z").alias("user_amount_sum"), F.count("amount_z").alias("user_amounts")
     )
-    devices = profiles.groupBy("user_id", "device").agg(F.count("*").alias("device_sightings"))
-
-    rows = _with_rarity(rows, profiles, ["hour", "trail"])
-    rows = lookup_join(rows, habits, "user_id", "left")
-    rows = lookup_join(rows, devices, ["user_id", "device"], "left")
+    for lookup in (hours, trails, habits, devices):
+        rows = lookup_join(rows, lookup, lookup.columns[0], "left")
 
-    surprises = {name: f"{name}_surprise" for name in _SURPRISES}
+    signals = {
+        "amount": _upper_tail(F.expr(f"amount_z - coalesce({_USUAL_AMOUNT}, 0)")),
+        **{name: F.col(f"{name}_surprise") for name in ("device", "hour", "trail")},
+        **extent,
+    }
+    surprises = {name: f"{name}_surprise" for name in signals}
     reasons = (f"struct({column} AS size, '{name}' AS name)" for name, column in surprises.items())
-    scored = rows.selectExpr(
+    scored = rows.select(
         "transaction_id",
         "user_id",
-        *(f"round(coalesce({_SURPRISES[name]}, 0), 6) AS {surprises[name]}" for name in surprises),
+        *(F.round(F.zeroifnull(signals[name]), 6).alias(surprises[name]) for name in signals),
     ).selectExpr(
         "*",
         f"round({' + '.join(surprises.values())}, 6) AS anomaly_score",
@@ -71,17 +74,45 @@ def anomaly_scores(transactions: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
-def _with_rarity(rows: DataFrame, profiles: DataFrame, signals: list[str]) -> DataFrame:
-    """Add `<signal>_surprise`, from the share of profiles whose value is at most as frequent.
+def _upper_tail(deviations: Column) -> Column:
+    """A logistic curve with slope 1.702 stands in for the tail of the normal distribution."""
+    excess = 1.702 * deviations
+    return F.greatest(excess, F.lit(0)) + F.log1p(F.exp(-F.abs(excess)))
+
+
+def _device_surprises(profiles: DataFrame, logs: DataFrame) -> DataFrame:
+    """`device_surprise` per transaction: of all its devices, that with the user's fewest uses."""
+    seen = logs.select("transaction_id", F.explode(device_ids("message")).alias("device"))
+    users = profiles.select("transaction_id", "user_id")
+    sightings = materialize(lookup_join(seen.distinct(), users, "transaction_id"))
+    per_device = sightings.groupBy("user_id", "device").agg(F.count("*").alias("of_device"))
+    per_user = sightings.groupBy("user_id").agg(F.count("*").alias("of_user"))
+    counted = lookup_join(per_device, per_user, "user_id")
+    return (
+        lookup_join(sightings, counted, ["user_id", "device"])
+        .groupBy("transaction_id")
+        .agg(F.expr("max(ln(of_user / of_device)) AS device_surprise"))
+    )
+
+
+def _rarities(profiles: DataFrame, signal: str) -> DataFrame:
+    """`<signal>_surprise` per value, from the share of profiles whose value is at most as frequent.
 
-    There are at most 24 hours and 2**14 trails, so their counts are safe to broadcast.
+    Only the distinct frequencies meet in one task, and n rows have fewer than sqrt(2n) of them.
     """
-    counts = profiles.unpivot([], signals, "signal", "value").dropna().groupBy("signal", "value")
-    whole = Window.partitionBy("signal")
-    one_in = F.sum("count").over(whole) / F.sum("count").over(whole.orderBy("count"))
-    rarity = materialize(counts.count().withColumn("surprise", F.log(one_in)))
-    for signal in signals:
-        own = rarity.where(F.col("signal") == signal)
-        lookup = own.selectExpr(f"value AS {signal}", f"surprise AS {signal}_surprise")
-        rows = rows.join(F.broadcast(lookup), signal, "left")
-    return rows
+    counts = materialize(profiles.dropna(subset=signal).groupBy(signal).count())
+    by_frequency = counts.groupBy("count").agg(F.sum("count").alias("profiles"))
+    whole, rarer = Window.partitionBy(), Window.orderBy("count")
+    one_in = F.sum("profiles").over(whole) / F.sum("profiles").over(rarer)
+    surprises = by_frequency.select("count", F.log(one_in).alias(f"{signal}_surprise"))
+    return materialize(lookup_join(counts, surprises, "count").drop("count"))
+
+
+def _extent_surprises(profiles: DataFrame) -> dict[str, Column]:
+    """The surprises of a trail's `length` and `duration`, both on a logarithmic scale."""
+    sizes = {"length": F.log1p("events"), "duration": F.log1p("seconds")}
+    scales = profiles.agg(*(F.array(F.avg(size), F.stddev(size)) for size in sizes.values()))
+    return {
+        name: _upper_tail((size - F.lit(mean)) / max(spread or 0, 1e-3) - _ORDINARY_DEVIATIONS)
+        for (name, size), (mean, spread) in zip(sizes.items(), scales.first())
+    }

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.messages import device_id
+from tallyhouse.functions.fingerprints import set_fingerprint
 from tallyhouse.functions.money import is_present
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, materialize_measured
 
-# The log categories that payment processing writes. Each is one bit of a `trail`.
+# The log categories that payment processing writes. Each has a bit of its own in `category_bits`,
+# and any other category is hashed to one of the remaining bits.
 CATEGORIES = (
     "auth",
     "challenge",
@@ -25,17 +26,19 @@ CATEGORIES = (
     "dispute",
     "system",
 )
+CATEGORY_BITS = 31
 
-# A currency's amounts count as known once it has this many.
-_MIN_AMOUNTS_PER_CURRENCY = 10
+# A currency's mean and spread are pulled towards those of all amounts as if by this many of them.
+_CURRENCY_PRIOR_WEIGHT = 2
 
 
 def transaction_profiles(transactions: DataFrame, logs: DataFrame) -> DataFrame:
     """A stored table with one row per distinct transaction id.
 
     `day` is its latest date. `label` is 1 if any row is flagged as fraud, else 0 if any is
-    flagged as honest, else null. `trail` has a bit for each category among its logs, and `hour`
-    is that of its first log. Currencies and categories are read without case or padding.
+    flagged as honest, else null. Of its logs, `events` is the number, `seconds` the time that they
+    span, `hour` that of the first, `trail` a hash of the set of categories and `category_bits` that
+    set as bits. Currencies and categories are read without case or padding.
     """
     amount = F.when(is_present("amount"), F.col("amount"))
     payments = (
@@ -49,42 +52,54 @@ def transaction_profiles(transactions: DataFrame, logs: DataFrame) -> DataFrame:
             F.log1p(F.max(F.abs(amount))).alias("log_amount"),
         )
     )
-    place = F.array_position(F.lit(list(CATEGORIES)), F.lower(F.trim("category")))
     trails = (
-        logs.withColumns({"place": place.cast("int"), "device": device_id("message")})
+        logs.groupBy("transaction_id", F.expr("nullif(lower(trim(category)), '') AS category"))
+        .agg(
+            F.count("*").alias("events"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
         .groupBy("transaction_id")
         .agg(
-            F.expr("bit_or(if(place > 0, shiftleft(1, place - 1), 0)) AS trail"),
-            F.expr("hour(min(event_time)) AS hour"),
-            F.expr("min(bigint(conv(device, 16, 10))) AS device"),
+            F.sum("events").alias("events"),
+            F.expr("bigint(max(last_time) - min(first_time)) AS seconds"),
+            F.expr("hour(min(first_time)) AS hour"),
+            set_fingerprint("category").alias("trail"),
+            F.bit_or(F.when(F.isnotnull("category"), _category_bit())).alias("category_bits"),
         )
     )
-    return materialize(payments.join(trails, "transaction_id", "left").fillna(0, "trail"))
-
-
-def has_category(category: str) -> Column:
-    """1 if the profile's trail holds a log of the category, otherwise 0."""
-    return F.expr(f"int(bit_get(trail, {CATEGORIES.index(category)}))")
+    profiles = payments.join(trails, "transaction_id", "left")
+    return materialize(profiles.fillna(0, ["events", "trail", "category_bits"]))
 
 
 def with_relative_amount(profiles: DataFrame, known: DataFrame) -> DataFrame:
     """Add `amount_z`: the log amount in standard deviations from the mean of its currency.
 
-    This makes currencies comparable without exchange rates. Means and deviations are those of
-    the `known` profiles; the result is null for a missing amount or a rare currency.
+    This makes currencies comparable without exchange rates. Means and deviations are those of the
+    `known` profiles. The rarer a currency is among them, the closer it stays to all amounts.
     """
-    scales = (
-        known.groupBy("currency")
-        .agg(
-            F.count("log_amount").alias("amounts"),
-            F.avg("log_amount").alias("centre"),
-            F.stddev("log_amount").alias("spread"),
-        )
-        .where((F.col("amounts") >= _MIN_AMOUNTS_PER_CURRENCY) & (F.col("spread") > 1e-9))
-        .drop("amounts")
+    sums = known.groupBy("currency").agg(
+        F.count("log_amount").alias("amounts"),
+        F.sum("log_amount").alias("total"),
+        F.sum(F.col("log_amount") ** 2).alias("squares"),
     )
+    sums, overall = materialize_measured(
+        sums, **{name: F.try_divide(F.sum(name), F.sum("amounts")) for name in ("total", "squares")}
+    )
+
+    def mean_of(name: str) -> Column:
+        prior = _CURRENCY_PRIOR_WEIGHT * (overall[name] or 0.0)
+        return (F.zeroifnull(name) + prior) / (F.zeroifnull("amounts") + _CURRENCY_PRIOR_WEIGHT)
+
+    spread = F.sqrt(F.greatest(mean_of("squares") - mean_of("total") ** 2, F.lit(1e-6)))
     return (
-        lookup_join(profiles, materialize(scales), "currency", "left")
-        .withColumn("amount_z", F.expr("(log_amount - centre) / spread"))
-        .drop("centre", "spread")
+        lookup_join(profiles, sums, "currency", "left")
+        .withColumn("amount_z", (F.col("log_amount") - mean_of("total")) / spread)
+        .drop("amounts", "total", "squares")
     )
+
+
+def _category_bit() -> Column:
+    listed = F.nullifzero(F.array_position(F.lit(list(CATEGORIES)), F.col("category"))) - 1
+    hashed = len(CATEGORIES) + F.pmod(F.hash("category"), F.lit(CATEGORY_BITS - len(CATEGORIES)))
+    return F.call_function("shiftleft", F.lit(1), F.coalesce(listed, hashed).cast("int"))

@@ -7,12 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.features import (
-    CATEGORIES,
-    has_category,
-    transaction_profiles,
-    with_relative_amount,
-)
+from tallyhouse.models.features import CATEGORY_BITS, transaction_profiles, with_relative_amount
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.workspace import materialize
 
@@ -68,9 +63,10 @@ def _features(base_rate: float) -> dict[str, Column]:
 
     prior = _USER_PRIOR_WEIGHT
     user_risk = f"ln((user_frauds / {base_rate}D + {prior}) / (user_rows + {prior}))"
+    bits = (F.expr(f"int(bit_get(category_bits, {bit}))") for bit in range(CATEGORY_BITS))
     return {
-        **{f"has_{category}": has_category(category) for category in CATEGORIES},
-        "no_logs": F.expr("int(trail = 0)"),
+        **{f"category_{bit}": is_set for bit, is_set in enumerate(bits)},
+        "no_logs": F.expr("int(events = 0)"),
         "at_night": F.expr("int(coalesce(hour >= 23 OR hour < 6, false))"),
         "amount_level": in_half_steps("amount_z", limit=3),
         "user_risk": in_half_steps(user_risk, limit=3),

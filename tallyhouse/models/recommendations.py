@@ -1,13 +1,13 @@
 """Recommending products from what is bought together.
 
 A product's score for a user is its share of all baskets, plus the mean strength of the rules
-that lead to it from the user's own products. The ranking is the exact top of that score, found
+that lead to it from the user's purchases. The ranking is the exact top of that score, found
 without pairing every user with every product: a product that no rule leads to can only be
 recommended if it is among the most popular ones that the user lacks.
 
-An order id that is stored with a *crowd* of users says nothing about the taste of any of them, so
-it triggers no rules. Its products still count as bought by all of them. They are excluded once for
-each combination of crowded orders, `crowds`, and not once for each user.
+An order id can be stored with a *crowd* of users. It counts like any other order, but is not
+expanded for each of them. Users with the same crowded orders and equally many purchases form a
+*cohort*, for which those orders are turned into one ranking; each user's other orders adjust it.
 """
 
 from datetime import date
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analytics.customers import paid_by_known_users
 from tallyhouse.analytics.products import baskets_of
+from tallyhouse.functions.fingerprints import set_fingerprint
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.masks import membership_masks
-from tallyhouse.operators.ordered import with_running_totals
+from tallyhouse.operators.ordered import with_rank, with_running_totals
 from tallyhouse.operators.top import top_per_group
 from tallyhouse.session import run_together
 from tallyhouse.workspace import materialize
@@ -31,14 +31,12 @@ _MIN_SHARED_BASKETS = 3
 _MIN_LIFT = 3
 # Rules of rarely sold products are weakened as if by this many baskets without a partner.
 _PRIOR_BASKETS = 20
-# The strengths of a product's rules add up to less than 1, so it has fewer than 100 of them.
-_MIN_STRENGTH = 0.01
 
+# This chooses only which plan an order takes. The advice is the same either way.
 CROWD_USERS = 100
-# Each crowded order doubles the number of popularity lists. Any others count as ordinary orders.
-_MAX_CROWDS = 4
 
 _RANKS_PER_ROW = 1_000
+_SCORE = "round(share + affinity / purchases, 12) AS score"
 
 
 def recommend(
@@ -50,54 +48,45 @@ def recommend(
 ) -> DataFrame:
     """For each user with a paid purchase before `learn_before`, the best products they lack."""
     earlier = paid_by_known_users(orders).where(F.col("order_date") < learn_before)
-    buyers = earlier.selectExpr("order_id AS basket", "user_id").distinct()
-    buyer_counts = materialize(buyers.groupBy("basket").count())
-    members = baskets_of(buyer_counts.selectExpr("basket AS order_id"), items)
+    buyers = materialize(earlier.selectExpr("order_id AS basket", "user_id").distinct())
+    members = baskets_of(buyers.selectExpr("basket AS order_id").distinct(), items)
     baskets = Baskets(members)
 
-    crowded = buyer_counts.where(F.col("count") >= crowd_users).orderBy(F.desc("count"), "basket")
-    crowds = [row.basket for row in crowded.take(_MAX_CROWDS)]
-    is_crowded = F.col("basket").isin(crowds)
-    own_purchases = lookup_join(members.where(~is_crowded), buyers, "basket")
-    crowds_with_items = members.where(is_crowded).select("basket").distinct()
-    crowd_buyers = lookup_join(buyers, crowds_with_items, "basket")
-
-    owned, offers, rules, user_masks = run_together(
+    crowded = buyers.groupBy("basket").count().where(F.col("count") >= crowd_users)
+    crowds = lookup_join(members, crowded, "basket").groupBy("basket")
+    crowds = materialize(crowds.agg(F.count("*").alias("times")))
+    in_crowds = lookup_join(buyers, crowds, "basket")
+    elsewhere = lookup_join(buyers, crowds, "basket", "left_anti")
+    shares = baskets.items.select("item", (F.col("baskets") / baskets.count).alias("share"))
+    owned, rules, popular = run_together(
         orders.sparkSession,
-        lambda: materialize(own_purchases.select("user_id", "item").distinct()),
-        lambda: materialize(_offers(baskets, members, crowds)),
+        lambda: materialize(_purchases(members, elsewhere, "user_id")),
         lambda: materialize(_rules(baskets)),
-        lambda: membership_masks(crowd_buyers, "user_id", "basket", crowds),
-    )
-    users = (
-        union_all([owned, user_masks])
-        .groupBy("user_id")
-        .agg(F.count("item").alias("products"), F.expr("coalesce(max(mask), 0) AS crowds"))
-    )
-    candidates = _candidates(users, owned, rules, offers, per_user)
-    scored = lookup_join(candidates, offers, ["crowds", "item"]).selectExpr(
-        "user_id", "item AS product_id", "round(share + coalesce(affinity, 0), 12) AS score"
-    )
-    order = [F.desc("score"), "product_id"]
-    best = top_per_group(scored, "user_id", order, per_user, rank="product_rank")
-    return best.select("user_id", "product_rank", "product_id", "score")
-
-
-def _offers(baskets: Baskets, members: DataFrame, crowds: list[str]) -> DataFrame:
-    """For each value of `crowds`, the items left to offer, their `share` and `rank` by share."""
-    masks = membership_masks(members, "item", "basket", crowds)
-    unbought = (
-        baskets.items.join(masks, "item", "left")
-        .withColumn("crowds", F.expr(f"explode(sequence(0L, {2 ** len(crowds) - 1}L))"))
-        .where("coalesce(mask, 0) & crowds = 0")
+        lambda: with_rank(shares, [F.desc("share"), "item"], "rank"),
     )
-    order = [F.desc("baskets"), "item"]
-    return with_running_totals(unbought, ["crowds"], order, {"items": F.lit(1)}).select(
-        "crowds",
-        "item",
-        (F.col("baskets") / baskets.count).alias("share"),
-        F.col("running_items").alias("rank"),
+
+    users = materialize(_users(owned, in_crowds, per_user))
+    common = materialize(_cohort_standings(users, in_crowds, members, rules, popular))
+    unbought = lookup_join(common.where("NOT bought"), shares, "item")
+    offered = with_running_totals(
+        unbought.selectExpr("cohort", "item", _SCORE),
+        ["cohort"],
+        [F.desc("score"), "item"],
+        {"items": F.lit(1)},
+    ).selectExpr("cohort", "item", "running_items AS rank")
+
+    leading = lookup_join(_ranks(users, "user_id"), offered, ["cohort", "rank"])
+    personal = _standings("user_id", owned, rules, leading).where("NOT bought")
+    personal = lookup_join(personal, users, "user_id")
+    through_crowds = common.selectExpr("cohort", "item", "struct(affinity, bought) AS crowd")
+    candidates = (
+        lookup_join(personal, through_crowds, ["cohort", "item"], "left")
+        .where("crowd.bought IS NOT TRUE")
+        .withColumn("affinity", F.expr("affinity + coalesce(crowd.affinity, 0)"))
     )
+    scored = lookup_join(candidates, shares, "item").selectExpr("user_id", "item", _SCORE)
+    best = top_per_group(scored, "user_id", [F.desc("score"), "item"], per_user, "product_rank")
+    return best.selectExpr("user_id", "product_rank", "item AS product_id", "score")
 
 
 def _rules(baskets: Baskets) -> DataFrame:
@@ -113,47 +102,65 @@ def _rules(baskets: Baskets) -> DataFrame:
         )
     )
     totals = directed.groupBy("item").agg(F.sum("shared").alias("all_shared"))
+    strength = f"shared / (greatest(baskets, all_shared) + {_PRIOR_BASKETS}) AS strength"
+    return lookup_join(directed, totals, "item").selectExpr("item", "partner", strength)
+
+
+def _purchases(members: DataFrame, buyers: DataFrame, owner: str) -> DataFrame:
+    """In how many baskets, `times`, each owner bought each `item`."""
+    bought = lookup_join(members, buyers, "basket")
+    return bought.groupBy(owner, "item").agg(F.count("*").alias("times"))
+
+
+def _users(owned: DataFrame, in_crowds: DataFrame, per_user: int) -> DataFrame:
+    """Each user's `purchases`, `cohort`, and the `depth` to which they may need its ranking."""
+    crowds = in_crowds.groupBy("user_id").agg(
+        F.sum("times").alias("times"), set_fingerprint("basket").alias("crowds")
+    )
     return (
-        lookup_join(directed, totals, "item")
-        .selectExpr(
-            "item",
-            "partner",
-            f"shared / (greatest(baskets, all_shared) + {_PRIOR_BASKETS}) AS strength",
+        union_all([owned, crowds])
+        .groupBy("user_id")
+        .agg(
+            F.sum("times").alias("purchases"),
+            F.xxhash64(F.sum("times"), F.max("crowds")).alias("cohort"),
+            (F.count("item") + per_user).alias("depth"),
         )
-        .where(F.col("strength") >= _MIN_STRENGTH)
     )
 
 
-def _candidates(
-    users: DataFrame, owned: DataFrame, rules: DataFrame, offers: DataFrame, per_user: int
+def _cohort_standings(
+    users: DataFrame, in_crowds: DataFrame, members: DataFrame, rules: DataFrame, popular: DataFrame
 ) -> DataFrame:
-    """The items that may be among a user's best, with the `affinity` that rules give them."""
-    suggested = lookup_join(lookup_join(owned, users, "user_id"), rules, "item").selectExpr(
-        "user_id", "crowds", "partner AS item", "strength / products AS affinity"
+    """The `_standings` that the crowded orders alone give each cohort, with its `purchases`."""
+    cohorts = users.groupBy("cohort", "purchases").agg(
+        F.min("user_id").alias("user_id"), F.max("depth").alias("depth")
+    )
+    bought = _purchases(members, lookup_join(in_crowds, cohorts, "user_id"), "cohort")
+    needs = union_all([cohorts, bought.withColumn("depth", F.lit(1))])
+    depths = needs.groupBy("cohort").agg(F.sum("depth").alias("depth"))
+    leading = lookup_join(_ranks(depths, "cohort"), popular, "rank")
+    standings = _standings("cohort", bought, rules, leading)
+    return lookup_join(standings, cohorts.select("cohort", "purchases"), "cohort")
+
+
+def _standings(owner: str, bought: DataFrame, rules: DataFrame, leading: DataFrame) -> DataFrame:
+    """Each item that an owner has `bought`, is led to by rules with an `affinity`, or is shown."""
+    suggested = lookup_join(bought, rules, "item").selectExpr(
+        owner, "partner AS item", "strength * times AS affinity"
     )
-    popular = lookup_join(_popular_ranks(users, per_user), offers, ["crowds", "rank"])
     return (
-        union_all([suggested, popular, owned.withColumn("bought", F.lit(True))])
-        .groupBy("user_id", "item")
-        .agg(
-            F.max("crowds").alias("crowds"),
-            F.sum("affinity").alias("affinity"),
-            F.count("bought").alias("bought"),
-        )
-        .where("bought = 0")
+        union_all([suggested, bought, leading.select(owner, "item")])
+        .groupBy(owner, "item")
+        .agg(F.expr("coalesce(sum(affinity), 0) AS affinity"), F.expr("count(times) > 0 AS bought"))
     )
 
 
-def _popular_ranks(users: DataFrame, per_user: int) -> DataFrame:
-    """For each user, enough popularity ranks that `per_user` remain without their own products.
+def _ranks(owners: DataFrame, owner: str) -> DataFrame:
+    """Each owner's row once for every `rank` up to its `depth`.
 
     The ranks are generated in chunks, so a user who has bought most of the catalogue is spread
     over many tasks.
     """
-    chunks = (
-        users.withColumn("depth", F.col("products") + per_user)
-        .withColumn("start", F.expr(f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L))"))
-        .repartition("user_id", "start")
-    )
-    ranks = f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth)))"
-    return chunks.selectExpr("user_id", "crowds", f"{ranks} AS rank")
+    starts = F.expr(f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L))")
+    ranks = F.expr(f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth)))")
+    return owners.withColumn("start", starts).repartition(owner, "start").withColumn("rank", ranks)

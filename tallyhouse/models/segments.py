@@ -16,7 +16,6 @@ from tallyhouse.workspace import materialize_measured
 _AXES = ("log_orders", "log_mean_value")
 _CELLS_PER_AXIS = 64
 _HISTOGRAM_STARTS = 10
-_MAX_PASSES = 100
 
 # Refinement ends when a pass moves no more than this share of the users.
 _SETTLED_SHARE = 0.005
@@ -60,16 +59,17 @@ def _fit_histogram(points: np.ndarray, weights: np.ndarray, segments: int) -> li
     outcomes = []
     for _ in range(_HISTOGRAM_STARTS):
         centres = random.choice(points, size, replace=False, p=weights / weights.sum())
-        members = None
-        for _ in range(_MAX_PASSES):
+        error = np.inf
+        while True:
             distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-            previous, members = members, distances.argmin(axis=1)
-            if np.array_equal(previous, members):
+            previous_error, error = error, weights @ distances.min(axis=1)
+            if error >= previous_error:
                 break
+            members = distances.argmin(axis=1)
             for segment in np.unique(members):
                 own = members == segment
                 centres[segment] = np.average(points[own], axis=0, weights=weights[own])
-        outcomes.append((weights @ distances.min(axis=1), sorted(centres.tolist())))
+        outcomes.append((error, sorted(centres.tolist())))
     return min(outcomes)[1]
 
 
@@ -79,7 +79,7 @@ def _refine(users: DataFrame, centres: list[list[float]], segments: int) -> list
     A segment without users is started again at the point that is worst served.
     """
     previous = None
-    for _ in range(_MAX_PASSES):
+    while True:
         segment = _nearest(centres)["segment"]
         moved = segment != _nearest(previous)["segment"] if previous else F.lit(True)
         summary = sorted(
@@ -101,7 +101,6 @@ def _refine(users: DataFrame, centres: list[list[float]], segments: int) -> list
             return previous
         else:
             previous, centres = centres, means
-    return centres
 
 
 def _restart(users: DataFrame, means: list[list[float]], segments: int) -> list[list[float]]:

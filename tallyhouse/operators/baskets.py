@@ -1,24 +1,23 @@
 """Which items occur together in baskets. Baskets of every size count in full.
 
 The pairs of a basket grow with the square of its size, so they are avoided wherever the answer
-allows. The largest baskets, the *giants*, are never expanded: each item carries a bit mask of the
-giants it is in, and masks are compared instead. Any other large basket is cut into tiles of
-bounded size that spread over the cluster.
+allows, however many baskets are *large*, that is, larger than a tile's side. The pairs that remain
+are listed in tiles of bounded size that spread over the cluster.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.fingerprints import set_fingerprint
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.masks import MASK_BITS, membership_masks
+from tallyhouse.operators.top import top_per_group
 from tallyhouse.session import run_together
 from tallyhouse.workspace import materialize, materialize_measured
 
 TILE_SIDE = 512
 
-# Items fall into at most 2**8 classes by their mask, few enough to compare in Python.
-_GIANTS_FOR_NEIGHBORS = 8
+_PAIR = ["no_a", "no_b"]
 
 
 class Baskets:
@@ -31,32 +30,31 @@ class Baskets:
 
     def __init__(self, members: DataFrame, tile_side: int = TILE_SIDE) -> None:
         self._tile_side = tile_side
-        (self._sizes, totals), self.items = run_together(
+        self._is_large = F.col("size") > tile_side
+        (sizes, totals), self.items = run_together(
             members.sparkSession,
             lambda: materialize_measured(
-                _numbered(members, "basket", "size"), count=F.count("*"), largest=F.max("size")
+                _numbered(members, "basket", "size"),
+                count=F.count("*"),
+                large=F.count_if(self._is_large),
             ),
             lambda: materialize(_numbered(members, "item", "baskets")),
         )
-        self.count, self._largest = totals["count"], totals["largest"] or 0
-        shared = lookup_join(members, self._sizes.where("size > 1"), "basket")
+        self.count, self._any_large = totals["count"], totals["large"] > 0
+        shared = lookup_join(members, sizes.where("size > 1"), "basket")
         self.entries = materialize(lookup_join(shared, self.items, "item").drop("basket", "item"))
 
     def frequent_pairs(self, min_shared: int) -> DataFrame:
         """Each pair `item_a` < `item_b` that is in at least `min_shared` baskets.
 
         `shared` counts those baskets; `baskets_a` and `baskets_b` count all baskets of each item.
-        With only `min_shared - 1` giants, such a pair is sure to turn up in some other basket,
-        and an item in fewer than `min_shared` baskets cannot be part of one.
         """
-        giants = self._giants(min(min_shared - 1, MASK_BITS))
         candidates = self.entries.where(F.col("baskets") >= min_shared)
-        pairs = (
-            self._meetings(candidates, giants, self._masks(giants))
-            .groupBy("no_a", "no_b", "shared_giants")
-            .agg((F.count("*") + F.col("shared_giants")).alias("shared"))
-            .where(F.col("shared") >= min_shared)
-        )
+        if self._any_large:
+            pairs = self._pairs_outside_largest(candidates, min_shared - 1)
+        else:
+            pairs = self._meetings(candidates).groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+        pairs = pairs.where(F.col("shared") >= min_shared)
         for side in "ab":
             named = self.items.select(
                 F.col("item_no").alias(f"no_{side}"), F.struct("item", "baskets").alias(side)
@@ -73,65 +71,105 @@ class Baskets:
 
     def neighbor_counts(self) -> DataFrame:
         """For each `item`, the exact number of others, `neighbors`, it shares a basket with."""
-        giants = self._giants(_GIANTS_FOR_NEIGHBORS)
-        masks = self._masks(giants)
-        elsewhere = (
-            self._meetings(self.entries, giants, masks)
-            .where("shared_giants = 0")
-            .select("no_a", "no_b")
-            .distinct()
-            .selectExpr("explode(array(no_a, no_b)) AS item_no", "1L AS neighbors")
-        )
-        counts = (
-            union_all([_neighbors_in_giants(masks, len(giants)), elsewhere])
-            .groupBy("item_no")
-            .agg(F.sum("neighbors").alias("neighbors"))
-        )
+        if self._any_large:
+            gains = self._neighbors_by_class()
+        else:
+            gains = _one_neighbor_each(self._meetings(self.entries).distinct())
+        counts = gains.groupBy("item_no").agg(F.sum("neighbors").alias("neighbors"))
         return self.items.join(counts, "item_no", "left").selectExpr(
             "item", "coalesce(neighbors, 0) AS neighbors"
         )
 
-    def _giants(self, at_most: int) -> list[int]:
-        """The numbers of the largest baskets among those that exceed one tile."""
-        if self._largest <= self._tile_side:
-            return []
-        large = self._sizes.where(F.col("size") > self._tile_side)
-        return [row.basket_no for row in large.orderBy(F.desc("size")).take(at_most)]
+    def _pairs_outside_largest(self, entries: DataFrame, skipped: int) -> DataFrame:
+        """The exact `shared` count of some pairs, among them all that share over `skipped` baskets.
+
+        Each item skips that many of its largest baskets. Such a pair still meets in the smallest
+        basket that it shares, and is then looked up in the baskets that either item skipped.
+        """
+        large = entries.where(self._is_large)
+        largest = top_per_group(large, "item_no", [F.desc("size"), "basket_no"], skipped, "place")
+        skips = largest.groupBy("item_no").agg(F.collect_list("basket_no").alias("skips"))
+        attending = (
+            lookup_join(entries, materialize(skips), "item_no", "left")
+            .withColumn("skips", F.coalesce("skips", F.array()))
+            .where("NOT array_contains(skips, basket_no)")
+        )
+        met = materialize(
+            self._meetings(attending, "skips")
+            .groupBy(*_PAIR, "skips_a", "skips_b")
+            .agg((F.count("*") + F.size(F.array_intersect("skips_a", "skips_b"))).alias("shared"))
+        )
+        questions = union_all(
+            met.selectExpr(
+                *_PAIR,
+                f"no_{other} AS item_no",
+                f"explode(array_except(skips_{own}, skips_{other})) AS basket_no",
+            )
+            for own, other in ("ab", "ba")
+        )
+        found = lookup_join(questions, large, ["basket_no", "item_no"], "left_semi")
+        counts = union_all([met, found.withColumn("shared", F.lit(1))])
+        return counts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
+
+    def _neighbors_by_class(self) -> DataFrame:
+        """Rows of `item_no` and `neighbors` that add up to each item's count.
 
-    def _masks(self, giants: list[int]) -> DataFrame:
-        return membership_masks(self.entries, "item_no", "basket_no", giants)
+        Items with the same set of large baskets form a class. Large baskets pair only their
+        classes, and a pair from a small basket counts if its classes did not meet there.
+        """
+        large = self.entries.where(self._is_large)
+        item_class = set_fingerprint("basket_no").alias("class")
+        classes = materialize(large.groupBy("item_no").agg(item_class))
+        class_sizes = materialize(classes.groupBy("class").agg(F.count("*").alias("neighbors")))
+
+        present = lookup_join(large, classes, "item_no").selectExpr("basket_no", "class AS item_no")
+        present = materialize(present.distinct())
+        sizes = present.groupBy("basket_no").agg(F.count("*").alias("size"))
+        adjacent = self._meetings(lookup_join(present, sizes, "basket_no")).distinct()
+        adjacent = materialize(adjacent.toDF("low", "high"))
+        across = adjacent.selectExpr("stack(2, low, high, high, low) AS (own, class)")
+        reached = [
+            lookup_join(across, class_sizes, "class").selectExpr("own AS class", "neighbors"),
+            class_sizes.selectExpr("class", "neighbors - 1 AS neighbors"),
+        ]
+        per_class = union_all(reached).groupBy("class").agg(F.sum("neighbors").alias("neighbors"))
+
+        small = lookup_join(self.entries.where(~self._is_large), classes, "item_no", "left")
+        pairs = (
+            self._meetings(small, "class")
+            .where("(class_a = class_b) IS NOT TRUE")
+            .distinct()
+            .selectExpr(*_PAIR, "least(class_a, class_b) low", "greatest(class_a, class_b) high")
+        )
+        elsewhere = lookup_join(pairs, adjacent, ["low", "high"], "left_anti")
+        return union_all([lookup_join(classes, per_class, "class"), _one_neighbor_each(elsewhere)])
 
-    def _meetings(self, entries: DataFrame, giants: list[int], masks: DataFrame) -> DataFrame:
-        """Items `no_a` < `no_b` and their `shared_giants`, once for each other basket of both.
+    def _meetings(self, entries: DataFrame, *carried: str) -> DataFrame:
+        """Items `no_a` < `no_b` with the `carried` columns of both, once per common basket.
 
         A basket's items are hashed into blocks of about a tile's side, and each two blocks form
         a tile. Items meet only inside a tile, so no join key holds more than two blocks.
         """
-        ordinary = entries.where(~F.col("basket_no").isin(giants))
         tiles = (
-            lookup_join(ordinary, masks, "item_no", "left")
-            .withColumn("blocks", F.ceil(F.col("size") / self._tile_side).cast("int"))
+            entries.withColumn("blocks", F.ceil(F.col("size") / self._tile_side).cast("int"))
             .withColumn("block", F.pmod(F.hash("item_no"), "blocks"))
             .withColumn("mate", F.expr("explode(sequence(0, blocks - 1))"))
             .selectExpr(
                 "basket_no",
                 "bigint(least(block, mate)) * blocks + greatest(block, mate) AS tile",
-                "item_no",
+                "item_no AS no",
                 "nullif(block, mate) AS side",
-                "coalesce(mask, 0) AS mask",
+                *carried,
             )
             # Spark cannot foresee how many tiles there are, so it must not broadcast them.
             .hint("merge")
         )
+        both = (f"{side}.{name} AS {name}_{side}" for name in ("no", *carried) for side in "ab")
         return (
             tiles.alias("a")
             .join(tiles.alias("b"), ["basket_no", "tile"])
-            .where("a.item_no < b.item_no AND (a.side IS NULL OR a.side != b.side)")
-            .selectExpr(
-                "a.item_no AS no_a",
-                "b.item_no AS no_b",
-                "bit_count(a.mask & b.mask) AS shared_giants",
-            )
+            .where("a.no < b.no AND (a.side IS NULL OR a.side != b.side)")
+            .selectExpr(*both)
         )
 
 
@@ -141,12 +179,5 @@ def _numbered(members: DataFrame, key: str, count: str) -> DataFrame:
     return counts.withColumn(f"{key}_no", F.monotonically_increasing_id())
 
 
-def _neighbors_in_giants(masks: DataFrame, giant_count: int) -> DataFrame:
-    """How many other items share a giant with each item, from the size of each class of masks."""
-    class_sizes = dict(masks.groupBy("mask").count().collect())
-    others_by_mask = [
-        sum(size for other, size in class_sizes.items() if mask & other) - 1
-        for mask in range(2**giant_count)
-    ]
-    others = F.lit(others_by_mask)[F.col("mask")].cast("bigint")
-    return masks.select("item_no", others.alias("neighbors"))
+def _one_neighbor_each(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(no_a, no_b)) AS item_no", "1L AS neighbors")

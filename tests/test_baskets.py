@@ -66,6 +66,17 @@ def test_a_basket_of_the_whole_catalogue_is_never_expanded(spark):
     assert bag(baskets.neighbor_counts().groupBy("neighbors").count()) == [(size - 1, size)]
 
 
+def test_any_number_of_large_baskets_stays_unexpanded(spark):
+    # Listing their pairs would take four billion rows.
+    count, size = 20, 20_000
+    disjoint = spark.range(count * size).selectExpr(f"id DIV {size} AS basket", "id AS item")
+    small = table(spark, MEMBERS, [(basket, item) for basket in (-1, -2) for item in (0, 1, size)])
+    baskets = Baskets(disjoint.union(small))
+    assert bag(baskets.frequent_pairs(3)) == [(0, 1, 3, 3, 3)]
+    neighbors = bag(baskets.neighbor_counts().groupBy("neighbors").count())
+    assert neighbors == [(size - 1, count * size - 3), (size, 2), (size + 1, 1)]
+
+
 def test_every_pagerank_score_is_within_the_tolerance(spark):
     members = random_members()
     scores = dict(bag(pagerank(Baskets(table(spark, MEMBERS, members)))))

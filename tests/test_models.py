@@ -104,6 +104,34 @@ class TestAnomalies:
         first = scored.where("anomaly_rank = 1").first()
         assert (first.transaction_id, first.main_reason) == ("odd", "amount")
 
+    def test_every_part_of_a_trail_counts(self, spark):
+        noon, usual = datetime(2025, 1, 1, 12), "device=5555555555"
+        extra = {
+            "storm": ("length", [(noon, "auth", None)] * 5000),
+            "slow": ("duration", [(noon + timedelta(days=9), "auth", None)]),
+            "unseen": ("trail", [(noon, "chargeback", None)]),
+            "high_device": ("device", [(noon, "auth", "device=ffffffffff")]),
+            "low_device": ("device", [(noon, "auth", f"{usual} device=0000000001")]),
+        }
+        trails = {f"t{n}": [(noon, "auth", None)] * (n % 3) for n in range(50)}
+        trails |= {name: events for name, (_, events) in extra.items()}
+        payments = [(name, "u", 10.0, "USD", CUTOFF, 0) for name in trails]
+        start = (noon, "auth", usual)
+        logs = [("l", name, *log) for name in trails for log in [start, *trails[name]]]
+        scored = anomaly_scores(
+            table(spark, schemas.TRANSACTIONS, payments), table(spark, schemas.LOGS, logs)
+        )
+        top = scored.where("anomaly_rank <= 5").select("transaction_id", "main_reason")
+        assert dict(rows(top)) == {name: reason for name, (reason, _) in extra.items()}
+
+    def test_a_rare_currency_keeps_its_amount_signal(self, spark):
+        payments = [(f"t{n}", f"u{n}", 10.0 + n, "USD", CUTOFF, 0) for n in range(30)]
+        payments += [(f"k{n}", f"v{n}", [9, 8, 1e5][n], "KWD", CUTOFF, 0) for n in range(3)]
+        scored = anomaly_scores(
+            table(spark, schemas.TRANSACTIONS, payments), table(spark, schemas.LOGS, [])
+        )
+        assert scored.where("anomaly_rank = 1").first().transaction_id == "k2"
+
 
 class TestLogCategories:
     def test_later_logs_mostly_get_their_own_category(self, spark, large_dir):
@@ -213,6 +241,34 @@ class TestRecommendations:
         to_the_crowd = advice.where("user_id != '0'").groupBy("product_id").count()
         assert rows(to_the_crowd) == [("0", size - 1)]
 
+    def test_ten_crowded_orders_are_not_paired_either(self, spark):
+        orders = spark.range(200_000).selectExpr(
+            "string(id % 10) AS order_id",
+            "string(id) AS user_id",
+            "DATE '2025-01-01' AS order_date",
+            "'paid' AS payment_status",
+        )
+        advice = recommend(orders, orders.selectExpr("order_id", "user_id product_id"), CUTOFF, 1)
+        assert bag(advice.groupBy("product_id").count()) == [("0", 180_000), ("1", 20_000)]
+
+    def test_crowded_orders_give_the_same_advice_as_others(self, spark):
+        # Products 0 and 1 sell together. Of ten crowded orders, the first five hold product 0.
+        baskets = {f"pair{n}": [0, 1] for n in range(5)}
+        baskets |= {f"single{n}": [2 + n % 12] for n in range(96)}
+        buyers = [(name, f"buyer{name}") for name in baskets]
+        for crowd in range(10):
+            baskets[f"crowd{crowd}"] = [0] if crowd < 5 else [crowd, crowd + 1]
+            buyers += [(f"crowd{crowd}", f"u{60 * crowd + n}") for n in range(99 + crowd % 2)]
+        buyers += [("single0", "u70"), ("pair0", "u71"), ("single5", "u400")]
+        paid = [(*buyer, date(2025, 1, 1), "paid", 1.0) for buyer in buyers]
+        lines = [("i", name, f"p{item}", 1, 1.0) for name in baskets for item in baskets[name]]
+        tables = table(spark, schemas.ORDERS, paid), table(spark, schemas.ORDER_ITEMS, lines)
+
+        advice = bag(recommend(*tables, CUTOFF))
+        assert advice == bag(recommend(*tables, CUTOFF, crowd_users=10**6))
+        first = {user: product for user, rank, product, _ in advice if rank == 1}
+        assert first["u0"] == first["u110"] == first["u290"] == "p1"
+
     def test_the_top_ten_are_those_of_scoring_every_product(self, spark, small_dir):
         data = Dataset(spark, small_dir)
         earlier = data.orders.where(F.col("order_date") < CUTOFF)
