@@ -4,20 +4,24 @@ For each transaction id the delivery of the latest batch, and within it the late
 It replaces every stored row of that id whole, nulls included.
 """
 
-from pyspark.sql import DataFrame
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.upsert import latest_by_key, upsert_by_key, with_keys, without_keys
 from tallyhouse.reports.transactions import daily_aggregate
 from tallyhouse.session import run_together
+from tallyhouse.sinks.delivered import DeliveredTable
 from tallyhouse.sinks.marts import publish_mart
 from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.workspace import materialize
 
 _ID = ["transaction_id"]
-_DATE = ["transaction_date"]
 _COLUMNS = schemas.TRANSACTIONS.names
 
 
@@ -50,42 +54,63 @@ def describe_changes(stored: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def merge_corrections(
-    stored: DataFrame, deliveries: DataFrame, target: SnapshotTable, quarantine: str
+    first_load: DataFrame, deliveries: DataFrame, target: DeliveredTable, quarantine: str
 ) -> DataFrame:
-    """Write the corrected transactions to `target` and return what each delivered id changed.
+    """Add the deliveries to `target` and return what each delivered id changed.
 
-    `stored` may be `target.read()`. Deliveries without an id overwrite the `quarantine` folder.
+    `first_load` is written only if the table is absent. An id of which the table holds a later
+    delivery is left alone and not listed. Deliveries without an id overwrite `quarantine`.
     """
-    winners = materialize(winning_deliveries(deliveries))
     unplaced = deliveries.where("transaction_id IS NULL")
-    run_together(
-        stored.sparkSession,
-        lambda: target.replace(upsert_by_key(stored, winners, _ID)),
+    winners, *_ = run_together(
+        target.spark,
+        partial(materialize, target.winners(deliveries.dropna(subset=_ID))),
+        lambda: target.create_if_absent(first_load),
         lambda: publish_mart(unplaced, quarantine, single_file=False),
     )
-    return describe_changes(stored, winners)
+    before = target.read()
+    target.add(winners)
+    return describe_changes(before, winners)
 
 
 def refresh_daily(stored: DataFrame, deliveries: DataFrame, mart: SnapshotTable) -> DataFrame:
-    """Bring `mart`, the daily aggregate of `stored`, up to date with the deliveries.
+    """Bring `mart`, the daily aggregate of `stored`, up to date with all deliveries made since.
 
-    Only the dates of winners and of the rows they replace are aggregated again, and such a date
-    disappears if no row is left on it. Returns the new mart with a `refreshed` flag per date.
-    A mart that does not exist yet is first built from `stored`.
+    The mart may already reflect some of the deliveries, so the dates of all of them are aggregated
+    again, with those of the rows they replace. Such a date disappears if no row is left on it.
+    Returns the new mart, in which `refreshed` flags the dates of winners and of replaced rows. A
+    mart that does not exist yet is first built from `stored`.
     """
     if not mart.exists():
         mart.replace(daily_aggregate(stored))
     winners = materialize(winning_deliveries(deliveries))
-    affected = with_keys(stored, winners, _ID).select(*_DATE).union(winners.select(*_DATE))
-    touched = materialize(affected.distinct())
-
-    recomputed = daily_aggregate(upsert_by_key(with_keys(stored, touched, _DATE), winners, _ID))
-    mart.replace(without_keys(mart.read(), touched, _DATE).unionByName(recomputed))
-
-    flags = touched.selectExpr("transaction_date AS touched_date", "true AS refreshed")
-    return (
-        mart.read()
-        .join(flags, F.expr("transaction_date <=> touched_date"), "left")
-        .drop("touched_date")
-        .fillna(False, "refreshed")
+    touched, delivered = run_together(
+        stored.sparkSession,
+        lambda: touched_dates(stored, winners),
+        lambda: _dates_of(deliveries.dropna(subset=_ID)),
     )
+    stale = touched | delivered
+    carried = mart.read().where(~on_dates(stale).eqNullSafe(True))
+    mart.replace(carried.unionByName(corrected_days(stored, winners, stale)))
+    return mart.read().withColumn("refreshed", on_dates(touched).eqNullSafe(True))
+
+
+def touched_dates(stored: DataFrame, winners: DataFrame) -> set[date | None]:
+    """The dates of the winners and of the rows that they replace. The calendar bounds them."""
+    return _dates_of(union_all([with_keys(stored, winners, _ID), winners]))
+
+
+def corrected_days(stored: DataFrame, winners: DataFrame, dates: set[date | None]) -> DataFrame:
+    """The daily aggregate of some dates, which must include the winners', after the corrections."""
+    return daily_aggregate(upsert_by_key(stored.where(on_dates(dates)), winners, _ID))
+
+
+def on_dates(dates: set[date | None]) -> Column:
+    """A filter of literal dates. It reaches the scan, which skips the files of all other days."""
+    listed = ", ".join(f"DATE '{known}'" for known in sorted(dates - {None}))
+    dated = F.expr(f"transaction_date IN ({listed})") if listed else F.lit(False)
+    return dated | F.isnull("transaction_date") if None in dates else dated
+
+
+def _dates_of(rows: DataFrame) -> set[date | None]:
+    return {day for (day,) in rows.select("transaction_date").distinct().collect()}

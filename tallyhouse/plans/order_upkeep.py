@@ -4,39 +4,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
-from tallyhouse.operators.upsert import latest_by_key, upsert_by_key
+from tallyhouse.operators.upsert import latest_by_key
+from tallyhouse.session import run_together
 from tallyhouse.sinks.clustered import ClusteredTable
-from tallyhouse.sinks.snapshots import SnapshotTable
+from tallyhouse.sinks.delivered import DeliveredTable
 from tallyhouse.workspace import materialize
 
 _ID = ["order_id"]
 
 
-def apply_order_updates(stored: DataFrame, updates: DataFrame, target: SnapshotTable) -> None:
-    """Write the orders to `target` with each updated id replaced by its latest update.
+def apply_order_updates(first_load: DataFrame, updates: DataFrame, target: DeliveredTable) -> None:
+    """Let each order's latest update replace its rows in `target`, unless that holds a later one.
 
-    `stored` may be `target.read()`. Applying the latest batch again changes nothing.
+    `first_load` is written only if the table is absent. Otherwise just the winning updates are.
     """
-    latest = materialize(latest_by_key(updates, _ID, schemas.DELIVERY_ORDER))
-    target.replace(upsert_by_key(stored, latest, _ID))
+    winners = target.winners(updates)
+    run_together(
+        target.spark, lambda: target.create_if_absent(first_load), lambda: target.add(winners)
+    )
 
 
 def status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """The periods, measured in batches, during which each order had one payment status.
 
-    The stored status counts as batch 0 (the smallest if an order's rows disagree), and a batch's
-    last update as that batch's status. `to_batch` is where the next period starts, null for the
+    The stored status comes first, as batch 0 (the smallest if an order's rows disagree). A batch's
+    last update is that batch's status. `to_batch` is where the next period starts, null for the
     current one. Updates are reduced to one per order and daily batch before they are ordered.
     """
     stored = orders.groupBy(*_ID).agg(
         F.lit(0).alias("batch_no"), F.min("payment_status").alias("payment_status")
     )
     statuses = updates.select(*stored.columns, "arrival_id")
-    delivered = latest_by_key(statuses, [*_ID, "batch_no"], ["arrival_id"]).drop("arrival_id")
+    delivered = latest_by_key(statuses, [*_ID, "batch_no"], ["arrival_id"])
 
-    by_batch = Window.partitionBy(*_ID).orderBy("batch_no")
+    by_batch = Window.partitionBy(*_ID).orderBy(F.isnotnull("arrival_id"), "batch_no")
     return (
-        stored.unionByName(delivered)
+        stored.unionByName(delivered, allowMissingColumns=True)
         .withColumn("earlier_status", F.lag("payment_status").over(by_batch))
         .where("payment_status IS DISTINCT FROM earlier_status")
         .select(
@@ -52,8 +55,8 @@ def status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
 def remove_copies(rows: DataFrame, target: ClusteredTable) -> DataFrame:
     """Overwrite `target` with the distinct `rows` and return each with its number of `copies`.
 
-    Rows are copies only if all their columns are equal. The distinct rows are stored before the
-    target is touched, so `rows` may be `target.read()`.
+    Rows are copies only if all their columns are equal. `rows` may be `target.read()`: a run that
+    stops halfway leaves the table as it was.
     """
     counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     target.overwrite(counted)

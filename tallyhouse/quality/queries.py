@@ -18,7 +18,7 @@ from tallyhouse.workspace import new_folder
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and stored schema of the four main tables."""
     data = Dataset(spark, data_dir)
-    return audit.audit_tables({name: spark.read.parquet(data.files(name)) for name in MAIN_TABLES})
+    return audit.audit_tables({name: data.table(name, declared=False) for name in MAIN_TABLES})
 
 
 def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,15 @@ ORDER_ITEMS = StructType(
     ]
 )
 
+EXCHANGE_RATES = StructType(
+    [
+        StructField("rate_id", LongType(), nullable=False),
+        StructField("rate_date", DateType()),
+        StructField("currency", StringType()),
+        StructField("rate", DoubleType()),
+    ]
+)
+
 TX_DAILY_AGG = StructType(
     [
         StructField("transaction_date", DateType()),
@@ -69,13 +78,15 @@ TX_DAILY_AGG = StructType(
     ]
 )
 
-# Rows delivered after the first load carry their daily batch and their place within it.
-_DELIVERY_FIELDS = [
-    StructField("arrival_id", LongType(), nullable=False),
-    StructField("batch_no", IntegerType(), nullable=False),
-]
-TX_DELIVERIES = StructType(_DELIVERY_FIELDS + TRANSACTIONS.fields)
-ORDER_UPDATES = StructType(_DELIVERY_FIELDS + ORDERS.fields)
+
+def delivered(schema: StructType) -> StructType:
+    """Rows delivered after the first load carry their daily batch and their place within it."""
+    place = StructField("arrival_id", LongType(), nullable=False)
+    return StructType([place, StructField("batch_no", IntegerType(), nullable=False), *schema])
+
+
+TX_DELIVERIES = delivered(TRANSACTIONS)
+ORDER_UPDATES = delivered(ORDERS)
 DELIVERY_ORDER = ("batch_no", "arrival_id")
 
 FILE_LINES = StructType(

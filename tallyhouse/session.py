@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_CONCURRENT_ACTIONS = 16
+
 
 def get_session(
     app_name: str = "tallyhouse", settings: Mapping[str, str] | None = None
@@ -58,6 +60,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     busy. Every action is awaited before the first failure is raised.
     """
     with_job_properties = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(with_job_properties(action)) for action in actions]
     return [future.result() for future in futures]

@@ -93,7 +93,7 @@ class ChangeLog:
         stamped = rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
         if self.sort_by:
             stamped = stamped.sortWithinPartitions(*self.sort_by)
-        commits.commit(commits.write(batch_id, stamped))
+        commits.publish(batch_id, stamped)
 
 
 class SumLog(ChangeLog):

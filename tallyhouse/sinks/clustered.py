@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import storage
+from tallyhouse.sinks.commits import Commits
 
 
 @dataclass(frozen=True)
@@ -28,15 +29,25 @@ class ClusteredTable:
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(self._files())
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, leaving the stored files as they are."""
-        self._sorted(rows).write.parquet(self.path, mode="append")
+        self._sorted(rows).write.parquet(self._files(), mode="append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the contents with `rows`, which must not be read from this table."""
-        self._sorted(rows).write.parquet(self.path, mode="overwrite")
+        """Replace the contents with `rows`, which may be read from this table.
+
+        A table that has contents gets a new version beside them, which counts once it is whole.
+        """
+        if storage.list_names(self.spark, self.path):
+            versions = Commits(self.spark, self.path)
+            versions.publish(versions.next_number(), self._sorted(rows))
+        else:
+            self.append(rows)
+
+    def _files(self) -> str:
+        return Commits(self.spark, self.path).newest() or self.path
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         # The two extra range columns let a hot key span neighbouring files: the hash separates

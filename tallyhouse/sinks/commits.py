@@ -35,9 +35,21 @@ class Commits:
         """The folder of the highest committed number, if there is one."""
         return next(reversed(self.folders().values()), None)
 
+    def next_number(self) -> int:
+        """The number after the highest committed one."""
+        return max(self.folders(), default=0) + 1
+
+    def publish(self, number: int, rows: DataFrame) -> None:
+        """Store `rows` at `number` and show them to readers."""
+        self.commit(self.write(number, rows))
+
+    def new_attempt(self, number: int) -> str:
+        """An unused name for a folder that is to be committed as `number`."""
+        return f"{number:010d}-{uuid.uuid4().hex}"
+
     def write(self, number: int, rows: DataFrame) -> str:
         """Store an attempt at `number`, still unseen by readers, and return its name."""
-        name = f"{number:010d}-{uuid.uuid4().hex}"
+        name = self.new_attempt(number)
         rows.write.parquet(storage.join(self.path, name))
         return name
 

@@ -16,7 +16,8 @@ def obsolete_paths(spark: SparkSession, folder: str) -> list[str]:
     if batches.changes.folders() or batches.compacted.folders():
         return batches.obsolete_paths()
     if newest := versions.newest():
-        return versions.all_except([newest])
+        replaced = (name for name in storage.list_names(spark, folder) if name.startswith("part-"))
+        return versions.all_except([newest]) + [storage.join(folder, name) for name in replaced]
     return [
         path
         for name in storage.list_names(spark, folder)

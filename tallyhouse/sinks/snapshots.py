@@ -5,13 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse import storage
 from tallyhouse.operators.frames import empty
 from tallyhouse.operators.upsert import upsert_by_key
 from tallyhouse.sinks.commits import Commits
 
 
 class SnapshotTable:
-    """Every change writes a complete new version; readers get the newest finished one."""
+    """Every change writes a complete new version; readers get the newest finished one.
+
+    That suits small tables, such as a daily aggregate. For large ones there is `DeliveredTable`.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
@@ -23,6 +27,17 @@ class SnapshotTable:
         """Whether any version has been written."""
         return self.versions.newest() is not None
 
+    def create_keyed(self, schema: StructType, keys: Sequence[str]) -> None:
+        """Declare the `keys` by which rows are replaced, or refuse a table that repeats them."""
+        declaration, name = storage.join(self.path, "_keys"), ",".join(keys)
+        declared = storage.list_names(self.spark, declaration)
+        if schema.names != self.schema.names or declared not in ([], [name]):
+            raise ValueError(f"{self.path} has other columns or another key than {name}")
+        if not declared:
+            if not self.read().groupBy(*keys).count().where("count > 1").isEmpty():
+                raise ValueError(f"{self.path} holds several rows for one {name}")
+            storage.create_marker(self.spark, storage.join(declaration, name))
+
     def read(self) -> DataFrame:
         """The current rows; none before the first write. Later writes do not affect the result."""
         folder = self.versions.newest()
@@ -32,8 +47,7 @@ class SnapshotTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's contents, creating the table if it is absent."""
-        number = max(self.versions.folders(), default=0) + 1
-        self.versions.commit(self.versions.write(number, rows.select(*self.schema.names)))
+        self.versions.publish(self.versions.next_number(), rows.select(*self.schema.names))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows of each key in `rows` and keep the others."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas, storage
 from tallyhouse.sinks.commits import Commits
+from tallyhouse.sinks.delivered import DeliveredTable
 
 TRANSACTIONS_TABLE = "transactions_v2"
 LOGS_TABLE = "logs_v2"
@@ -13,6 +14,7 @@ ORDERS_TABLE = "shop_orders"
 ITEMS_TABLE = "order_items"
 DELIVERIES_TABLE = "tx_deliveries"
 ORDER_UPDATES_TABLE = "order_updates"
+RATES_TABLE = "exchange_rates"
 
 MAIN_TABLES = (TRANSACTIONS_TABLE, LOGS_TABLE, ORDERS_TABLE, ITEMS_TABLE)
 
@@ -31,6 +33,7 @@ TABLE_SCHEMAS = {
     ITEMS_TABLE: schemas.ORDER_ITEMS,
     DELIVERIES_TABLE: schemas.TX_DELIVERIES,
     ORDER_UPDATES_TABLE: schemas.ORDER_UPDATES,
+    RATES_TABLE: schemas.EXCHANGE_RATES,
     **dict.fromkeys(UPLOAD_TABLES.values(), schemas.FILE_LINES),
 }
 
@@ -39,7 +42,7 @@ TABLE_SCHEMAS = {
 class Dataset:
     """The tables stored as `<folder>/<table>.parquet`, each read when it is asked for.
 
-    A table is a Parquet file, a folder of such files or a `SnapshotTable`.
+    A table is a Parquet file, a folder of such files, or one of the versioned tables of `sinks`.
     """
 
     spark: SparkSession
@@ -75,6 +78,11 @@ class Dataset:
         """New and changed orders, delivered after `orders` was loaded."""
         return self.table(ORDER_UPDATES_TABLE)
 
+    @property
+    def rates(self) -> DataFrame:
+        """One row per published daily rate, in US dollars for one unit of a currency."""
+        return self.table(RATES_TABLE)
+
     def uploaded_lines(self, feed_name: str) -> DataFrame:
         """The numbered lines of the text files uploaded for a feed."""
         return self.table(UPLOAD_TABLES[feed_name])
@@ -92,16 +100,14 @@ class Dataset:
         entries = storage.list_names(self.spark, self.folder)
         return {name: self.table(name) for name in TABLE_SCHEMAS if f"{name}.parquet" in entries}
 
-    def table(self, name: str) -> DataFrame:
-        """A table's rows, with its declared schema."""
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.files(name))
-
-    def files(self, table: str) -> str:
-        """Where a table's current rows are: for a versioned table, in its newest version."""
-        path = self.path(table)
-        if not storage.is_folder(self.spark, path):
-            return path
-        return Commits(self.spark, path).newest() or path
+    def table(self, name: str, declared: bool = True) -> DataFrame:
+        """A table's current rows, with its `declared` schema or else with that of its files."""
+        path, schema = self.path(name), TABLE_SCHEMAS[name]
+        if storage.is_folder(self.spark, path):
+            if (delivered := DeliveredTable(self.spark, path, schema)).exists():
+                return delivered.read()
+            path = Commits(self.spark, path).newest() or path
+        return self.spark.read.load(path, "parquet", schema if declared else None)
 
     def path(self, table: str) -> str:
         """Where a table is stored."""

@@ -143,6 +143,9 @@ def test_a_database_table_appends_and_upserts(spark, database_url):
 
 def test_a_table_that_replaces_by_key_itself_only_gets_inserts(spark, database_url):
     stored = DatabaseTable(spark, database_url, "figures", replaces_by_key=True)
+    with pytest.raises(ValueError, match="createTableOptions"):
+        stored.upsert(table(spark, KEYED, INCOMING), ["key"])
+    stored.append(table(spark, KEYED, []))
     for _ in range(2):
         stored.upsert(table(spark, KEYED, INCOMING), ["key"])
     assert bag(stored.read()) == bag(INCOMING * 2)
