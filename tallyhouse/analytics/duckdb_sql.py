@@ -7,6 +7,7 @@ from tallyhouse.functions.duckdb_sql import (
     REVENUE_SUM,
     half_even,
     half_up,
+    millionths,
 )
 from tallyhouse.reports.duckdb_sql import PRODUCT_SALES
 
@@ -15,14 +16,15 @@ FRAUD_ROLLUP = f"""
                WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN 'currency' ELSE 'all'
            END AS rollup_level,
            currency, tx_year, tx_month, count(*) AS tx_count,
-           count(*) FILTER (is_fraud = 1) AS fraud_count, fraud_count / tx_count AS fraud_rate,
+           count(*) FILTER (is_fraud = 1) AS fraud_count,
+           fraud_count / nullif(tx_count, 0) AS fraud_rate,
            {half_up(f"sum({AMOUNT}) FILTER (is_fraud = 1)")} AS fraud_amount
     FROM (
         SELECT *, year(transaction_date)::INTEGER AS tx_year,
                month(transaction_date)::INTEGER AS tx_month
         FROM transactions_v2
     )
-    GROUP BY ROLLUP (currency, tx_year, tx_month) HAVING count(*) > 0"""
+    GROUP BY ROLLUP (currency, tx_year, tx_month)"""
 
 DAILY_TREND = f"""
     WITH daily AS (
@@ -274,3 +276,19 @@ PRODUCT_PAIRS = """
            count(*) * (SELECT count(DISTINCT order_id) FROM members) / (a.orders * b.orders) AS lift
     FROM members a JOIN members b ON a.order_id = b.order_id AND a.product_id < b.product_id
     GROUP BY a.product_id, b.product_id, a.orders, b.orders HAVING count(*) >= 3"""
+
+VOLUME_IN_DOLLARS = f"""
+    WITH usable AS (
+        SELECT currency, rate_date, arg_max(rate, rate_id) AS rate FROM exchange_rates
+        WHERE isfinite(rate) AND rate > 0 AND currency <> 'USD' GROUP BY ALL
+    ), rated AS (
+        SELECT t.*, rate_date, if(t.currency = 'USD', 1, r.rate) AS rate
+        FROM transactions_v2 t
+        ASOF LEFT JOIN usable r ON t.currency = r.currency AND transaction_date >= rate_date
+    )
+    SELECT transaction_date, count(*) AS tx_count,
+           count({AMOUNT}) FILTER (rate IS NOT NULL) AS converted_count,
+           count({AMOUNT}) FILTER (rate_date < transaction_date) AS carried_count,
+           count({AMOUNT}) FILTER (rate IS NULL) AS no_rate_count,
+           {half_up(f"sum({AMOUNT} * {millionths('rate')})", "1000000::HUGEINT")} AS base_total
+    FROM rated GROUP BY transaction_date"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import customers, estimates, fraud, products, rings, trails, trends
+from tallyhouse.analytics.currencies import volume_in_base_currency
 from tallyhouse.sources.dataset import Dataset
 
 
@@ -16,6 +17,12 @@ def tx_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_trend(Dataset(spark, data_dir).transactions)
 
 
+def tx_volume_in_base_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume with every currency converted to US dollars at its day's rate."""
+    data = Dataset(spark, data_dir)
+    return volume_in_base_currency(data.transactions, data.rates)
+
+
 def fraud_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's fraud rate, flagged where it is three times that of the last four weeks."""
     return trends.fraud_spike_days(Dataset(spark, data_dir).transactions)

@@ -23,14 +23,17 @@ def fraud_rollup(transactions: DataFrame) -> DataFrame:
         CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN 'currency'
              ELSE 'all' END"""
     keys = ("currency", "tx_year", "tx_month")
-    levels = months.rollup(*keys).agg(
+    # A row that counts for nothing gives even an empty table its grand total.
+    nothing = transactions.sparkSession.sql("SELECT 0L AS tx_count, 0L AS fraud_count")
+    groups = months.unionByName(nothing, allowMissingColumns=True).rollup(*keys)
+    levels = groups.agg(
         F.expr(level).alias("rollup_level"),
         F.sum("tx_count").alias("tx_count"),
         F.sum("fraud_count").alias("fraud_count"),
-        F.expr("sum(fraud_count) / sum(tx_count)").alias("fraud_rate"),
+        F.expr("try_divide(sum(fraud_count), sum(tx_count))").alias("fraud_rate"),
         HALF_UP.cents("sum(lost)").alias("fraud_amount"),
     )
-    return levels.select(
+    return levels.where("tx_count > 0 OR rollup_level = 'all'").select(
         "rollup_level", *keys, "tx_count", "fraud_count", "fraud_rate", "fraud_amount"
     )
 

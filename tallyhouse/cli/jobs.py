@@ -1,6 +1,7 @@
 """Commands for the batch jobs: loading, publishing, replicating and upkeep."""
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -15,18 +16,23 @@ from tallyhouse.cli.command import (
     serving_options,
     serving_target,
 )
-from tallyhouse.plans import corrections, order_upkeep, replication
+from tallyhouse.plans import cleaning, corrections, order_upkeep, replication
+from tallyhouse.plans.erasure import erase_inactive_users
+from tallyhouse.plans.log_archive import LogArchive, keep_archive
+from tallyhouse.plans.nightly import NightlyLoad
 from tallyhouse.plans.order_marts import items_table, run_order_marts, store_sorted
+from tallyhouse.plans.sales import publish_sales
 from tallyhouse.plans.transaction_marts import run_transaction_marts
 from tallyhouse.plans.warehouse_reports import run_warehouse_reports
 from tallyhouse.quality.reconciliation import replica_drift
 from tallyhouse.quality.validation import quarantine_faulty_lines, repeated_uploads
 from tallyhouse.reports.dashboard import dashboard as chart_datasets
+from tallyhouse.sinks.commits import Commits
+from tallyhouse.sinks.delivered import DeliveredTable
 from tallyhouse.sinks.marts import publish_mart, publish_marts
 from tallyhouse.sinks.retention import obsolete_paths
-from tallyhouse.sinks.snapshots import SnapshotTable
 from tallyhouse.sources.catalog import create_parquet_table, load_table
-from tallyhouse.sources.dataset import Dataset
+from tallyhouse.sources.dataset import LOGS_TABLE, Dataset
 from tallyhouse.sources.delimited import FEEDS
 from tallyhouse.sources.lines import read_numbered_lines
 
@@ -38,6 +44,7 @@ _FEED_FILES = (
     required("--files", "uploaded files"),
     required("--feed", "what the files hold", choices=FEEDS),
 )
+_DAY = {"type": date.fromisoformat}
 _SOURCE = required("--source", "name of the catalog table of transactions")
 _QUARANTINE = required("--quarantine", "folder for rows that cannot be used; it is overwritten")
 
@@ -135,15 +142,17 @@ def merge_corrections(spark: SparkSession, args: Namespace) -> Results:
     The first run starts from the transactions in --data, later runs from the table in --output.
     """
     data = Dataset(spark, args.data)
-    target = SnapshotTable(spark, args.output, schemas.TRANSACTIONS)
-    stored = target.read() if target.exists() else data.transactions
-    changes = corrections.merge_corrections(stored, data.deliveries, target, args.quarantine)
-    return {"changes": changes}
+    target = DeliveredTable(spark, args.output, schemas.TRANSACTIONS)
+    rows = (data.transactions, data.deliveries)
+    return {"changes": corrections.merge_corrections(*rows, target, args.quarantine)}
 
 
 @command(DATA, required("--serving", "folder of the Parquet serving table"))
 def refresh_daily(spark: SparkSession, args: Namespace) -> Results:
-    """Recompute only those dates of the daily aggregate that corrections touch."""
+    """Recompute only those dates of the daily aggregate that corrections touch.
+
+    --data must hold every delivery that its transactions do not contain yet.
+    """
     data, mart = Dataset(spark, args.data), replication.serving_table(spark, args.serving)
     return {"daily": corrections.refresh_daily(data.transactions, data.deliveries, mart)}
 
@@ -154,9 +163,8 @@ def update_orders(spark: SparkSession, args: Namespace) -> Results:
 
     The first run starts from the orders in --data, later runs from the table in --output.
     """
-    data, target = Dataset(spark, args.data), SnapshotTable(spark, args.output, schemas.ORDERS)
-    stored = target.read() if target.exists() else data.orders
-    order_upkeep.apply_order_updates(stored, data.order_updates, target)
+    data, target = Dataset(spark, args.data), DeliveredTable(spark, args.output, schemas.ORDERS)
+    order_upkeep.apply_order_updates(data.orders, data.order_updates, target)
     return {"orders": target.read()}
 
 
@@ -182,6 +190,77 @@ def sort_tables(spark: SparkSession, args: Namespace) -> Results:
     return {}
 
 
+@command(
+    DATA,
+    required("--source", "versioned table of transactions; the first night fills it from --data"),
+    required("--history", "folder for the figures that each night added or restated"),
+    required("--night", "number of the night, rising from 0", type=int),
+    option("--batch", "batch of the deliveries in --data to apply; default: none", type=int),
+    serving_options,
+)
+def serve_night(spark: SparkSession, args: Namespace) -> Results:
+    """Apply one night's corrections, reload the serving table and record what changed."""
+    data = Dataset(spark, args.data)
+    source = DeliveredTable(spark, args.source, schemas.TRANSACTIONS)
+    source.create_if_absent(data.transactions)
+    job = NightlyLoad(source, serving_target(spark, args), Commits(spark, args.history))
+    delivery = None if args.batch is None else data.deliveries.where(f"batch_no = {args.batch}")
+    job.run(args.night, delivery)
+    return {"changes": job.history().where(f"night_no = {args.night}")}
+
+
+@command(
+    DATA,
+    OUTPUT,
+    _QUARANTINE,
+    option("--first-day", "of the accepted period", default=cleaning.FIRST_ACCEPTED_DAY, **_DAY),
+    option("--last-day", "of the accepted period", default=cleaning.LAST_ACCEPTED_DAY, **_DAY),
+)
+def clean_transactions(spark: SparkSession, args: Namespace) -> Results:
+    """Store one trusted row per transaction, and quarantine all other records with a reason."""
+    raw, period = Dataset(spark, args.data).transactions, (args.first_day, args.last_day)
+    _, rejected = cleaning.clean_transactions(raw, args.output, args.quarantine, *period)
+    return {"rejected": rejected}
+
+
+@command(DATA, OUTPUT, _QUARANTINE)
+def sales(spark: SparkSession, args: Namespace) -> Results:
+    """Publish one row per order line, with the order's bill spread over its lines."""
+    data = Dataset(spark, args.data)
+    return {"sales": publish_sales(data.orders, data.items, args.output, args.quarantine)}
+
+
+@command(
+    DATA,
+    required("--output", "another data folder, whose four tables are overwritten"),
+    required("--cutoff", "users stay if they have a row of this date or later", **_DAY),
+)
+def erase_inactive(spark: SparkSession, args: Namespace) -> Results:
+    """Store the tables without inactive users, their payments' logs and their orders' items."""
+    balance = erase_inactive_users(Dataset(spark, args.data), args.output, args.cutoff)
+    return {"erased": balance.where("erased_rows > 0")}
+
+
+@command(
+    required("--archive", "folder of the archive"),
+    required("--files", "folder of uploaded log files; each name is added once"),
+    required("--keep-from", "any day of the first month whose logs are kept", **_DAY),
+    option("--data", "folder of Parquet tables whose logs are added, once"),
+)
+def archive_logs(spark: SparkSession, args: Namespace) -> Results:
+    """Add logs to the monthly archive, and reduce the months past retention to daily counts.
+
+    Prints the folders that can then be removed. Nothing is deleted.
+    """
+    archive = LogArchive(spark, args.archive)
+    if args.data:
+        archive.add_table(Dataset(spark, args.data).logs, LOGS_TABLE)
+    overview = keep_archive(archive, args.files, args.keep_from)
+    for path in archive.obsolete_paths():
+        print(path)
+    return {"overview": overview}
+
+
 @command(required("--folder", "a versioned table, a serving folder or the output of a stream"))
 def list_obsolete(spark: SparkSession, args: Namespace) -> Results:
     """Print the paths of old versions and stopped attempts, one per line.

@@ -23,7 +23,7 @@ QUERIES = {
 }
 
 _MODEL_DATES = {
-    "cutoff": "models learn from the rows before this date",
+    "cutoff": "models learn from the rows before this date, and users must be active since",
     "first_day": "the forecast's history starts on this date",
     "last_day": "the forecast's history ends on this date",
 }

@@ -4,24 +4,32 @@ Every function writes to a new folder in the shared workspace and returns what i
 a job can be tried on real data without touching a production location.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans import corrections, order_marts, order_upkeep, replication, transaction_marts
+from tallyhouse.plans.cleaning import clean_transactions
+from tallyhouse.plans.erasure import erase_inactive_users
+from tallyhouse.plans.nightly import NightlyLoad
+from tallyhouse.plans.sales import publish_sales
 from tallyhouse.reports import dashboard
 from tallyhouse.reports.logs import log_counts
 from tallyhouse.reports.transactions import daily_aggregate, tx_daily_fraud
 from tallyhouse.sinks import exchange, marts
 from tallyhouse.sinks.clustered import ClusteredTable
+from tallyhouse.sinks.commits import Commits
 from tallyhouse.sinks.database import DatabaseTable, in_memory_database
-from tallyhouse.sinks.snapshots import SnapshotTable
+from tallyhouse.sinks.delivered import DeliveredTable
 from tallyhouse.sources.catalog import attached_table
 from tallyhouse.sources.dataset import TRANSACTIONS_TABLE, Dataset
 from tallyhouse.workspace import new_folder
 
 _EXCHANGE_FILES = 4
+_ACTIVE_SINCE = date(2025, 1, 1)
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +99,7 @@ def clustered_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders with their delivered updates applied, the last write winning."""
     data = Dataset(spark, data_dir)
-    table = SnapshotTable(spark, new_folder(spark, "orders"), schemas.ORDERS)
+    table = DeliveredTable(spark, new_folder(spark, "orders"), schemas.ORDERS)
     order_upkeep.apply_order_updates(data.orders, data.order_updates, table)
     return table.read()
 
@@ -112,7 +120,7 @@ def repeated_load_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 def tx_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the transactions with their corrections merged in; what each delivered id changed."""
     data = Dataset(spark, data_dir)
-    table = SnapshotTable(spark, new_folder(spark, "transactions"), schemas.TRANSACTIONS)
+    table = DeliveredTable(spark, new_folder(spark, "transactions"), schemas.TRANSACTIONS)
     quarantine = new_folder(spark, "quarantine")
     return corrections.merge_corrections(data.transactions, data.deliveries, table, quarantine)
 
@@ -124,6 +132,41 @@ def daily_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.refresh_daily(data.transactions, data.deliveries, mart)
 
 
+def serving_table_nightly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the daily aggregate anew after each batch of corrections; what each night changed."""
+    data = Dataset(spark, data_dir)
+    source = DeliveredTable(spark, new_folder(spark, "transactions"), schemas.TRANSACTIONS)
+    source.create_if_absent(data.transactions)
+    target = replication.serving_table(spark, new_folder(spark, "serving"))
+    job = NightlyLoad(source, target, Commits(spark, new_folder(spark, "history")))
+    job.run(0)
+    batches = sorted(data.deliveries.select("batch_no").distinct().collect())
+    for night_no, (batch_no,) in enumerate(batches, start=1):
+        job.run(night_no, data.deliveries.where(F.col("batch_no") == batch_no))
+    return job.history()
+
+
+def clean_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one trusted row per transaction and quarantine the rest; each record's outcome."""
+    folders = (new_folder(spark, "clean"), new_folder(spark, "quarantine"))
+    clean, rejected = clean_transactions(Dataset(spark, data_dir).transactions, *folders)
+    return clean.union(rejected)
+
+
+def sales_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each order line with its part, to the cent, of what its order was billed."""
+    data = Dataset(spark, data_dir)
+    folders = (new_folder(spark, "sales"), new_folder(spark, "quarantine"))
+    return publish_sales(data.orders, data.items, *folders)
+
+
+def inactive_user_erasure_job(
+    spark: SparkSession, data_dir: str, cutoff: date = _ACTIVE_SINCE
+) -> DataFrame:
+    """Store the tables without users inactive since the cutoff; rows kept and erased per id."""
+    return erase_inactive_users(Dataset(spark, data_dir), new_folder(spark, "erased"), cutoff)
+
+
 def _through_csv(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession, "exchange")
     exchange.export_csv(rows, folder, min_files=_EXCHANGE_FILES)

@@ -163,6 +163,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ids = (key("i", 400, ""), key("o", 120, ""), key("p", 25, "", "é", "e\u0301"))
         return (*ids, quantity, 0.015 if quantity > 3 and abs(price) > 1 else price)
 
+    def rate() -> tuple:
+        currency = pick(["EUR", "EUR", "RUB", "RUB", "USD", "eur", "", None])
+        return pick([*_DAYS, None]), currency, pick([1.085, 0.010501, 3.25, 0.0, -1.0, NAN, None])
+
     def with_copies(make: Callable[[], tuple], count: int) -> list[tuple]:
         records = [make() for _ in range(count)]
         return records + chance.choices(records, k=count // 10)
@@ -180,6 +184,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "tx_deliveries": delivered(with_copies(transaction, 12) + transactions[:12]),
         "order_updates": delivered(with_copies(order, 80) + orders[:10]),
         **{UPLOAD_TABLES[name]: _uploaded_lines(feed, chance) for name, feed in FEEDS.items()},
+        "exchange_rates": [(number, *rate()) for number in range(60)],
     }
 
 

@@ -47,6 +47,9 @@ STATEMENTS = {
     plans.repeated_load_cleanup: plans_sql.DISTINCT_ITEMS,
     plans.tx_corrections_merge: plans_sql.CORRECTION_CHANGES,
     plans.daily_incremental_refresh: plans_sql.REFRESHED_DAILY_AGGREGATE,
+    plans.serving_table_nightly_job: plans_sql.NIGHTLY_RESTATEMENTS,
+    plans.clean_transactions_job: plans_sql.JUDGED_RECORDS,
+    plans.inactive_user_erasure_job: plans_sql.ERASURE_BALANCE,
     quality.load_audit: quality_sql.TABLE_AUDIT,
     quality.daily_coverage: quality_sql.DAILY_COVERAGE,
     quality.column_profile: quality_sql.COLUMN_PROFILE,
@@ -57,6 +60,7 @@ STATEMENTS = {
     quality.order_total_reconciliation: quality_sql.ORDER_TOTAL_FINDINGS,
     analytics.fraud_rollup: analytics_sql.FRAUD_ROLLUP,
     analytics.tx_daily_trend: analytics_sql.DAILY_TREND,
+    analytics.tx_volume_in_base_currency: analytics_sql.VOLUME_IN_DOLLARS,
     analytics.fraud_spike_days: analytics_sql.FRAUD_SPIKE_DAYS,
     analytics.tx_user_velocity: analytics_sql.USER_VELOCITY,
     analytics.double_charge_suspects: analytics_sql.DOUBLE_CHARGES,
