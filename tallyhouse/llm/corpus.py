@@ -17,8 +17,8 @@ def doc_id() -> Column:
 
 
 def whole_text(column: str = "text") -> Column:
-    """A text column in which null has become the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias(column)
+    """A text column in which null has become the empty text, and invalid UTF-8 U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias(column)
 
 
 def doc_key() -> Column:
