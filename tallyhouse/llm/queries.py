@@ -11,6 +11,7 @@ from tallyhouse.llm.decontamination import flag_contaminated
 from tallyhouse.llm.embedding_dedup import near_duplicate_vectors
 from tallyhouse.llm.html_text import extract_main_text
 from tallyhouse.llm.language_id import LanguageModel, identify_languages, train_language_model
+from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.maxent import score_texts, train_maxent
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.secret_scan import BASE_KINDS, summarize_secrets
@@ -57,9 +58,16 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_shard_digests(spark: SparkSession, folder: str) -> DataFrame:
+def file_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence of each row of the table `files`, its own or that of the nearest directory."""
+    return scan_licenses(read_table(spark, folder, "files"))
+
+
+def token_shard_digests(
+    spark: SparkSession, folder: str, shard_folder: str | None = None
+) -> DataFrame:
     """Write all documents as token shards in order of id, and list what the shards hold."""
-    return encode_and_verify(read_table(spark, folder, "documents"), "doc_id")
+    return encode_and_verify(read_table(spark, folder, "documents"), "doc_id", shard_folder)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

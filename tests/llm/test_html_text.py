@@ -30,7 +30,7 @@ LONG = prose(20, 500)
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}
-        <footer>Filed under x</footer></article><aside><p>{LONG}</p></aside></main><footer>{LONG}""",
+        <footer>Filed</footer></article><aside><p>{LONG}</p></aside></main><footer>{LONG}""",
     "labelled": f"""<body class="has-sidebar"><div id="cookieNotice">{LONG}</div>
         <div class="post tag-cookies">{STORY}</div>
         <div id="comments"><article><p>{LONG}</p></article></div>""",
