@@ -54,7 +54,8 @@ class TestDeliveries:
         target = DeliveredTable(spark, str(tmp_path), schemas.ORDERS, compact_every)
         for batch_no, status in [(2, "refunded"), (1, "pending")]:
             update = (1, batch_no, "o01", "10", JANUARY[0], status, 5.0)
-            apply_order_updates(sample.orders, table(spark, schemas.ORDER_UPDATES, [update]), target)
+            updates = table(spark, schemas.ORDER_UPDATES, [update])
+            apply_order_updates(sample.orders, updates, target)
             changed, *others = bag(target.read())
             assert (changed[3], others) == ("refunded", bag(sample.orders)[1:])
         deliveries = Commits(spark, str(tmp_path / "changes")).folders().values()
