@@ -60,12 +60,12 @@ class StableHashing:
         """The bucket of each unit vector (row) in each table (column)."""
         width = _INTERVAL_RADII * math.sqrt(2 - 2 * self.min_cosine)
         random = np.random.default_rng(self.seed)
-        keys = np.empty((len(units), self.tables), np.int64)
+        keys = np.empty((len(units), self.tables), np.int32)
         for table_no in range(self.tables):
             directions = random.standard_normal((units.shape[1], self.projections))
             intervals = np.floor(units @ directions / width + random.random(self.projections))
             mixers = random.integers(1 << 62, size=self.projections) * 2 + 1
-            keys[:, table_no] = intervals.astype(np.int64) @ mixers
+            keys[:, table_no] = intervals.astype(np.int64) @ mixers >> 32
         return keys
 
 
@@ -111,7 +111,7 @@ def near_duplicate_vectors(
 def _link_distinct(distinct: DataFrame, hashing: StableHashing, tile_rows: int) -> DataFrame:
     """Per tile and linked `node`: a connected `origin` and the rows newly linked, `partners`."""
     vectors = distinct.selectExpr("node", "label", "size(embedding) AS dimension", "embedding")
-    schema = f"{vectors.drop('embedding').schema.toDDL()}, keys array<bigint>"
+    schema = f"{vectors.drop('embedding').schema.toDDL()}, keys array<int>"
     keys = materialize(map_batches(vectors, partial(_hash_batches, hashing=hashing), schema))
     entries = keys.select("*", F.posexplode("keys").alias("table_no", "key")).drop("keys")
 
@@ -143,7 +143,7 @@ def _hash_batches(batches: Batches, hashing: StableHashing) -> Batches:
             keys = hashing.keys(_unit_vectors(rows["embedding"]))
             lists = pa.FixedSizeListArray.from_arrays(keys.ravel(), hashing.tables)
             yield rows.drop_columns("embedding").append_column(
-                "keys", lists.cast(pa.list_(pa.int64()))
+                "keys", lists.cast(pa.list_(pa.int32()))
             )
 
 
@@ -156,12 +156,12 @@ def _link_bucket_mates(tiles: Tiles, min_cosine: float) -> pa.RecordBatch:
         tiles.start, tiles.left_end, tiles.right_start, tiles.end
     ):
         units = _unit_vectors(vectors[start:end])
-        close = units[: left_end - start] @ units[right_start - start :].T >= min_cosine
-        left, right = np.nonzero(np.triu(close, start - right_start + 1))
-        right = right + (right_start - start)
-        for keys in _matrix(earlier_keys[start:end]).T:
-            new = keys[left] != keys[right]
-            left, right = left[new], right[new]
+        n_left, shift = left_end - start, right_start - start
+        close = np.triu(units[:n_left] @ units[shift:].T >= min_cosine, 1 - shift)
+        for keys in _matrix(earlier_keys[start:end]).T.copy() if close.any() else ():
+            close &= keys[:n_left, None] != keys[shift:]
+        left, right = np.divmod(np.flatnonzero(close), close.shape[1])
+        right += shift
         np.add.at(partners, start + left, copies[start + right])
         np.add.at(partners, start + right, copies[start + left])
         forest = Forest(end - start)
