@@ -51,8 +51,10 @@ def scan_licenses(
     scanned = materialize(_with_passages(_located(files)))
     passages = scanned.select("row", F.explode("passages").alias("passage"))
     matches = match_templates(passages.select("passage").distinct(), templates)
+    hashed = {"passage": F.xxhash64("passage")}
+    close = matches.where(F.col("cosine") >= min_cosine)
     best = (
-        lookup_join(passages, matches.where(F.col("cosine") >= min_cosine), "passage")
+        lookup_join(passages.withColumns(hashed), close.withColumns(hashed), "passage")
         .groupBy("row")
         .agg(F.min(_preference("license")).alias("best"))
     )
