@@ -9,6 +9,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import accumulate
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that can hold a whole article, and the other elements that start a new line.
@@ -90,6 +91,7 @@ def parse_lines(html: str) -> list[Line]:
     # and on character references with thousands of digits, of which eight are already too many.
     parser.feed(re.sub(r"&#0*([0-9]{8})[0-9]*", r"&#\1", html.replace("<![", "<! [")))
     parser.close()
+    _acquit_wrappers(parser.blocks, parser.lines)
     for block in parser.blocks:
         block.furniture = block.furniture or block.parent.block.furniture
     for block in parser.blocks:
@@ -97,6 +99,21 @@ def parse_lines(html: str) -> list[Line]:
     return parser.lines
 
 
+def _acquit_wrappers(blocks: list[Element], lines: list[Line]) -> None:
+    """A block with a headline, paragraphs and most of the text is no furniture, despite its label.
+
+    It is a form around the whole page, a layout named after its sidebar, or was never closed.
+    """
+    text = [0, *accumulate(len(line.text) * (1 - line.link_share) for line in lines)]
+    headlines, paragraphs = (
+        [0, *accumulate(line.block.tag == tag for line in lines)] for tag in ("h1", "p")
+    )
+    for block in blocks:
+        first, end = block.first_line, block.end_line
+        if block.furniture and 2 * (text[end] - text[first]) > text[-1]:
+            block.furniture = any(seen[end] == seen[first] for seen in (headlines, paragraphs))
+
+
 class _LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -169,20 +186,11 @@ class _LineParser(HTMLParser):
             if is_main or tag == "article" or attributes.get("itemprop") == "articleBody":
                 element.article = element
             self.blocks.append(element)
-            if is_main or tag == "h1":
-                self._reconsider_wrappers(is_main)
         else:
             element.unseen = element.unseen or labelled and not self._open["pre"]
         self._current = element
         self._open[tag] += 1
 
-    def _reconsider_wrappers(self, around_main: bool) -> None:
-        """Nothing around the main part is furniture, and neither is a form around a headline."""
-        wrapper = self._current if around_main or self._open["form"] else None
-        while wrapper is not None:
-            wrapper.furniture = wrapper.furniture and not (around_main or wrapper.tag == "form")
-            wrapper = wrapper.parent
-
     def _close(self, tag: str) -> None:
         """Close the innermost `tag` and whatever was left open inside it."""
         closed = None

@@ -50,6 +50,8 @@ LAYOUTS = {
         <form><label>Mail</label><input><button>Go</button></form><p hidden>x</p>
         {"".join(PARAGRAPHS[1:])}</article>""",
     "in_a_form": f"<form><div>{LINKS}</div><div>{STORY}</div></form>",
+    "misnamed": f'<div class="content-sidebar"><div>{STORY}</div><div id="sidebar">{REMARKS}',
+    "in_an_open_menu": f"<div class='menu'>{LINKS}<div>{STORY}</div><footer>Imprint</footer>",
     "unclosed": f"<title>t</title><nav>{LINKS}</nav><div>{STORY.replace('</p>', '<b>')}<a href='",
     "flat": f"<body>{LINKS}<div>Log in</div>{LINKS}{STORY}{LINKS}<div>Imprint</div></body>",
     "divs_as_paragraphs": f"<div>{LINKS}</div><div>{STORY.replace('p>', 'div>')}</div><p>Imprint",
