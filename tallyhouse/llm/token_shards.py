@@ -18,6 +18,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -158,10 +159,16 @@ def write_token_shards(
     return TokenShards(spark, folder)
 
 
-def stored_order() -> Column:
-    """An `order` that keeps rows as they lie in the files that they are read from, by file name."""
-    place = (F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    return F.struct(*place)
+def stored_order(docs: DataFrame) -> Column:
+    """An `order` that keeps rows as they are: by Parquet file and row, or else by partition.
+
+    A scan takes the largest files first, so its partitions alone would not tell the stored order.
+    """
+    try:
+        source = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    return F.struct(source["file_name"], source["row_index"])
 
 
 def _cut_into_shards(chunks: Iterable[_Encoded], shard_tokens: int) -> Iterator[list[_Encoded]]:

@@ -123,13 +123,15 @@ def test_existing_shards_are_never_overwritten(spark, shards):
         write_token_shards(documents(spark, []), shards.folder, tokenizer_file(), 1)
 
 
-def test_stored_order_follows_the_files(spark, tmp_path):
-    docs = documents(spark, [(number, prose(number, 20 * number)) for number in range(30)])
+@pytest.mark.parametrize("from_files", [True, False])
+def test_stored_order_follows_files_or_partitions(spark, tmp_path, from_files):
+    docs = documents(spark, [(number, prose(number, 600 - 20 * number)) for number in range(30)])
     backwards = docs["doc_id"].desc()
-    in_files = docs.repartitionByRange(5, backwards).sortWithinPartitions(backwards)
-    in_files.write.parquet(str(tmp_path / "docs"))
-    stored = spark.read.parquet(str(tmp_path / "docs"))
-    written = write_token_shards(stored, str(tmp_path / "set"), tokenizer_file(), 1, stored_order())
+    docs = docs.repartitionByRange(5, backwards).sortWithinPartitions(backwards)
+    if from_files:
+        docs.write.parquet(str(tmp_path / "docs"))
+        docs = spark.read.parquet(str(tmp_path / "docs"))
+    written = write_token_shards(docs, f"{tmp_path}/set", tokenizer_file(), 1, stored_order(docs))
     assert rows(written.documents().orderBy("start").select("doc_id")) == [*zip(range(29, -1, -1))]
 
 
