@@ -40,7 +40,7 @@ def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, shard_folder: str | None = None
 ) -> DataFrame:
     """Write every row as token ids, in the order of the mix, and list what the shards hold."""
-    return queries.encode_and_verify(docs, stored_order(), shard_folder)
+    return queries.encode_and_verify(docs, stored_order(docs), shard_folder)
 
 
 STAGES = [
