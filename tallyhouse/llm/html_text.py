@@ -7,8 +7,10 @@ content lines. The region that these mark is then widened within its element, si
 smoothing blurs exactly the first and last lines.
 """
 
+from bisect import bisect
 from collections import defaultdict
-from itertools import pairwise
+from functools import partial
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +26,10 @@ SIGMA = 1.0
 # If a page says where its article is, ratios elsewhere count only this much.
 _OUTSIDE_ARTICLE = 0.1
 _MOSTLY_LINKS = 0.7
-# Lines further apart than this form separate runs, and a run is light below this share of the most.
-_DETACHED_LINES = 3
+_NEARBY_LINES = 3
+# Text that goes with a headline counts this many times.
+_HEADLINE_FACTOR = 10
+# A run of lines is light below this share of the article's heaviest part.
 _LIGHT_RUN = 0.2
 _CHUNK_BYTES = 1 << 22
 
@@ -97,7 +101,8 @@ def cluster_threshold(values: np.ndarray) -> float:
 def _content_region(lines: list[Line], selected: list[int]) -> range:
     """The lines that the selected ones mark, widened over their fellows in the same element."""
     core = _core_lines(lines, selected)
-    element = typical = _container(lines[core[0]].block)
+    typical = {_container(lines[number].block).path for number in core}
+    element = _container(lines[core[0]].block)
     while element.end_line <= core[-1]:
         element = element.parent.block
     if element.article is not None and element.article.tag == "article":
@@ -108,7 +113,7 @@ def _content_region(lines: list[Line], selected: list[int]) -> range:
         def belongs(number: int) -> bool:
             block = lines[number].block
             container = _container(block)
-            fellow = container is element or container.path == typical.path or block.tag == "td"
+            fellow = container is element or container.path in typical or block.tag == "td"
             return block.furniture or fellow and _is_prose(lines, number)
 
         first, end = core[0], core[-1] + 1
@@ -124,32 +129,57 @@ def _content_region(lines: list[Line], selected: list[int]) -> range:
 
 
 def _core_lines(lines: list[Line], selected: list[int]) -> list[int]:
-    """The selected lines that are surely the article's.
+    """The selected lines that are surely the article's: its heaviest part, and parts like it.
 
-    They vote, by their length, for their path of tags and classes: a sidebar or a thread of
-    comments can have long lines too, but under another path. Where a page tells nothing apart by
-    path, light runs of lines that lie far from the rest are trimmed from both ends.
+    A part is the lines of one container with one path of tags and classes. A thread of comments
+    can outweigh the article, but it comes in many parts, and none of them follows a headline.
     """
+    headlines = _headlines(lines)
+    body = [number for number in selected if lines[number].block.tag not in HEADINGS]
+    leads = {body[after] for after in map(partial(bisect, body), headlines) if after < len(body)}
+
+    def holds_headline(element: Element) -> bool:
+        return bisect(headlines, element.end_line - 1) > bisect(headlines, element.first_line - 1)
 
     def weight(numbers: list[int]) -> int:
         return sum(len(lines[number].text) for number in numbers)
 
-    by_path = defaultdict(list)
-    for number in selected:
-        by_path[lines[number].block.path].append(number)
-    members = max(by_path.values(), key=weight)
-
+    def claim(part: tuple[Element, int]) -> int:
+        headed = parts[part][0] in leads or holds_headline(part[0])
+        return weight(parts[part]) * (_HEADLINE_FACTOR if headed else 1)
+
+    parts = defaultdict(list)
+    for number in body or selected:
+        parts[_container(lines[number].block), lines[number].block.path].append(number)
+    container, path = best = max(parts, key=claim)
+    best_weight = weight(parts[best])
+    if holds_headline(container) and container.tag != "section":
+        # A heavier part inside the headline's element is the body that follows a lead paragraph.
+        inside = range(container.first_line, container.end_line)
+        heavier = (own for own in parts.values() if own[0] in inside and weight(own) >= best_weight)
+        return sorted(chain.from_iterable(heavier))
+
+    # Where a page tells nothing apart by path, light runs far from the rest are trimmed.
+    members = [number for number in selected if lines[number].block.path == path]
     runs = [[members[0]]]
     for previous, number in pairwise(members):
-        if number - previous > _DETACHED_LINES:
+        if number - previous > _NEARBY_LINES:
             if _container(lines[previous].block) is not _container(lines[number].block):
                 runs.append([])
         runs[-1].append(number)
-    light = _LIGHT_RUN * max(map(weight, runs))
-    heavy = [run for run in runs if weight(run) >= light]
+    heavy = [run for run in runs if weight(run) >= _LIGHT_RUN * best_weight] or runs
     return [number for number in members if heavy[0][0] <= number <= heavy[-1][-1]]
 
 
+def _headlines(lines: list[Line]) -> list[int]:
+    """The lines that are `h1` headings, or else the page's only `h2`."""
+    first, second = (
+        [n for n, line in enumerate(lines) if line.block.tag == tag and not line.block.furniture]
+        for tag in ("h1", "h2")
+    )
+    return first or (second if len(second) == 1 else [])
+
+
 def _container(block: Element) -> Element:
     while block.tag not in CONTAINERS:
         block = block.parent.block

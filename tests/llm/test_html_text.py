@@ -43,6 +43,8 @@ LAYOUTS = {
     "sections": f"""<div>{LINKS}</div><div>{HEADLINE}<section>{"".join(PARAGRAPHS[:3])}</section>
         <section>{"".join(PARAGRAPHS[3:])}</section></div><div>Imprint</div>""",
     "headline_apart": f'{LINKS}<div>{HEADLINE}<div class="x">{"".join(PARAGRAPHS)}</div></div>Bye',
+    "lead_and_body": f"""{LINKS}<div>{HEADLINE}{PARAGRAPHS[0]}<div>{"".join(PARAGRAPHS[1:])}</div>
+        </div><div>Imprint</div>""",
     "article_header": f"""<header>Site</header><article><header>{HEADLINE}</header>
         <div>{"".join(PARAGRAPHS)}</div></article>""",
     "interrupted": f"""<article>{HEADLINE}{PARAGRAPHS[0]}<div class="ad-slot">{LONG}</div>{LINKS}
@@ -63,6 +65,11 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == TEXT
 
 
+def test_unlabelled_comments_do_not_displace_a_shorter_article():
+    page = f"<div>{HEADLINE}<p>{prose(1, 20)}</p></div><div>{REMARKS * 3}</div><div><p>{prose(2)}"
+    assert main_text(page) == f"A headline {prose(1, 20)}"
+
+
 def test_inline_markup_references_and_white_space():
     page = "<p> in<b>line</b> &amp;\n\t<a href=x>a link</a>&#33; &lt;p&gt;<br>next &eacute; </p>"
     assert main_text(page) == "inline & a link! <p> next é"
