@@ -1,70 +1,87 @@
 """Encoding chunks of texts with a tokenizer of the `tokenizers` library."""
 
 import os
+import string
 from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import END, joined_bytes, split_words
+from tallyhouse.llm.batches import END, as_binary, joined_bytes, split_words
 
-# A worker remembers the ids of the first words that it meets, in 150 MB at most.
-_REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED_WORD = 24
-_TEXTS_PER_CALL = 1024
-_PROBE = "  It's 42 km,\tdon't\n\nsay «no» .\x0b\x0c é ́x  of the of the\r\n"
+# A worker remembers the ids of the first pieces that it meets, in about 100 MB.
+_REMEMBERED_PIECES = 690_000
+_LONGEST_REMEMBERED_PIECE = 24
+# No piece holds white space, so a space can stand for the end of a text.
+_END_PIECE = " "
+# Some other letters turn into a letter and a mark, which then joins the punctuation after it.
+_PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+_PROBE = " ".join(
+    ["  It's 42 km,\tdon't\n\nSAY «no» .\x0b\x0c É ́x  of the of the\r\n"]
+    + [f"Word{mark} été{mark}{mark}" for mark in string.punctuation]
+)
 
 
 class TextEncoder:
     """Gives the ids that the tokenizer gives without special tokens, plus `end_id` per text.
 
-    A tokenizer that drops white space encodes a word alike wherever it stands. It is then asked
-    only about words that are new, which is several times faster. Others get whole texts.
+    A tokenizer that ignores white space and case, and parts a word from the punctuation after it,
+    encodes those pieces alike wherever they stand. It is then asked only about pieces that are new,
+    which is several times faster. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenize_word = self._tokenizer.model.tokenize
         self._type = "H" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "I"
         self._end = array(self._type, [end_id]).tobytes()
-        self._remembered = {END: self._end}
-        whole, *words = self._packed_ids([_PROBE, *_PROBE.split()])
-        self.by_word = whole == b"".join(words)
+        self._remembered = {_END_PIECE: self._end}
+        probe = pa.array([_PROBE])
+        self.by_word = np.array_equal(self._by_words(probe)[0], self._whole(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of ids of each text."""
-        if self.by_word:
-            words, text_offsets = split_words(texts)
-            coded = words.dictionary_encode()
-            distinct = self._packed_words(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-            data, word_offsets = joined_bytes(pa.array(distinct).take(coded.indices))
-            offsets = word_offsets[text_offsets]
-        else:
-            packed = [ids + self._end for ids in self._packed_ids(texts.to_pylist())]
-            data, offsets = joined_bytes(pa.array(packed))
+        data, offsets = self._by_words(texts) if self.by_word else self._whole(texts)
         ids = data.view(self._type)
         return ids, np.diff(offsets) // ids.itemsize
 
-    def _packed_words(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._packed_ids([words[place] for place in new])):
-            packed[place], word = ids, words[place]
-            if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
-                self._remembered[word] = ids
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return joined_bytes(pa.array([self._ask(text) + self._end for text in texts.to_pylist()]))
+
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words, text_offsets = split_words(texts)
+        words = words.dictionary_encode()
+        pieces = _two_pieces_each(words.dictionary).dictionary_encode()
+        distinct = self._recall(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        data, piece_offsets = joined_bytes(pa.array(distinct).take(pieces.indices))
+        data, word_offsets = joined_bytes(as_binary(data, piece_offsets[::2]).take(words.indices))
+        return data, word_offsets[text_offsets]
+
+    def _recall(self, pieces: list[str]) -> list[bytes]:
+        remembered = self._remembered
+        packed = list(map(remembered.get, pieces))
+        for place in [place for place, ids in enumerate(packed) if ids is None]:
+            piece = pieces[place]
+            packed[place] = ids = self._ask_about_piece(piece)
+            if len(remembered) < _REMEMBERED_PIECES and len(piece) <= _LONGEST_REMEMBERED_PIECE:
+                remembered[piece] = ids
         return packed
 
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            array(self._type, encoding.ids).tobytes()
-            for start in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
+    def _ask_about_piece(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isalpha():
+            # There is nothing to normalise or split, so the tokenizer's model can take it directly.
+            tokens = self._tokenize_word(piece)
+            return array(self._type, [token.id for token in tokens]).tobytes()
+        return self._ask(piece)
+
+    def _ask(self, text: str) -> bytes:
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array(self._type, encoding.ids).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -72,3 +89,17 @@ def worker_encoder(definition: str, end_id: int) -> TextEncoder:
     """The encoder that all tasks of one Python worker share. It keeps to the task's one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition, end_id)
+
+
+def _two_pieces_each(words: pa.Array) -> pa.Array:
+    """Each word's letters with A to Z in lower case, then its final punctuation.
+
+    A word of any other shape stays as it is, and is followed by an empty piece.
+    """
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    is_plain = pc.match_substring_regex(stems, _PLAIN_LETTERS)
+    others = pc.if_else(pc.equal(words, END), _END_PIECE, words)
+    data, offsets = joined_bytes(pc.if_else(is_plain, pc.ascii_lower(words), others))
+    cuts = np.repeat(offsets, 2)[1:]
+    cuts[1::2] = np.where(is_plain, offsets[:-1] + pc.binary_length(stems), offsets[1:])
+    return as_binary(data, cuts).view(pa.string())

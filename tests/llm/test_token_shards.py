@@ -65,6 +65,12 @@ def test_encoder_equals_the_tokenizer_on_any_text(name, by_word):
     check()
 
 
+def test_every_character_before_punctuation_is_encoded_as_in_a_whole_text():
+    text = " ".join(f"A{chr(code)}." for code in range(0xD800))
+    encoder = TextEncoder(Tokenizer.from_file(tokenizer_file()).to_str(), 1)
+    assert [encoder.encode(pa.array([text]))[0].tolist()] == encoded([text])
+
+
 def test_query_reads_back_what_the_tokenizer_gives(spark, small_dir):
     docs = sorted(corpora.stored_rows(small_dir, "documents"), key=lambda doc: doc["doc_id"])
     expected, start = [], 0
