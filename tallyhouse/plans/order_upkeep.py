@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.operators.upsert import latest_by_key
-from tallyhouse.session import run_together
 from tallyhouse.sinks.clustered import ClusteredTable
 from tallyhouse.sinks.delivered import DeliveredTable
 from tallyhouse.workspace import materialize
@@ -18,10 +17,7 @@ def apply_order_updates(first_load: DataFrame, updates: DataFrame, target: Deliv
 
     `first_load` is written only if the table is absent. Otherwise just the winning updates are.
     """
-    winners = target.winners(updates)
-    run_together(
-        target.spark, lambda: target.create_if_absent(first_load), lambda: target.add(winners)
-    )
+    target.add(target.winners(updates), first_load)
 
 
 def status_history(orders: DataFrame, updates: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tallyhouse import schemas
 from tallyhouse.operators.frames import empty, union_all
 from tallyhouse.operators.upsert import latest_by_key, without_keys
+from tallyhouse.session import run_together
 from tallyhouse.sinks.changelog import BatchFolders
 
 
@@ -54,10 +55,20 @@ class DeliveredTable:
         same_key = F.col(self.keys[0]).eqNullSafe(F.col("held_key"))
         return latest.join(held, same_key & (F.col("held_version") > version), "left_anti")
 
-    def add(self, winners: DataFrame) -> None:
-        """Store a delivery's `winners`, and nothing else. Adding them again changes no row."""
-        number = self._newest_number() + 1
-        self._folders.changes.publish(number, winners.select(*self._stored_schema.names))
+    def add(self, winners: DataFrame, first_load: DataFrame | None = None) -> None:
+        """Store a delivery's `winners`. Adding them again changes no row.
+
+        A table that is absent is written from `first_load` meanwhile, and is shown first.
+        """
+        if first_load is None and not self.exists():
+            raise ValueError("The table needs a first load before any delivery")
+        number, changes = self._newest_number() + 1, self._folders.changes
+        attempt, _ = run_together(
+            self.spark,
+            lambda: changes.write(number, winners.select(*self._stored_schema.names)),
+            lambda: self.create_if_absent(first_load),
+        )
+        changes.commit(attempt)
         if len(self._folders.needed()[1]) >= self.compact_every:
             self._folders.compacted.publish(number, self._current())
 
