@@ -94,7 +94,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `und` with score 0, and so is every text if the model
     knows no language. Of equally likely languages the first in alphabetical order wins.
     """
-    return _classified(docs.select(corpus.doc_id(), corpus.whole_text()), model)
+    return _classified(docs.select(corpus.doc_id(), corpus.whole_text()), model, ["doc_id"])
 
 
 def keep_identified(
@@ -107,22 +107,25 @@ def keep_identified(
     """
     if not model.languages:
         return docs.where(corpus.whole_text().rlike(r"\p{L}"))
-    judged = _classified(docs.select(F.struct("*").alias("row"), corpus.whole_text()), model)
+    # The other columns travel in a struct, where their names cannot clash with the added ones.
+    others = F.struct("*").withField("text", F.lit("")).alias("row")
+    judged = _classified(docs.select(others, corpus.whole_text()), model, ["row", "text"])
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return judged.where(accepted).select("row.*")
+    restored = F.col("row").withField("text", F.col("text")).alias("row")
+    return judged.where(accepted).select(restored).select("row.*")
 
 
-def _classified(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows with `lang_pred` and `score` in place of `text`."""
+def _classified(rows: DataFrame, model: LanguageModel, kept: list[str]) -> DataFrame:
+    """The `kept` columns of the rows, with the `lang_pred` and `score` of their `text`."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def classify_batches(batches: Batches) -> Batches:
         for chunk in in_chunks(batches, "text", _CHUNK_BYTES):
             languages, scores = shared.value.classify(chunk["text"])
-            named = chunk.append_column("lang_pred", pa.array(languages, pa.string()))
-            yield named.append_column("score", pa.array(scores)).drop_columns("text")
+            named = chunk.select(kept).append_column("lang_pred", pa.array(languages, pa.string()))
+            yield named.append_column("score", pa.array(scores))
 
-    schema = f"{rows.drop('text').schema.toDDL()}, lang_pred string, score double"
+    schema = f"{rows.select(*kept).schema.toDDL()}, lang_pred string, score double"
     return map_batches(rows, classify_batches, schema)
 
 
