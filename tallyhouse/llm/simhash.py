@@ -32,7 +32,7 @@ from tallyhouse.llm.batches import (
 from tallyhouse.llm.groups import Forest, with_component, with_component_id
 from tallyhouse.llm.tiles import Tiles, map_tiles
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, materialize_measured
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -75,10 +75,18 @@ def drop_near_duplicates(
     text, any one stays.
     """
     members, links = _link_documents(docs, shingle_words, max_distance, grid_blocks)
-    first = F.min(F.struct(F.isnull("doc_key.doc_id"), "doc_key"))["doc_key"]
-    kept = with_component(members, links).groupBy("component").agg(first.alias("doc_key"))
-    rows = corpus.keyed_rows(docs).join(kept, "doc_key", "left_semi")
-    return rows.dropDuplicates(["doc_key"]).select("row.*")
+    distinct = members.groupBy("doc_key", "node").agg((F.count("*") > 1).alias("repeated"))
+    first = F.min(F.struct(F.isnull("doc_key.doc_id"), "doc_key", "repeated")).alias("first")
+    firsts = with_component(distinct, links).groupBy("component").agg(first)
+    kept, measured = materialize_measured(
+        firsts.select("first.doc_key", "first.repeated"), repeats=F.bool_or("repeated")
+    )
+    rows = corpus.keyed_rows(docs)
+    survivors = rows.join(kept.where("NOT repeated"), "doc_key", "left_semi")
+    if measured["repeats"]:
+        repeated = rows.join(kept.where("repeated"), "doc_key", "left_semi")
+        survivors = survivors.union(repeated.dropDuplicates(["doc_key"]))
+    return survivors.select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
