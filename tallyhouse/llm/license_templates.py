@@ -37,6 +37,18 @@ _ONE_LINE_NOTICES = [
     "This software is distributed under the terms of {}.",
 ]
 
+# The first lines of the licences whose full texts are too long to serve as templates.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "CC0-1.0": "Creative Commons Legal Code, CC0 1.0 Universal",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
 # The standard headers, or for short licences the grant and its conditions.
 _BSD_GRANT = """
     Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -110,7 +122,7 @@ _HEADERS = {
 def default_templates(spark: SparkSession) -> DataFrame:
     """`license`, an SPDX identifier, and `text`, with several rows for most licences."""
     names = dict(_NAMES)
-    templates = list(_HEADERS.items())
+    templates = [*_HEADERS.items(), *_TITLES.items()]
     for stem, (title, versions) in _GNU.items():
         for version in versions:
             license_id = f"{stem}-{version}"

@@ -1,7 +1,7 @@
 """Which licence each file is under: by its own notice, or else by the nearest licence file above.
 
 Legal passages are picked from anywhere in a text: each block of lines with legal wording, each
-such sentence, and the whole of a licence file. Every distinct passage is compared with the
+such sentence, and the title and whole of a licence file. Every distinct passage is compared with
 templates by the cosine of sparse TF-IDF vectors, as a join on terms. Directories then find their
 nearest ancestor with a licence file by a join on paths. All this is DataFrame operations.
 """
@@ -18,13 +18,14 @@ MIN_COSINE = 0.7
 # SPDX's word for a licence that is there but was not recognised.
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesser|lib))?$"
+_LICENSE_FILE = r"^(?i:(un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|[A-Z]+))?$"
 _LEGAL_WORDING = (
     "licen[cs]|copyright|rights reserved|permi(ssion|tted)|distribut|warrant|liab(le|ility)"
     "|damage|public domain|(released|available) under"
 )
 # A block goes on across this many lines without legal wording.
 _BLOCK_GAP = 3
+_FIRST_TWO_LINES = r"\A\s*+.*+\s*+.*+"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+(?=\p{Lu})"
 # Addresses, and the names and years in a copyright statement, differ from file to file.
 _PARTICULARS = r"https?://\S+|(copyright *+(\(c\)|©|\d{4})|©).*?(?=all rights|licen|released|\R|$)"
@@ -154,7 +155,8 @@ def _with_passages(files: DataFrame) -> DataFrame:
     )
     by_line = F.transform(legal, lambda line_no: F.split(lines[line_no], _SENTENCE_BREAK))
     sentences = F.filter(F.flatten(by_line), is_legal)
-    whole = F.when(F.col("is_license_file"), F.array("text")).otherwise(F.array())
+    title = F.regexp_extract("text", _FIRST_TWO_LINES, 0)
+    whole = F.when(F.col("is_license_file"), F.array(title, "text")).otherwise(F.array())
     return (
         files.withColumn("lines", F.split("text", "\n"))
         .withColumn("legal_lines", F.array_compact(marked))

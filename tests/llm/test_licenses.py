@@ -43,6 +43,13 @@ LGPL_HEADER = """/*
  */
 int main() {}
 """
+# A full licence names others in passing.
+GPL_TEXT = """
+                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+  13. Use with the GNU Affero General Public License.
+"""
 # A text, and the licence that it declares.
 NOTICES = [
     (MIT, "MIT"),
@@ -69,8 +76,8 @@ TREE = [
     ("app", "main.py", "code", "MIT", "LICENSE"),
     ("app", "src/license.py", "code", "MIT", "LICENSE"),
     ("app", "src/own.c", LGPL_HEADER, "LGPL-2.1", None),
-    ("app", "vendor/COPYING.txt", "Licensed under the GPL v3.", "GPL-3.0", None),
-    ("app", "vendor/LICENSE.md", "All rights reserved.", ALL_RIGHTS_RESERVED, None),
+    ("app", "vendor/COPYING.txt", GPL_TEXT, "GPL-3.0", None),
+    ("app", "vendor/LICENSE.OLD", "All rights reserved.", ALL_RIGHTS_RESERVED, None),
     ("app", "./vendor//deep/er/lib.c", None, "GPL-3.0", "vendor/COPYING.txt"),
     ("app", "vendor/odd/LICENSE", "Ask the author first.", UNRECOGNISED, None),
     ("app", "vendor/odd/lib.c", "code", UNRECOGNISED, "vendor/odd/LICENSE"),
