@@ -3,8 +3,8 @@
 Each line of a page has a ratio: its characters outside links per tag, or zero if the page itself
 labels it as furniture. The ratios are smoothed with a Gaussian, so that a short line between long
 ones counts as content, and a threshold that best separates them into two clusters selects the
-content lines. The region that these mark is then widened within its element, since
-smoothing blurs exactly the first and last lines.
+content lines. The heaviest region of these is the article. It is then widened within its element,
+since smoothing blurs exactly the first and last lines.
 """
 
 from bisect import bisect
@@ -134,16 +134,13 @@ def _core_lines(lines: list[Line], selected: list[int]) -> list[int]:
     A part is the lines of one container with one path of tags and classes. A thread of comments
     can outweigh the article, but it comes in many parts, and none of them follows a headline.
     """
-    headlines = _headlines(lines)
+    headlines, weight = _headlines(lines), partial(_weight, lines)
     body = [number for number in selected if lines[number].block.tag not in HEADINGS]
     leads = {body[after] for after in map(partial(bisect, body), headlines) if after < len(body)}
 
     def holds_headline(element: Element) -> bool:
         return bisect(headlines, element.end_line - 1) > bisect(headlines, element.first_line - 1)
 
-    def weight(numbers: list[int]) -> int:
-        return sum(len(lines[number].text) for number in numbers)
-
     def claim(part: tuple[Element, int]) -> int:
         headed = parts[part][0] in leads or holds_headline(part[0])
         return weight(parts[part]) * (_HEADLINE_FACTOR if headed else 1)
@@ -158,17 +155,24 @@ def _core_lines(lines: list[Line], selected: list[int]) -> list[int]:
         inside = range(container.first_line, container.end_line)
         heavier = (own for own in parts.values() if own[0] in inside and weight(own) >= best_weight)
         return sorted(chain.from_iterable(heavier))
+    alike = [number for number in selected if lines[number].block.path == path]
+    return _without_strays(lines, alike, _LIGHT_RUN * best_weight)
+
 
-    # Where a page tells nothing apart by path, light runs far from the rest are trimmed.
-    members = [number for number in selected if lines[number].block.path == path]
-    runs = [[members[0]]]
-    for previous, number in pairwise(members):
-        if number - previous > _NEARBY_LINES:
-            if _container(lines[previous].block) is not _container(lines[number].block):
-                runs.append([])
+def _without_strays(lines: list[Line], numbers: list[int], light: float) -> list[int]:
+    """Trim `light` runs of lines from both ends, if they lie apart and in other containers."""
+    runs = [numbers[:1]]
+    for previous, number in pairwise(numbers):
+        elsewhere = _container(lines[previous].block) is not _container(lines[number].block)
+        if elsewhere and number - previous > _NEARBY_LINES:
+            runs.append([])
         runs[-1].append(number)
-    heavy = [run for run in runs if weight(run) >= _LIGHT_RUN * best_weight] or runs
-    return [number for number in members if heavy[0][0] <= number <= heavy[-1][-1]]
+    heavy = [run for run in runs if _weight(lines, run) >= light] or runs
+    return [number for number in numbers if heavy[0][0] <= number <= heavy[-1][-1]]
+
+
+def _weight(lines: list[Line], numbers: list[int]) -> int:
+    return sum(len(lines[number].text) for number in numbers)
 
 
 def _headlines(lines: list[Line]) -> list[int]:
