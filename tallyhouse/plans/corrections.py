@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.upsert import latest_by_key, upsert_by_key, with_keys, without_keys
+from tallyhouse.operators.upsert import latest_by_key, upsert_by_key, with_keys
 from tallyhouse.reports.transactions import daily_aggregate
 from tallyhouse.session import run_together
 from tallyhouse.sinks.delivered import DeliveredTable

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse import schemas
 from tallyhouse.operators.upsert import latest_by_key
 from tallyhouse.sinks.clustered import ClusteredTable
 from tallyhouse.sinks.delivered import DeliveredTable
