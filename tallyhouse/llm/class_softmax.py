@@ -13,6 +13,7 @@ alone, which makes it the token's share of its leaf's smoothed count.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -57,8 +58,9 @@ class ClassSoftmax:
     def log10_leaf_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """For each symbol of some whole texts, log10 of P(class | h) * P(leaf | class, h)."""
         result = np.zeros(len(symbols))
-        for slab, _, outcomes, probabilities in self._predictions(symbols):
-            result[slab] += np.log10(probabilities[np.arange(len(outcomes)), outcomes])
+        for slab, _, outcomes, odds in self._predictions(symbols):
+            chosen = odds.take(WIDTH * np.arange(len(outcomes)) + outcomes)
+            result[slab] += np.log10(chosen / np.einsum("ij->i", odds))
         return result
 
     def add_feature_counts(
@@ -70,14 +72,17 @@ class ClassSoftmax:
         """
         # Read as complex numbers, two neighbouring cells take one step of the slow scatter.
         paired = expected.view(np.complex64).ravel()
-        for _, features, outcomes, probabilities in self._predictions(symbols):
+        columns = np.tile(np.arange(WIDTH // 2), _SLAB_TOKENS)
+        for _, features, outcomes, odds in self._predictions(symbols):
+            np.add.at(observed.ravel(), (features * WIDTH + outcomes).ravel(), np.float32(1))
+            probabilities = np.einsum("ij,i->ij", odds, 1 / np.einsum("ij->i", odds))
             for rows in features:
-                np.add.at(observed.ravel(), rows * WIDTH + outcomes, np.float32(1))
-                cells = (rows * (WIDTH // 2))[:, None] + np.arange(WIDTH // 2)
-                np.add.at(paired, cells.ravel(), probabilities.view(np.complex64).ravel())
+                cells = np.repeat(rows * (WIDTH // 2), WIDTH // 2)
+                cells += columns[: len(cells)]
+                np.add.at(paired, cells, probabilities.view(np.complex64).ravel())
 
     def _predictions(self, symbols: np.ndarray) -> Iterator[tuple]:
-        """Per slab of symbols and softmax: the slab, feature rows, outcomes and probabilities."""
+        """Per slab of symbols and softmax: the slab, feature rows, outcomes and all odds."""
         by_class = self.leaf_counts.reshape(WIDTH, WIDTH) / self.leaf_counts.sum()
         leaf_bias, class_bias = by_class.astype(np.float32), by_class.sum(axis=1).astype(np.float32)
         history = np.concatenate([np.zeros(2, np.uint32), symbols])
@@ -93,18 +98,21 @@ class ClassSoftmax:
                 (contexts, class_bias, classes),
                 (_scramble(contexts + classes + 1), leaf_bias.take(classes, axis=0), members),
             ):
-                features = (keys % len(self.weights)).astype(np.intp)
-                yield slab, features, outcomes, self._softmax(features, bias)
+                features = keys.astype(np.intp) * len(self.weights) >> 32
+                yield slab, features, outcomes, self._odds(features, bias)
 
-    def _softmax(self, features: np.ndarray, bias: np.ndarray) -> np.ndarray:
-        odds = self.weights.take(features[0], axis=0)
+    def _odds(self, features: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        """The softmax before it is normalised."""
+        odds = self._factors.take(features[0], axis=0)
         for rows in features[1:]:
-            odds += self.weights.take(rows, axis=0)
-        np.exp(odds, out=odds)
+            odds *= self._factors.take(rows, axis=0)
         odds *= bias
-        odds /= np.einsum("ij->i", odds)[:, None]
         return odds
 
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        return np.exp(self.weights)
+
 
 def _scramble(keys: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 32-bit keys in which every bit depends on all others."""

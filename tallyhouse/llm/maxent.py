@@ -62,20 +62,20 @@ def train_maxent(
     own_tokens = pa.array([END, *(row["token"] for row in top)])
 
     weights = np.zeros((feature_rows, WIDTH), np.float32)
-    softmax = ClassSoftmax(_leaf_counts(counted.counts, own_tokens), weights)
-    precision = np.full(weights.shape, _PRIOR_PRECISION)
+    leaf_counts = _leaf_counts(counted.counts, own_tokens)
+    precision = np.full_like(weights, _PRIOR_PRECISION)
     most_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(counted.n_tokens // (steps * _TOKENS_PER_TASK), most_tasks) or 1
     with Scratch(docs.sparkSession) as scratch:
         encoded = scratch.materialize(_encode(docs, own_tokens, steps))
         for step in range(steps):
             texts = encoded.where(F.col("step") == step).select("symbols").coalesce(tasks)
-            observed, expected = _feature_counts(texts, softmax)
+            observed, expected = _feature_counts(texts, ClassSoftmax(leaf_counts, weights))
             curvature = (observed + expected) / 2
             weights += _LEARNING_RATE * (observed - expected) / (precision + curvature)
             # Earlier batches met worse weights, so they hold a weight back only a little.
             precision += curvature / steps
-    return MaxEntModel(counted, own_tokens, softmax)
+    return MaxEntModel(counted, own_tokens, ClassSoftmax(leaf_counts, weights))
 
 
 def score_texts(docs: DataFrame, model: MaxEntModel) -> DataFrame:
