@@ -18,11 +18,19 @@ END = ""
 # What a row counts for beside its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 64
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
 _IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
 
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow`, with workers that also find this library when it is run from a checkout."""
+    """`mapInArrow`, with workers that also find this library when it is run from a checkout.
+
+    A session that has not chosen a size for its Arrow batches is given a small one. Both the JVM
+    and the worker hold several copies of a batch, all outside the executor's heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     environment = rows.sparkSession.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if _IMPORT_ROOT not in paths:
