@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import corpus
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.workspace import materialize, materialize_measured
 
-# Benchmark windows that are broadcast at once, about 400 bytes each. A larger benchmark is taken
-# in blocks of items, with one pass over the corpus for each.
-BLOCK_WINDOWS = 1_000_000
+# The hashes of so many benchmark windows are broadcast at once, in about 200 MB. A benchmark of
+# more than two million words is taken in blocks, with one pass over the corpus for each.
+BLOCK_WINDOWS = 4_000_000
 
 # English words that fill the slots of a question. "In" and "second" mostly mean something else.
 NUMBER_WORDS = """
@@ -86,12 +87,12 @@ def find_leaks(
         "doc_key", "window_hash", "place AS doc_place", "slice(words, place, width) AS doc_words"
     )
     blocks = max(1, math.ceil(measured["windows"] / block_windows))
-    block_of_item = F.pmod(F.hash("item_key"), F.lit(blocks))
-    matches = (
-        windows.join(F.broadcast(index.where(block_of_item == block)), "window_hash")
+    wanted = (
+        index.where(f"pmod(window_hash, {blocks}) = {block}").select("window_hash").distinct()
         for block in range(blocks)
     )
-    return union_all(materialize(_leaks(_alignments(found), rule)) for found in matches)
+    hits = union_all(materialize(windows.join(F.broadcast(own), "window_hash")) for own in wanted)
+    return _leaks(_alignments(lookup_join(hits, index, "window_hash")), rule)
 
 
 def flag_contaminated(
@@ -110,7 +111,7 @@ def flag_contaminated(
     )
     return (
         docs.select(corpus.doc_key())
-        .join(findings, "doc_key", "left")
+        .join(materialize(findings), "doc_key", "left")
         .selectExpr(
             "doc_key.doc_id",
             "coverage IS NOT NULL AS contaminated",
