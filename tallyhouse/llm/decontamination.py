@@ -5,9 +5,9 @@ placeholders stand for numbers, units, personal pronouns and capitalised words.
 template are hashed and joined with those of the benchmark, and so are windows of the plain words,
 which find copies in any letter case.
 
-Windows that match at the same offset form an alignment. It counts only if its slots are
-consistent: what was one value in the item is one value in the document, and the reverse. All this
-is DataFrame operations. The corpus's windows are never shuffled, only those that match.
+Windows that match at the same offset form an alignment. Its slots must be consistent: what was one
+value in the item is one value in the document, and the reverse. Otherwise only its unchanged
+windows count. All this is DataFrame operations, and only windows that match are ever shuffled.
 """
 
 import math
@@ -41,6 +41,10 @@ UNIT_WORDS = [
     *"mm cm m km ft yd mg g kg oz lb lbs ml l sec min h hr hrs mph kph usd eur gbp".split(),
 ]
 PRONOUNS = "he she him her his hers himself herself".split()
+# Words that are no names, although they often start a sentence with a capital.
+OPENERS = """
+    a after an and are as at before but by can did do does each every find for from how if in is it
+    of on so that the then there these they this to we what when where which who why with""".split()
 
 _NUMBER, _UNIT, _PRONOUN, _NAME = "<number>", "<unit>", "<pronoun>", "<name>"
 # A run of letters, a number with its separators, or one character of a script without spaces.
@@ -137,7 +141,7 @@ def _placeholder(written: Column, word: Column) -> Column:
     return (
         F.when(word < ":", _NUMBER)
         .when(word.isin(*NUMBER_WORDS, *UNIT_WORDS, *PRONOUNS), listed.otherwise(_UNIT))
-        .when((written != word) & (written != F.upper(written)), _NAME)
+        .when((written != word) & (written != F.upper(written)) & ~word.isin(OPENERS), _NAME)
         .otherwise(word)
     )
 
@@ -197,21 +201,25 @@ def _alignments(matches: DataFrame) -> DataFrame:
         "item_key",
         "item_length",
         "doc_place - item_place AS shift",
+        "item_words = doc_words AS unchanged",
         """inline(transform(item_words, (word, i) -> struct(
             item_place + i AS place, is_slot[i] AS is_slot, word AS old, get(doc_words, i) AS new
         )))""",
     )
+    alignment = ["doc_key", "item_key", "item_length", "shift"]
+    pair = ["place", "is_slot", "old", "new"]
     # Fixed words can differ only where hashes collide.
     return (
         word_pairs.where("is_slot OR old = new")
-        .distinct()
-        .groupBy("doc_key", "item_key", "item_length", "shift")
-        .agg(F.collect_list(F.struct("place", "is_slot", "old", "new")).alias("pairs"))
+        .groupBy(*alignment, *pair)
+        .agg(F.bool_or("unchanged").alias("unchanged"))
+        .groupBy(*alignment)
+        .agg(F.collect_list(F.struct(*pair, "unchanged")).alias("pairs"))
     )
 
 
 def _leaks(alignments: DataFrame, rule: LeakRule) -> DataFrame:
-    """Add up what the consistent alignments cover of each item, and apply the rule."""
+    """Add up what the alignments cover of each item, and apply the rule."""
     conflicts = F.expr("""
         2 * size(array_distinct(transform(slots, slot -> slot.old || ' ' || slot.new)))
         - size(array_distinct(slots.old)) - size(array_distinct(slots.new))""")
@@ -219,8 +227,9 @@ def _leaks(alignments: DataFrame, rule: LeakRule) -> DataFrame:
     enough = (F.col("matched_words") >= rule.min_words) | (F.col("coverage") >= rule.min_coverage)
     return (
         alignments.withColumn("slots", F.expr("filter(pairs, pair -> pair.is_slot)"))
-        .where(conflicts <= rule.max_conflicts * F.size("slots"))
-        .select(*match, F.inline("pairs"))
+        .withColumn("consistent", conflicts <= rule.max_conflicts * F.size("slots"))
+        .select(*match, "consistent", F.inline("pairs"))
+        .where("consistent OR unchanged")
         .groupBy(*match, "place")
         .agg(F.expr("bool_and(old != new)").alias("changed"))
         .groupBy(*match)
