@@ -10,6 +10,7 @@ least one of the grids that `grid_blocks` blocks span. Cell mates within the Man
 then verified on their fingerprints. No link is missed, whatever the parameters.
 """
 
+from bisect import bisect
 from functools import partial
 from itertools import combinations
 
@@ -36,21 +37,21 @@ from tallyhouse.workspace import materialize, materialize_measured
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-GRID_BLOCKS = 2
-TILE_ROWS = 4096
+TILE_ROWS = 1 << 15
 
+# Beyond each of these numbers of distinct fingerprints, a grid spans one more block.
+_FINER_GRIDS_FROM = (30_000_000, 500_000_000, 10_000_000_000)
 _SEED = 42
 _SEGMENTS = 32
 _LOW_BITS = 0x5555_5555_5555_5555
 _CHUNK_BYTES = 1 << 19
+# Tiles of more rows than this are searched one at a time, and all others together.
+_LARGE_TILE = 1024
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
 def near_duplicate_groups(
-    docs: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    max_distance: int = MAX_DISTANCE,
-    grid_blocks: int = GRID_BLOCKS,
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """`doc_id`, `fingerprint` and `component_id`, the smallest id that links lead to.
 
@@ -58,23 +59,20 @@ def near_duplicate_groups(
     fingerprint zero and link like any other. A row without an id links too; `component_id` is
     null only if no row of the group has an id. Repeated rows give repeated results.
     """
-    members, links = _link_documents(docs, shingle_words, max_distance, grid_blocks)
+    members, links = _link_documents(docs, shingle_words, max_distance)
     grouped = with_component_id(members.select("doc_key.doc_id", "node"), links, "doc_id")
     return grouped.selectExpr("doc_id", "node AS fingerprint", "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    max_distance: int = MAX_DISTANCE,
-    grid_blocks: int = GRID_BLOCKS,
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns.
 
     The row with the smallest id stays, null counting as largest. Of rows that are equal in id and
     text, any one stays.
     """
-    members, links = _link_documents(docs, shingle_words, max_distance, grid_blocks)
+    members, links = _link_documents(docs, shingle_words, max_distance)
     distinct = members.groupBy("doc_key", "node").agg((F.count("*") > 1).alias("repeated"))
     first = F.min(F.struct(F.isnull("doc_key.doc_id"), "doc_key", "repeated")).alias("first")
     firsts = with_component(distinct, links).groupBy("component").agg(first)
@@ -110,18 +108,20 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 def link_fingerprints(
     nodes: DataFrame,
     max_distance: int = MAX_DISTANCE,
-    grid_blocks: int = GRID_BLOCKS,
+    grid_blocks: int | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Rows of `origin` and `node` that connect the fingerprints in `node` as all links would.
 
     `grid_blocks` trades shuffling for comparing. At distance 4, the values 2, 3 and 4 give 15, 35
     and 70 grids in which unrelated fingerprints share a cell about once in 30 thousand, 500
-    thousand and 6 million times. Take 3 above some 30 million fingerprints, 4 above 500 million.
+    thousand and 6 million times. By default it rises with the number of fingerprints.
     """
+    distinct, measured = materialize_measured(nodes.select("node").distinct(), count=F.count("*"))
+    if grid_blocks is None:
+        grid_blocks = 2 + bisect(_FINER_GRIDS_FROM, measured["count"])
     if max_distance < 0 or grid_blocks < 1 or max_distance + grid_blocks > _SEGMENTS:
         raise ValueError(f"max_distance and grid_blocks must fit into {_SEGMENTS} segments")
-    distinct = materialize(nodes.select("node").distinct())
     masks = F.array(*(F.lit(mask).cast("bigint") for mask in _grids(max_distance, grid_blocks)))
     # Each two-bit count is written as its segment's sum bit and carry bit.
     counts = f"((node ^ (node >>> 1)) & {_LOW_BITS}) | ((node & (node << 1)) & ~{_LOW_BITS})"
@@ -136,10 +136,10 @@ def link_fingerprints(
 
 
 def _link_documents(
-    docs: DataFrame, shingle_words: int, max_distance: int, grid_blocks: int
+    docs: DataFrame, shingle_words: int, max_distance: int
 ) -> tuple[DataFrame, DataFrame]:
     members = materialize(fingerprints(docs, shingle_words).toDF("doc_key", "node"))
-    return members, link_fingerprints(members, max_distance, grid_blocks)
+    return members, link_fingerprints(members, max_distance)
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -188,16 +188,23 @@ def _unary_counts(bits: np.ndarray) -> np.ndarray:
 
 
 def _link_cell_mates(tiles: Tiles, max_distance: int) -> pa.RecordBatch:
-    """Compare all tiles at once: in each turn, every row moves on to its next partner."""
     nodes = tiles.rows["node"].to_numpy()
-    bits = nodes.view(np.uint64)
-    embedded = _unary_counts(bits)
-    forest = Forest(len(nodes))
-
-    rows = np.arange(len(nodes))
+    bits, is_large = nodes.view(np.uint64), tiles.end - tiles.start > _LARGE_TILE
+    roots = _roots_in_small_tiles(bits, tiles, ~is_large, max_distance)
+    for start, end in zip(tiles.start[is_large], tiles.end[is_large]):
+        roots[start:end] = start + _roots_by_flooding(bits[start:end], max_distance)
+    linked = roots != np.arange(len(nodes))
+    return pa.record_batch({"origin": nodes[roots[linked]], "node": nodes[linked]})
+
+
+def _roots_in_small_tiles(
+    bits: np.ndarray, tiles: Tiles, is_small: np.ndarray, max_distance: int
+) -> np.ndarray:
+    """Compare many tiles at once: in each turn, every row moves on to its next partner."""
+    embedded, forest, rows = _unary_counts(bits), Forest(len(bits)), np.arange(len(bits))
     tile = np.repeat(np.arange(len(tiles.start)), tiles.end - tiles.start)
     partners = np.maximum(rows + 1, tiles.right_start[tile])
-    turns = np.where(rows < tiles.left_end[tile], tiles.end[tile] - partners, 0)
+    turns = np.where(is_small[tile] & (rows < tiles.left_end[tile]), tiles.end[tile] - partners, 0)
     # With the busiest rows last, those that still have partners are always a suffix.
     order = np.argsort(turns, kind="stable")
     own, partners = embedded[order], partners[order]
@@ -207,6 +214,23 @@ def _link_cell_mates(tiles: Tiles, max_distance: int) -> pa.RecordBatch:
         left, right = order[in_range], partners[in_range] + turn
         verified = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
         forest.join(left[verified], right[verified])
+    return forest.roots
 
-    linked = forest.roots != rows
-    return pa.record_batch({"origin": nodes[forest.roots[linked]], "node": nodes[linked]})
+
+def _roots_by_flooding(bits: np.ndarray, max_distance: int) -> np.ndarray:
+    """Search one tile, comparing each row only with those that no search has reached yet.
+
+    A crowd of near copies is reached within a few steps, so its pairs are mostly never compared.
+    """
+    embedded, roots = _unary_counts(bits), np.arange(len(bits))
+    waiting, counts = roots.copy(), embedded
+    while len(waiting):
+        group, waiting, counts = [waiting[0]], waiting[1:], counts[1:]
+        for row in group:
+            in_range = np.flatnonzero(np.bitwise_count(counts ^ embedded[row]) <= max_distance)
+            found = in_range[np.bitwise_count(bits[waiting[in_range]] ^ bits[row]) <= max_distance]
+            if len(found):
+                group.extend(waiting[found])
+                waiting, counts = np.delete(waiting, found), np.delete(counts, found)
+        roots[group] = group[0]
+    return roots

@@ -47,8 +47,13 @@ def test_odd_rows(spark):
     assert bag(unsigned) == expected_groups(corpora.odd_records())
 
 
-@pytest.mark.parametrize("distance, grid_blocks, tile_rows", [(4, 2, 16), (3, 3, 4096)])
-def test_no_link_is_missed_in_crowded_cells_and_chains(spark, distance, grid_blocks, tile_rows):
+@pytest.mark.parametrize(
+    "distance, grid_blocks, tile_rows, crowd",
+    [(4, 2, 16, 600), (3, 3, 4096, 600), (3, 1, 900, 5000)],
+)
+def test_no_link_is_missed_in_crowded_cells_and_chains(
+    spark, distance, grid_blocks, tile_rows, crowd
+):
     chance = random.Random(5)
 
     def flipped(bits: int, flips: int) -> int:
@@ -56,7 +61,7 @@ def test_no_link_is_missed_in_crowded_cells_and_chains(spark, distance, grid_blo
 
     centres = [0, (1 << 64) - 1, *(chance.getrandbits(64) for _ in range(300))]
     prints = {flipped(centre, flips) for centre in centres for flips in (0, 3, 4, 5)}
-    prints |= {flipped(centres[2], chance.randint(2, 7)) for _ in range(600)}
+    prints |= {flipped(centres[2], chance.randint(2, 7)) for _ in range(crowd)}
     chain = [chance.getrandbits(64)]
     for _ in range(6):
         chain.append(flipped(chain[-1], distance))
