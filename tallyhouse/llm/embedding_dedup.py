@@ -24,8 +24,9 @@ from tallyhouse.llm.tiles import Tiles, map_tiles
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.workspace import materialize
 
-TILE_ROWS = 1024
+TILE_ROWS = 2048
 
+_UNSPLIT_ROWS = 64
 _BUCKET = ("label", "dimension", "table_no", "key")
 # The width of an interval, in multiples of the distance at which vectors still link.
 _INTERVAL_RADII = 8.0
@@ -132,7 +133,9 @@ def _link_distinct(distinct: DataFrame, hashing: StableHashing, tile_rows: int)
     )
     link = partial(_link_bucket_mates, min_cosine=hashing.min_cosine)
     schema = "origin bigint, node bigint, partners bigint"
-    return map_tiles(members, _BUCKET, tile_rows, link, schema)
+    # Tiles grow with their bucket, so that middling buckets spread and huge ones are copied less.
+    side = F.least(F.sqrt(_UNSPLIT_ROWS * F.col("bucket_size")), F.lit(tile_rows))
+    return map_tiles(members, _BUCKET, side, link, schema)
 
 
 def _hash_batches(batches: Batches, hashing: StableHashing) -> Batches:

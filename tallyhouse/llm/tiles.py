@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, map_batches
@@ -34,7 +34,7 @@ class Tiles:
 def map_tiles(
     members: DataFrame,
     bucket: Sequence[str],
-    tile_rows: int,
+    tile_rows: Column | int,
     compare: Callable[[Tiles], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
