@@ -21,6 +21,10 @@ _MAX_BROADCAST_ENTRIES = 2_000_000
 # Counts further from the mean than this are less likely than the finest step of a 53-bit draw.
 _REACH = "(10 * sqrt(rate) + 10)"
 _DRAW_BITS = 53
+# Up to this rate, rows are copied by the task that reads them. A source with a higher one may lie
+# in a single file and still fill much of the mix, so its copies are dealt out in runs first.
+_MAX_LOCAL_RATE = 16
+_RUN_COPIES = 1024
 
 
 def repetition_rates(
@@ -65,23 +69,20 @@ def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     id and text, so repeated rows draw alike and rows without an id draw by their text.
     """
     tables, measured = materialize_measured(
-        _distribution_tables(rates), entries=F.sum(F.size("cumulative"))
+        _distribution_tables(rates), entries=F.sum(F.size("cumulative")), rate=F.max("rate")
     )
     if (measured["entries"] or 0) <= _MAX_BROADCAST_ENTRIES:
         tables = F.broadcast(tables)
-    rows = docs.select(
-        _source_key(),
-        F.xxhash64(F.lit(seed), corpus.doc_key()).alias("draw"),
-        F.struct("*").alias("row"),
-    )
-    copies = f"fewest + size(filter(cumulative, p -> p <= {_as_fraction('draw')}))"
-    copied = (
-        lookup_join(rows, tables, "source_key")
-        .selectExpr("row", "draw", f"posexplode(array_repeat(true, {copies}))")
-        .selectExpr("row", f"{_as_fraction('xxhash64(draw, pos)')} AS place")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_local = F.col("rate") <= _MAX_LOCAL_RATE
+    runs = _draw_copies(docs, tables.where(is_local), seed).withColumn("first_copy", F.lit(0))
+    if (measured["rate"] or 0) > _MAX_LOCAL_RATE:
+        spread = _in_runs(_draw_copies(docs, tables.where(~is_local), seed))
+        runs = runs.unionByName(spread.repartition(partitions, "draw", "first_copy"))
+    copied = runs.selectExpr("*", "posexplode(array_repeat(true, copies))").selectExpr(
+        "row", f"{_as_fraction('xxhash64(draw, first_copy + pos)')} AS place"
     )
     # Places are uniform, so equal ranges of them are balanced without a pass to sample them.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = copied.repartitionById(partitions, (F.col("place") * partitions).cast("int"))
     return dealt.sortWithinPartitions("place").select("row.*")
 
@@ -97,6 +98,24 @@ def mix_sources(
     return replicate(docs, repetition_rates(docs, weights, exponent, epochs), seed)
 
 
+def _draw_copies(docs: DataFrame, tables: DataFrame, seed: int) -> DataFrame:
+    """Each `row` whose source has a distribution table, with its `draw` and number of `copies`."""
+    rows = docs.select(
+        _source_key(),
+        F.xxhash64(F.lit(seed), corpus.doc_key()).alias("draw"),
+        F.struct("*").alias("row"),
+    )
+    copies = f"fewest + size(filter(cumulative, p -> p <= {_as_fraction('draw')})) AS copies"
+    return lookup_join(rows, tables, "source_key").selectExpr("row", "draw", copies)
+
+
+def _in_runs(drawn: DataFrame) -> DataFrame:
+    """Cut each row's `copies` into runs of bounded length that begin at `first_copy`."""
+    length = F.lit(_RUN_COPIES)
+    runs = drawn.withColumn("first_copy", F.explode(F.sequence(F.lit(0), "copies", length)))
+    return runs.withColumn("copies", F.least(F.col("copies") - F.col("first_copy"), length))
+
+
 def _source() -> Column:
     return F.col("source").cast("string").alias("source")
 
@@ -131,5 +150,5 @@ def _distribution_tables(rates: DataFrame) -> DataFrame:
         .select(_source_key(), F.col("rate").cast("double").alias("rate"), fewest)
         .withColumn("sums", F.expr(running_sums))
         .withColumn("cumulative", F.expr("transform(sums, s -> s / element_at(sums, -1))"))
-        .select("source_key", "fewest", "cumulative")
+        .select("source_key", "rate", "fewest", "cumulative")
     )

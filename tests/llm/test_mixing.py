@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import mixing
 from tallyhouse.llm.mixing import mix_sources, repetition_rates, replicate
 from tallyhouse.session import overriding
 from tests.helpers import bag, executed_plan, rows, table
@@ -61,6 +62,18 @@ def test_a_rate_whose_first_probability_underflows(spark, docs):
     assert mean == pytest.approx(2000, abs=13) and variance == pytest.approx(2000, rel=0.4)
 
 
+def test_a_high_rate_is_spread_over_tasks_without_changing_the_mix(spark, docs, monkeypatch):
+    few = docs.where("doc_id BETWEEN 15900 AND 16002")
+    rates = table(spark, RATES, [("web", 2.0), ("books", 5000.0)])
+    spread = replicate(few, rates)
+    assert "hashpartitioning(draw" in executed_plan(spread)
+
+    monkeypatch.setattr(mixing, "_MAX_LOCAL_RATE", math.inf)
+    local = replicate(few, rates)
+    assert "hashpartitioning(draw" not in executed_plan(local)
+    assert rows(spread) == rows(local)
+
+
 def test_the_order_is_shuffled_and_depends_only_on_the_seed(spark, docs):
     mixed = mix_sources(docs)
     order = [row.doc_id for row in mixed.collect()]
