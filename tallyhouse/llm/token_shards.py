@@ -34,7 +34,7 @@ _SHARD = """part int, start_in_part bigint, n_tokens bigint,
     doc_ids array<bigint>, doc_lengths array<bigint>, planes array<binary>"""
 _PART = "part int, part_start bigint"
 _WRITE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
-_CHUNK_BYTES = 1 << 22
+_CHUNK_BYTES = 1 << 23
 _LOOKUPS_AT_ONCE = 1 << 16
 
 # Some consecutive documents: their ids, their token ids end to end, and their lengths.

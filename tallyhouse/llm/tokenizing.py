@@ -1,6 +1,7 @@
 """Encoding chunks of texts with a tokenizer of the `tokenizers` library."""
 
 import os
+import re
 import string
 from array import array
 from functools import lru_cache
@@ -12,15 +13,16 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import END, as_binary, joined_bytes, split_words
 
-# A worker remembers the ids of the first pieces that it meets, in about 100 MB.
-_REMEMBERED_PIECES = 690_000
-_LONGEST_REMEMBERED_PIECE = 24
+# A worker remembers the ids of the first pieces that it meets, in about 50 MB.
+_REMEMBERED_PIECES = 1_500_000
+_LONGEST_REMEMBERED_BYTES = 32
 # No piece holds white space, so a space can stand for the end of a text.
 _END_PIECE = " "
 # Some other letters turn into a letter and a mark, which then joins the punctuation after it.
-_PLAIN_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿА-я]+$"
+_PLAIN_WORD = re.compile("^[A-Za-zÀ-ÖØ-öø-ÿА-я]+$")
+_PLAIN_LETTERS = "".join(filter(_PLAIN_WORD.match, map(chr, range(ord("я") + 1))))
 _PROBE = " ".join(
-    ["  It's 42 km,\tdon't\n\nSAY «no» .\x0b\x0c É ́x  of the of the\r\n"]
+    ["  It's 42 km,\tdon't\n\nSAY «no» .\x0b\x0c É ́x  of the of the\r\n", _PLAIN_LETTERS]
     + [f"Word{mark} été{mark}{mark}" for mark in string.punctuation]
 )
 
@@ -40,7 +42,8 @@ class TextEncoder:
         self._tokenize_word = self._tokenizer.model.tokenize
         self._type = "H" if max(self._tokenizer.get_vocab_size() - 1, end_id) < 1 << 16 else "I"
         self._end = array(self._type, [end_id]).tobytes()
-        self._remembered = {_END_PIECE: self._end}
+        self._spellings = {ord(letter): self._spell(letter) for letter in _PLAIN_LETTERS}
+        self._remembered = pa.record_batch({"piece": [_END_PIECE], "ids": [self._end]})
         probe = pa.array([_PROBE])
         self.by_word = np.array_equal(self._by_words(probe)[0], self._whole(probe)[0])
 
@@ -57,28 +60,43 @@ class TextEncoder:
         words, text_offsets = split_words(texts)
         words = words.dictionary_encode()
         pieces = _two_pieces_each(words.dictionary).dictionary_encode()
-        distinct = self._recall(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        data, piece_offsets = joined_bytes(pa.array(distinct).take(pieces.indices))
+        data, piece_offsets = joined_bytes(self._recall(pieces.dictionary).take(pieces.indices))
         data, word_offsets = joined_bytes(as_binary(data, piece_offsets[::2]).take(words.indices))
         return data, word_offsets[text_offsets]
 
-    def _recall(self, pieces: list[str]) -> list[bytes]:
-        remembered = self._remembered
-        packed = list(map(remembered.get, pieces))
-        for place in [place for place, ids in enumerate(packed) if ids is None]:
-            piece = pieces[place]
-            packed[place] = ids = self._ask_about_piece(piece)
-            if len(remembered) < _REMEMBERED_PIECES and len(piece) <= _LONGEST_REMEMBERED_PIECE:
-                remembered[piece] = ids
-        return packed
+    def _recall(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct pieces. The tokenizer is asked about those not remembered."""
+        known = self._remembered
+        met = pc.index_in(known["piece"], pieces)
+        places = np.full(len(pieces), -1)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+
+        is_new = places < 0
+        new = pieces.filter(is_new)
+        ids = pa.array(list(map(self._ask_about_piece, new.to_numpy(False))), pa.binary())
+        places[is_new] = len(known) + np.arange(len(new))
+        if room := _REMEMBERED_PIECES - len(known):
+            is_short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED_BYTES)
+            learned = pa.record_batch({"piece": new, "ids": ids}).filter(is_short)
+            self._remembered = pa.concat_batches([known, learned[:room]])
+        return pa.concat_arrays([known["ids"], ids]).take(places)
 
     def _ask_about_piece(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isalpha():
-            # There is nothing to normalise or split, so the tokenizer's model can take it directly.
-            tokens = self._tokenize_word(piece)
-            return array(self._type, [token.id for token in tokens]).tobytes()
+        if _PLAIN_WORD.match(piece):
+            # There is nothing to split, so the tokenizer's model can take the word directly.
+            spelled = piece if piece.isascii() else piece.translate(self._spellings)
+            return array(self._type, [token.id for token in self._tokenize_word(spelled)]).tobytes()
         return self._ask(piece)
 
+    def _spell(self, letter: str) -> str:
+        """A letter as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            letter = normalizer.normalize_str(letter)
+        if splitter is not None:
+            letter = "".join(part for part, _ in splitter.pre_tokenize_str(letter))
+        return letter
+
     def _ask(self, text: str) -> bytes:
         [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return array(self._type, encoding.ids).tobytes()
@@ -97,7 +115,7 @@ def _two_pieces_each(words: pa.Array) -> pa.Array:
     A word of any other shape stays as it is, and is followed by an empty piece.
     """
     stems = pc.ascii_rtrim(words, string.punctuation)
-    is_plain = pc.match_substring_regex(stems, _PLAIN_LETTERS)
+    is_plain = pc.match_substring_regex(stems, _PLAIN_WORD.pattern)
     others = pc.if_else(pc.equal(words, END), _END_PIECE, words)
     data, offsets = joined_bytes(pc.if_else(is_plain, pc.ascii_lower(words), others))
     cuts = np.repeat(offsets, 2)[1:]

@@ -5,7 +5,7 @@ was 0 move in front of the others and otherwise keep their order. Counting bits
 from plane to plane, which answers access, rank and select without unpacking the sequence.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -13,6 +13,8 @@ import numpy as np
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 _LOWEST_BITS = np.array([(1 << count) - 1 for count in range(65)], np.uint64)
+# Ids are moved between planes in slabs whose positions fit into the processor's cache.
+_SLAB_BITS = 1 << 16
 
 
 class BitPlane:
@@ -77,16 +79,17 @@ class WaveletMatrix:
         for shift in reversed(range(int(ids.max(initial=1)).bit_length())):
             bits = (ids & (1 << shift)) != 0
             planes.append(np.packbits(bits, bitorder="little").tobytes())
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            ids = np.concatenate([ids[slab].take(places) for slab, places in _zeros_first(bits)])
         return cls(planes, len(ids))
 
     def decode(self) -> np.ndarray:
         """The whole sequence, rebuilt from the last plane to the first."""
         ids = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, moved, ids = plane.unpack(), ids, np.empty_like(ids)
-            ids[np.flatnonzero(~bits)] = moved[: plane.zeros]
-            ids[np.flatnonzero(bits)] = moved[plane.zeros :] | (1 << shift)
+            moved, ids = ids, np.empty_like(ids)
+            moved[plane.zeros :] |= 1 << shift
+            for slab, places in _zeros_first(plane.unpack()):
+                ids[slab][places], moved = moved[: len(places)], moved[len(places) :]
         return ids
 
     def access(self, positions: np.ndarray) -> np.ndarray:
@@ -123,3 +126,11 @@ class WaveletMatrix:
             bit = token >> shift & 1
             positions = plane.rank(bit, positions) + bit * plane.zeros
         return positions
+
+
+def _zeros_first(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The order of the next plane: slab by slab the places of the zeros, then those of the ones."""
+    for side in (~bits, bits):
+        for start in range(0, max(len(bits), 1), _SLAB_BITS):
+            slab = slice(start, start + _SLAB_BITS)
+            yield slab, np.flatnonzero(side[slab])

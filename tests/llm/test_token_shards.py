@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, tokenizing
 from tallyhouse.llm.token_shards import stored_order, write_token_shards
 from tallyhouse.llm.tokenizing import TextEncoder
 from tallyhouse.llm.wavelet import WaveletMatrix
@@ -31,7 +31,7 @@ def encoded(texts: list[str | None]) -> list[list[int]]:
     return [[*encoding.ids, 1] for encoding in whole]
 
 
-@pytest.mark.parametrize("length", [0, 1, 63, 512, 513, 3000])
+@pytest.mark.parametrize("length", [0, 1, 63, 512, 513, 3000, 70_000])
 @pytest.mark.parametrize("alphabet", [1, 5, 65_536, 200_000])
 def test_wavelet_matrix_answers_like_the_plain_sequence(length, alphabet):
     random = np.random.default_rng(length)
@@ -71,6 +71,16 @@ def test_every_character_before_punctuation_is_encoded_as_in_a_whole_text():
     assert [encoder.encode(pa.array([text]))[0].tolist()] == encoded([text])
 
 
+@pytest.mark.parametrize("remembered", [1, 50, 10_000])
+def test_ids_do_not_depend_on_how_many_pieces_are_remembered(monkeypatch, remembered):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_PIECES", remembered)
+    encoder = TextEncoder(Tokenizer.from_file(tokenizer_file()).to_str(), 1)
+    assert encoder.by_word
+    for seed, lang in enumerate(["en", "de", "es"] * 2):
+        texts = [prose(seed, 300, lang), prose(seed, 50, lang).upper(), "Ёж Яблоко, " + "ü" * 40]
+        assert encoder.encode(pa.array(texts))[0].tolist() == sum(encoded(texts), [])
+
+
 def test_query_reads_back_what_the_tokenizer_gives(spark, small_dir):
     docs = sorted(corpora.stored_rows(small_dir, "documents"), key=lambda doc: doc["doc_id"])
     expected, start = [], 0
