@@ -10,7 +10,7 @@ those that can hold a new link.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -27,6 +27,9 @@ from tallyhouse.workspace import materialize
 TILE_ROWS = 2048
 
 _UNSPLIT_ROWS = 64
+# Tables get more projections for each tenfold of vectors per label beyond this number.
+_FINER_TABLES_FROM = 100_000
+_PROJECTIONS_PER_TENFOLD = 3
 _BUCKET = ("label", "dimension", "table_no", "key")
 # The width of an interval, in multiples of the distance at which vectors still link.
 _INTERVAL_RADII = 8.0
@@ -39,8 +42,7 @@ class StableHashing:
     """Hash tables that miss a pair at `min_cosine` with probability `miss_rate` at most.
 
     Closer pairs are missed far less often. With 16 `projections` per table, two orthogonal vectors
-    share a bucket about once in a million times. Add three for each tenfold of vectors per label
-    beyond a hundred thousand; the number of tables then rises to keep the miss rate.
+    share a bucket about once in a million times.
     """
 
     min_cosine: float = 0.98
@@ -57,17 +59,23 @@ class StableHashing:
         """The number of tables that the miss rate calls for."""
         return math.ceil(math.log(self.miss_rate) / math.log1p(-(_SAME_INTERVAL**self.projections)))
 
+    def for_size(self, vectors: int) -> "StableHashing":
+        """Finer and more tables, with the same miss rate, that keep so many vectors apart."""
+        tenfolds = math.log10(max(vectors / _FINER_TABLES_FROM, 1))
+        more = round(_PROJECTIONS_PER_TENFOLD * tenfolds)
+        return replace(self, projections=self.projections + more)
+
     def keys(self, units: np.ndarray) -> np.ndarray:
-        """The bucket of each unit vector (row) in each table (column)."""
+        """The bucket of each unit vector (row) in each table (column), in two bits a projection."""
         width = _INTERVAL_RADII * math.sqrt(2 - 2 * self.min_cosine)
         random = np.random.default_rng(self.seed)
-        keys = np.empty((len(units), self.tables), np.int32)
+        keys = np.empty((len(units), self.tables), np.int64)
         for table_no in range(self.tables):
             directions = random.standard_normal((units.shape[1], self.projections))
             intervals = np.floor(units @ directions / width + random.random(self.projections))
             mixers = random.integers(1 << 62, size=self.projections) * 2 + 1
-            keys[:, table_no] = intervals.astype(np.int64) @ mixers >> 32
-        return keys
+            keys[:, table_no] = intervals.astype(np.int64) @ mixers
+        return (keys.view(np.uint64) >> max(64 - 2 * self.projections, 0)).view(np.int64)
 
 
 def near_duplicate_vectors(
@@ -77,7 +85,8 @@ def near_duplicate_vectors(
 
     Vectors link if they have the same label and length, share a bucket, and their cosine in double
     precision is at least `hashing.min_cosine`. `n_links` counts the other rows linked directly,
-    `component_id` is the smallest id that links lead to, and that id's rows are `kept`.
+    `component_id` is the smallest id that links lead to, and that id's rows are `kept`. The tables
+    are made as fine as the largest label needs, which leaves the miss rate as it is.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or has a null
     or non-finite component. Repeated rows are copies of each other. A row without an id links
@@ -98,7 +107,8 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    links = materialize(_link_distinct(distinct, hashing, tile_rows))
+    [largest] = distinct.groupBy("label").count().agg(F.max("count")).first()
+    links = materialize(_link_distinct(distinct, hashing.for_size(largest or 0), tile_rows))
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     nodes = distinct.join(partners, "node", "left").selectExpr(
         "content", "node", "copies - 1 + coalesce(partners, 0) AS n_links"
@@ -112,7 +122,7 @@ def near_duplicate_vectors(
 def _link_distinct(distinct: DataFrame, hashing: StableHashing, tile_rows: int) -> DataFrame:
     """Per tile and linked `node`: a connected `origin` and the rows newly linked, `partners`."""
     vectors = distinct.selectExpr("node", "label", "size(embedding) AS dimension", "embedding")
-    schema = f"{vectors.drop('embedding').schema.toDDL()}, keys array<int>"
+    schema = f"{vectors.drop('embedding').schema.toDDL()}, keys array<bigint>"
     keys = materialize(map_batches(vectors, partial(_hash_batches, hashing=hashing), schema))
     entries = keys.select("*", F.posexplode("keys").alias("table_no", "key")).drop("keys")
 
@@ -146,7 +156,7 @@ def _hash_batches(batches: Batches, hashing: StableHashing) -> Batches:
             keys = hashing.keys(_unit_vectors(rows["embedding"]))
             lists = pa.FixedSizeListArray.from_arrays(keys.ravel(), hashing.tables)
             yield rows.drop_columns("embedding").append_column(
-                "keys", lists.cast(pa.list_(pa.int32()))
+                "keys", lists.cast(pa.list_(pa.int64()))
             )
 
 

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tallyhouse.llm import embedding_dedup, queries
 from tallyhouse.llm.embedding_dedup import StableHashing, near_duplicate_vectors
 from tests.helpers import bag, table
 from tests.llm import corpora
@@ -35,14 +36,27 @@ def test_links_and_groups_equal_brute_force_when_buckets_are_tiled(spark):
     assert bag(found) == bag(expected)
 
 
-def test_default_tables_find_pairs_at_the_threshold_and_few_others():
+@pytest.mark.parametrize("finer_from", [100_000, 1])
+def test_query_equals_brute_force_with_any_fineness(spark, medium_dir, monkeypatch, finer_from):
+    monkeypatch.setattr(embedding_dedup, "_FINER_TABLES_FROM", finer_from)
+    stored = corpora.stored_rows(medium_dir, "embeddings")
+    ids, labels = [row["vec_id"] for row in stored], np.array([row["label"] for row in stored])
+    units = unit(np.array([row["embedding"] for row in stored], np.float64))
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    groups = corpora.smallest_connected(ids, np.argwhere(linked).tolist())
+    expected = zip(ids, (linked.sum(axis=1) - 1).tolist(), groups, np.equal(ids, groups).tolist())
+    assert bag(queries.embedding_groups(spark, medium_dir)) == bag(expected)
+
+
+@pytest.mark.parametrize("vectors, others", [(0, 0.002), (10**7, 0.0005), (10**11, 0.0001)])
+def test_default_tables_find_pairs_at_the_threshold_and_few_others(vectors, others):
     random = np.random.default_rng(1)
     first, other = (unit(random.normal(size=(5000, 64))) for _ in range(2))
     across = unit(other - first * (first * other).sum(axis=1, keepdims=True))
     second = 0.98 * first + math.sqrt(1 - 0.98**2) * across
-    keys = StableHashing().keys
+    keys = StableHashing().for_size(vectors).keys
     assert (keys(first) == keys(second)).any(axis=1).mean() > 0.995
-    assert (keys(first) == keys(across)).any(axis=1).mean() < 0.002
+    assert (keys(first) == keys(across)).any(axis=1).mean() < others
 
 
 def test_odd_rows(spark):
