@@ -3,14 +3,14 @@
 Each line of a page has a ratio: its characters outside links per tag, or zero if the page itself
 labels it as furniture. The ratios are smoothed with a Gaussian, so that a short line between long
 ones counts as content, and a threshold that best separates them into two clusters selects the
-content lines. The heaviest region of these is the article. It is then widened within its element,
-since smoothing blurs exactly the first and last lines.
+content lines. Those in the element around the heaviest part and its headline are the article. It is
+then widened within its element, since smoothing blurs exactly the first and last lines.
 """
 
 from bisect import bisect
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ SIGMA = 1.0
 # If a page says where its article is, ratios elsewhere count only this much.
 _OUTSIDE_ARTICLE = 0.1
 _MOSTLY_LINKS = 0.7
+# The link to a comment's author makes up at least this share of its byline.
+_BYLINE_LINKS = 0.2
 _NEARBY_LINES = 3
 # Text that goes with a headline counts this many times.
 _HEADLINE_FACTOR = 10
@@ -114,6 +116,7 @@ def _content_region(lines: list[Line], selected: list[int]) -> range:
             block = lines[number].block
             container = _container(block)
             fellow = container is element or container.path in typical or block.tag == "td"
+            fellow = fellow or container.tag == "section" and container.parent.block is element
             return block.furniture or fellow and _is_prose(lines, number)
 
         first, end = core[0], core[-1] + 1
@@ -129,7 +132,7 @@ def _content_region(lines: list[Line], selected: list[int]) -> range:
 
 
 def _core_lines(lines: list[Line], selected: list[int]) -> list[int]:
-    """The selected lines that are surely the article's: its heaviest part, and parts like it.
+    """The selected lines that are surely the article's: all in its element, and parts alike.
 
     A part is the lines of one container with one path of tags and classes. A thread of comments
     can outweigh the article, but it comes in many parts, and none of them follows a headline.
@@ -149,14 +152,80 @@ def _core_lines(lines: list[Line], selected: list[int]) -> list[int]:
     for number in body or selected:
         parts[_container(lines[number].block), lines[number].block.path].append(number)
     container, path = best = max(parts, key=claim)
-    best_weight = weight(parts[best])
+    start, light = parts[best][0], _LIGHT_RUN * weight(parts[best])
+    remarks = _remarks(lines, selected)
+    opening = _opening(lines, headlines, start)
+    element = _story_element(container, opening)
+    element = _with_adjoining_text(lines, element, set(selected) - remarks, opening == start, light)
+    held = {opening, *(n for n in selected if element.first_line <= n < element.end_line)}
+    core = sorted(held - remarks | set(parts[best]))
+    if element.tag in ("html", "body"):
+        # The page as a whole does not say where its article ends.
+        core = _without_strays(lines, core, light)
+    if (article := container.article) is not None and article.tag == "article":
+        core = sorted({*core, article.first_line, article.end_line - 1})
     if holds_headline(container) and container.tag != "section":
-        # A heavier part inside the headline's element is the body that follows a lead paragraph.
-        inside = range(container.first_line, container.end_line)
-        heavier = (own for own in parts.values() if own[0] in inside and weight(own) >= best_weight)
-        return sorted(chain.from_iterable(heavier))
+        return core
     alike = [number for number in selected if lines[number].block.path == path]
-    return _without_strays(lines, alike, _LIGHT_RUN * best_weight)
+    return sorted({*core, *_without_strays(lines, alike, light)})
+
+
+def _opening(lines: list[Line], headlines: list[int], start: int) -> int:
+    """The headline of the text that begins at line `start`, or that line if it has none."""
+    if not (earlier := bisect(headlines, start - 1)):
+        return start
+    headline = headlines[earlier - 1]
+    heading, container = lines[headline].block, _container(lines[start].block)
+    if heading.article is not None or _container(heading).end_line > start:
+        return headline
+    # A heading set apart above a menu is the site's name, if the text has a beginning of its own.
+    begins = container.article is not None or lines[container.first_line].block.tag in HEADINGS
+    return start if begins and not _is_prose(lines, headline + 1) else headline
+
+
+def _story_element(container: Element, opening: int) -> Element:
+    """The element that holds both the article's heaviest `container` and its `opening` line."""
+    element = container.article or container
+    while element.first_line > opening or element.tag == "section":
+        element = element.parent.block
+    return element
+
+
+def _with_adjoining_text(
+    lines: list[Line], element: Element, content: set[int], backwards: bool, light: float
+) -> Element:
+    """Widen an element over the paragraphs of `content` next to it, unless they are `light`."""
+
+    def adjoining(numbers: range) -> list[int]:
+        text = (n for n in numbers if not lines[n].block.furniture)
+        text = (n for n in text if lines[n].block.tag not in HEADINGS)
+        run = takewhile(lambda n: n in content or lines[n].block.tag == "p", text)
+        paragraphs = [n for n in run if n in content and lines[n].block.tag not in CONTAINERS]
+        return paragraphs if _weight(lines, paragraphs) >= light else []
+
+    while element.article is None:
+        run = adjoining(range(element.end_line, len(lines)))
+        if backwards and not run:
+            run = adjoining(range(element.first_line)[::-1])
+        if not run:
+            break
+        while not element.first_line <= run[-1] < element.end_line:
+            element = element.parent.block
+    return element
+
+
+def _remarks(lines: list[Line], selected: list[int]) -> set[int]:
+    """The lines of unlabelled comments: like containers that each open with a linked byline."""
+
+    def is_signed(container: Element) -> bool:
+        first = lines[container.first_line]
+        byline = first.block is container and first.link_share >= _BYLINE_LINKS
+        return byline and container.end_line > container.first_line + 1
+
+    signed = list(filter(is_signed, {_container(lines[number].block) for number in selected}))
+    repeats = Counter(container.path for container in signed)
+    spans = (range(own.first_line, own.end_line) for own in signed if repeats[own.path] > 1)
+    return set(chain.from_iterable(spans))
 
 
 def _without_strays(lines: list[Line], numbers: list[int], light: float) -> list[int]:

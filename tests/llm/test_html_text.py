@@ -65,6 +65,55 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == TEXT
 
 
+SIBLINGS = {
+    "main": "<main>{h}<section class=intro>{a}</section><section class=body>{b}</section></main>",
+    "wrapper": "<div>{h}<div class=intro>{a}</div><div class=body>{b}</div></div>",
+    "page": "{h}<div class=intro>{a}</div><div class=body>{b}</div>",
+    "nested": "<main><div class=intro>{h}{a}</div><div><div class=body>{b}</div></div></main>",
+    "headed_section": "<div><section class=a>{h}{a}</section><section class=b>{b}</section></div>",
+    "headed_div": "<div><div class=intro>{h}{a}</div><div class=body>{b}</div></div>",
+    "deeper_body": "<div><div class=intro>{h}{a}</div><div><div class=body>{b}</div></div></div>",
+}
+
+
+@pytest.mark.parametrize("paragraphs", [3, 15])
+@pytest.mark.parametrize("layout", SIBLINGS)
+def test_sibling_containers_of_different_classes_are_all_kept(layout, paragraphs):
+    intro, *body = (prose(seed, 60) for seed in range(paragraphs + 1))
+    story = SIBLINGS[layout].format(
+        h=HEADLINE, a=f"<p>{intro}</p>", b="".join(f"<p>{text}</p>" for text in body)
+    )
+    page = f"<body>{LINKS}{story}<aside>{LONG}</aside>{LINKS}<div>Imprint</div></body>"
+    assert main_text(page) == " ".join([BLOCKS[0], intro, *body])
+
+
+def test_short_first_and_last_sections_are_kept():
+    texts = {"intro": "Hi.", "body": LONG, "outro": "Bye."}
+    sections = "".join(f"<section class={name}><p>{texts[name]}</section>" for name in texts)
+    assert main_text(f"<main>{HEADLINE}{sections}</main>") == f"A headline Hi. {LONG} Bye."
+
+
+@pytest.mark.parametrize("headline", ["", "A headline"])
+def test_containers_of_uneven_weight_are_kept_with_or_without_a_headline(headline):
+    a, b, c = prose(1, 60), prose(2, 120), prose(3, 40)
+    page = f"<div class=a><h1>{headline}</h1><p>{a}</div><div class=b><p>{b}</div><div><p>{c}</div>"
+    assert main_text(f"{LINKS}<div>{page}</div>{LINKS}") == f"{headline} {a} {b} {c}".strip()
+
+
+def test_an_article_below_its_headline_keeps_its_last_line():
+    page = f"<main>{HEADLINE}<article><p>{LONG}</p><div class=last>End</div></article></main>"
+    assert main_text(page) == f"A headline {LONG} End"
+
+
+def test_the_name_of_the_site_is_no_headline():
+    page = f"<div><div><h1>Site</h1></div>{LINKS}<div>Log in</div><div><h2>Title</h2><p>{LONG}"
+    assert main_text(page) == f"Title {LONG}"
+
+
+def test_unlabelled_comments_in_the_main_element_are_left_out():
+    assert main_text(f"<main><div>{STORY}</div><div>{REMARKS}</div></main>") == TEXT
+
+
 def test_unlabelled_comments_do_not_displace_a_shorter_article():
     page = f"<div>{HEADLINE}<p>{prose(1, 20)}</p></div><div>{REMARKS * 3}</div><div><p>{prose(2)}"
     assert main_text(page) == f"A headline {prose(1, 20)}"
