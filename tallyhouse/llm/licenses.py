@@ -1,9 +1,10 @@
 """Which licence each file is under: by its own notice, or else by the nearest licence file above.
 
-Legal passages are picked from anywhere in a text: each block of lines with legal wording, each
-such sentence, and the title and whole of a licence file. Every distinct passage is compared with
-templates by the cosine of sparse TF-IDF vectors, as a join on terms. Directories then find their
-nearest ancestor with a licence file by a join on paths. All this is DataFrame operations.
+Legal passages are picked from anywhere in a text: each comment, paragraph, sentence and block of
+lines or sentences with legal wording, and the title and whole of a licence file. Every distinct
+passage is compared with templates by the cosine of sparse TF-IDF vectors, as a join on terms.
+Directories then find their nearest ancestor with a licence file by a join on paths. All this is
+DataFrame operations.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +21,23 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"^(?i:(un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|[A-Z]+))?$"
 _LEGAL_WORDING = (
-    "licen[cs]|copyright|rights reserved|permi(ssion|tted)|distribut|warrant|liab(le|ility)"
-    "|damage|public domain|(released|available) under"
+    r"licen[cs]|copyright|rights\W++reserved|permi(ssion|tted)|distribut|warrant|liab(le|ility)"
+    r"|damage|public\W++domain|(released|available)\W++under"
 )
-# A block goes on across this many lines without legal wording.
+# A block goes on across this many lines or sentences without legal wording.
 _BLOCK_GAP = 3
+_COMMENT_MARK = r"\h*+(?:/\*|<!--|//|--|[#*;%!])"
+# An enclosed comment, a run of comment lines, or a run of other lines that hold words.
+_STRETCH = (
+    r"(?m)^(?:\h*+/\*(?s:.*?)(?:\*/|\z)|\h*+<!--(?s:.*?)(?:-->|\z)"
+    rf"|(?:{_COMMENT_MARK}.*+\R?+)++|(?:(?!{_COMMENT_MARK})(?=.*?[\p{{L}}\d]).++\R?+)++)"
+)
+_PARAGRAPH_BREAK = r"\n\h*+\r?\n"
+# A line break inside a licence's name, whose second half alone would pass for another licence.
+_BROKEN_NAME = (
+    r"\b(GNU|Lesser|Affero|General|Public|Mozilla|Apache)\h*+\R[^\p{L}\d\n]*+"
+    r"(?=(?:Lesser|Affero|General|Public|Licen[cs]e)\b)"
+)
 _FIRST_TWO_LINES = r"\A\s*+.*+\s*+.*+"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+(?=\p{Lu})"
 # Addresses, and the names and years in a copyright statement, differ from file to file.
@@ -132,37 +145,68 @@ def _located(files: DataFrame) -> DataFrame:
 
 def _with_passages(files: DataFrame) -> DataFrame:
     """Replace `text` by its distinct legal `passages`, and give each file a number in `row`."""
+    legal_text = F.when(_is_legal(F.col("text")), F.col("text")).otherwise("")
+    stretches = F.transform(
+        F.filter(F.regexp_extract_all("legal_text", F.lit(_STRETCH), 0), _is_legal),
+        lambda stretch: F.regexp_replace(stretch, rf"(?m)^(?:{_COMMENT_MARK}/*+)++|\R\z", ""),
+    )
+    # A notice without a full stop ends with its line, so lines are also read one by one.
+    found = [
+        "stretches",
+        F.filter("paragraphs", _is_legal),
+        _picked("sentences", "legal_sentences"),
+        _blocks("sentences", "legal_sentences"),
+        F.filter(_pieces(_picked("lines", "legal_lines"), _SENTENCE_BREAK), _is_legal),
+        _blocks("lines", "legal_lines"),
+    ]
+    title = F.regexp_extract("text", _FIRST_TWO_LINES, 0)
+    whole = F.when(F.col("is_license_file"), F.array(title, "text")).otherwise(F.array())
+    return (
+        files.withColumn("legal_text", F.regexp_replace(legal_text, _BROKEN_NAME, "$1 "))
+        .withColumn("lines", F.split("legal_text", "\n"))
+        .withColumn("legal_lines", _legal_places("lines"))
+        .withColumn("stretches", stretches)
+        .withColumn("paragraphs", _pieces("stretches", _PARAGRAPH_BREAK))
+        .withColumn("sentences", _pieces("paragraphs", _SENTENCE_BREAK))
+        .withColumn("legal_sentences", _legal_places("sentences"))
+        .select(*files.columns, F.array_distinct(F.concat(*found, whole)).alias("passages"))
+        .drop("text")
+        .withColumn("row", _row_number())
+    )
+
+
+def _is_legal(text: Column) -> Column:
+    return text.rlike(f"(?i){_LEGAL_WORDING}")
+
 
-    def is_legal(text: Column) -> Column:
-        return text.rlike(f"(?i){_LEGAL_WORDING}")
+def _pieces(texts: Column | str, separator: str) -> Column:
+    return F.flatten(F.transform(texts, lambda text: F.split(text, separator)))
 
-    lines, legal = F.col("lines"), F.col("legal_lines")
-    marked = F.transform(lines, lambda line, line_no: F.when(is_legal(line), line_no))
 
-    def block_edges(side: int) -> Column:
-        """The legal lines that have no other close to them on one side."""
+def _legal_places(texts: str) -> Column:
+    return F.array_compact(F.transform(texts, lambda text, place: F.when(_is_legal(text), place)))
+
+
+def _picked(texts: str, places: str) -> Column:
+    return F.transform(places, lambda place: F.col(texts)[place])
+
+
+def _blocks(texts: str, places: str) -> Column:
+    """The `texts` from the first to the last of each group of `places` that lie close together."""
+
+    def edges(side: int) -> Column:
+        """The places that have no other close to them on one side."""
         return F.filter(
-            legal,
-            lambda line_no, place: F.coalesce(
-                F.abs(F.get(legal, place + side) - line_no) > _BLOCK_GAP + 1, F.lit(True)
+            places,
+            lambda place, index: F.coalesce(
+                F.abs(F.get(places, index + side) - place) > _BLOCK_GAP + 1, F.lit(True)
             ),
         )
 
-    blocks = F.zip_with(
-        block_edges(-1),
-        block_edges(1),
-        lambda first, last: F.array_join(F.slice(lines, first + 1, last - first + 1), "\n"),
-    )
-    by_line = F.transform(legal, lambda line_no: F.split(lines[line_no], _SENTENCE_BREAK))
-    sentences = F.filter(F.flatten(by_line), is_legal)
-    title = F.regexp_extract("text", _FIRST_TWO_LINES, 0)
-    whole = F.when(F.col("is_license_file"), F.array(title, "text")).otherwise(F.array())
-    return (
-        files.withColumn("lines", F.split("text", "\n"))
-        .withColumn("legal_lines", F.array_compact(marked))
-        .withColumn("passages", F.array_distinct(F.concat(blocks, sentences, whole)))
-        .drop("text", "lines", "legal_lines")
-        .withColumn("row", _row_number())
+    return F.zip_with(
+        edges(-1),
+        edges(1),
+        lambda first, last: F.array_join(F.slice(texts, first + 1, last - first + 1), "\n"),
     )
 
 

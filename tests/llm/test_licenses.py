@@ -43,6 +43,11 @@ LGPL_HEADER = """/*
  */
 int main() {}
 """
+MPL_LINES = [
+    "This Source Code Form is subject to the terms of the Mozilla Public",
+    "License, v. 2.0. If a copy of the MPL was not distributed with this",
+    "file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+]
 # A full licence names others in passing.
 GPL_TEXT = """
                     GNU GENERAL PUBLIC LICENSE
@@ -95,6 +100,31 @@ def test_notices_are_recognised_anywhere_in_a_text(spark):
     assert [row.own_license for row in scanned] == [expected for _, expected in NOTICES]
 
 
+def test_a_wrapped_header_is_scored_whole(spark):
+    layouts = [
+        "{}\n{}\n{}",
+        "#!/bin/sh\n#\n# {}\n# {}\n# {}\n{other}",
+        "{other}\r\n// {}\r\n// {}\r\n// {}\r\n{other}",
+        "/* {}\n * {}\n * {} */\n{other}",
+        "{other}\n<!-- {}\n   - {}\n   - {} -->\n{other}",
+        '"""\n{}\n{}\n{}\n"""\n{other}',
+        "{other}.\n{}\n{}\n{}\nThe {other}",
+    ]
+    texts = [layout.format(*MPL_LINES, other=prose(4, 200)) for layout in layouts]
+    records = [(number, "repo", f"{number}.txt", text) for number, text in enumerate(texts)]
+    scanned = scan_licenses(table(spark, FILES, records)).orderBy("doc_id").collect()
+    assert [(row.own_license, row.cosine) for row in scanned] == [("MPL-2.0", 1.0)] * len(texts)
+
+
+def test_a_sentence_may_be_wrapped_after_any_word(spark):
+    words = "This work is released under the GNU Lesser General Public License, version 3.".split()
+    wrapped = [f"{' '.join(words[:n])}\n# {' '.join(words[n:])}" for n in range(1, len(words))]
+    texts = [f"# {prose(5)}. {notice} The {prose(6)}" for notice in wrapped]
+    texts.append("code\n" * 20_000 + "# A remark.\n" * 20_000 + texts[0])
+    scanned = scan_licenses(table(spark, FILES, [(1, "repo", "a.py", text) for text in texts]))
+    assert bag(scanned.select("own_license", "cosine")) == [("LGPL-3.0", 1.0)] * len(texts)
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_files_inherit_from_the_nearest_licence_file(spark):
     files = table(spark, FILES, [(None, *entry[:3]) for entry in TREE])
