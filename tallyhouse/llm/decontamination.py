@@ -3,7 +3,8 @@
 Texts are cut into words, ignoring punctuation and layout. In a text's *template*, typed
 placeholders stand for numbers, units, personal pronouns and capitalised words. Windows of the
 template are hashed and joined with those of the benchmark, and so are windows of the plain words,
-which find copies in any letter case.
+which find copies in any letter case. A third kind of window takes each *run* of name words or of
+number words as one slot, so that "Boston" can become "New York", and "5" "twenty five".
 
 Windows that match at the same offset form an alignment. Its slots must be consistent: what was one
 value in the item is one value in the document, and the reverse. Otherwise only its unchanged
@@ -51,6 +52,9 @@ _NUMBER, _UNIT, _PRONOUN, _NAME = "<number>", "<unit>", "<pronoun>", "<name>"
 _WORD = r"[a-zA-Z[\p{L}\p{M}&&[^\u3040-\u9fff]]]++|[0-9]++(?:[.,/][0-9]++)*+|[\u3040-\u9fff]"
 # A template window needs this many fixed words, or every table of numbers would match it.
 _MIN_FIXED_WORDS = 3
+# The places at which a window's words or runs begin and its last one ends, and the words between.
+_EDGES = "if(of_runs, slice(bounds, place, width + 1), sequence(place, place + width))"
+_SPANNED = "slice(words, edges[0], get(edges, width) - edges[0])"
 
 
 @dataclass(frozen=True)
@@ -88,7 +92,11 @@ def find_leaks(
     widths = F.array(*map(F.lit, sorted(measured["widths"] or [rule.window])))
     texts = _with_template(docs.select(corpus.doc_key(), corpus.whole_text()))
     windows = _windows(texts, widths).selectExpr(
-        "doc_key", "window_hash", "place AS doc_place", "slice(words, place, width) AS doc_words"
+        "doc_key",
+        "window_hash",
+        "place AS doc_place",
+        "edges AS doc_edges",
+        f"{_SPANNED} AS doc_words",
     )
     blocks = max(1, math.ceil(measured["windows"] / block_windows))
     wanted = (
@@ -157,17 +165,31 @@ def _with_template(texts: DataFrame) -> DataFrame:
 
 
 def _windows(texts: DataFrame, widths: Column) -> DataFrame:
-    """Two rows for each `width` and `place`: the `window_hash` of the words and of the template."""
+    """For each `width` and `place`, the `window_hash` of the words, the template and its runs.
+
+    In a window `of_runs`, place and width count runs, and any other word is a run by itself.
+    `bounds` has the place of each run's first word, and then the place after the last word.
+    """
+    bounds = f"""
+        filter(sequence(1, size(template_hashes) + 1), n -> (
+            get(template_hashes, n - 1) = get(template_hashes, n - 2)
+            AND get(template_hashes, n - 1) IN (xxhash64('{_NAME}'), xxhash64('{_NUMBER}'))
+        ) IS NOT TRUE)"""
     places = "if(size(words) >= width, sequence(1, size(words) - width + 1), array())"
     views = """
-        stack(2, false, xxhash64(slice(word_hashes, place, width)),
-                 true, xxhash64(slice(template_hashes, place, width)))"""
+        stack(3, false, false, xxhash64(slice(word_hashes, place, width)),
+                 true, false, xxhash64(slice(template_hashes, place, width)),
+                 true, true, xxhash64(true, slice(run_hashes, place, width)))"""
     return (
         texts.withColumn("word_hashes", F.expr("transform(words, word -> xxhash64(word))"))
         .withColumn("template_hashes", F.expr("transform(template, word -> xxhash64(word))"))
+        .withColumn("bounds", F.expr(bounds))
+        .withColumn("run_hashes", F.expr("transform(bounds, n -> get(template_hashes, n - 1))"))
         .withColumn("width", F.explode(widths))
         .withColumn("place", F.explode(F.expr(places)))
-        .selectExpr("*", f"{views} AS (of_template, window_hash)")
+        .selectExpr("*", f"{views} AS (of_template, of_runs, window_hash)")
+        .where("NOT of_runs OR place + width <= size(bounds)")
+        .withColumn("edges", F.expr(_EDGES))
     )
 
 
@@ -176,18 +198,25 @@ def _index(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     text = corpus.whole_text()
     key = F.struct("item_id", F.xxhash64(text).alias("text_hash")).alias("item_key")
     items = _with_template(benchmark.select(key, text).distinct())
-    items = items.where(F.size("words") >= max(rule.min_item_words, 1))
+    shortest = max(rule.min_item_words, 1)
+    words, runs = F.size("words"), F.size("bounds") - 1
+    widths = F.array_distinct(F.array(*(F.least(n, F.lit(rule.window)) for n in (words, runs))))
+    length = F.when(F.col("of_runs"), runs).otherwise(words)
+    is_slot = "transform(slice(edges, 1, width), n -> get(template, n - 1) LIKE '<%')"
     return (
-        _windows(items, F.array(F.least(F.size("words"), F.lit(rule.window))))
-        .withColumn("is_slot", F.expr("transform(slice(template, place, width), t -> t LIKE '<%')"))
+        _windows(items.where(words >= shortest), widths)
+        .where((length >= shortest) & (F.col("width") == F.least(length, F.lit(rule.window))))
+        .withColumn("is_slot", F.expr(is_slot))
         .where(f"NOT of_template OR size(array_remove(is_slot, true)) >= {_MIN_FIXED_WORDS}")
         .selectExpr(
             "window_hash",
             "width",
+            "of_runs",
             "item_key",
             "size(words) AS item_length",
             "place AS item_place",
-            "slice(words, place, width) AS item_words",
+            "edges AS item_edges",
+            f"{_SPANNED} AS item_words",
             "is_slot",
         )
         .distinct()
@@ -195,18 +224,25 @@ def _index(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """Per document, item and offset, the `pairs` of aligned words: one per item word at most."""
+    """Per document, item and offset, the `pairs` of aligned words, or of aligned runs."""
+
+    def value(side: str) -> str:
+        first, end = f"get({side}_edges, i)", f"get({side}_edges, i + 1)"
+        words = f"slice({side}_words, {first} - {side}_edges[0] + 1, {end} - {first})"
+        return f"array_join({words}, ' ')"
+
     word_pairs = matches.selectExpr(
         "doc_key",
         "item_key",
         "item_length",
+        "of_runs",
         "doc_place - item_place AS shift",
         "item_words = doc_words AS unchanged",
-        """inline(transform(item_words, (word, i) -> struct(
-            item_place + i AS place, is_slot[i] AS is_slot, word AS old, get(doc_words, i) AS new
+        f"""inline(transform(is_slot, (slot, i) -> struct(
+            item_edges[i] AS place, slot AS is_slot, {value("item")} AS old, {value("doc")} AS new
         )))""",
     )
-    alignment = ["doc_key", "item_key", "item_length", "shift"]
+    alignment = ["doc_key", "item_key", "item_length", "of_runs", "shift"]
     pair = ["place", "is_slot", "old", "new"]
     # Fixed words can differ only where hashes collide.
     return (
@@ -230,10 +266,14 @@ def _leaks(alignments: DataFrame, rule: LeakRule) -> DataFrame:
         .withColumn("consistent", conflicts <= rule.max_conflicts * F.size("slots"))
         .select(*match, "consistent", F.inline("pairs"))
         .where("consistent OR unchanged")
-        .groupBy(*match, "place")
-        .agg(F.expr("bool_and(old != new)").alias("changed"))
+        .withColumn("word", F.explode(F.expr("sequence(place, place + regexp_count(old, ' '))")))
+        .groupBy(*match, "word")
+        .agg(F.expr("if(bool_and(old != new), min(place), NULL)").alias("changed_slot"))
         .groupBy(*match)
-        .agg(F.count("*").alias("matched_words"), F.count_if("changed").alias("changed_slots"))
+        .agg(
+            F.count("*").alias("matched_words"),
+            F.count_distinct("changed_slot").alias("changed_slots"),
+        )
         .withColumn("coverage", F.col("matched_words") / F.col("item_length"))
         .where(enough)
         .select("doc_key", "item_key.item_id", "matched_words", "coverage", "changed_slots")
