@@ -8,11 +8,17 @@ recommended if it is among the most popular ones that the user lacks.
 An order id can be stored with a *crowd* of users. It counts like any other order, but is not
 expanded for each of them. Users with the same crowded orders and equally many purchases form a
 *cohort*, for which those orders are turned into one ranking; each user's other orders adjust it.
+
+A bestseller has both many buyers and many rules, which are not paired either. The leading products
+that a user lacks set a *floor* under the scores worth recommending. A rule is *faint* for the user
+if its partner would stay well below that floor even with the rule's full strength. Faint rules
+alone cannot get a product recommended, so they are looked up only for the products that other
+rules bring into contention. They count in full there.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.customers import paid_by_known_users
@@ -37,6 +43,9 @@ CROWD_USERS = 100
 
 _RANKS_PER_ROW = 1_000
 _SCORE = "round(share + affinity / purchases, 12) AS score"
+_SUGGESTION = ["partner AS item", "strength * times AS affinity"]
+# More than rounding can move a score.
+_ROUNDING = 1e-11
 
 
 def recommend(
@@ -69,41 +78,39 @@ def recommend(
     common = materialize(_cohort_standings(users, in_crowds, members, rules, popular))
     unbought = lookup_join(common.where("NOT bought"), shares, "item")
     offered = with_running_totals(
-        unbought.selectExpr("cohort", "item", _SCORE),
+        unbought.selectExpr("cohort", "item", "share", _SCORE),
         ["cohort"],
         [F.desc("score"), "item"],
         {"items": F.lit(1)},
-    ).selectExpr("cohort", "item", "running_items AS rank")
+    ).selectExpr("cohort", "item", "share", "score", "running_items AS rank")
 
-    leading = lookup_join(_ranks(users, "user_id"), offered, ["cohort", "rank"])
-    personal = _standings("user_id", owned, rules, leading).where("NOT bought")
-    personal = lookup_join(personal, users, "user_id")
-    through_crowds = common.selectExpr("cohort", "item", "struct(affinity, bought) AS crowd")
-    candidates = (
-        lookup_join(personal, through_crowds, ["cohort", "item"], "left")
-        .where("crowd.bought IS NOT TRUE")
-        .withColumn("affinity", F.expr("affinity + coalesce(crowd.affinity, 0)"))
-    )
-    scored = lookup_join(candidates, shares, "item").selectExpr("user_id", "item", _SCORE)
+    leading = materialize(_leading(users, owned, offered, per_user))
+    floors = materialize(_floors(users, leading, common))
+    held = materialize(lookup_join(owned, _shuffled(floors), "user_id"))
+    strong, faint = _split_rules(rules, floors)
+    contenders = materialize(_contenders(held, strong, leading, common))
+    scored = _with_faint_rules(contenders, held, faint).selectExpr("user_id", "item", _SCORE)
     best = top_per_group(scored, "user_id", [F.desc("score"), "item"], per_user, "product_rank")
     return best.selectExpr("user_id", "product_rank", "item AS product_id", "score")
 
 
 def _rules(baskets: Baskets) -> DataFrame:
-    """The `strength` with which buying an `item` suggests its `partner`."""
+    """The `strength` with which buying an `item` suggests its `partner`, which has a `share`."""
     pairs = baskets.frequent_pairs(_MIN_SHARED_BASKETS).where(
         f"double(shared) * {baskets.count} >= {_MIN_LIFT} * double(baskets_a) * baskets_b"
     )
     directed = materialize(
         pairs.selectExpr(
-            """stack(2, item_a, item_b, baskets_a, item_b, item_a, baskets_b)
-               AS (item, partner, baskets)""",
+            """stack(2, item_a, item_b, baskets_a, baskets_b, item_b, item_a, baskets_b, baskets_a)
+               AS (item, partner, baskets, partner_baskets)""",
             "shared",
         )
     )
     totals = directed.groupBy("item").agg(F.sum("shared").alias("all_shared"))
     strength = f"shared / (greatest(baskets, all_shared) + {_PRIOR_BASKETS}) AS strength"
-    return lookup_join(directed, totals, "item").selectExpr("item", "partner", strength)
+    share = f"partner_baskets / {baskets.count} AS share"
+    weighed = lookup_join(_shuffled(directed), totals, "item")
+    return weighed.selectExpr("item", "partner", strength, share)
 
 
 def _purchases(members: DataFrame, buyers: DataFrame, owner: str) -> DataFrame:
@@ -138,23 +145,112 @@ def _cohort_standings(
     bought = _purchases(members, lookup_join(in_crowds, cohorts, "user_id"), "cohort")
     needs = union_all([cohorts, bought.withColumn("depth", F.lit(1))])
     depths = needs.groupBy("cohort").agg(F.sum("depth").alias("depth"))
-    leading = lookup_join(_ranks(depths, "cohort"), popular, "rank")
-    standings = _standings("cohort", bought, rules, leading)
+    leading = lookup_join(_ranks(depths, "cohort"), popular, "rank").select("cohort", "item")
+    followed = lookup_join(bought, _shuffled(rules), "item")
+    standings = _standings("cohort", bought, followed, leading)
     return lookup_join(standings, cohorts.select("cohort", "purchases"), "cohort")
 
 
-def _standings(owner: str, bought: DataFrame, rules: DataFrame, leading: DataFrame) -> DataFrame:
-    """Each item that an owner has `bought`, is led to by rules with an `affinity`, or is shown."""
-    suggested = lookup_join(bought, rules, "item").selectExpr(
-        owner, "partner AS item", "strength * times AS affinity"
+def _leading(users: DataFrame, owned: DataFrame, offered: DataFrame, per_user: int) -> DataFrame:
+    """The first `per_user` items of the cohort's ranking that each user lacks.
+
+    The last item of a full list has its score as the `floor`.
+    """
+    listed = lookup_join(_ranks(users, "user_id"), offered, ["cohort", "rank"])
+    lacking = lookup_join(listed, _shuffled(owned), ["user_id", "item"], "left_anti")
+    first = top_per_group(lacking, "user_id", ["rank"], per_user, "place")
+    floor = f"if(place = {per_user}, score - {_ROUNDING}, NULL) AS floor"
+    return first.selectExpr("user_id", "cohort", "purchases", "item", "share", floor)
+
+
+def _floors(users: DataFrame, leading: DataFrame, common: DataFrame) -> DataFrame:
+    """Each user with their `floor` and the `bar` below which a rule is faint for them.
+
+    The bar is at most half of the floor less the most that crowded orders add to a score. It is
+    zero or a power of two, so there are only a few dozen different bars.
+    """
+    floors = leading.where("floor IS NOT NULL").select("user_id", "floor")
+    boosts = common.where("NOT bought").groupBy("cohort")
+    boosts = boosts.agg(F.expr("max(affinity / purchases) AS boost"))
+    known = lookup_join(_shuffled(users), boosts, "cohort", "left")
+    known = lookup_join(known, _shuffled(floors), "user_id", "left")
+    bar = "coalesce(pow(2, floor(log2(floor - boost)) - 1), 0) AS bar"
+    return known.selectExpr("user_id", "cohort", "purchases", "floor", bar)
+
+
+def _split_rules(rules: DataFrame, floors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The strong and the faint rules at each `bar`.
+
+    A strong rule's `slack` is the most that faint ones can add to the score of its partner, and
+    null if none leads there.
+    """
+    at_each_bar = rules.crossJoin(F.broadcast(floors.select("bar").distinct()))
+    is_faint = F.expr("share + strength < bar")
+    faint = materialize(at_each_bar.where(is_faint).drop("share"))
+    slacks = faint.groupBy("partner", "bar").agg(F.max("strength").alias("slack"))
+    strong = at_each_bar.where(~is_faint)
+    return lookup_join(strong, _shuffled(slacks), ["partner", "bar"], "left"), faint
+
+
+def _contenders(
+    held: DataFrame, strong: DataFrame, leading: DataFrame, common: DataFrame
+) -> DataFrame:
+    """The items that a user lacks and that can reach their floor, scored without faint rules."""
+    followed = lookup_join(held, _shuffled(strong), ["item", "bar"])
+    bought = held.select("user_id", "item", "times")
+    carried = ["cohort", "purchases", "floor", "share", "slack"]
+    personal = _standings("user_id", bought, followed, leading, *carried).where("NOT bought")
+    through_crowds = common.where("bought OR affinity > 0").selectExpr(
+        "cohort", "item", "struct(affinity, bought) AS crowd"
     )
     return (
-        union_all([suggested, bought, leading.select(owner, "item")])
+        lookup_join(personal, through_crowds, ["cohort", "item"], "left")
+        .where("crowd.bought IS NOT TRUE")
+        .withColumn("affinity", F.expr("affinity + coalesce(crowd.affinity, 0)"))
+        .where("share + affinity / purchases + coalesce(slack, 0) >= coalesce(floor, 0)")
+        .select("user_id", "item", "share", "purchases", "affinity", "slack")
+    )
+
+
+def _with_faint_rules(contenders: DataFrame, held: DataFrame, faint: DataFrame) -> DataFrame:
+    """The `contenders` with the faint rules that lead to them added to their `affinity`."""
+    unsettled = contenders.where("slack IS NOT NULL")
+    keys = ["item", "bar"]
+    sources = lookup_join(held, faint.select(*keys).distinct(), keys, "left_semi")
+    partners = unsettled.selectExpr("user_id", "item AS partner")
+    questions = lookup_join(partners, _shuffled(sources), "user_id")
+    found = lookup_join(questions, _shuffled(faint), [*keys, "partner"])
+    settled = (
+        union_all([unsettled, found.selectExpr("user_id", *_SUGGESTION)])
+        .groupBy("user_id", "item")
+        .agg(F.sum("affinity").alias("affinity"), *_kept("share", "purchases"))
+    )
+    return union_all([contenders.where("slack IS NULL"), settled])
+
+
+def _standings(
+    owner: str, bought: DataFrame, followed: DataFrame, leading: DataFrame, *carried: str
+) -> DataFrame:
+    """Each item that an owner has `bought`, is led to by rules with an `affinity`, or is shown.
+
+    `followed` has the purchases joined with their rules.
+    """
+    return (
+        union_all([followed.selectExpr(owner, *_SUGGESTION, *carried), bought, leading])
         .groupBy(owner, "item")
-        .agg(F.expr("coalesce(sum(affinity), 0) AS affinity"), F.expr("count(times) > 0 AS bought"))
+        .agg(
+            F.expr("coalesce(sum(affinity), 0) AS affinity"),
+            F.expr("count(times) > 0 AS bought"),
+            *_kept(*carried),
+        )
     )
 
 
+def _kept(*names: str) -> list[Column]:
+    """Aggregates for columns that have one value in a group, or null."""
+    return [F.max(name).alias(name) for name in names]
+
+
 def _ranks(owners: DataFrame, owner: str) -> DataFrame:
     """Each owner's row once for every `rank` up to its `depth`.
 
@@ -163,4 +259,14 @@ def _ranks(owners: DataFrame, owner: str) -> DataFrame:
     """
     starts = F.expr(f"explode(sequence(1L, depth, {_RANKS_PER_ROW}L))")
     ranks = F.expr(f"explode(sequence(start, least(start + {_RANKS_PER_ROW - 1}, depth)))")
-    return owners.withColumn("start", starts).repartition(owner, "start").withColumn("rank", ranks)
+    chunks = owners.withColumn("start", starts).repartition(owner, "start")
+    return _shuffled(chunks.withColumn("rank", ranks))
+
+
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """`rows` for a join in which neither side is broadcast.
+
+    Spark sizes a table by the compressed files that it comes from, even after an `explode`. A few
+    megabytes of users or rules can stand for millions of rows, which no one process should hold.
+    """
+    return rows.hint("merge")

@@ -17,6 +17,7 @@ from tallyhouse.models.log_categories import predict_categories
 from tallyhouse.models.queries import CUTOFF
 from tallyhouse.models.recommendations import CROWD_USERS, recommend
 from tallyhouse.models.segments import user_segments
+from tallyhouse.session import overriding
 from tallyhouse.sources.dataset import Dataset
 from tests.helpers import bag, connect, rows, table
 
@@ -269,6 +270,34 @@ class TestRecommendations:
         first = {user: product for user, rank, product, _ in advice if rank == 1}
         assert first["u0"] == first["u110"] == first["u290"] == "p1"
 
+    def test_many_buyers_are_neither_broadcast_nor_paired_with_a_bestsellers_rules(self, spark):
+        # A third of the users buy the bestseller and one of 10,000 extras, the rest one staple.
+        orders = spark.range(90_000).selectExpr(
+            "string(id) AS order_id",
+            "string(id) AS user_id",
+            "DATE '2025-01-01' AS order_date",
+            "'paid' AS payment_status",
+            "if(id < 30000, array('hit', 'extra' || id DIV 3), array('staple' || id % 10)) basket",
+        )
+        items = orders.selectExpr("order_id", "explode(basket) AS product_id")
+        with overriding(spark, {"spark.sql.maxBroadcastTableSize": "100m"}):
+            counts = bag(recommend(orders, items, CUTOFF).groupBy("product_id").count())
+        assert counts == [("hit", 60_000)] + [(f"staple{n}", 84_000) for n in range(10)]
+
+    @pytest.mark.parametrize("crowd_users", [2, CROWD_USERS])
+    def test_a_faint_rule_still_decides_a_close_race(self, spark, crowd_users):
+        # Of 1,000 baskets, 300 hold the hit, 70 the best staple, four the pot and three the lid.
+        baskets = [["pot"]] + [["hit"]] * 297 + [["hit", "pot", "lid"]] * 3
+        baskets += [[f"staple{n % 10}"] for n in range(699)]
+        buyers = [(f"o{n}", f"u{n}") for n in range(1_000)] + [("o0", "cook"), ("o1", "cook")]
+        paid = [(*buyer, date(2025, 1, 1), "paid", 1.0) for buyer in buyers]
+        lines = [("i", f"o{n}", item, 1, 1.0) for n, held in enumerate(baskets) for item in held]
+        tables = table(spark, schemas.ORDERS, paid), table(spark, schemas.ORDER_ITEMS, lines)
+
+        advice = recommend(*tables, CUTOFF, 2, crowd_users).where("user_id = 'cook'")
+        lid = pytest.approx(3 / 1_000 + (3 / 24 + 3 / 320) / 2, abs=1e-12)
+        assert bag(advice) == [("cook", 1, "lid", lid), ("cook", 2, "staple0", 0.07)]
+
     def test_the_top_ten_are_those_of_scoring_every_product(self, spark, small_dir):
         data = Dataset(spark, small_dir)
         earlier = data.orders.where(F.col("order_date") < CUTOFF)
